@@ -1,6 +1,7 @@
 """The layout of a priority record, and of the two tables that are published from it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellqueue.alerts.runs import AsOf, laid_out, runs_of
 from wellqueue.functions.measures import deferment
@@ -92,10 +93,13 @@ def detail_table(routed: DataFrame, as_of: AsOf) -> DataFrame:
     return laid_out(renamed.withColumn("Calc_Date", run_stamp(runs_of(as_of).time())), DETAIL)
 
 
-def dispatch_feed(detail: DataFrame) -> DataFrame:
-    """The detail table, row for row, in the layout of the feed.
+def feed_columns(detail: DataFrame) -> DataFrame:
+    """Rename and add what the feed needs, dropping nothing. Three columns are a planner's to fill, and start null."""
+    added = {name: F.lit(None).cast(FEED[name].dataType) for name in ("JobTime", "Supporting_info", "Job_Rank")}
+    added["DefermentGas"] = deferment("Clean_Average_Gas", "Yesterday_Gas_Production")
+    return detail.withColumns(added).withColumnsRenamed(FEED_NAMES)
+
 
-    ``JobTime``, ``Supporting_info`` and ``Job_Rank`` are the planner's to fill, and are typed nulls here.
-    """
-    with_loss = detail.withColumn("DefermentGas", deferment("Clean_Average_Gas", "Yesterday_Gas_Production"))
-    return laid_out(with_loss.withColumnsRenamed(FEED_NAMES), FEED)
+def dispatch_feed(detail: DataFrame) -> DataFrame:
+    """The detail table, row for row, in the layout of the feed."""
+    return laid_out(feed_columns(detail), FEED)

@@ -4,11 +4,12 @@ Once the loads are reduced, a well has at most one row per calendar day. That bo
 for other jobs to put a well's whole history in one window.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellqueue.functions.measures import deferment
 from wellqueue.operators.latest import latest_per_key
+from wellqueue.sources.extract import read_table, read_tables
 
 WELL_DAY = ["corp_id", "production_date"]
 LOAD_ORDER = ["loaded_at", "snapshot_id"]
@@ -53,3 +54,13 @@ def judge_days(volumes: DataFrame, clean_averages: DataFrame) -> DataFrame:
 def judged_history(daily_gas: DataFrame, clean_averages: DataFrame) -> DataFrame:
     """Every well-day of the history, final and judged."""
     return judge_days(daily_volumes(daily_gas), clean_averages)
+
+
+def read_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `daily_volumes` of an extract."""
+    return daily_volumes(read_table(spark, data_dir, "daily_gas"))
+
+
+def read_judged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `judged_history` of an extract."""
+    return judged_history(*read_tables(spark, data_dir, "daily_gas", "clean_averages"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LEAST_URGENT = 5
+NO_LEVEL = 2**31
 
 
 @dataclass(frozen=True)
@@ -45,3 +46,8 @@ def band_text(value: Column, bands: Sequence[Band]) -> Column:
 def default_level(level: Column | str, default: int = LEAST_URGENT) -> Column:
     """``level``, or ``default`` where nobody set one."""
     return F.coalesce(level, F.lit(default))
+
+
+def urgency(level: str) -> Column:
+    """A level column as a sort key that is never null: smaller is more urgent, and no level comes last."""
+    return F.coalesce(F.col(level).cast("long"), F.lit(NO_LEVEL))

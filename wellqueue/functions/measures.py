@@ -27,3 +27,8 @@ def deferment(expected_gas: str, actual_gas: str) -> Column:
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of a measure, 0 where a group has none."""
     return F.coalesce(F.sum(value), F.lit(0.0))
+
+
+def clamped(value: Column, low: float, high: float, missing: float) -> Column:
+    """``value`` held between ``low`` and ``high``, with ``missing`` for null."""
+    return F.greatest(F.lit(float(low)), F.least(F.lit(float(high)), F.coalesce(value, F.lit(float(missing)))))
