@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -19,12 +21,15 @@ from wellqueue.sources.schemas import TABLES
 Record = Mapping[str, Any]
 
 
-def local_session() -> SparkSession:
+def local_session(folder: Path) -> SparkSession:
     """A small session in a zone with daylight saving, to expose any dependence on the session's zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": f"{folder}/warehouse",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
@@ -96,3 +101,28 @@ def _close(ours: Any, theirs: Any) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
     return ours == theirs
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of a result's plan, scan details included."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def haversine_m(start: tuple[float, float], end: tuple[float, float]) -> int:
+    """Whole metres between two (latitude, longitude) pairs."""
+    north, east, other_north, other_east = map(math.radians, (*start, *end))
+    along, across = math.sin((other_north - north) / 2), math.sin((other_east - east) / 2)
+    share = along**2 + math.cos(north) * math.cos(other_north) * across**2
+    return math.floor(2 * 6_371_000 * math.asin(math.sqrt(min(share, 1))) + 0.5)
+
+
+def components_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """Each node's smallest connected node, by merging sets."""
+    groups = {node: {node} for node in nodes}
+    for first, second in links:
+        if groups[first] is not groups[second]:
+            merged = groups[first] | groups[second]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}

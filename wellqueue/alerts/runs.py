@@ -16,6 +16,7 @@ from wellqueue.functions.times import duration, instant
 from wellqueue.operators.latest import latest_per_key
 
 RUN_DATE = "run_date"
+ONE_DAY = timedelta(days=1)
 
 # The morning that the ready-made queries look at unless they are given another.
 DEFAULT_RUN_TIME = datetime(2024, 1, 31, 6)
@@ -43,9 +44,9 @@ class SingleRun:
         """The time of a row's run."""
         return instant(self.moment)
 
-    def assign(self, rows: DataFrame, run_date: Column) -> DataFrame:
-        """Keep the rows whose ``run_date`` is the date of a run, each for that run."""
-        return rows.where(run_date == self.date())
+    def on_eve(self, rows: DataFrame, day: str) -> DataFrame:
+        """Keep the rows whose ``day`` is the one before a run, each for that run."""
+        return rows.where(F.col(day) == self.moment.date() - ONE_DAY)
 
     def latest_known(self, log: DataFrame, keys: Sequence[str], order: Sequence[str], *known_at: str) -> DataFrame:
         """Each key's latest row among those with no ``known_at`` column after the run time."""
@@ -69,8 +70,9 @@ class RunRange:
     def time(self) -> Column:
         return self.date().cast("timestamp_ntz") + duration(self._time_of_day)
 
-    def assign(self, rows: DataFrame, run_date: Column) -> DataFrame:
-        return rows.withColumn(RUN_DATE, run_date).where(self.date().between(self.first.date(), self.last.date()))
+    def on_eve(self, rows: DataFrame, day: str) -> DataFrame:
+        eves = rows.where(F.col(day).between(self.first.date() - ONE_DAY, self.last.date() - ONE_DAY))
+        return eves.withColumn(RUN_DATE, F.date_add(day, 1))
 
     def latest_known(self, log: DataFrame, keys: Sequence[str], order: Sequence[str], *known_at: str) -> DataFrame:
         # A row competes only in the first run that sees it; the winners are then carried to the later runs.

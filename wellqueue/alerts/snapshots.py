@@ -35,9 +35,7 @@ def latest_coding(codings: DataFrame, as_of: AsOf) -> DataFrame:
 def yesterday_production(daily_gas: DataFrame, as_of: AsOf) -> DataFrame:
     """Each well's gas on the day before the run, from the last load that had arrived."""
     runs = runs_of(as_of)
-    day = F.col("production_date")
-    first_day, last_day = (moment.date() - timedelta(days=1) for moment in (runs.first, runs.last))
-    loads = runs.assign(gas_loads(daily_gas).where(day.between(first_day, last_day)), F.date_add(day, 1))
+    loads = runs.on_eve(gas_loads(daily_gas), "production_date")
     latest = latest_per_key(loads.where(F.col("loaded_at") <= runs.time()), [*run_keys(loads), "corp_id"], LOAD_ORDER)
     return latest.selectExpr(*run_keys(loads), "corp_id", "production_date", "gas AS gas_production")
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -14,6 +15,7 @@ MAX_CONCURRENT_JOBS = 10
 
 def map_concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``job`` to each item, under the caller's job group, and return the results in order."""
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -65,5 +65,5 @@ def alert_value_ranking(spark: SparkSession, data_dir: str, run_time: datetime =
     runs = RunRange(run_time - ALERT_HISTORY, run_time)
     daily_gas, clean_averages = read_tables(spark, data_dir, "daily_gas", "clean_averages")
     known_days = judged_history(daily_gas.where(F.col("loaded_at") <= instant(run_time)), clean_averages)
-    losses = alert_value.coming_losses(known_days, runs.first.date())
+    losses = alert_value.weekly_losses(known_days)
     return alert_value.alert_value_ranking(daily_priorities(spark, data_dir, runs), losses, run_time.date())

@@ -67,7 +67,7 @@ class CsvFiles:
 
     @property
     def _dialect(self) -> dict[str, str]:
-        return {"header": "true", "escape": '"', "lineSep": self.line_separator}
+        return {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": self.line_separator}
 
 
 @dataclass(frozen=True)
