@@ -41,9 +41,9 @@ def sample_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def arrow_table(schema: StructType, records: Iterable[Record]) -> pa.Table:
-    """Records as a typed table; columns that a record leaves out are null."""
-    records = list(records)
+def arrow_table(schema: StructType, rows: Iterable[Record | tuple]) -> pa.Table:
+    """Records or tuples as a typed table; columns that a record leaves out are null."""
+    records = [dict(zip(schema.names, row, strict=True)) if isinstance(row, tuple) else row for row in rows]
     unknown = {name for record in records for name in record} - set(schema.names)
     assert not unknown, f"no such columns: {unknown}"
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -52,8 +52,7 @@ def arrow_table(schema: StructType, records: Iterable[Record]) -> pa.Table:
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Record | tuple]) -> DataFrame:
     """Records or tuples as a DataFrame."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = (dict(zip(schema.names, row, strict=True)) if isinstance(row, tuple) else row for row in rows)
-    return spark.createDataFrame(arrow_table(schema, records), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_extract(folder: Path, **tables: Iterable[Record]) -> str:

@@ -117,7 +117,9 @@ def test_cumulative_deferment_levels(spark):
     records = [{"consecutive_days": days, "cumulative_deferment": volume} for days, volume in streaks]
     alerts = families.cumulative_deferment_alerts(wells(spark, *[{}] * 8), snapshot(spark, "streaks", records))
     assert levels(alerts) == [(1, 5), (2, 4), (3, 3), (4, 2), (5, None)]
-    assert first_description(alerts) == "Well has a cumulative deferment of 1000.0 MCFE, and has been deferring for 6 days."
+    assert first_description(alerts) == (
+        "Well has a cumulative deferment of 1000.0 MCFE, and has been deferring for 6 days."
+    )
 
 
 def test_inspection_levels(spark):
@@ -126,7 +128,8 @@ def test_inspection_levels(spark):
     alerts = families.inspection_alerts(field, ages)
     assert levels(alerts) == [(1, 5), (2, 5), (3, 4), (4, 4), (5, 3)]
     assert first_description(alerts) == "Site Inspection Due: Last recorded site inspection was 61 days ago."
-    assert levels(families.inspection_alerts(field, ages, replace(DEFAULT_RULES.inspection, interval_days=89))) == [(5, 3)]
+    lenient = replace(DEFAULT_RULES.inspection, interval_days=89)
+    assert levels(families.inspection_alerts(field, ages, lenient)) == [(5, 3)]
 
 
 def test_rtu_levels_let_middling_comms_demote_a_low_battery(spark):
@@ -177,7 +180,8 @@ def test_the_feed_keeps_every_row_and_may_show_a_negative_deferment(spark):
     routed = routing.route_to_teams(frame(spark, layouts.RECORD, [record | {"area": "North"}, record]))
     feed = layouts.dispatch_feed(layouts.detail_table(routed, datetime(2024, 1, 31, 6, 0, 0, 250)))
     assert feed.schema.simpleString() == layouts.FEED.simpleString()
-    assert rows_of(feed, "LocationID", "DefermentGas", "Job_Rank", "CalcDate") == [("W1", -10.0, None, "2024-01-31 06:00:00")] * 2
+    shown = rows_of(feed, "LocationID", "DefermentGas", "Job_Rank", "CalcDate")
+    assert shown == [("W1", -10.0, None, "2024-01-31 06:00:00")] * 2
 
 
 def test_an_unknown_family_is_refused():

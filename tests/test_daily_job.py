@@ -92,7 +92,8 @@ def test_run_times_are_utc(spark, empty, tmp_path):
 
 def test_snapshots_as_text_give_the_same_alerts_unless_one_lacks_a_column(spark, awkward, tmp_path):
     files = {name: CsvFiles(f"{tmp_path}/{name}") for name in SNAPSHOTS}
-    inputs, targets = RawTables.in_folder(awkward).export(spark, DEFAULT_RUN_TIME, files), Targets.in_folder(str(tmp_path))
+    inputs = RawTables.in_folder(awkward).export(spark, DEFAULT_RUN_TIME, files)
+    targets = Targets.in_folder(str(tmp_path))
     assert not run_daily(spark, inputs, targets, DEFAULT_RUN_TIME).skipped
     assert_same_rows(targets.detail.read(spark), run_sql(awkward, definition("detail_table")))
 
@@ -104,7 +105,8 @@ def test_the_job_runs_from_a_database_into_it_and_can_be_repeated(spark, awkward
     database = {"url": f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"}
     targets = Targets(JdbcTable("detail", database), JdbcTable("feed", database))
     targets.feed.replace(spark.range(3).coalesce(1))
-    RawTables.in_folder(awkward).export(spark, DEFAULT_RUN_TIME, {name: JdbcTable(name, database) for name in SNAPSHOTS})
+    tables = {name: JdbcTable(name, database) for name in SNAPSHOTS}
+    RawTables.in_folder(awkward).export(spark, DEFAULT_RUN_TIME, tables)
     inputs = ReadySnapshots({name: JdbcTable.from_query(f"SELECT * FROM {name};", database) for name in SNAPSHOTS})
     for _ in range(2):
         run_daily(spark, inputs, targets, DEFAULT_RUN_TIME)
@@ -131,10 +133,13 @@ def settings_file(folder, extract, more=""):
 def test_the_command_line_runs_a_configured_job(spark, awkward, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     rules = '[rules]\nfamilies = ["flood"]\nrouting = []\n[rules.flood]\nbands = [{ below = inf, level = 7 }]'
-    cli.main(["daily", settings_file(tmp_path, awkward, rules), "--run-time", "2024-01-31T06:00", "--site-manager", "kim"])
-    assert json.loads(capsys.readouterr().out) == {"run_time": "2024-01-31 06:00:00", "resumed": False, "skipped_families": {}}
+    settings = settings_file(tmp_path, awkward, rules)
+    cli.main(["daily", settings, "--run-time", "2024-01-31T06:00", "--site-manager", "on_duty"])
+    report = json.loads(capsys.readouterr().out)
+    assert report == {"run_time": "2024-01-31 06:00:00", "resumed": False, "skipped_families": {}}
     feed = CsvFiles(f"{tmp_path}/feed").read(spark)
-    assert set(rows_of(feed, "PriorityLevel", "Grouper", "Person_assigned")) == {("7", None, "kim"), (None, None, "kim")}
+    outcomes = set(rows_of(feed, "PriorityLevel", "Grouper", "Person_assigned"))
+    assert outcomes == {("7", None, "on_duty"), (None, None, "on_duty")}
 
 
 def test_the_command_line_explains_an_unreadable_source(spark, tmp_path, monkeypatch):
@@ -145,7 +150,8 @@ def test_the_command_line_explains_an_unreadable_source(spark, tmp_path, monkeyp
 
 def test_the_example_settings_load(monkeypatch):
     rules = load_settings(EXAMPLES / "raw_tables.toml").rules
-    assert (rules.families, rules.routing[1:], rules.deferment.assignee) == (ALL_FAMILIES, DEFAULT_ROUTING, "production_lead")
+    assert (rules.families, rules.routing[1:]) == (ALL_FAMILIES, DEFAULT_ROUTING)
+    assert rules.deferment.assignee == "production_lead"
     # Made-up passwords.
     monkeypatch.setenv("OPERATIONS_PASSWORD", "first")
     monkeypatch.setenv("DISPATCH_PASSWORD", "second")

@@ -5,9 +5,17 @@ import pytest
 from tests.support import assert_same_rows, physical_plan, run_sql
 from wellqueue.catalog import QUERIES
 from wellqueue.definitions import definition, has_definition
+from wellqueue.operators import hot_keys
+from wellqueue.operators.hot_keys import HotKeys
 
 # Between them these read every table and use every operator.
-BROAD_QUERIES = ("daily_run_all_families", "route_visit_order", "flood_zones", "comms_outage_episodes", "deferment_pareto")
+BROAD_QUERIES = (
+    "daily_run_all_families",
+    "route_visit_order",
+    "flood_zones",
+    "comms_outage_episodes",
+    "deferment_pareto",
+)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
@@ -25,3 +33,12 @@ def test_query_matches_its_sql_on_awkward_rows(spark, awkward, name):
 def test_query_matches_its_sql_on_other_extracts(spark, request, name, extract):
     data_dir = request.getfixturevalue(extract)
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, definition(name)))
+
+
+@pytest.mark.parametrize(
+    "name", ["deferment_episodes", "comms_outage_episodes", "comms_by_battery_voltage", "flood_forecast_verification"]
+)
+def test_the_path_for_hot_keys_gives_the_same_rows(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(HotKeys, "of", lambda rows, keys: HotKeys(keys, [0], total_rows=0))
+    monkeypatch.setattr(hot_keys, "COUNTERS", 2)
+    assert_same_rows(QUERIES[name](spark, awkward), run_sql(awkward, definition(name)))

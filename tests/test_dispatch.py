@@ -18,14 +18,16 @@ SHIFT_START = datetime(2024, 1, 31, 7)
 
 def places_with_ties(count, seed):
     chance = random.Random(seed)
-    return [(28 + chance.randrange(12) / 500, -119 + chance.choice([0, 1e-6, chance.random() / 20])) for _ in range(count)]
+    offsets = (chance.choice([0, 1e-6, chance.random() / 20]) for _ in range(count))
+    return [(28 + chance.randrange(12) / 500, -119 + offset) for offset in offsets]
 
 
 def plain_tour(stops):
     """(id, leg) in driving order, for stops given as (id, level, place)."""
     left, here, tour = list(stops), None, []
     while left:
-        *_, leg, name, stop = min((s[1] is None, s[1] or 0, haversine_m(here, s[2]) if here else 0, s[0], s) for s in left)
+        choices = [(s[1] is None, s[1] or 0, haversine_m(here, s[2]) if here else 0, s[0], s) for s in left]
+        *_, leg, name, stop = min(choices)
         left.remove(stop)
         tour.append((name, leg))
         here = stop[2]
@@ -83,7 +85,9 @@ def test_every_alert_gets_a_slot_in_a_shift_that_can_be_worked(spark, request, e
 
 def test_a_short_staffed_territory_leaves_its_least_urgent_well(spark):
     jobs = [("far", 1, 28.1), ("far", 5, 28.1), ("near", 4, 28.099), ("urgent", 2, 28.0)]
-    records = [{"Corp_ID": well, "Priority_Level": level, "Latitude": north, "Longitude": 0.0} for well, level, north in jobs]
+    records = [
+        {"Corp_ID": well, "Priority_Level": level, "Latitude": north, "Longitude": 0.0} for well, level, north in jobs
+    ]
     plan = crew_day_plan(frame(spark, DETAIL, records), SHIFT_START, Staffing(shift_minutes=240, max_crews=1))
     assert rows_of(plan, "Job_Rank", "LocationID", "PriorityLevel", "DriveMinutes") == [
         (None, "near", 4, None),

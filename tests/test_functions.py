@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.awkward import SKIPPED_HOUR
+from tests.awkward import SKIPPED_HOUR, UNREADABLE
 from tests.support import frame, haversine_m
 from wellqueue.functions import geo, ladders, measures, text, times
 
@@ -25,7 +25,7 @@ def test_api10_keeps_leading_zeros_and_short_numbers(spark):
 
 def test_only_finite_decimals_are_measures(spark):
     numeric = {"12": 12.0, " 12.50 ": 12.5, "-.5": -0.5, "+1.e2": 100.0, "1E-2": 0.01}
-    others = [None, "", " ", ".", "NaN", "Infinity", "1e999", "12,4", "12.6 V", "95%", "12d", "0x10", "12\n", "\t12", "١٢"]
+    others = [*UNREADABLE, " ", "12.6 V", "95%"]
     parsed = evaluate(spark, "string", [*numeric, *others], measures.to_measure(F.col(VALUE)))
     assert parsed == [*numeric.values(), *[None] * len(others)]
 

@@ -6,7 +6,7 @@ from tests.support import frame, rows_of
 from wellqueue.incremental.production import ProductionStore, monthly_batches
 from wellqueue.incremental.progress import catch_up
 from wellqueue.incremental.status_periods import StatusHistoryStore
-from wellqueue.operators import timelines
+from wellqueue.operators import hot_keys
 from wellqueue.sources.schemas import INT, TABLES, TEXT, schema_of
 from wellqueue.sources.stored import StoredTable
 
@@ -61,7 +61,7 @@ def test_restatements_win_in_any_order_and_replays_change_nothing(spark, tmp_pat
 
 @pytest.mark.parametrize("hot_key_rows", [0, 100], ids=["sliced", "whole"])
 def test_backdated_codings_split_and_fuse_periods(spark, tmp_path, monkeypatch, hot_key_rows):
-    monkeypatch.setattr(timelines, "HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", hot_key_rows)
     store = StatusHistoryStore(spark, str(tmp_path), buckets=2)
 
     def periods_after(*codings):

@@ -39,7 +39,8 @@ KNOWN_PARTS = {
         "probability BETWEEN 0 AND 1",
     ),
     "work_order_level_model": (
-        """SELECT work_order_id, if(work_order_priority_level BETWEEN 1 AND 5, work_order_priority_level, NULL) AS given_level
+        """SELECT work_order_id,
+                  if(work_order_priority_level BETWEEN 1 AND 5, work_order_priority_level, NULL) AS given_level
            FROM work_order_changes
            QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY changed_at, change_id) = 1
                AND (given_level IS NULL OR changed_at >= '2024-01-10')""",
@@ -89,7 +90,8 @@ def test_every_case_gets_a_valid_prediction(spark, request, name, extract):
 
 def test_the_gas_forecast_beats_each_wells_mean(spark, field):
     days = queries.gas_week_forecast(spark, field).toArrow().to_pandas().dropna()
-    assert (days.predicted_gas - days.actual_gas).abs().mean() <= 0.8 * (days.baseline_gas - days.actual_gas).abs().mean()
+    errors = days[["predicted_gas", "baseline_gas"]].sub(days.actual_gas, axis=0).abs().mean()
+    assert errors.predicted_gas <= 0.8 * errors.baseline_gas
 
 
 def test_the_gas_forecast_ignores_later_days(spark, awkward):

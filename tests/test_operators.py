@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.support import components_of, frame, haversine_m, rows_of, sort_key
 from wellqueue.functions.geo import position
-from wellqueue.operators import proximity, ranking, timelines
+from wellqueue.operators import hot_keys, proximity, ranking
 from wellqueue.operators.calendar_windows import trailing_moments
 from wellqueue.operators.components import with_component
 from wellqueue.operators.copies import count_copies, expand_copies
 from wellqueue.operators.joins import join_null_safe
 from wellqueue.operators.latest import earliest_per_key, latest_per_key
+from wellqueue.operators.timelines import with_neighbours
 
 NUMBERS = st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.0, 1.0000001]), st.floats(-1e300, 1e300))
 
@@ -60,7 +61,8 @@ def test_average_rank_counts_larger_values_and_half_the_ties(spark, rows):
 
     table = frame(spark, "id int, key string, value double, weight int", [(at, *row) for at, row in enumerate(rows)])
     ranked = ranking.average_rank(table.repartition(3), "value", ["key"], "weight")
-    assert rows_of(ranked, "id", "mean_rank", "population") == [(at, *expected(*row[:2])) for at, row in enumerate(rows)]
+    ranks = rows_of(ranked, "id", "mean_rank", "population")
+    assert ranks == [(at, *expected(*row[:2])) for at, row in enumerate(rows)]
 
 
 def test_percentiles_are_values_that_occur(spark):
@@ -83,15 +85,13 @@ def test_running_totals_cross_partitions_even_within_one_tied_value(spark, many_
 
 @pytest.mark.parametrize("hot_key_rows", [0, 150, 10_000], ids=["all hot", "one hot", "none hot"])
 def test_neighbours_do_not_depend_on_which_keys_are_sliced(spark, monkeypatch, hot_key_rows):
-    monkeypatch.setattr(timelines, "HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", hot_key_rows)
     chance = random.Random(2)
-    rows = [
-        (chance.choice([None, "a", "hot", "hot"]), chance.randrange(-9000, 9000, 100), at, chance.choice([at, *[None] * 8]))
-        for at in range(400)
-    ]
+    keys, marks = chance.choices([None, "a", "hot", "hot"], k=400), set(chance.sample(range(400), 45))
+    rows = [(key, chance.randrange(-9000, 9000, 100), at, at if at in marks else None) for at, key in enumerate(keys)]
     table = frame(spark, "key string, seconds int, id int, mark int", rows)
-    lines = timelines.Timelines.of(table, ["key"])
-    assert len(lines.hot_hashes) == {0: 3, 150: 1, 10_000: 0}[hot_key_rows]
+    lines = hot_keys.HotKeys.of(table, ["key"])
+    assert len(lines.counters) == {0: 3, 150: 1, 10_000: 0}[hot_key_rows]
 
     def expected(key, seconds, at, _):
         marks = sorted(row[1:] for row in rows if row[0] == key and row[3] is not None)
@@ -99,7 +99,8 @@ def test_neighbours_do_not_depend_on_which_keys_are_sliced(spark, monkeypatch, h
         after = [mark[2] for mark in marks if mark[:2] > (seconds, at)]
         return at, before[-1] if before else None, after[0] if after else None
 
-    result = lines.with_neighbours(table, ["seconds", "id"], F.col("seconds"), previous=["mark"], following=["mark"])
+    repeated, order = table.union(table.where("id < 200")), ["seconds", "id"]
+    result = with_neighbours(repeated, lines, order, F.col("seconds"), ["mark"], ["mark"], drop_repeats=True)
     assert rows_of(result, "id", "previous_mark", "following_mark") == [expected(*row) for row in rows]
 
 

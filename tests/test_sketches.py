@@ -7,7 +7,8 @@ import pytest
 
 from tests.support import rows_of, run_sql
 from wellqueue.definitions import expand
-from wellqueue.reports import queries, sketches
+from wellqueue.operators import hot_keys
+from wellqueue.reports import queries
 
 
 @pytest.fixture(params=["awkward", "sample", "empty"])
@@ -66,14 +67,15 @@ def test_troubled_wells_are_within_five_percent(spark, extract):
     estimates = {row[:2]: row[2:] for row in rows_of(queries.approx_troubled_wells(spark, extract))}
     assert len(estimates) == len(groups)
     for group in groups:
-        week = [other for other in groups if other["area"] == group["area"] and 0 <= (group["day"] - other["day"]).days < 7]
+        area = [other for other in groups if other["area"] == group["area"]]
+        week = [other for other in area if 0 <= (group["day"] - other["day"]).days < 7]
         counts = len(group["wells"]), len({well for other in week for well in other["wells"]})
         assert estimates[group["area"], group["day"]] == pytest.approx(counts, rel=0.05)
 
 
 @pytest.mark.parametrize("counters", [16, 4096])
 def test_shared_counters_neither_hide_nor_invent_a_chatterer(spark, extract, monkeypatch, counters):
-    monkeypatch.setattr(sketches, "TRAFFIC_COUNTERS", counters)
+    monkeypatch.setattr(hot_keys, "COUNTERS", counters)
     expected = """SELECT corp_id, meter, count(*) AS sent, (sum(sent) OVER ())::BIGINT AS total
                   FROM comms_readings WHERE corp_id IS NOT NULL GROUP BY 1, 2 QUALIFY sent * 100 >= total"""
     assert rows_of(queries.approx_chattering_meters(spark, extract)) == rows_of(run_sql(extract, expected))

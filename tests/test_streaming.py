@@ -11,9 +11,10 @@ from tests.support import arrow_table, rows_of, write_extract
 from wellqueue.sources.extract import extract_locations
 from wellqueue.sources.schemas import TABLES
 from wellqueue.streaming.archive import TelemetryArchive
+from wellqueue.streaming.comms_windows import AreaCommsWindows
 from wellqueue.streaming.field import DefermentTotals, FloodEscalations, WellStatus, WorkQueue
 from wellqueue.streaming.job import read_stream
-from wellqueue.streaming.rtu import AreaCommsWindows, DoubleFaults, LowBatterySessions, RtuAlerts
+from wellqueue.streaming.rtu import DoubleFaults, LowBatterySessions, RtuAlerts
 
 DAY = date(2024, 1, 10)
 API = "0000000001"
@@ -48,8 +49,7 @@ class Rig:
         for name, rows in zip(self.job.streams, deliveries, strict=True):
             landing = self._folder / name
             landing.mkdir(exist_ok=True)
-            records = [row if isinstance(row, dict) else dict(zip(TABLES[name].names, row, strict=True)) for row in rows]
-            pq.write_table(arrow_table(TABLES[name], records), landing / f"{next(self._numbers)}.parquet")
+            pq.write_table(arrow_table(TABLES[name], rows), landing / f"{next(self._numbers)}.parquet")
             streams.append(read_stream(self.job.spark, name, str(landing)))
         self.job.start(*streams).awaitTermination()
         return rows_of(self.job.result())
@@ -120,7 +120,8 @@ def test_a_backdated_coding_never_replaces_a_newer_one(rig):
 
 def test_a_closed_order_leaves_the_queue_for_good(rig):
     def change(number, hours, status):
-        return {"change_id": number, "work_order_id": 7, "apinumber": API, "changed_at": at(hours), "work_order_status": status}
+        order = {"work_order_id": 7, "apinumber": API}
+        return order | {"change_id": number, "changed_at": at(hours), "work_order_status": status}
 
     queue = rig(WorkQueue)
     assert queue.deliver([change(1, 1, "In Progress")]) == [(7, "W1", None, 5, None, None, at(1))]

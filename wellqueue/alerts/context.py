@@ -5,7 +5,6 @@ choice between broadcasting and shuffling is left to Spark, which makes it from
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wellqueue.alerts.runs import run_keys
 from wellqueue.facts.telemetry import METER

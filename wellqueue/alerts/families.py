@@ -179,13 +179,12 @@ def drop_unprioritised(graded: DataFrame) -> DataFrame:
     return graded.where("priority_level IS NOT NULL")
 
 
-def rtu_alerts(context: DataFrame, battery: DataFrame, comms: DataFrame, rule: RtuRule = DEFAULT_RULES.rtu) -> DataFrame:
+def rtu_alerts(
+    context: DataFrame, battery: DataFrame, comms: DataFrame, rule: RtuRule = DEFAULT_RULES.rtu
+) -> DataFrame:
     """Alerts for meters that communicate poorly or have a low battery."""
-    graded = _graded(
-        merge_telemetry(battery, comms),
-        rtu_level(rule),
-        render_message(rule.message, comms=number_text("percent_successful_comms"), volts=number_text("battery_voltage")),
-    )
+    readings = {"comms": number_text("percent_successful_comms"), "volts": number_text("battery_voltage")}
+    graded = _graded(merge_telemetry(battery, comms), rtu_level(rule), render_message(rule.message, **readings))
     return distinct_records(join_telemetry(drop_unprioritised(graded), context), rule.label, rule.assignee)
 
 

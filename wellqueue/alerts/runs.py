@@ -79,7 +79,8 @@ class RunRange:
         just_past_run = duration(self._time_of_day + timedelta(microseconds=1))
         seen_from = [F.date_add((F.col(at).cast("timestamp_ntz") - just_past_run).cast("date"), 1) for at in known_at]
         first_run = F.greatest(F.lit(self.first.date()), *seen_from)
-        winners = latest_per_key(_known_by(log, self.last, known_at).withColumn(RUN_DATE, first_run), [*keys, RUN_DATE], order)
+        known = _known_by(log, self.last, known_at).withColumn(RUN_DATE, first_run)
+        winners = latest_per_key(known, [*keys, RUN_DATE], order)
 
         by_run = Window.partitionBy(*keys).orderBy(RUN_DATE)
         row = F.struct(*order, *(name for name in log.columns if name not in keys and name not in order))

@@ -15,8 +15,9 @@ from wellqueue.plans import queries as plans
 from wellqueue.reports import queries as reports
 from wellqueue.sources import queries as sources
 from wellqueue.streaming.archive import TelemetryArchive
+from wellqueue.streaming.comms_windows import AreaCommsWindows
 from wellqueue.streaming.field import DefermentTotals, FloodEscalations, WellStatus, WorkQueue
-from wellqueue.streaming.rtu import AreaCommsWindows, DoubleFaults, LowBatterySessions, RtuAlerts
+from wellqueue.streaming.rtu import DoubleFaults, LowBatterySessions, RtuAlerts
 from wellqueue.tracing import stages, values
 
 

@@ -13,7 +13,7 @@ from wellqueue.catalog import QUERIES, STREAM_JOBS
 from wellqueue.plans.backfill import backfill, priority_history
 from wellqueue.plans.daily import as_utc, run_daily
 from wellqueue.plans.settings import JobSettings, SettingsError, load_settings
-from wellqueue.session import build_session
+from wellqueue.session import STREAM_SETTINGS, build_session
 from wellqueue.sources.locations import Files
 from wellqueue.sources.schemas import SourceError
 from wellqueue.sources.validation import validate_sources
@@ -71,7 +71,7 @@ def _stream(options: argparse.Namespace) -> None:
     landing = {name: locations.get(name) for name in job_type.streams}
     if not all(isinstance(place, Files) and place.format == "parquet" for place in landing.values()):
         raise SettingsError(f"{options.job} needs {list(landing)} as folders of Parquet files")
-    spark = build_session()
+    spark = build_session(settings=STREAM_SETTINGS)
     limit = {"maxFilesPerTrigger": options.files_per_batch}
     streams = [read_stream(spark, name, place.path, **limit) for name, place in landing.items()]
     job_type(spark, options.output, locations, settings.rules).start(*streams, every=options.every).awaitTermination()
@@ -123,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (_daily, _backfill, _validate, _stream):
         commands[command].add_argument("settings", help="TOML file with sources, targets and rules")
 
-    commands[_daily].add_argument("--run-time", type=timestamp, help="defaults to now; repeat it to finish a stopped run")
+    commands[_daily].add_argument("--run-time", type=timestamp, help="default: now; repeat to finish a stopped run")
     commands[_daily].add_argument("--site-manager", help="who gets the flood alerts")
 
     commands[_backfill].add_argument("first", type=timestamp, help="the first run time")

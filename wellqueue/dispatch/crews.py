@@ -37,7 +37,7 @@ JOB_MINUTES = {
     DEFAULT_RULES.rtu.label: 45,
 }
 
-SLOT = schema_of(crew=INT, job_rank=INT, drive_minutes=INT, start_minute=INT)
+SLOT = schema_of(crew=INT, Job_Rank=INT, DriveMinutes=INT, start_minute=INT)
 
 
 @dataclass(frozen=True)
@@ -85,17 +85,15 @@ def crew_day_plan(detail: DataFrame, shift_start: datetime, staffing: Staffing |
             territory = territory.append_column(name, pa.array(values, mask=slots[:, 0] == 0))
         return territory
 
-    planned = jobs.groupBy("Area", "Grouper", "territory").applyInArrow(plan_territory, StructType([*jobs.schema, *SLOT]))
+    territories = jobs.groupBy("Area", "Grouper", "territory")
+    planned = territories.applyInArrow(plan_territory, StructType([*jobs.schema, *SLOT]))
     crew = "concat(coalesce(Area, 'No area'), ' / ', coalesce(Grouper, 'No team'), ' / ', territory, '-', crew)"
-    return (
-        planned.withColumns({"JobTime": F.col("minutes") / 60, "Job_Rank": F.col("job_rank")})
-        .select(
-            *FEED.names,
-            "Area",
-            F.expr(crew).alias("Crew"),
-            F.col("drive_minutes").alias("DriveMinutes"),
-            (instant(shift_start) + F.make_dt_interval(mins=F.col("start_minute"))).alias("StartTime"),
-        )
+    return planned.withColumn("JobTime", F.col("minutes") / 60).select(
+        *FEED.names,
+        "Area",
+        F.expr(crew).alias("Crew"),
+        "DriveMinutes",
+        (instant(shift_start) + F.make_dt_interval(mins=F.col("start_minute"))).alias("StartTime"),
     )
 
 

@@ -13,7 +13,7 @@ from wellqueue.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-SHORTLIST = 2048
+SHORTLIST = 512
 # Three distances, each rounded to a metre, enter the triangle inequality.
 ROUNDING_SLACK_M = 2
 

@@ -7,7 +7,8 @@ WITH visits AS (
     GROUP BY 1
 )
 SELECT corp_id, route,
-       (row_number() OVER (PARTITION BY route ORDER BY top_level NULLS LAST, deferment_gas DESC NULLS LAST, corp_id))::INT
+       (row_number() OVER (PARTITION BY route
+                           ORDER BY top_level NULLS LAST, deferment_gas DESC NULLS LAST, corp_id))::INT
            AS route_rank,
        top_level, alerts, families, deferment_gas, place[1] AS latitude, place[2] AS longitude
 FROM visits

@@ -35,7 +35,8 @@ WALKED = (
 
 def route_visit_order(visits: DataFrame, stops_per_task: int = STOPS_PER_TASK) -> DataFrame:
     """Each located visit's ``job_rank`` on its route, with the metres driven to it and in all."""
-    stops = visits.where("route IS NOT NULL AND position IS NOT NULL").select("corp_id", "route", "top_level", "position.*")
+    located = visits.where("route IS NOT NULL AND position IS NOT NULL")
+    stops = located.select("corp_id", "route", "top_level", "position.*")
     not_started = "CAST(NULL AS struct<latitude: double, longitude: double, job_rank: int, total_m: long>)"
     remaining = materialize(stops.withColumn("crew", F.expr(not_started)))
     stretches = []

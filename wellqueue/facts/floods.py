@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wellqueue.alerts.rules import DOWN_FOR_WEATHER
 from wellqueue.functions.text import api10
 from wellqueue.functions.times import epoch_seconds
-from wellqueue.operators.timelines import Timelines
+from wellqueue.operators.hot_keys import HotKeys
+from wellqueue.operators.timelines import with_neighbours
 
 
 def unique_forecasts(forecasts: DataFrame, *columns: str) -> DataFrame:
@@ -29,7 +30,6 @@ def with_shut_ins_around(forecasts: DataFrame, codings: DataFrame, seconds: Colu
     )
     events = forecasts.withColumn("seconds", seconds).unionByName(shut_ins, allowMissingColumns=True)
     # A shut-in has no forecast_id, and so sorts ahead of the forecasts at the same time.
-    around = Timelines.of(events, ["api"]).with_neighbours(
-        events, ["seconds", "forecast_id"], F.col("seconds"), previous=["shut_in"], following=["shut_in"]
-    )
+    order, wanted = ["seconds", "forecast_id"], ["shut_in"]
+    around = with_neighbours(events, HotKeys.of(events, ["api"]), order, F.col("seconds"), wanted, wanted)
     return around.where("forecast_id IS NOT NULL").drop("shut_in")

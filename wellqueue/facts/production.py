@@ -4,10 +4,11 @@ Once the loads are reduced, a well has at most one row per calendar day. That bo
 for other jobs to put a well's whole history in one window.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellqueue.functions.measures import deferment
+from wellqueue.operators.hot_keys import HotKeys
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.sources.extract import read_table, read_tables
 
@@ -32,8 +33,15 @@ def gas_loads(daily_gas: DataFrame) -> DataFrame:
 
 
 def daily_volumes(daily_gas: DataFrame) -> DataFrame:
-    """The final ``gas`` of each well and day: that of its last load, even if null."""
-    return latest_per_key(gas_loads(daily_gas), WELL_DAY, LOAD_ORDER).drop(*LOAD_ORDER)
+    """The final ``gas`` of each well and day: that of its last load, even if null.
+
+    The result is partitioned by well and sorted by day, so the joins, windows and aggregates by well that
+    follow need no shuffle of their own. A well with a flood of loads is reduced before it is gathered.
+    """
+    loads = gas_loads(daily_gas)
+    thinned = HotKeys.of(loads, ["corp_id"]).thinned(loads, lambda hot: latest_per_key(hot, WELL_DAY, LOAD_ORDER))
+    next_day = F.lead("production_date").over(Window.partitionBy("corp_id").orderBy("production_date", *LOAD_ORDER))
+    return thinned.withColumn("next_day", next_day).where("NOT next_day <=> production_date").select(*WELL_DAY, "gas")
 
 
 def expectations(clean_averages: DataFrame) -> DataFrame:

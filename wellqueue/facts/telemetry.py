@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellqueue.functions.measures import to_measure
+from wellqueue.functions.measures import is_finite, parse_decimal
 
 METER = ["corp_id", "meter"]
 READING_ORDER = ["reading_ts", "reading_id"]
@@ -25,8 +25,9 @@ COMMS = Feed("comms", "percent_successful_comms")
 
 def numeric_readings(readings: DataFrame, feed: Feed) -> DataFrame:
     """The rows that have a well and a number, which is put in ``value``. Repeated deliveries stay."""
-    parsed = readings.select(*METER, *READING_ORDER, to_measure(F.col(feed.column)).alias("value"))
-    return parsed.where("corp_id IS NOT NULL AND value IS NOT NULL")
+    # Spark would parse each text again to filter on it, but cannot push a filter through an explode.
+    value = F.explode(F.array(parse_decimal(F.col(feed.column)))).alias("value")
+    return readings.where("corp_id IS NOT NULL").select(*METER, *READING_ORDER, value).where(is_finite(F.col("value")))
 
 
 def unique_readings(readings: DataFrame, feed: Feed) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellqueue.functions.text import api10
+from wellqueue.operators.joins import look_up
 
 
 def well_apis(wells: DataFrame) -> DataFrame:
@@ -23,4 +24,4 @@ def well_places(wells: DataFrame, *places: str) -> DataFrame:
 
 def with_area(rows: DataFrame, wells: DataFrame) -> DataFrame:
     """Add the ``area`` of each row's well; null for an unregistered one."""
-    return rows.join(well_places(wells, "area"), "corp_id", "left")
+    return look_up(rows, well_places(wells, "area"), ["corp_id"])

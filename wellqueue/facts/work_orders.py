@@ -9,4 +9,5 @@ CHANGE_ORDER = ["changed_at", "change_id"]
 
 def order_states(changes: DataFrame, columns: list[str], *extras: Column) -> DataFrame:
     """The given ``columns`` of each order's latest change, plus any ``extras`` aggregated over all its changes."""
-    return latest_per_key(changes.select("work_order_id", *CHANGE_ORDER, *columns), ["work_order_id"], CHANGE_ORDER, *extras)
+    log = changes.select("work_order_id", *CHANGE_ORDER, *columns)
+    return latest_per_key(log, ["work_order_id"], CHANGE_ORDER, *extras)

@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
+def is_finite(number: Column) -> Column:
+    """False for an infinity and for NaN, which Spark orders above every real value."""
+    return F.abs(number) < math.inf
+
+
 def finite(number: Column) -> Column:
-    """``number`` unless it is an infinity or NaN, which Spark would order above every real value."""
-    return F.when(F.abs(number) < math.inf, number)
+    """``number`` if it is finite, else null."""
+    return F.when(is_finite(number), number)
+
+
+def parse_decimal(text: Column) -> Column:
+    """The decimal number that ``text`` spells, spaces aside; null for ``N/A``, ``12,4`` or ``95%``."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def to_measure(text: Column) -> Column:
-    """The finite decimal number that ``text`` spells, spaces aside; null for ``N/A``, ``12,4`` or ``95%``."""
-    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
+    """`parse_decimal`, but null too for a number beyond the range of a double."""
+    return finite(parse_decimal(text))
 
 
 def deferment(expected_gas: str, actual_gas: str) -> Column:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wellqueue.facts.codings import STATUS
 from wellqueue.functions.times import epoch_seconds
 from wellqueue.incremental.progress import catch_up
+from wellqueue.operators.hot_keys import HotKeys
 from wellqueue.operators.latest import latest_per_key
-from wellqueue.operators.timelines import Timelines
+from wellqueue.operators.timelines import with_neighbours
 from wellqueue.sources.schemas import LONG, TEXT, TIMESTAMP, schema_of
-from wellqueue.sources.stored import DEFAULT_BUCKETS, StoredTable, hash_bucket
+from wellqueue.sources.stored import DEFAULT_BUCKETS, StoredTable, hash_bucket, month_number
 
 CODINGS = schema_of(
     apinumber=TEXT, choke_status_date=TIMESTAMP, coding_id=LONG, choke_status_type=TEXT, choke_status_action=TEXT
@@ -29,12 +30,12 @@ def status_periods(codings: DataFrame) -> DataFrame:
 
     The codings of a period are those that share the time of the next change.
     """
-    timelines = Timelines.of(codings, ["apinumber"])
+    wells = HotKeys.of(codings, ["apinumber"])
     order, seconds = ["choke_status_date"], epoch_seconds("choke_status_date")
-    compared = timelines.with_neighbours(codings.withColumn("status", F.struct(*STATUS)), order, seconds, ["status"])
+    compared = with_neighbours(codings.withColumn("status", F.struct(*STATUS)), wells, order, seconds, ["status"])
     changes = compared.withColumn("change", F.expr("if(status <=> previous_status, NULL, choke_status_date)"))
     return (
-        timelines.with_neighbours(changes, order, seconds, following=["change"])
+        with_neighbours(changes, wells, order, seconds, following=["change"])
         .groupBy("apinumber", F.col("following_change").alias("valid_to"), *STATUS)
         .agg(F.min("choke_status_date").alias("valid_from"), F.count("*").alias("codings"))
         .select(*PERIODS.names)
@@ -45,19 +46,16 @@ class StatusHistoryStore:
     """The ``periods``, and the bare ``codings`` behind them, without which a period could not be split."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        bucket = hash_bucket("apinumber", buckets)
-        self.codings = StoredTable(spark, f"{folder}/codings", CODINGS, bucket)
-        self.periods = StoredTable(spark, f"{folder}/periods", PERIODS, bucket)
+        self.codings = StoredTable(spark, f"{folder}/codings", CODINGS, month_number("choke_status_date"))
+        self.periods = StoredTable(spark, f"{folder}/periods", PERIODS, hash_bucket("apinumber", buckets))
         self._progress = f"{folder}/progress.json"
 
     def merge(self, codings: DataFrame) -> None:
         """Take in a batch of codings, closing, splitting or fusing the periods of just the wells it names."""
         usable = codings.where("apinumber IS NOT NULL AND choke_status_date IS NOT NULL").select(*CODINGS.names)
-        touched = self.codings.merge(
-            usable, lambda rows: latest_per_key(rows, ["apinumber", "choke_status_date"], ["coding_id"])
-        )
+        self.codings.merge(usable, lambda rows: latest_per_key(rows, ["apinumber", "choke_status_date"], ["coding_id"]))
         wells = usable.select("apinumber").distinct()
-        self.periods.replace_keys(wells, status_periods(self.codings.read(touched).join(wells, "apinumber", "semi")))
+        self.periods.replace_keys(wells, status_periods(self.codings.read().join(wells, "apinumber", "semi")))
 
     def catch_up(self, codings: DataFrame, batches: int = 1, stop_after: int | None = None) -> int:
         """Merge the part of the whole coding log that has not been merged yet; see `progress.catch_up`."""

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellqueue.scratch import materialize
@@ -28,5 +28,9 @@ def well_behaviour_clusters(days: DataFrame, clusters: int = 4, seed: int = 1) -
     points = wells.groupBy(*SHARES).count().withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-3).fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    gaps = F.array(*(sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre, strict=True)) for centre in centres))
+    gaps = F.array(*map(_squared_distance, centres))
     return wells.withColumn("cluster_id", (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int"))
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre, strict=True))

@@ -98,7 +98,7 @@ def _learn_chance(cases: DataFrame, outcome: str) -> Column:
     if hits in (0, count):
         # With one kind of outcome or none, there is nothing to tell apart: Laplace's rule of succession.
         return F.lit((hits + 1) / (count + 2)).alias("probability")
-    training = labelled.select(F.col(outcome).cast("double").alias("label"), array_to_vector("features").alias("features"))
+    training = labelled.select(F.col(outcome).cast("double"), array_to_vector("features")).toDF("label", "features")
     model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(training)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     return (1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))).alias("probability")

@@ -54,7 +54,6 @@ def _weekly_views(volumes: DataFrame, last_known_day: date) -> DataFrame:
     following = ", ".join(f"max(gas) FILTER (WHERE ahead = {day})" for day in range(1, HORIZON_DAYS + 1))
     return (
         volumes.where("gas IS NOT NULL")
-        .repartition("corp_id")
         .withColumn("weeks_back", F.explode(F.expr(f"sequence(0, {TRIAL_WEEKS})")))
         .withColumn("ahead", days_ahead)
         .groupBy("corp_id", "weeks_back")
@@ -76,6 +75,7 @@ def _cases(views: DataFrame) -> DataFrame:
     since = first_match([(F.col("week_high") < LOW * usual, "a week"), (F.col("two_day_high") < LOW * usual, "days")])
     return (
         views.withColumn("usual", F.coalesce(usual, current))
-        .select("*", F.concat_ws(" for ", state, since).alias("condition"), F.posexplode("following").alias("index", "actual_gas"))
+        .withColumn("condition", F.concat_ws(" for ", state, since))
+        .select("*", F.posexplode("following").alias("index", "actual_gas"))
         .withColumn("days_ahead", F.col("index") + 1)
     )

@@ -1,5 +1,6 @@
 WITH fits AS (
-    SELECT corp_id, meter, count(*) AS readings, regr_intercept(value, x) AS fitted_voltage, regr_slope(value, x) AS slope
+    SELECT corp_id, meter, count(*) AS readings,
+           regr_intercept(value, x) AS fitted_voltage, regr_slope(value, x) AS slope
     FROM (SELECT *, epoch(reading_ts - {{run_time}}) / 86400 AS x FROM {{unique_readings}} WHERE feed = 'battery')
     WHERE x > -7 AND x <= 0
     GROUP BY corp_id, meter

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def spell_id(keys: Sequence[str], step: Column) -> Column:
-    """A number that a key's rows share for as long as the integer ``step`` goes up by one from row to row."""
-    return step - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
+def spell_id(keys: Sequence[str], step: str) -> Column:
+    """A value that a key's rows share for as long as ``step``, a date or an integer, goes up by one per row."""
+    return F.col(step) - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
 
 
 def trailing_moments(rows: DataFrame, keys: Sequence[str], day: str, value: Column, days: int) -> DataFrame:

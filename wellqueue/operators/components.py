@@ -8,6 +8,7 @@ neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellqueue.operators.joins import look_up
 from wellqueue.scratch import materialize
 
 
@@ -25,12 +26,12 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each child up to the smallest parent of its parent."""
     above = _smallest_parents(edges).withColumnRenamed("child", "parent")
-    return edges.join(above, "parent", "left").selectExpr("child", "coalesce(smallest, parent) AS parent")
+    return look_up(edges, above, ["parent"]).selectExpr("child", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each child with its smallest parent, and hang its other parents from that one."""
-    regrouped = edges.join(_smallest_parents(edges), "child")
+    regrouped = look_up(edges, _smallest_parents(edges), ["child"])
     return regrouped.selectExpr("if(parent = smallest, child, parent) AS child", "smallest AS parent").distinct()
 
 

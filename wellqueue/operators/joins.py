@@ -1,4 +1,4 @@
-"""Joins on keys for which null is a value, such as the unnamed meter of a well."""
+"""Joins for keys that may be null or hot."""
 
 from collections.abc import Sequence
 
@@ -14,3 +14,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in theirs.items()})
     return joined.drop(*theirs.values())
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join an aggregate by ``keys`` to rows of which one key may hold any share.
+
+    Adaptive execution splits a skewed join only when both sides come straight out of a shuffle, and Spark
+    would reuse the aggregate's own partitioning instead. Passing the keys through an expression prevents that.
+    """
+    rekeyed = per_key.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
+    return rows.join(rekeyed, list(keys), "left")

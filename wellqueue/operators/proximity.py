@@ -42,7 +42,8 @@ def nearest_within(probes: DataFrame, targets: DataFrame, radius_m: int) -> Data
     return (
         probes.join(summary, "id", "left")
         .join(is_target, "id", "left")
-        .selectExpr("id", "coalesce(in_reach, 0) - coalesce(itself, 0) AS nearby", "best.target AS nearest", "best.distance_m")
+        .fillna(0, ["in_reach", "itself"])
+        .selectExpr("id", "in_reach - itself AS nearby", "best.target AS nearest", "best.distance_m")
     )
 
 
@@ -87,7 +88,8 @@ def _targets_in_reach(probes: DataFrame, targets: DataFrame, radius_m: int, find
 
 def _measured(pairs: DataFrame) -> DataFrame:
     distance = distance_m(F.col("probe_at"), F.col("target_at")).alias("distance_m")
-    return pairs.select("probe", "probe_at", "target", "target_at", F.expr("if(counted, 0, weight) AS weight"), distance)
+    weight = F.expr("if(counted, 0, weight) AS weight")
+    return pairs.select("probe", "probe_at", "target", "target_at", weight, distance)
 
 
 def _crowds(members: DataFrame) -> DataFrame:

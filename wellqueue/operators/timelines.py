@@ -1,77 +1,73 @@
-"""Look backwards and forwards along per-key timelines, of which a few may be far too long for one task."""
+"""Look backwards and forwards along per-key timelines, of which a few may be far too long for one task.
+
+An ordinary key takes one plain window. A hot key is cut into slices of time that different tasks handle,
+and each slice is given an extra row at either end that carries in what lies beyond it.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1000
+from wellqueue.operators.hot_keys import HotKeys
+
 SLICE_SECONDS = 300
 
 
-@dataclass(frozen=True)
-class Timelines:
-    """The timelines of a table, and which of them are *hot*.
+def with_neighbours(
+    rows: DataFrame,
+    timelines: HotKeys,
+    order: Sequence[str],
+    seconds: Column,
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
+    drop_repeats: bool = False,
+) -> DataFrame:
+    """Add ``previous_<name>`` and ``following_<name>``: the nearest non-null value before or after each row.
 
-    An ordinary key takes one plain window. A hot key is cut into slices of time that different tasks
-    handle, and each slice is given an extra row at either end that carries in what lies beyond it.
-    Which keys count as hot affects speed only.
+    This serves as ``lag`` and ``lead`` and, over the union of two tables, as an as-of join. ``seconds`` is
+    the rows' time as a number, and must not fall along ``order``. With ``drop_repeats``, rows that are equal
+    in key and order are taken to be copies and count once, at no cost in shuffles.
     """
+    keys, is_hot = timelines.keys, timelines.is_hot
+    sliced = rows.withColumns({"_slice": F.when(is_hot, F.floor(seconds / SLICE_SECONDS)), "_edge": F.lit(0)})
+    edges = _edges(sliced.where(is_hot), keys, order, previous, following) if timelines.counters else []
+    if drop_repeats:
+        sliced = timelines.thinned(sliced, lambda hot: hot.distinct())
+    for edge in edges:
+        sliced = sliced.unionByName(edge, allowMissingColumns=True)
+    sliced = sliced.withColumn("_hash", F.xxhash64(*keys, "_slice"))
 
-    keys: Sequence[str]
-    hot_hashes: Sequence[int] = ()
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Timelines":
-        """Find the hot keys by a scan of the key columns. No other key has over a thousandth of a large table."""
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > HOT_KEY_ROWS)
-        return cls(keys, [row["hash"] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)])
-
-    def with_neighbours(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        seconds: Column,
-        previous: Sequence[str] = (),
-        following: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add ``previous_<name>`` and ``following_<name>``: the nearest non-null value before or after each row.
-
-        This serves as ``lag`` and ``lead`` and, over the union of two tables, as an as-of join.
-        ``seconds`` is the rows' time as a number, and must not fall along ``order``.
-        """
-        is_hot = F.xxhash64(*self.keys).isin(*self.hot_hashes)
-        sliced = rows.withColumns({"_slice": F.when(is_hot, F.floor(seconds / SLICE_SECONDS)), "_edge": F.lit(0)})
-        if self.hot_hashes:
-            for edge in self._edges(sliced.where(is_hot), order, previous, following):
-                sliced = sliced.unionByName(edge, allowMissingColumns=True)
+    piece = Window.partitionBy("_hash", *keys, "_slice")
+    added = []
+    for side, names, direction in (("previous", previous, F.asc), ("following", following, F.desc)):
+        along = piece.orderBy(*map(direction, ["_edge", *order]))
+        neighbours = {f"{side}_{name}": _last_seen(name, along) for name in names}
+        # Of several copies, only the first to be met has none of the others for a neighbour.
+        is_first = F.rank().over(along) == F.row_number().over(along) if drop_repeats and names else F.lit(True)
+        sliced = sliced.withColumns({**neighbours, "_is_first": is_first}).where("_is_first")
+        added += neighbours
+    return sliced.where("_edge = 0").select(*rows.columns, *added)
 
-        piece = Window.partitionBy(F.xxhash64(*self.keys, "_slice"), *self.keys, "_slice")
-        forwards, backwards = piece.orderBy("_edge", *order), piece.orderBy(*map(F.desc, ["_edge", *order]))
-        neighbours = {f"previous_{name}": _last_seen(name, forwards) for name in previous}
-        neighbours |= {f"following_{name}": _last_seen(name, backwards) for name in following}
-        return sliced.withColumns(neighbours).where("_edge = 0").drop("_slice", "_edge")
 
-    def _edges(
-        self, hot: DataFrame, order: Sequence[str], previous: Sequence[str], following: Sequence[str]
-    ) -> list[DataFrame]:
-        def place(name: str) -> Column:
-            return F.when(F.col(name).isNotNull(), F.struct(*order))
+def _edges(
+    hot: DataFrame, keys: Sequence[str], order: Sequence[str], previous: Sequence[str], following: Sequence[str]
+) -> list[DataFrame]:
+    def place(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct(*order))
 
-        ends = hot.groupBy(*self.keys, "_slice").agg(
-            *(F.max_by(name, place(name)).alias(f"last_{name}") for name in previous),
-            *(F.min_by(name, place(name)).alias(f"first_{name}") for name in following),
-        )
-        timeline = Window.partitionBy(*self.keys)
-        before = [_last_seen(f"last_{name}", timeline.orderBy("_slice")).alias(name) for name in previous]
-        after = [_last_seen(f"first_{name}", timeline.orderBy(F.desc("_slice"))).alias(name) for name in following]
-        return [
-            ends.select(*self.keys, "_slice", F.lit(side).alias("_edge"), *carried)
-            for side, carried in ((-1, before), (1, after))
-            if carried
-        ]
+    ends = hot.groupBy(*keys, "_slice").agg(
+        *(F.max_by(name, place(name)).alias(f"last_{name}") for name in previous),
+        *(F.min_by(name, place(name)).alias(f"first_{name}") for name in following),
+    )
+    timeline = Window.partitionBy(*keys)
+    before = [_last_seen(f"last_{name}", timeline.orderBy("_slice")).alias(name) for name in previous]
+    after = [_last_seen(f"first_{name}", timeline.orderBy(F.desc("_slice"))).alias(name) for name in following]
+    return [
+        ends.select(*keys, "_slice", F.lit(side).alias("_edge"), *carried)
+        for side, carried in ((-1, before), (1, after))
+        if carried
+    ]
 
 
 def _last_seen(name: str, window: WindowSpec) -> Column:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellqueue.alerts import families
 from wellqueue.alerts.context import counted_context
+from wellqueue.alerts.inputs import CONTEXT_SOURCES, Inputs
 from wellqueue.alerts.layouts import RECORD, detail_table
 from wellqueue.alerts.routing import exclude_abandonment, route_to_teams
 from wellqueue.alerts.rules import DEFAULT_RULES, Rules
 from wellqueue.alerts.runs import AsOf, laid_out
 from wellqueue.concurrency import map_concurrently
-from wellqueue.alerts.inputs import CONTEXT_SOURCES, Inputs
 from wellqueue.scratch import materialize
 from wellqueue.sources.schemas import SourceError
 
@@ -92,8 +92,8 @@ def available_priorities(state: FieldState, rules: Rules = DEFAULT_RULES) -> Dat
     """The records of every enabled family that has all its sources."""
 
     def records(name: str) -> DataFrame:
-        family = FAMILIES[name]
-        return family.alerts(state.context, *(state.snapshots[source] for source in family.sources), getattr(rules, name))
+        sources = (state.snapshots[source] for source in FAMILIES[name].sources)
+        return FAMILIES[name].alerts(state.context, *sources, getattr(rules, name))
 
     available = [name for name in FAMILIES if name in rules.families and name not in state.skipped]
     if not available:

@@ -11,6 +11,7 @@ from wellqueue.alerts.routing import is_abandoned, names_team, team_of_action
 from wellqueue.alerts.rules import DEFAULT_RULES, Rules
 from wellqueue.functions.text import api10
 from wellqueue.operators.components import with_component
+from wellqueue.operators.joins import look_up
 from wellqueue.plans.priorities import FieldState, available_priorities
 from wellqueue.scratch import materialize
 
@@ -118,7 +119,7 @@ def rule_threshold_sweep(
     comms: DataFrame,
     limits: Mapping[str, Sequence[float]] = SWEEP,
 ) -> DataFrame:
-    """How many wells each of the alternative ``limits`` would flag. One pass over each well's worst values tests all."""
+    """How many wells each of the alternative ``limits`` would flag, in one pass over each well's worst values."""
     wells = context.select("corp_id", F.col("api").alias("apinumber"), F.lit(True).alias("in_context"))
     values = reduce(
         lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
@@ -147,11 +148,11 @@ def well_identity_groups(wells: DataFrame) -> DataFrame:
     listings = materialize(wells.where("corp_id IS NOT NULL").groupBy("corp_id", api10("api").alias("api")).count())
     # Linking each id to the smallest on its API number connects them all without pairing them all.
     owners = listings.where("api IS NOT NULL").groupBy("api").agg(F.min("corp_id").alias("owner"))
-    grouped = with_component(listings, "corp_id", listings.join(owners, "api").select("corp_id", "owner"))
+    grouped = with_component(listings, "corp_id", look_up(listings, owners, ["api"]).select("corp_id", "owner"))
     sizes = grouped.groupBy("component").agg(
         F.count_distinct("corp_id").alias("group_wells"),
         F.count_distinct("api").alias("group_apis"),
         F.sum("count").alias("group_rows"),
     )
     members = grouped.select("corp_id", "component").distinct()
-    return members.join(sizes, "component").selectExpr("corp_id", "component AS group_id", *sizes.columns[1:])
+    return look_up(members, sizes, ["component"]).selectExpr("corp_id", "component AS group_id", *sizes.columns[1:])

@@ -37,12 +37,13 @@ def deferment_ranking(counted_context: DataFrame) -> DataFrame:
 
 def deferment_episodes(days: DataFrame) -> DataFrame:
     """Every unbroken spell of deferring days, with its loss and whether the next day was back above the bound."""
-    tomorrow = F.lead(F.struct("production_date", "defers")).over(Window.partitionBy("corp_id").orderBy("production_date"))
+    by_date = Window.partitionBy("corp_id").orderBy("production_date")
+    next_good_day = F.lead(F.when(~F.col("defers"), F.col("production_date"))).over(by_date)
     return (
         days.where("defers IS NOT NULL")
-        .withColumn("next", tomorrow)
+        .withColumn("recovers", next_good_day == F.date_add("production_date", 1))
         .where("defers")
-        .withColumn("spell", spell_id(["corp_id"], F.unix_date("production_date")))
+        .withColumn("spell", spell_id(["corp_id"], "production_date"))
         .groupBy("corp_id", "spell")
         .agg(
             F.min("production_date").alias("first_day"),
@@ -50,7 +51,7 @@ def deferment_episodes(days: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("day_count"),
             F.sum("loss").alias("lost_gas"),
             F.max("loss").alias("worst_day_loss"),
-            F.expr("count_if(datediff(next.production_date, production_date) = 1 AND NOT next.defers) > 0 AS recovered"),
+            (F.count_if("recovers") > 0).alias("recovered"),
         )
         .drop("spell")
     )
@@ -60,7 +61,9 @@ def deferment_by_cause(days: DataFrame, wells: DataFrame, codings: DataFrame) ->
     """Each month's lost gas, booked to the status and action in force on the day it was lost."""
     coded = with_status_in_force(days.where("defers").select(*WELL_DAY, "loss"), wells, codings)
     return coded.groupBy(F.trunc("production_date", "month").alias("month_start"), *STATUS).agg(
-        F.count("*").alias("well_days"), F.count_distinct("corp_id").alias("well_count"), total("loss").alias("lost_gas")
+        F.count("*").alias("well_days"),
+        F.count_distinct("corp_id").alias("well_count"),
+        total("loss").alias("lost_gas"),
     )
 
 
@@ -104,7 +107,8 @@ def deferment_pareto(days: DataFrame) -> DataFrame:
 def deferment_level_history(days: DataFrame, rule: DefermentRule = DEFAULT_RULES.deferment) -> DataFrame:
     """How often each well would have had each level, had the quartile rule run on every day of the history."""
     losses = materialize(days.where("defers").select(*WELL_DAY, "loss"))
-    graded = rank_quantile(losses, "loss", ["production_date"]).withColumn("level", band_level(F.col("quantile"), rule.bands))
+    ranked = rank_quantile(losses, "loss", ["production_date"])
+    graded = ranked.withColumn("level", band_level(F.col("quantile"), rule.bands))
     level, top = F.col("level"), rule.bands[0].level
     return graded.groupBy("corp_id").agg(
         *(F.count_if(level == band.level).alias(f"level_{band.level}_days") for band in rule.bands),
@@ -170,7 +174,8 @@ def restatement_impact(daily_gas: DataFrame, clean_averages: DataFrame) -> DataF
         .where(first_defers != final_defers)
     )
     # Counting distinct loads takes shuffles of its own, so it is done for the few reversals only.
-    counts = loads.join(reversals, WELL_DAY, "semi").groupBy(*WELL_DAY).agg(F.count_distinct("snapshot_id").alias("loads"))
+    their_loads = loads.join(reversals, WELL_DAY, "semi")
+    counts = their_loads.groupBy(*WELL_DAY).agg(F.count_distinct("snapshot_id").alias("loads"))
     return reversals.join(counts, WELL_DAY).select(
         *WELL_DAY,
         F.col("first.gas").alias("first_gas"),

@@ -10,6 +10,7 @@ from wellqueue.functions.geo import position
 from wellqueue.functions.measures import total
 from wellqueue.functions.text import api10
 from wellqueue.functions.times import SECONDS_PER_HOUR, day_of, epoch_seconds
+from wellqueue.operators.joins import look_up
 from wellqueue.operators.proximity import with_cluster
 from wellqueue.scratch import materialize
 
@@ -61,4 +62,4 @@ def flood_zones(wells: DataFrame, floods: DataFrame, radius_m: int = 2000) -> Da
     zones = clustered.groupBy("cluster").agg(
         F.min("id").alias("zone_id"), F.count("*").alias("zone_wells"), F.min("hours").alias("zone_hours")
     )
-    return clustered.join(zones, "cluster").selectExpr("id AS corp_id", "zone_id", "zone_wells", "zone_hours")
+    return look_up(clustered, zones, ["cluster"]).selectExpr("id AS corp_id", "zone_id", "zone_wells", "zone_hours")

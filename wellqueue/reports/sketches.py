@@ -11,13 +11,13 @@ from wellqueue.facts.telemetry import BATTERY, COMMS, METER, numeric_readings, u
 from wellqueue.facts.wells import with_area
 from wellqueue.functions.ladders import first_match
 from wellqueue.functions.times import day_of
+from wellqueue.operators.hot_keys import HotKeys
 from wellqueue.scratch import materialize
 
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 1000
 # 2 ** 14 registers take 8 KiB and give distinct counts a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
-TRAFFIC_COUNTERS = 4096
 
 
 def approx_deferment_levels(days: DataFrame, rule: DefermentRule = DEFAULT_RULES.deferment) -> DataFrame:
@@ -38,10 +38,11 @@ def approx_deferment_levels(days: DataFrame, rule: DefermentRule = DEFAULT_RULES
 
 def approx_voltage_percentiles(battery: DataFrame, wells: DataFrame) -> DataFrame:
     """The estimated 5th, 50th and 95th percentile of battery voltage in each area on each day."""
+    percentiles = F.percentile_approx("value", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     return (
         with_area(unique_readings(battery, BATTERY), wells)
         .groupBy("area", day_of("reading_ts").alias("reading_date"))
-        .agg(F.count("*").alias("readings"), F.percentile_approx("value", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("p"))
+        .agg(F.count("*").alias("readings"), percentiles.alias("p"))
         .selectExpr("area", "reading_date", "readings", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
     )
 
@@ -75,17 +76,14 @@ def approx_troubled_wells(sketches: DataFrame) -> DataFrame:
 def approx_chattering_meters(comms: DataFrame, min_percent: float = 1) -> DataFrame:
     """The meters that send at least ``min_percent`` of all comms rows.
 
-    A first scan fills a fixed number of counters that meters share by hash. A chatterer's counter must be
-    at least as high as the limit, so a second scan counts only the few meters behind such counters.
+    A first scan fills a fixed number of counters, and a second counts only the few meters behind the high ones.
     """
-    rows = comms.where("corp_id IS NOT NULL").select(*METER, F.pmod(F.hash(*METER), F.lit(TRAFFIC_COUNTERS)).alias("counter"))
-    counters = dict(rows.groupBy("counter").count().collect())
-    total_rows = sum(counters.values())
-    busy = [counter for counter, count in counters.items() if count * 100 >= total_rows * min_percent]
+    rows = comms.where("corp_id IS NOT NULL")
+    suspects = HotKeys.with_share(rows, METER, min_percent / 100)
     return (
-        rows.where(F.col("counter").isin(busy))
+        rows.where(suspects.is_hot)
         .groupBy(*METER)
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") * 100 >= total_rows * min_percent)
-        .withColumn("total_rows", F.lit(total_rows).cast("long"))
+        .withColumn("total_rows", F.lit(suspects.total_rows).cast("long"))
+        .where(F.col("estimated_rows") * 100 >= F.col("total_rows") * min_percent)
     )

@@ -1,6 +1,7 @@
 WITH errors AS (
     SELECT forecast_id, issued_at, hours_until_flood,
-           min(abs(epoch_us(choke_status_date) - epoch_us(issued_at) - round(hours_until_flood * 3.6e9))) / 3.6e9 AS hours
+           min(abs(epoch_us(choke_status_date) - epoch_us(issued_at) - round(hours_until_flood * 3.6e9)))
+               / 3.6e9 AS hours
     FROM flood_forecasts LEFT JOIN well_codings ON apinumber = left(api, 10) AND choke_status_type = 'Down - Weather'
     WHERE api IS NOT NULL AND isfinite(hours_until_flood)
     GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH closings AS (
-    SELECT work_order_id, min(changed_at) AS closed_at FROM work_order_changes WHERE work_order_status = 'Closed' GROUP BY ALL
+    SELECT work_order_id, min(changed_at) AS closed_at
+    FROM work_order_changes WHERE work_order_status = 'Closed' GROUP BY ALL
 ), orders AS (
     SELECT opened_at, work_order_priority_level, epoch(closed_at - opened_at) / 3600 AS hours,
            EXISTS (FROM work_order_changes c

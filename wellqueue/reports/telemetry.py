@@ -28,8 +28,9 @@ from wellqueue.functions.times import (
     seconds_between,
 )
 from wellqueue.operators.calendar_windows import spell_id
+from wellqueue.operators.hot_keys import HotKeys
 from wellqueue.operators.ranking import cumulative_counts, exact_percentile
-from wellqueue.operators.timelines import Timelines
+from wellqueue.operators.timelines import with_neighbours
 from wellqueue.scratch import materialize
 from wellqueue.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from wellqueue.sources.stored import StoredTable
@@ -103,10 +104,10 @@ def comms_outage_episodes(comms: DataFrame, rule: RtuRule = DEFAULT_RULES.rtu) -
     The failed readings of one episode are those that share their next good reading.
     """
     good = F.when(F.col("value") > rule.failed_comms, F.struct(*READING_ORDER))
-    readings = unique_readings(comms, COMMS).withColumn("good", good)
+    readings, meters = numeric_readings(comms, COMMS).withColumn("good", good), HotKeys.of(comms, METER)
+    seconds = epoch_seconds("reading_ts")
     return (
-        Timelines.of(comms, METER)
-        .with_neighbours(readings, READING_ORDER, epoch_seconds("reading_ts"), following=["good"])
+        with_neighbours(readings, meters, READING_ORDER, seconds, following=["good"], drop_repeats=True)
         .where("good IS NULL")
         .groupBy(*METER, "following_good")
         .agg(
@@ -156,14 +157,17 @@ def comms_by_battery_voltage(
     rule: RtuRule = DEFAULT_RULES.rtu,
 ) -> DataFrame:
     """Comms quality by the voltage that the same meter last reported; a null band means no recent report."""
-    volts = unique_readings(battery, BATTERY)
-    volts = volts.select(*METER, *READING_ORDER, F.lit(False).alias("is_comms"), F.struct("reading_ts", "value").alias("battery"))
-    polls = unique_readings(comms, COMMS).withColumn("is_comms", F.lit(True))
-    matched = Timelines.of(both_feeds(battery, comms), METER).with_neighbours(
+    volts = numeric_readings(battery, BATTERY).withColumns(
+        {"is_comms": F.lit(False), "battery": F.struct("reading_ts", "value")}
+    )
+    polls = numeric_readings(comms, COMMS).withColumn("is_comms", F.lit(True))
+    matched = with_neighbours(
         polls.unionByName(volts, allowMissingColumns=True),
+        HotKeys.of(both_feeds(battery, comms), METER),
         ["reading_ts", "is_comms", "reading_id"],
         epoch_seconds("reading_ts"),
         previous=["battery"],
+        drop_repeats=True,
     )
     is_recent = F.expr("reading_ts - previous_battery.reading_ts") <= duration(max_age)
     band = F.when(is_recent, F.floor(F.col("previous_battery.value") / band_volts) * float(band_volts))
@@ -194,7 +198,7 @@ def route_radio_outages(
         well_hours.groupBy(*route_hour)
         .agg(F.count("*").alias("reporting"), F.count_if("fails").alias("failing"))
         .where((failing >= min_wells) & (failing >= F.col("reporting") * min_share))
-        .withColumn("spell", spell_id(["route"], F.col("hour")))
+        .withColumn("spell", spell_id(["route"], "hour"))
     )
     return (
         well_hours.where("fails")

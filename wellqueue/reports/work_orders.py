@@ -9,6 +9,7 @@ from wellqueue.facts.wells import well_apis
 from wellqueue.facts.work_orders import CHANGE_ORDER, order_states
 from wellqueue.functions.ladders import default_level
 from wellqueue.functions.times import day_of, hours_between
+from wellqueue.operators.joins import look_up
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.operators.ranking import cumulative_counts, exact_percentile
 from wellqueue.scratch import materialize
@@ -54,9 +55,8 @@ def work_order_backlog(changes: DataFrame, lookback_days: int = DEFAULT_RULES.wo
     Orders are never expanded to days. Each state adds one to a count when it begins and takes one off
     when it ends, and only a route's net changes are summed along the calendar.
     """
-    log = changes.select(
-        "work_order_id", day_of("changed_at").alias("since"), *CHANGE_ORDER, "route", "work_order_status", "created_date"
-    )
+    since = day_of("changed_at").alias("since")
+    log = changes.select("work_order_id", since, *CHANGE_ORDER, "route", "work_order_status", "created_date")
     states = latest_per_key(log, ["work_order_id", "since"], CHANGE_ORDER).withColumn(
         "until", F.lead("since").over(Window.partitionBy("work_order_id").orderBy("since"))
     )
@@ -78,9 +78,8 @@ def work_order_backlog(changes: DataFrame, lookback_days: int = DEFAULT_RULES.wo
         .agg(*(F.expr(f"sum(if(measure = '{name}', step, 0)) AS {name}") for name in counts_from))
     )
     by_day = Window.partitionBy("route").orderBy("day")
-    levels = steps.select(
-        "route", "day", F.lead("day").over(by_day).alias("next_day"), *(F.sum(name).over(by_day).alias(name) for name in counts_from)
-    )
+    running = {name: F.sum(name).over(by_day) for name in counts_from}
+    levels = steps.withColumns({**running, "next_day": F.lead("day").over(by_day)})
     last_day = changes.agg(F.max("changed_at").cast("date")).scalar()
     return (
         levels.where("unfinished > 0")
@@ -115,4 +114,4 @@ def work_order_gas_uplift(changes: DataFrame, wells: DataFrame, volumes: DataFra
             F.avg(after).alias("mean_after"),
         )
     )
-    return closings.join(figures, occasion).select("work_order_id", *figures.columns)
+    return look_up(closings, figures, occasion).select("work_order_id", *figures.columns)

@@ -58,7 +58,8 @@ class CsvFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         # Spark takes "" for null too, unless null is spelled as something that no file contains.
-        return spark.read.csv(self.path, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False, **self._dialect)
+        unheard_of = uuid.uuid4().hex
+        return spark.read.csv(self.path, multiLine=True, nullValue=unheard_of, enforceSchema=False, **self._dialect)
 
     def replace(self, rows: DataFrame) -> None:
         rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(

@@ -1,2 +1,3 @@
-SELECT * REPLACE (if(isfinite(latitude), latitude, NULL) AS latitude, if(isfinite(longitude), longitude, NULL) AS longitude)
+SELECT * REPLACE (if(isfinite(latitude), latitude, NULL) AS latitude,
+                  if(isfinite(longitude), longitude, NULL) AS longitude)
 FROM wells

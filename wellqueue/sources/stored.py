@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wellqueue import filesystem
 from wellqueue.operators.joins import join_null_safe
@@ -28,6 +28,11 @@ def week_number(day: str) -> str:
     return f"CAST(floor(unix_date(CAST({day} AS DATE)) / 7) AS INT)"
 
 
+def month_number(day: str) -> str:
+    """A partition expression that keeps a calendar month together."""
+    return f"year(CAST({day} AS DATE)) * 100 + month(CAST({day} AS DATE))"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A plain Parquet table with one writer.
@@ -46,8 +51,8 @@ class StoredTable:
         """The stored rows, or just those of some partitions. A table not yet written is empty."""
         if not filesystem.exists(self.spark, self.path):
             return self.spark.range(0).where("false").to(self.schema)
-        on_disk = self.schema if self._column in self.schema.names else StructType([*self.schema]).add(self._column, INT)
-        rows = self.spark.read.schema(on_disk).parquet(self.path)
+        derived = [] if self._column in self.schema.names else [StructField(self._column, INT)]
+        rows = self.spark.read.schema(StructType([*self.schema, *derived])).parquet(self.path)
         if partitions is not None:
             rows = rows.where(F.col(self._column).isin(*partitions))
         return rows.to(self.schema)
@@ -89,9 +94,18 @@ class StoredTable:
         if touched:
             self.replace_partitions(touched, materialize(self._without(keys, touched).unionByName(rows)))
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Collection[Partition]) -> None:
-        """Append those of ``rows`` whose non-null keys are not yet in ``partitions``, where they all belong."""
-        self._write(rows.join(self.read(partitions), list(keys), "anti"), "append")
+    def append_new(self, rows: DataFrame, id_column: str) -> list[Partition]:
+        """Append, once each, the rows whose id is not stored yet. Returns the partitions that ``rows`` belong in.
+
+        Only the stored ids in those partitions and in the batch's own range are read. Where ids rise with
+        arrival, Parquet's statistics make that a few recent files.
+        """
+        partitions = F.collect_set(F.expr(self.partition_by))
+        touched, lowest, highest = rows.agg(partitions, F.min(id_column), F.max(id_column)).first()
+        if touched:
+            stored = self.read(touched).where(F.col(id_column).between(lowest, highest))
+            self._write(rows.to(self.schema).distinct().join(stored, id_column, "anti"), "append")
+        return touched
 
     @property
     def _column(self) -> str:
@@ -101,6 +115,7 @@ class StoredTable:
         return join_null_safe(self.read(partitions), keys, keys.columns, "anti")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        placed = rows.to(self.schema).withColumn(self._column, F.expr(self.partition_by))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.to(self.schema).withColumn(self._column, F.expr(self.partition_by)).hint("rebalance", self._column)
-        placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self._column)
+        writer = placed.hint("rebalance", self._column).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode, partitionBy=self._column)

@@ -52,15 +52,12 @@ class TelemetryArchive(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_usable = F.col("outcome") == ARCHIVED
-        destinations = batch.groupBy("feed", is_usable).agg(F.collect_set("reading_date")).collect()
-
-        def append(destination: tuple) -> None:
-            feed, usable, days = destination
-            table = self.archive(feed) if usable else self.quarantine(feed)
-            rows = batch.where((F.col("feed") == feed) & (is_usable == usable)).to(table.schema)
-            table.append_new(rows.distinct(), ["reading_id"], days)
-
-        map_concurrently(append, destinations)
+        deliveries = [
+            (table(feed), batch.where((F.col("feed") == feed) & belongs))
+            for feed in FEED_NAMES
+            for table, belongs in ((self.archive, is_usable), (self.quarantine, ~is_usable))
+        ]
+        map_concurrently(lambda delivery: StoredTable.append_new(*delivery, "reading_id"), deliveries)
 
     def result(self) -> DataFrame:
         """The stored readings, their wells and the sum of their values, by feed, date and outcome."""

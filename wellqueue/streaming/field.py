@@ -16,9 +16,10 @@ from wellqueue.functions.measures import total
 from wellqueue.functions.text import api10
 from wellqueue.functions.times import duration
 from wellqueue.incremental.production import ProductionStore
+from wellqueue.operators.joins import look_up
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.sources.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIMESTAMP, schema_of
-from wellqueue.sources.stored import StoredTable, week_number
+from wellqueue.sources.stored import StoredTable, month_number, week_number
 from wellqueue.streaming.job import StreamJob
 
 WELL_STATUS = schema_of(
@@ -39,7 +40,9 @@ QUEUE = schema_of(
     assigned_to=TEXT,
     changed_at=TIMESTAMP,
 )
-TOTALS = schema_of(production_date=DATE, reporting_wells=LONG, produced_gas=DOUBLE, deferring_wells=LONG, lost_gas=DOUBLE)
+TOTALS = schema_of(
+    production_date=DATE, reporting_wells=LONG, produced_gas=DOUBLE, deferring_wells=LONG, lost_gas=DOUBLE
+)
 _LISTING = {"api": TEXT, "issued_at": TIMESTAMP, "hours_until_flood": DOUBLE, "priority_level": INT}
 LISTINGS = schema_of(**_LISTING)
 NOTICES = schema_of(**_LISTING, previous_level=INT)
@@ -59,8 +62,12 @@ class WellStatus(StreamJob):
         return self._bucketed_table("statuses", WELL_STATUS, "apinumber")
 
     def changes(self, codings: DataFrame) -> DataFrame:
-        flags = {"down_for_weather": is_shut_in(self.rules.flood), "abandoned": is_abandoned(self.rules.abandonment_action)}
-        return codings.where("apinumber IS NOT NULL").withColumns(flags).select(*WELL_STATUS.names)
+        return (
+            codings.where("apinumber IS NOT NULL")
+            .withColumn("down_for_weather", is_shut_in(self.rules.flood))
+            .withColumn("abandoned", is_abandoned(self.rules.abandonment_action))
+            .select(*WELL_STATUS.names)
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.statuses.merge(batch, lambda rows: latest_per_key(rows, ["apinumber"], CODING_ORDER))
@@ -80,7 +87,8 @@ class WorkQueue(StreamJob):
         return self._bucketed_table("queue", QUEUE, "work_order_id")
 
     def changes(self, order_changes: DataFrame) -> DataFrame:
-        entry = F.struct("apinumber", "route", "priority_level", "description", F.col("work_order_requester").alias("assigned_to"))
+        requester = F.col("work_order_requester").alias("assigned_to")
+        entry = F.struct("apinumber", "route", "priority_level", "description", requester)
         slim = grade_work_orders(order_changes, self.rules.work_order).select(
             "work_order_id", *CHANGE_ORDER, F.when(F.col("work_order_status") == IN_PROGRESS, entry).alias("entry")
         )
@@ -89,7 +97,8 @@ class WorkQueue(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         owners = well_apis(self._lookup("wells")).groupBy("apinumber").agg(F.min("corp_id").alias("corp_id"))
         entries = batch.where("entry IS NOT NULL").select("work_order_id", "changed_at", "entry.*")
-        self.queue.replace_keys(batch.select("work_order_id"), entries.join(owners, "apinumber", "left").drop("apinumber"))
+        owned = look_up(entries, owners, ["apinumber"]).drop("apinumber")
+        self.queue.replace_keys(batch.select("work_order_id"), owned)
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -137,7 +146,7 @@ class FloodEscalations(StreamJob):
     @property
     def listings(self) -> StoredTable:
         """Each well's most urgent forecast in each run of the flood model."""
-        return self._bucketed_table("listings", LISTINGS, "api")
+        return self._table("listings", LISTINGS, month_number("issued_at"))
 
     @property
     def notices(self) -> StoredTable:
@@ -154,12 +163,12 @@ class FloodEscalations(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A late row can make a later notice redundant, so a touched well's notices are all derived again.
-        touched = self.listings.upsert(batch, ["api", "issued_at"])
+        self.listings.upsert(batch, ["api", "issued_at"])
         wells = batch.select("api").distinct()
         by_issue = Window.partitionBy("api").orderBy("issued_at")
         remembered = F.col("issued_at") - F.lag("issued_at").over(by_issue) <= duration(THREAT_MEMORY)
         notices = (
-            self.listings.read(touched)
+            self.listings.read()
             .join(wells, "api", "semi")
             .withColumn("previous_level", F.when(remembered, F.lag("priority_level").over(by_issue)))
             .where("previous_level IS NULL OR previous_level > priority_level")

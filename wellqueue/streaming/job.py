@@ -58,7 +58,7 @@ class StreamJob(ABC):
         """The job's answer, from what is stored now."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the query. It runs a batch ``every`` interval, or else works off what has arrived and ends."""
+        """Start or resume. The query runs a batch ``every`` interval, or else works off what has arrived and ends."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode("update").trigger(**trigger)
         return writer.foreachBatch(self._store_batch).start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wellqueue import filesystem
 from wellqueue.alerts.families import drop_unprioritised, rtu_level
 from wellqueue.facts.telemetry import BATTERY, COMMS, METER, READING_ORDER, Feed, both_feeds, numeric_readings
-from wellqueue.facts.wells import with_area
 from wellqueue.functions.measures import to_measure
 from wellqueue.functions.times import day_of, duration, hour_number, hour_start
 from wellqueue.operators.joins import join_null_safe
@@ -24,15 +23,6 @@ ALERTS = schema_of(**_METER, priority_level=INT, battery_voltage=DOUBLE, percent
 FAULTS = schema_of(**_METER, hour_start=TIMESTAMP, lowest_voltage=DOUBLE, lowest_comms=DOUBLE, demoted=FLAG)
 LOW_DAYS = schema_of(**_METER, day=DATE, **_LOW_SPELL)
 SESSIONS = schema_of(**_METER, **_LOW_SPELL)
-WINDOWS = schema_of(
-    area=TEXT,
-    window_start=TIMESTAMP,
-    window_end=TIMESTAMP,
-    readings=LONG,
-    poor_readings=LONG,
-    failed_readings=LONG,
-    mean_comms=DOUBLE,
-)
 
 SESSION_GAP = timedelta(days=1)
 
@@ -74,38 +64,6 @@ class RtuAlerts(StreamJob):
         return self.alerts.read()
 
 
-class AreaCommsWindows(StreamJob):
-    """Each area's comms quality over six-hour windows that advance hourly; late readings correct stored windows."""
-
-    streams = ("comms_readings",)
-
-    @property
-    def windows(self) -> StoredTable:
-        """One row per area and window."""
-        return self._table("windows", WINDOWS, week_number("window_start"))
-
-    def changes(self, comms: DataFrame) -> DataFrame:
-        value, rule = F.col("value"), self.rules.rtu
-        return (
-            with_area(numeric_readings(comms, COMMS).dropDuplicates(["reading_id"]), self._lookup("wells"))
-            .groupBy("area", F.window("reading_ts", "6 hours", "1 hour"))
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if(value <= rule.poor_comms).alias("poor_readings"),
-                F.count_if(value <= rule.failed_comms).alias("failed_readings"),
-                F.avg(value).alias("mean_comms"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
-        )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, ["area", "window_start"])
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
-
 class DoubleFaults(StreamJob):
     """The hours in which a meter had both a low battery and poor comms.
 
@@ -151,7 +109,7 @@ class LowBatterySessions(StreamJob):
     @property
     def low_days(self) -> StoredTable:
         """Each meter's low readings, summed by day."""
-        return self._bucketed_table("low_days", LOW_DAYS, "corp_id")
+        return self._table("low_days", LOW_DAYS, week_number("day"))
 
     @property
     def sessions(self) -> StoredTable:
@@ -173,9 +131,9 @@ class LowBatterySessions(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.low_days.upsert(batch, [*METER, "day"])
+        self.low_days.upsert(batch, [*METER, "day"])
         meters = batch.select(*METER).distinct()
-        self.sessions.replace_keys(meters, _sessions(join_null_safe(self.low_days.read(touched), meters, METER, "semi")))
+        self.sessions.replace_keys(meters, _sessions(join_null_safe(self.low_days.read(), meters, METER, "semi")))
 
     def result(self) -> DataFrame:
         return self.sessions.read()

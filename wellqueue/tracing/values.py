@@ -21,7 +21,8 @@ def api10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text that the battery feed has sent, the number it is read as, and how often it came."""
-    texts = read_table(spark, data_dir, "battery_readings").groupBy("battery_voltage").agg(F.count("*").alias("row_count"))
+    readings = read_table(spark, data_dir, "battery_readings")
+    texts = readings.groupBy("battery_voltage").agg(F.count("*").alias("row_count"))
     return texts.withColumn("volts", measures.to_measure(F.col("battery_voltage")))
 
 
@@ -41,7 +42,8 @@ def deferment(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_R
 def default_level(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Each open work order's own level next to the one its alert gets."""
     level = ladders.default_level("work_order_priority_level").alias("priority_level")
-    return alerts.open_work_orders(spark, data_dir, run_time).select("work_order_id", "work_order_priority_level", level)
+    orders = alerts.open_work_orders(spark, data_dir, run_time)
+    return orders.select("work_order_id", "work_order_priority_level", level)
 
 
 def rule_ladder(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
