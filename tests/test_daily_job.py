@@ -1,10 +1,12 @@
 import json
+import shutil
 import uuid
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, rows_of, run_sql
 from wellqueue import cli
@@ -12,7 +14,7 @@ from wellqueue.alerts.inputs import RawTables, ReadySnapshots
 from wellqueue.alerts.rules import ALL_FAMILIES, DEFAULT_ROUTING, Rules
 from wellqueue.alerts.runs import DEFAULT_RUN_TIME, RunRange
 from wellqueue.definitions import definition
-from wellqueue.plans import daily
+from wellqueue.plans import daily, priorities
 from wellqueue.plans.backfill import backfill, priority_history
 from wellqueue.plans.daily import Targets, run_daily
 from wellqueue.plans.settings import SettingsError, load_settings
@@ -45,6 +47,27 @@ def test_a_family_without_its_source_is_left_out_and_reported(spark, awkward, tm
     assert "duty_manager" in values(targets.detail, spark, "Assigned_To")
 
 
+def test_a_file_found_damaged_in_mid_scan_costs_only_its_family(spark, awkward, tmp_path):
+    folder = tmp_path / "inspections"
+    folder.mkdir()
+    shutil.copy(f"{awkward}/site_inspections.parquet", folder / "0.parquet")
+    # Made-up bytes that stand for a delivery cut short.
+    (folder / "1.parquet").write_bytes(b"PAR1 and nothing more")
+    inputs = RawTables(extract_locations(awkward) | {"site_inspections": Files(str(folder))})
+    targets = Targets.in_folder(str(tmp_path))
+    report = run_daily(spark, inputs, targets, DEFAULT_RUN_TIME, rules=Rules(families=("flood", "inspection")))
+    assert "1.parquet" in report.skipped["inspection"]
+    assert values(targets.feed, spark, "PriorityType") == {"Flood Alert"}
+
+
+def test_any_other_failure_of_a_family_stops_the_run(spark, awkward, tmp_path, monkeypatch):
+    faulty = priorities.Family(lambda context, rule: context.selectExpr("raise_error('faulty rule')"))
+    monkeypatch.setitem(priorities.FAMILIES, "flood", faulty)
+    with pytest.raises(PySparkException, match="faulty rule"):
+        run_daily(spark, RawTables.in_folder(awkward), Targets.in_folder(str(tmp_path)), DEFAULT_RUN_TIME)
+    assert not list(tmp_path.iterdir())
+
+
 def test_no_family_at_all_still_publishes_typed_empty_tables(spark, awkward, tmp_path):
     targets = Targets.in_folder(str(tmp_path))
     run_daily(spark, RawTables.in_folder(awkward), targets, DEFAULT_RUN_TIME, rules=Rules(families=()))

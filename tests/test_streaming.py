@@ -51,16 +51,13 @@ class Rig:
             landing.mkdir(exist_ok=True)
             pq.write_table(arrow_table(TABLES[name], rows), landing / f"{next(self._numbers)}.parquet")
             streams.append(read_stream(self.job.spark, name, str(landing)))
-        self.job.start(*streams).awaitTermination()
+        self.job.start(*streams, state_partitions=2).awaitTermination()
         return rows_of(self.job.result())
 
 
 @pytest.fixture
 def rig(spark, tmp_path):
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield lambda job_type: Rig(spark, tmp_path, job_type)
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return lambda job_type: Rig(spark, tmp_path, job_type)
 
 
 def test_the_archive_stores_each_reading_once(rig):

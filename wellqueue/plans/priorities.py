@@ -1,10 +1,11 @@
 """From sources to the rows of the detail table, leaving out the families whose sources cannot be read."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wellqueue.alerts import families
@@ -16,6 +17,7 @@ from wellqueue.alerts.rules import DEFAULT_RULES, Rules
 from wellqueue.alerts.runs import AsOf, laid_out
 from wellqueue.concurrency import map_concurrently
 from wellqueue.scratch import materialize
+from wellqueue.sources.locations import scan_failure
 from wellqueue.sources.schemas import SourceError
 
 log = logging.getLogger(__name__)
@@ -41,72 +43,82 @@ FAMILIES = {
 
 @dataclass(frozen=True)
 class FieldState:
-    """What a run could read: the well context, the snapshots, and the cause for each family it must skip."""
+    """The computed well context, the snapshots that could be opened, and the cause for each that could not."""
 
     context: DataFrame
     snapshots: Mapping[str, DataFrame]
-    skipped: Mapping[str, str]
+    unreadable: Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class Priorities:
-    """The computed rows of the detail table, and the cause for each family that is missing from them."""
+    """Computed alerts, and the cause for each family that is missing from them."""
 
-    detail: DataFrame
+    alerts: DataFrame
     skipped: Mapping[str, str]
 
 
-@contextmanager
-def field_state(spark: SparkSession, inputs: Inputs, as_of: AsOf, rules: Rules = DEFAULT_RULES) -> Iterator[FieldState]:
-    """Open the sources of the enabled families, and keep the well context cached while the block runs.
+def field_state(spark: SparkSession, inputs: Inputs, as_of: AsOf, rules: Rules = DEFAULT_RULES) -> FieldState:
+    """Open the sources of the enabled families, and compute the well context once for all of them.
 
-    Raises `SourceError` if a source of the context is unreadable, since no family can do without it.
+    Raises `SourceError` if a source of the context cannot be opened, since no family can do without it.
     """
 
-    def try_to_open(name: str) -> DataFrame | SourceError:
+    def try_to_open(name: str) -> DataFrame | str:
         try:
             return inputs.snapshot(spark, name, as_of, rules)
         except SourceError as error:
             if name in CONTEXT_SOURCES:
                 raise
-            return error
-
-    names = [*CONTEXT_SOURCES, *(name for family in rules.families for name in FAMILIES[family].sources)]
-    opened = dict(zip(names, map_concurrently(try_to_open, names), strict=True))
-    snapshots = {name: result for name, result in opened.items() if isinstance(result, DataFrame)}
-    skipped = {}
-    for family in rules.families:
-        causes = [str(opened[name]) for name in FAMILIES[family].sources if name not in snapshots]
-        if causes:
-            skipped[family] = "; ".join(causes)
-            log.warning("Skipping %s alerts: %s", family, skipped[family])
+            return str(error)
 
-    context = counted_context(*(snapshots[name] for name in CONTEXT_SOURCES)).persist()
-    try:
-        yield FieldState(context, snapshots, skipped)
-    finally:
-        context.unpersist()
+    names = [*CONTEXT_SOURCES, *(source for family in rules.families for source in FAMILIES[family].sources)]
+    snapshots, unreadable = _attempt_each(try_to_open, names)
+    context = counted_context(*(snapshots[name] for name in CONTEXT_SOURCES))
+    return FieldState(materialize(context), snapshots, unreadable)
 
 
-def available_priorities(state: FieldState, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The records of every enabled family that has all its sources."""
+def available_priorities(state: FieldState, rules: Rules = DEFAULT_RULES) -> Priorities:
+    """The records of every enabled family whose sources can be read to the end. Any other failure is raised.
+
+    Each family is a Spark job of its own, so that a damaged file costs only the family that needs it.
+    """
 
-    def records(name: str) -> DataFrame:
-        sources = (state.snapshots[source] for source in FAMILIES[name].sources)
-        return FAMILIES[name].alerts(state.context, *sources, getattr(rules, name))
+    def try_to_raise(name: str) -> DataFrame | str:
+        family = FAMILIES[name]
+        causes = [state.unreadable[source] for source in family.sources if source in state.unreadable]
+        if causes:
+            return "; ".join(causes)
+        sources = (state.snapshots[source] for source in family.sources)
+        records = family.alerts(state.context, *sources, getattr(rules, name))
+        try:
+            return materialize(records)
+        except (PySparkException, Py4JJavaError) as error:
+            if (cause := scan_failure(error)) is None:
+                raise
+            return cause
 
-    available = [name for name in FAMILIES if name in rules.families and name not in state.skipped]
-    if not available:
-        return laid_out(state.context.limit(0), RECORD)
-    return families.union_priorities(map_concurrently(records, available))
+    raised, skipped = _attempt_each(try_to_raise, [name for name in FAMILIES if name in rules.families])
+    for name, cause in skipped.items():
+        log.warning("Skipping %s alerts: %s", name, cause)
+    records = list(raised.values()) or [laid_out(state.context.limit(0), RECORD)]
+    return Priorities(families.union_priorities(records), skipped)
 
 
 def daily_priorities(spark: SparkSession, inputs: Inputs, as_of: AsOf, rules: Rules = DEFAULT_RULES) -> Priorities:
-    """Raise, filter and route the alerts of one run or a range of runs.
+    """The rows of the detail table for one run or a range of runs.
 
-    The rows are computed before this returns, so everything built from them agrees, and a source that
-    fails while it is scanned stops the run before anything has been published.
+    The sources are not read again after this returns, so everything built from the rows agrees.
     """
-    with field_state(spark, inputs, as_of, rules) as state:
-        alerts = exclude_abandonment(available_priorities(state, rules), rules.abandonment_action)
-        return Priorities(materialize(detail_table(route_to_teams(alerts, rules.routing), as_of)), state.skipped)
+    records = available_priorities(field_state(spark, inputs, as_of, rules), rules)
+    routed = route_to_teams(exclude_abandonment(records.alerts, rules.abandonment_action), rules.routing)
+    return Priorities(detail_table(routed, as_of), records.skipped)
+
+
+def _attempt_each(
+    attempt: Callable[[str], DataFrame | str], names: Sequence[str]
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Run the attempts side by side, and part those that gave rows from those that gave a cause."""
+    outcomes = list(zip(names, map_concurrently(attempt, names), strict=True))
+    failed = {name: outcome for name, outcome in outcomes if isinstance(outcome, str)}
+    return {name: outcome for name, outcome in outcomes if name not in failed}, failed

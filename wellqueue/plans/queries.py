@@ -17,7 +17,7 @@ from wellqueue.scratch import new_folder
 
 def daily_priorities(spark: SparkSession, data_dir: str, run_time: AsOf = DEFAULT_RUN_TIME) -> DataFrame:
     """The rows that the daily job would put in the detail table, without publishing them."""
-    return priorities.daily_priorities(spark, RawTables.in_folder(data_dir), run_time).detail
+    return priorities.daily_priorities(spark, RawTables.in_folder(data_dir), run_time).alerts
 
 
 def dispatch_feed(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -37,7 +37,8 @@ SWEEP = {
 
 def suppressed_alerts(state: FieldState, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The alerts that are withheld because a well awaits abandonment or is already down for weather."""
-    withheld = {"abandonment": available_priorities(state, rules).where(is_abandoned(rules.abandonment_action))}
+    records = available_priorities(state, rules).alerts
+    withheld = {"abandonment": records.where(is_abandoned(rules.abandonment_action))}
     if "floods" in state.snapshots:
         shut_in = state.context.where(is_shut_in(rules.flood))
         withheld["weather"] = flood_threats(shut_in, state.snapshots["floods"], rules.flood)

@@ -10,7 +10,7 @@ from wellqueue.alerts.runs import DEFAULT_RUN_TIME
 from wellqueue.facts.production import read_judged_history, read_volumes
 from wellqueue.plans.priorities import field_state
 from wellqueue.reports import audits, baselines, deferment, floods, inspections, sketches, telemetry, work_orders
-from wellqueue.scratch import materialize, new_folder
+from wellqueue.scratch import new_folder
 from wellqueue.sources.extract import read_table, read_tables
 from wellqueue.sources.locations import Files
 
@@ -173,8 +173,7 @@ def approx_chattering_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppressed_alerts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The alerts that the daily job withholds, and why."""
-    with field_state(spark, RawTables.in_folder(data_dir), run_time) as state:
-        return materialize(audits.suppressed_alerts(state))
+    return audits.suppressed_alerts(field_state(spark, RawTables.in_folder(data_dir), run_time))
 
 
 def context_dropouts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

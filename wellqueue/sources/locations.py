@@ -15,6 +15,8 @@ from wellqueue.functions.measures import finite
 from wellqueue.sources.schemas import DOUBLE, SourceError, conform
 
 JDBC_WRITE_ATTEMPTS = 3
+# What Spark's report of a failed job mentions when a file or a database could not be read.
+SCAN_FAILURE_SIGNS = ("FAILED_READ_FILE", "datasources.jdbc")
 
 
 class Location(Protocol):
@@ -122,8 +124,17 @@ def read_checked(spark: SparkSession, location: Location, schema: StructType) ->
     try:
         return conform(location.read(spark), schema, location.parses_text)
     except (SourceError, PySparkException, Py4JJavaError) as error:
-        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        raise SourceError(f"{location}: {cause.splitlines()[0]}") from error
+        raise SourceError(f"{location}: {_first_line(error)}") from error
+
+
+def scan_failure(error: Exception) -> str | None:
+    """The cause, if a job failed on a damaged file or a database read; None if it failed for any other reason."""
+    report = str(error)
+    return _first_line(error) if any(sign in report for sign in SCAN_FAILURE_SIGNS) else None
+
+
+def _first_line(error: Exception) -> str:
+    return (error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)).splitlines()[0]
 
 
 def read_source(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:

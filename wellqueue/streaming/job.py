@@ -14,6 +14,8 @@ from wellqueue.sources.locations import Location, read_source, with_finite_measu
 from wellqueue.sources.schemas import TABLES
 from wellqueue.sources.stored import DEFAULT_BUCKETS, StoredTable, hash_bucket
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_stream(spark: SparkSession, table: str, folder: str, **options: str) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of the raw ``table``."""
@@ -57,11 +59,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer, from what is stored now."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The query runs a batch ``every`` interval, or else works off what has arrived and ends."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. The query runs a batch ``every`` interval, or else works off what has arrived and ends.
+
+        The first start fixes ``state_partitions`` for good. Spark never merges them, so the session's number
+        of shuffle partitions, which is the default, can be far too many for a small stream.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(self._store_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.foreachBatch(self._store_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stream's own session has adaptive execution off, and with it the handling of skewed joins and writes.

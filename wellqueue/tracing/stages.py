@@ -110,8 +110,8 @@ def union_priorities(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The records of the enabled families together, before any is withheld."""
-    with priorities.field_state(spark, RawTables.in_folder(data_dir), run_time, rules) as state:
-        return materialize(priorities.available_priorities(state, rules))
+    state = priorities.field_state(spark, RawTables.in_folder(data_dir), run_time, rules)
+    return priorities.available_priorities(state, rules).alerts
 
 
 def available_priorities(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
