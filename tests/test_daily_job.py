@@ -165,6 +165,15 @@ def test_the_command_line_runs_a_configured_job(spark, awkward, tmp_path, capsys
     assert outcomes == {("7", None, "on_duty"), (None, None, "on_duty")}
 
 
+def test_the_command_line_merges_only_what_is_new(spark, awkward, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for expected in (2, 0):
+        cli.main(["merge", settings_file(tmp_path, awkward), "daily_gas", f"{tmp_path}/store", "--batches", "2"])
+        assert json.loads(capsys.readouterr().out) == {"batches_merged": expected}
+    stored = spark.read.parquet(f"{tmp_path}/store/volumes").select("corp_id", "production_date", "gas")
+    assert_same_rows(stored, run_sql(awkward, definition("daily_volumes")))
+
+
 def test_the_command_line_explains_an_unreadable_source(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     with pytest.raises(SystemExit, match="wells.parquet"):

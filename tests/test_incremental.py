@@ -28,6 +28,23 @@ def test_a_stored_table_rewrites_only_what_a_batch_touches(spark, tmp_path):
     assert set(tmp_path.glob("notes/part=2/*")) == untouched
 
 
+def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, tmp_path, monkeypatch):
+    schema = schema_of(key=INT)
+    table = StoredTable(spark, f"{tmp_path}/keys", schema, "key % 2")
+    table.upsert(frame(spark, schema, [(0,), (1,)]), ["key"])
+
+    def stop_after_clearing(self, rows, mode):
+        rows.limit(0).write.parquet(f"{self.path}/part=0", "overwrite")
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(StoredTable, "_write", stop_after_clearing)
+        table.upsert(frame(spark, schema, [(2,)]), ["key"])
+    assert rows_of(table.read()) == [(1,)]
+    table.upsert(frame(spark, schema, [(3,)]), ["key"])
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_catching_up_resumes_with_the_batch_that_failed(spark, tmp_path):
     merged, progress = [], f"{tmp_path}/progress.json"
 

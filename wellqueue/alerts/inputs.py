@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,12 +31,13 @@ class RawTables:
         """The tables of an extract."""
         return cls(extract_locations(data_dir))
 
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        """One of the `TABLES`. Raises `SourceError` if it cannot be read."""
+        return _read(spark, self.locations, name, TABLES[name])
+
     def snapshot(self, spark: SparkSession, name: str, as_of: AsOf, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """One of the `SNAPSHOTS`. Raises `SourceError` if a table behind it cannot be read."""
-
-        def table(table_name: str) -> DataFrame:
-            return _read(spark, self.locations, table_name, TABLES[table_name])
-
+        table = partial(self.table, spark)
         recipes = {
             "registry": lambda: table("wells"),
             "coding": lambda: snapshots.latest_coding(table("well_codings"), as_of),

@@ -1,4 +1,4 @@
-"""Every ready-made query and streaming job by name, for the command line."""
+"""Every ready-made query, incremental store and streaming job by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from wellqueue.alerts import queries as alerts
 from wellqueue.dispatch import queries as dispatch
 from wellqueue.incremental import queries as incremental
+from wellqueue.incremental.production import ProductionStore
+from wellqueue.incremental.status_periods import StatusHistoryStore
+from wellqueue.incremental.work_orders import WorkOrderStore
 from wellqueue.models import queries as models
 from wellqueue.plans import drills
 from wellqueue.plans import queries as plans
@@ -33,6 +36,9 @@ def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 QUERIES = queries_in(plans, drills, sources, alerts, stages, values, reports, dispatch, incremental, models)
 
+# Each store by the raw table that feeds it.
+STORES = {"daily_gas": ProductionStore, "work_order_changes": WorkOrderStore, "well_codings": StatusHistoryStore}
+
 STREAM_JOBS = {
     "telemetry_archive": TelemetryArchive,
     "rtu_alerts": RtuAlerts,

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from wellqueue.alerts.inputs import RawTables
 from wellqueue.alerts.runs import RunRange
-from wellqueue.catalog import QUERIES, STREAM_JOBS
+from wellqueue.catalog import QUERIES, STORES, STREAM_JOBS
 from wellqueue.plans.backfill import backfill, priority_history
 from wellqueue.plans.daily import as_utc, run_daily
 from wellqueue.plans.settings import JobSettings, SettingsError, load_settings
@@ -64,6 +64,13 @@ def _validate(options: argparse.Namespace) -> None:
         print(json.dumps(row.asDict()))
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Merge the new rows of a log into its stored table of volumes, orders or status periods."""
+    tables, spark = _raw_tables(load_settings(options.settings)), build_session()
+    store = STORES[options.log](spark, options.output)
+    print(json.dumps({"batches_merged": store.catch_up(tables.table(spark, options.log), options.batches)}))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the folders in which the raw tables land."""
     settings = load_settings(options.settings)
@@ -116,11 +123,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wellqueue", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_daily, _backfill, _validate, _stream, _query, _list):
+    for command in (_daily, _backfill, _validate, _merge, _stream, _query, _list):
         summary = command.__doc__
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=summary, description=summary)
         commands[command].set_defaults(command=command)
-    for command in (_daily, _backfill, _validate, _stream):
+    for command in (_daily, _backfill, _validate, _merge, _stream):
         commands[command].add_argument("settings", help="TOML file with sources, targets and rules")
 
     commands[_daily].add_argument("--run-time", type=timestamp, help="default: now; repeat to finish a stopped run")
@@ -132,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands[_validate].add_argument("output", help="folder for the accepted and quarantined tables")
 
+    commands[_merge].add_argument("log", choices=STORES)
+    commands[_merge].add_argument("output", help="folder for the stored tables and the saved progress")
+    commands[_merge].add_argument("--batches", type=int, default=1)
+
     commands[_stream].add_argument("job", choices=STREAM_JOBS)
     commands[_stream].add_argument("output", help="folder for the job's tables and checkpoint")
     commands[_stream].add_argument("--every", help="keep running with a batch this often, such as '5 minutes'")

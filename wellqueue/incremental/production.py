@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wellqueue.concurrency import map_concurrently
 from wellqueue.facts.production import LOAD_ORDER, WELL_DAY, gas_loads, names_well_day
 from wellqueue.functions.times import day_of
+from wellqueue.incremental.progress import catch_up
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.sources.schemas import DATE, DOUBLE, LONG, TABLES, TEXT, TIMESTAMP, schema_of
 from wellqueue.sources.stored import Partition, StoredTable, week_number
@@ -24,12 +25,17 @@ class ProductionStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.volumes = StoredTable(spark, f"{folder}/volumes", VOLUMES, week_number("production_date"))
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", TABLES["daily_gas"], week_number("loaded_at"))
+        self._progress = f"{folder}/progress.json"
 
     def merge(self, loads: DataFrame) -> list[Partition]:
         """Take in a batch of raw loads. Returns the partitions of ``volumes`` that were rewritten."""
         rewritten, _ = map_concurrently(lambda step: step(loads), (self._merge_usable, self._set_aside_rest))
         return rewritten
 
+    def catch_up(self, loads: DataFrame, batches: int = 1, stop_after: int | None = None) -> int:
+        """Merge the part of the whole log of loads that has not been merged yet; see `progress.catch_up`."""
+        return catch_up(loads, "snapshot_id", self.merge, self._progress, batches, stop_after)
+
     def _merge_usable(self, loads: DataFrame) -> list[Partition]:
         def combine(rows: DataFrame) -> DataFrame:
             latest = latest_per_key(rows, WELL_DAY, LOAD_ORDER, F.min("first_loaded_at").alias("earliest"))

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructField, StructType
 
 from wellqueue import filesystem
 from wellqueue.operators.joins import join_null_safe
-from wellqueue.scratch import materialize
 from wellqueue.sources.schemas import INT
 
 DEFAULT_BUCKETS = 8
@@ -38,8 +37,9 @@ class StoredTable:
     """A plain Parquet table with one writer.
 
     ``partition_by`` names a date column of ``schema``, or is an integer SQL expression over its columns.
-    Spark stages new partitions and swaps them in once all tasks have succeeded, so a lost executor
-    leaves the table as it was.
+
+    Spark deletes an old partition before it moves the new one in. So that a stop at that moment loses nothing,
+    rows that derive from the table itself are first saved beside it, and the next change finishes the job.
     """
 
     spark: SparkSession
@@ -57,42 +57,24 @@ class StoredTable:
             rows = rows.where(F.col(self._column).isin(*partitions))
         return rows.to(self.schema)
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong in; never more than the table can have."""
-        return [row[0] for row in rows.selectExpr(self.partition_by).distinct().collect()]
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong in, and no others."""
-        self._write(rows, "overwrite")
+    def overwrite(self, rows: DataFrame, also_clear: Collection[Partition] = ()) -> None:
+        """Replace the partitions that ``rows`` belong in, and empty any others among ``also_clear``.
 
-    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``, emptying those that get none. Reads ``rows`` twice."""
-        emptied = set(partitions) - set(self.partitions_of(rows))
-        self.overwrite(rows)
-        for partition in emptied:
-            folder = f"{self.path}/{self._column}={partition}"
-            if filesystem.exists(self.spark, folder):
-                rows.to(self.schema).drop(self._column).limit(0).write.parquet(folder, mode="overwrite")
+        This is for rows that can be computed again without the table.
+        """
+        self._swap_in(rows, self._left_empty(also_clear, rows))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[Partition]:
         """Store ``combine`` of the batch together with the rows it may affect. Returns the partitions rewritten."""
-        touched = self.partitions_of(batch)
-        if touched:
-            self.overwrite(combine(self.read(touched).unionByName(batch)))
-        return touched
+        return self._revise(batch, lambda stored: combine(stored.unionByName(batch)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Insert ``rows`` in place of all stored rows that share their keys. Returns the partitions rewritten."""
-        touched = self.partitions_of(rows)
-        if touched:
-            self.overwrite(self._without(rows.select(*keys), touched).unionByName(rows))
-        return touched
+        return self._revise(rows, lambda stored: _without(stored, rows.select(*keys)).unionByName(rows))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` and insert ``rows``, all of which must match one."""
-        touched = self.partitions_of(keys)
-        if touched:
-            self.replace_partitions(touched, materialize(self._without(keys, touched).unionByName(rows)))
+        self._revise(keys, lambda stored: _without(stored, keys).unionByName(rows), may_empty=True)
 
     def append_new(self, rows: DataFrame, id_column: str) -> list[Partition]:
         """Append, once each, the rows whose id is not stored yet. Returns the partitions that ``rows`` belong in.
@@ -104,18 +86,57 @@ class StoredTable:
         touched, lowest, highest = rows.agg(partitions, F.min(id_column), F.max(id_column)).first()
         if touched:
             stored = self.read(touched).where(F.col(id_column).between(lowest, highest))
-            self._write(rows.to(self.schema).distinct().join(stored, id_column, "anti"), "append")
+            self._write(rows.dropDuplicates([id_column]).join(stored, id_column, "anti"), "append")
         return touched
 
     @property
     def _column(self) -> str:
         return self.partition_by if self.partition_by in self.schema.names else "part"
 
-    def _without(self, keys: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        return join_null_safe(self.read(partitions), keys, keys.columns, "anti")
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}.pending"
+
+    def _revise(
+        self, affected: DataFrame, revision: Callable[[DataFrame], DataFrame], may_empty: bool = False
+    ) -> list[Partition]:
+        self._finish_pending()
+        touched = self._partitions_of(affected)
+        if touched:
+            revision(self.read(touched)).to(self.schema).write.parquet(f"{self._pending}/rows", "overwrite")
+            emptied = self._left_empty(touched, self._pending_rows()) if may_empty else []
+            filesystem.write_json(self.spark, f"{self._pending}/state.json", {"emptied": emptied})
+            self._finish_pending()
+        return touched
+
+    def _finish_pending(self) -> None:
+        state = filesystem.read_json(self.spark, f"{self._pending}/state.json")
+        if state:
+            self._swap_in(self._pending_rows(), state["emptied"])
+            filesystem.write_json(self.spark, f"{self._pending}/state.json", {})
+
+    def _pending_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self._pending}/rows")
+
+    def _partitions_of(self, rows: DataFrame) -> list[Partition]:
+        return [row[0] for row in rows.selectExpr(self.partition_by).distinct().collect()]
+
+    def _left_empty(self, partitions: Collection[Partition], rows: DataFrame) -> list[Partition]:
+        return sorted(set(partitions) - set(self._partitions_of(rows))) if partitions else []
+
+    def _swap_in(self, rows: DataFrame, emptied: Collection[Partition]) -> None:
+        self._write(rows, "overwrite")
+        for partition in emptied:
+            folder = f"{self.path}/{self._column}={partition}"
+            if filesystem.exists(self.spark, folder):
+                rows.to(self.schema).drop(self._column).limit(0).write.parquet(folder, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         placed = rows.to(self.schema).withColumn(self._column, F.expr(self.partition_by))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = placed.hint("rebalance", self._column).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode, partitionBy=self._column)
+
+
+def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return join_null_safe(stored, keys, keys.columns, "anti")
