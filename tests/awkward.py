@@ -131,6 +131,7 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         }
         for _ in range(450)
     ]
+    changes += [row | {"work_order_id": -row["work_order_id"]} for row in changes if row["work_order_id"] < 9]
     forecasts = [
         {
             "api": pick([None, *(api + pick(["0000", "0100"]) for api in APIS)]),

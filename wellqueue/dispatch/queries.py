@@ -17,6 +17,12 @@ def alert_changes(spark: SparkSession, data_dir: str, run_time: datetime = DEFAU
     return workload.alert_changes(daily_priorities(spark, data_dir, runs), runs.first.date(), runs.last.date())
 
 
+def alert_ages(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """On how many of the last five mornings in a row each of the day's alerts was raised, to find neglected ones."""
+    runs = RunRange(run_time - timedelta(days=4), run_time)
+    return workload.alert_ages(daily_priorities(spark, data_dir, runs), run_time.date())
+
+
 def team_workload(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The day's alerts by area, team and level, with the deferred gas behind them."""
     return workload.team_workload(daily_priorities(spark, data_dir, run_time))

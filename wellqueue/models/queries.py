@@ -15,7 +15,7 @@ from wellqueue.sources.extract import read_table, read_tables
 HELD_OUT = timedelta(days=21)
 # Long enough to hold a storm whose outcome is known.
 HELD_OUT_FOR_FLOODS = timedelta(days=31)
-ALERT_HISTORY = timedelta(days=28)
+ALERT_HISTORY = timedelta(days=14)
 
 
 def decline_curve_fit(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -61,7 +61,7 @@ def well_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_value_ranking(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """The day's alerts in one ranking by recoverable gas, learnt from the runs of the past four weeks."""
+    """The day's alerts in one ranking by recoverable gas, learnt from the runs of the past two weeks."""
     runs = RunRange(run_time - ALERT_HISTORY, run_time)
     daily_gas, clean_averages = read_tables(spark, data_dir, "daily_gas", "clean_averages")
     known_days = judged_history(daily_gas.where(F.col("loaded_at") <= instant(run_time)), clean_averages)

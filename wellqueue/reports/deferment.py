@@ -165,18 +165,12 @@ def deferment_responses(days: DataFrame, wells: DataFrame, codings: DataFrame, c
 
 def restatement_impact(daily_gas: DataFrame, clean_averages: DataFrame) -> DataFrame:
     """The well-days whose first and last load disagree about whether the well was deferring."""
-    loads, load = gas_loads(daily_gas), F.struct(*LOAD_ORDER, "gas")
-    ends = aggregate_sorted(loads, WELL_DAY, F.min(load).alias("first"), F.max(load).alias("final"))
+    load = F.struct(*LOAD_ORDER, "gas")
+    ends = F.min(load).alias("first"), F.max(load).alias("final"), F.count("*").alias("loads")
+    restated = aggregate_sorted(gas_loads(daily_gas).distinct(), WELL_DAY, *ends).where("loads > 1")
     first_defers, final_defers = (F.expr(f"({end}.gas < bound) IS TRUE") for end in ("first", "final"))
-    reversals = materialize(
-        ends.where("first.snapshot_id != final.snapshot_id")
-        .join(expectations(clean_averages), "corp_id")
-        .where(first_defers != final_defers)
-    )
-    # Counting distinct loads takes shuffles of its own, so it is done for the few reversals only.
-    their_loads = loads.join(reversals, WELL_DAY, "semi")
-    counts = their_loads.groupBy(*WELL_DAY).agg(F.count_distinct("snapshot_id").alias("loads"))
-    return reversals.join(counts, WELL_DAY).select(
+    reversals = restated.join(expectations(clean_averages), "corp_id").where(first_defers != final_defers)
+    return reversals.select(
         *WELL_DAY,
         F.col("first.gas").alias("first_gas"),
         F.col("final.gas").alias("final_gas"),

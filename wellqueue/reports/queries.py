@@ -9,7 +9,17 @@ from wellqueue.alerts.queries import flood_alerts
 from wellqueue.alerts.runs import DEFAULT_RUN_TIME
 from wellqueue.facts.production import read_judged_history, read_volumes
 from wellqueue.plans.priorities import field_state
-from wellqueue.reports import audits, baselines, deferment, floods, inspections, sketches, telemetry, work_orders
+from wellqueue.reports import (
+    audits,
+    baselines,
+    deferment,
+    floods,
+    inspections,
+    records,
+    sketches,
+    telemetry,
+    work_orders,
+)
 from wellqueue.scratch import new_folder
 from wellqueue.sources.extract import read_table, read_tables
 from wellqueue.sources.locations import Files
@@ -200,3 +210,23 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str, run_time: datetime
 def well_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corporate ids that the registry ties together through shared API numbers."""
     return audits.well_identity_groups(read_table(spark, data_dir, "wells"))
+
+
+def status_conflicts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The wells whose coding contradicts yesterday's gas."""
+    return records.status_conflicts(*read_with_context(spark, data_dir, run_time))
+
+
+def misplaced_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry positions that are missing, have the wrong sign or lie far from their route."""
+    return records.misplaced_wells(read_table(spark, data_dir, "wells"))
+
+
+def duplicate_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work orders that repeat an earlier request."""
+    return records.duplicate_work_orders(read_table(spark, data_dir, "work_order_changes"))
+
+
+def meter_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meters whose clock runs ahead or has been reset."""
+    return records.meter_clock_faults(*read_tables(spark, data_dir, *FEEDS))
