@@ -84,7 +84,7 @@ def test_running_totals_cross_partitions_even_within_one_tied_value(spark, many_
 
 
 @pytest.mark.parametrize("hot_key_rows", [0, 150, 10_000], ids=["all hot", "one hot", "none hot"])
-def test_neighbours_do_not_depend_on_which_keys_are_sliced(spark, monkeypatch, hot_key_rows):
+def test_neighbours_do_not_depend_on_which_keys_are_sliced(spark, monkeypatch, many_partitions, hot_key_rows):
     monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", hot_key_rows)
     chance = random.Random(2)
     keys, marks = chance.choices([None, "a", "hot", "hot"], k=400), set(chance.sample(range(400), 45))
@@ -100,7 +100,7 @@ def test_neighbours_do_not_depend_on_which_keys_are_sliced(spark, monkeypatch, h
         return at, before[-1] if before else None, after[0] if after else None
 
     repeated, order = table.union(table.where("id < 200")), ["seconds", "id"]
-    result = with_neighbours(repeated, lines, order, F.col("seconds"), ["mark"], ["mark"], drop_repeats=True)
+    result = with_neighbours(repeated, lines, order, ["mark"], ["mark"], drop_repeats=True)
     assert rows_of(result, "id", "previous_mark", "following_mark") == [expected(*row) for row in rows]
 
 

@@ -38,7 +38,7 @@ class SingleRun:
 
     def date(self) -> Column:
         """The date of a row's run."""
-        return F.lit(str(self.moment.date())).cast("date")
+        return F.lit(self.moment.date())
 
     def time(self) -> Column:
         """The time of a row's run."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellqueue.alerts.rules import DEFAULT_RULES, IN_PROGRESS
-from wellqueue.alerts.runs import AsOf, run_keys, runs_of
+from wellqueue.alerts.runs import AsOf, RunRange, run_keys, runs_of
 from wellqueue.facts.codings import CODING_ORDER
-from wellqueue.facts.production import LOAD_ORDER, WELL_DAY, gas_loads, judge_days
+from wellqueue.facts.production import LOAD_ORDER, WELL_DAY, daily_volumes, gas_loads, judge_days
 from wellqueue.facts.telemetry import BATTERY, COMMS, METER, READING_ORDER, Feed
 from wellqueue.facts.work_orders import CHANGE_ORDER
 from wellqueue.functions.measures import to_measure
@@ -71,7 +71,10 @@ def current_flood_forecast(forecasts: DataFrame, as_of: AsOf) -> DataFrame:
 def deferment_streaks(daily_gas: DataFrame, clean_averages: DataFrame, as_of: AsOf) -> DataFrame:
     """Each well's unbroken run of deferring days up to yesterday, and the gas lost in it."""
     runs = runs_of(as_of)
-    volumes = runs.latest_known(gas_loads(daily_gas), WELL_DAY, LOAD_ORDER, "loaded_at")
+    if isinstance(as_of, RunRange):
+        volumes = runs.latest_known(gas_loads(daily_gas), WELL_DAY, LOAD_ORDER, "loaded_at")
+    else:
+        volumes = daily_volumes(daily_gas.where(F.col("loaded_at") <= runs.time()))
     well = [*run_keys(volumes), "corp_id"]
     return (
         judge_days(volumes, clean_averages)

@@ -7,7 +7,6 @@ provably the ones it would have made knowing all stops.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from wellqueue.dispatch.driving import beats_all_beyond, nearest_first
 from wellqueue.functions.geo import distance_m, position
 from wellqueue.functions.ladders import urgency
+from wellqueue.operators.joins import union_all
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.scratch import materialize
 from wellqueue.shipping import ship_by_value
@@ -47,7 +47,7 @@ def route_visit_order(visits: DataFrame, stops_per_task: int = STOPS_PER_TASK) -
         crews = latest_per_key(stretch, ["route"], ["job_rank"]).select("route", progress)
         remaining = materialize(remaining.drop("crew").join(stretch, "corp_id", "anti").join(crews, "route"))
     stretches.append(_walk(_with_reach(remaining), stops_per_task))
-    return reduce(DataFrame.union, stretches).drop("latitude", "longitude")
+    return union_all(stretches).drop("latitude", "longitude")
 
 
 def _with_reach(stops: DataFrame) -> DataFrame:

@@ -31,5 +31,5 @@ def with_shut_ins_around(forecasts: DataFrame, codings: DataFrame, seconds: Colu
     events = forecasts.withColumn("seconds", seconds).unionByName(shut_ins, allowMissingColumns=True)
     # A shut-in has no forecast_id, and so sorts ahead of the forecasts at the same time.
     order, wanted = ["seconds", "forecast_id"], ["shut_in"]
-    around = with_neighbours(events, HotKeys.of(events, ["api"]), order, F.col("seconds"), wanted, wanted)
+    around = with_neighbours(events, HotKeys.of(events, ["api"]), order, previous=wanted, following=wanted)
     return around.where("forecast_id IS NOT NULL").drop("shut_in")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellqueue.facts.codings import STATUS
-from wellqueue.functions.times import epoch_seconds
 from wellqueue.incremental.progress import catch_up
 from wellqueue.operators.hot_keys import HotKeys
 from wellqueue.operators.latest import latest_per_key
@@ -30,12 +29,11 @@ def status_periods(codings: DataFrame) -> DataFrame:
 
     The codings of a period are those that share the time of the next change.
     """
-    wells = HotKeys.of(codings, ["apinumber"])
-    order, seconds = ["choke_status_date"], epoch_seconds("choke_status_date")
-    compared = with_neighbours(codings.withColumn("status", F.struct(*STATUS)), wells, order, seconds, ["status"])
+    wells, order = HotKeys.of(codings, ["apinumber"]), ["choke_status_date"]
+    compared = with_neighbours(codings.withColumn("status", F.struct(*STATUS)), wells, order, previous=["status"])
     changes = compared.withColumn("change", F.expr("if(status <=> previous_status, NULL, choke_status_date)"))
     return (
-        with_neighbours(changes, wells, order, seconds, following=["change"])
+        with_neighbours(changes, wells, order, following=["change"])
         .groupBy("apinumber", F.col("following_change").alias("valid_to"), *STATUS)
         .agg(F.min("choke_status_date").alias("valid_from"), F.count("*").alias("codings"))
         .select(*PERIODS.names)

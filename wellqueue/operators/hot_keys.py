@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNTERS = 2**16
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 100_000
 
 
 @dataclass(frozen=True)

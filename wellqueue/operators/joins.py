@@ -1,6 +1,7 @@
-"""Joins for keys that may be null or hot."""
+"""Ways of combining tables: joins for keys that may be null or hot, and unions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +25,8 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFra
     """
     rekeyed = per_key.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
     return rows.join(rekeyed, list(keys), "left")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables, matched by column name; null where a table lacks a column."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

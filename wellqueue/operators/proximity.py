@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wellqueue.functions.geo import cartesian, chord_to_distance_m, distance_m
 from wellqueue.operators.components import with_component
+from wellqueue.operators.joins import union_all
 from wellqueue.scratch import materialize
 
 CROWDED_TARGETS = 256
@@ -83,7 +84,7 @@ def _targets_in_reach(probes: DataFrame, targets: DataFrame, radius_m: int, find
             break
         members = members.join(crowds, "cube", "semi")
         members = materialize(_two_per_position(members) if depth == 0 else members)
-    return reduce(DataFrame.union, found).where(F.col("distance_m") <= radius_m)
+    return union_all(found).where(F.col("distance_m") <= radius_m)
 
 
 def _measured(pairs: DataFrame) -> DataFrame:

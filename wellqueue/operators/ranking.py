@@ -57,16 +57,20 @@ def rank_quantile(rows: DataFrame, value: str, by: Sequence[str] = (), weight: s
     return average_rank(rows, value, by, weight).withColumn("quantile", F.expr("mean_rank / population"))
 
 
+def with_range_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut the rows along a sort order into about equal ranges, whatever their distribution, and number those.
+
+    The result is checkpointed, because Spark estimates the borders and would draw others a second time.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each named amount, add ``running_<name>`` along any sort order and the group's ``total_<name>``.
-
-    Blocks are Spark's sampled range partitions, so they are even whatever the distribution of the keys.
-    They are checkpointed because a second sampling would draw other borders.
-    """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    return _sum_by_blocks(materialize(ranged), F.col("_range"), by, order, amounts).drop("_range")
+    """For each named amount, add ``running_<name>`` along any sort order and the group's ``total_<name>``."""
+    ranged = with_range_number(rows, [*by, *order], "_range")
+    return _sum_by_blocks(ranged, F.col("_range"), by, order, amounts).drop("_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:

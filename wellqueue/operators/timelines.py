@@ -1,7 +1,7 @@
 """Look backwards and forwards along per-key timelines, of which a few may be far too long for one task.
 
-An ordinary key takes one plain window. A hot key is cut into slices of time that different tasks handle,
-and each slice is given an extra row at either end that carries in what lies beyond it.
+An ordinary key takes one plain window. A hot key is cut into successive slices of about equal size that
+different tasks handle, and each slice is given an extra row at either end that carries in what lies beyond it.
 """
 
 from collections.abc import Sequence
@@ -10,32 +10,30 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wellqueue.operators.hot_keys import HotKeys
-
-SLICE_SECONDS = 300
+from wellqueue.operators.joins import union_all
+from wellqueue.operators.ranking import with_range_number
 
 
 def with_neighbours(
     rows: DataFrame,
     timelines: HotKeys,
     order: Sequence[str],
-    seconds: Column,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
     drop_repeats: bool = False,
 ) -> DataFrame:
     """Add ``previous_<name>`` and ``following_<name>``: the nearest non-null value before or after each row.
 
-    This serves as ``lag`` and ``lead`` and, over the union of two tables, as an as-of join. ``seconds`` is
-    the rows' time as a number, and must not fall along ``order``. With ``drop_repeats``, rows that are equal
-    in key and order are taken to be copies and count once, at no cost in shuffles.
+    This serves as ``lag`` and ``lead`` and, over the union of two tables, as an as-of join. With
+    ``drop_repeats``, rows that are equal in key and order are taken to be copies and count once.
     """
-    keys, is_hot = timelines.keys, timelines.is_hot
-    sliced = rows.withColumns({"_slice": F.when(is_hot, F.floor(seconds / SLICE_SECONDS)), "_edge": F.lit(0)})
-    edges = _edges(sliced.where(is_hot), keys, order, previous, following) if timelines.counters else []
-    if drop_repeats:
-        sliced = timelines.thinned(sliced, lambda hot: hot.distinct())
-    for edge in edges:
-        sliced = sliced.unionByName(edge, allowMissingColumns=True)
+    keys = timelines.keys
+    sliced = rows.where(~timelines.is_hot).withColumns({"_slice": F.lit(0), "_edge": F.lit(0)})
+    if timelines.counters:
+        hot = rows.where(timelines.is_hot)
+        hot = with_range_number(hot.distinct() if drop_repeats else hot, [*keys, *order], "_slice")
+        sliced = union_all([sliced, hot.withColumn("_edge", F.lit(0)), *_edges(hot, keys, order, previous, following)])
+    # A leading hash makes the sort fast; see `latest.aggregate_sorted`.
     sliced = sliced.withColumn("_hash", F.xxhash64(*keys, "_slice"))
 
     piece = Window.partitionBy("_hash", *keys, "_slice")

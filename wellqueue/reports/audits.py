@@ -1,7 +1,6 @@
 """What the daily job silently leaves out, and how sensitive it is to its own rules."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from wellqueue.alerts.routing import is_abandoned, names_team, team_of_action
 from wellqueue.alerts.rules import DEFAULT_RULES, Rules
 from wellqueue.functions.text import api10
 from wellqueue.operators.components import with_component
-from wellqueue.operators.joins import look_up
+from wellqueue.operators.joins import look_up, union_all
 from wellqueue.plans.priorities import FieldState, available_priorities
 from wellqueue.scratch import materialize
 
@@ -43,7 +42,7 @@ def suppressed_alerts(state: FieldState, rules: Rules = DEFAULT_RULES) -> DataFr
         shut_in = state.context.where(is_shut_in(rules.flood))
         withheld["weather"] = flood_threats(shut_in, state.snapshots["floods"], rules.flood)
     shown = ("corp_id", "well_name", "area", "priority", "priority_level", "description")
-    return reduce(DataFrame.union, (rows.select(F.lit(why).alias("reason"), *shown) for why, rows in withheld.items()))
+    return union_all(rows.select(F.lit(why).alias("reason"), *shown) for why, rows in withheld.items())
 
 
 def context_dropouts(
@@ -89,7 +88,7 @@ def orphan_source_keys(wells: DataFrame, sources: Mapping[str, DataFrame]) -> Da
     )
     apis = registered.where("is_api").selectExpr("is_api", "well_key AS cut_key", "true AS matches_when_cut")
     return (
-        reduce(DataFrame.union, map(key_counts, sources))
+        union_all(map(key_counts, sources))
         .join(registered, ["is_api", "well_key"], "anti")
         .withColumn("cut_key", api10("well_key"))
         .join(apis, ["is_api", "cut_key"], "left")
@@ -122,10 +121,7 @@ def rule_threshold_sweep(
 ) -> DataFrame:
     """How many wells each of the alternative ``limits`` would flag, in one pass over each well's worst values."""
     wells = context.select("corp_id", F.col("api").alias("apinumber"), F.lit(True).alias("in_context"))
-    values = reduce(
-        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
-        [wells.join(ages, "apinumber", "left"), battery, comms],
-    )
+    values = union_all([wells.join(ages, "apinumber", "left"), battery, comms])
     worst = values.groupBy("corp_id").agg(
         F.bool_or("in_context").alias("in_context"),
         F.max("days_since_inspection").alias("inspection"),

@@ -48,6 +48,8 @@ def clipped_clean_average(volumes: DataFrame, deviations: float = 3) -> DataFram
     A well's days are bounded by the calendar, so they are clipped as one array: one shuffle in all,
     where a loop of Spark jobs would need one for every pass of the slowest well.
     """
+    if deviations < 1:
+        raise ValueError("a limit under one deviation could discard every day")
 
     def clip(state: Column, _: Column) -> Column:
         kept = F.filter(state["kept"], lambda gas: F.abs(gas - state["mean"]) <= state["tolerance"])
@@ -68,25 +70,23 @@ def clipped_clean_average(volumes: DataFrame, deviations: float = 3) -> DataFram
 
 
 def _summarise(kept: Column, passes: Column, deviations: float) -> Column:
-    """The state of one well's clipping, with the mean and spread of ``kept`` taken in one sweep (Welford's method)."""
-
-    def add(sums: Column, gas: Column) -> Column:
-        count, gap = sums["count"] + 1, gas - sums["mean"]
-        squares = sums["squares"] + gap * gap * sums["count"] / count
-        return F.struct(count.alias("count"), (sums["mean"] + gap / count).alias("mean"), squares.alias("squares"))
-
-    def state(sums: Column) -> Column:
-        mean, tolerance = sums["mean"], deviations * F.sqrt(F.try_divide(sums["squares"], sums["count"] - 1))
-        furthest = F.greatest(F.array_max(kept) - mean, mean - F.array_min(kept))
-        return F.struct(
-            kept.alias("kept"),
-            passes.alias("passes"),
-            mean.alias("mean"),
-            tolerance.alias("tolerance"),
-            (furthest > tolerance).alias("has_outliers"),
-        )
-
-    return F.aggregate(kept, F.expr("named_struct('count', 0D, 'mean', 0D, 'squares', 0D)"), add, state)
+    """The state of one well's clipping."""
+
+    def around(mean: Column) -> Column:
+        def state(squares: Column) -> Column:
+            tolerance = deviations * F.sqrt(F.try_divide(squares, F.size(kept) - 1))
+            furthest = F.greatest(F.array_max(kept) - mean, mean - F.array_min(kept))
+            return F.struct(
+                kept.alias("kept"),
+                passes.alias("passes"),
+                mean.alias("mean"),
+                tolerance.alias("tolerance"),
+                (furthest > tolerance).alias("has_outliers"),
+            )
+
+        return F.aggregate(kept, F.lit(0.0), lambda squares, gas: squares + (gas - mean) * (gas - mean), state)
+
+    return _bind(F.aggregate(kept, F.lit(0.0), lambda total, gas: total + gas) / F.size(kept), around)
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

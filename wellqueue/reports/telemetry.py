@@ -20,7 +20,6 @@ from wellqueue.functions.times import (
     SECONDS_PER_HOUR,
     day_of,
     duration,
-    epoch_seconds,
     hour_number,
     hour_start,
     hours_between,
@@ -105,9 +104,8 @@ def comms_outage_episodes(comms: DataFrame, rule: RtuRule = DEFAULT_RULES.rtu) -
     """
     good = F.when(F.col("value") > rule.failed_comms, F.struct(*READING_ORDER))
     readings, meters = numeric_readings(comms, COMMS).withColumn("good", good), HotKeys.of(comms, METER)
-    seconds = epoch_seconds("reading_ts")
     return (
-        with_neighbours(readings, meters, READING_ORDER, seconds, following=["good"], drop_repeats=True)
+        with_neighbours(readings, meters, READING_ORDER, following=["good"], drop_repeats=True)
         .where("good IS NULL")
         .groupBy(*METER, "following_good")
         .agg(
@@ -165,7 +163,6 @@ def comms_by_battery_voltage(
         polls.unionByName(volts, allowMissingColumns=True),
         HotKeys.of(both_feeds(battery, comms), METER),
         ["reading_ts", "is_comms", "reading_id"],
-        epoch_seconds("reading_ts"),
         previous=["battery"],
         drop_repeats=True,
     )

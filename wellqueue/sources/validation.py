@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wellqueue.concurrency import map_concurrently
 from wellqueue.functions.ladders import first_match
 from wellqueue.functions.measures import finite, to_measure
+from wellqueue.operators.joins import union_all
 from wellqueue.sources.locations import Files, Location, read_checked
 from wellqueue.sources.schemas import TABLES
 
@@ -52,7 +53,7 @@ def validate_sources(spark: SparkSession, locations: Mapping[str, Location], out
         outputs[f"quarantine/{name}"] = rows.where(F.col("verdict") != ACCEPTED)
         verdicts.append(_count_verdicts(rows, name))
     map_concurrently(lambda path: Files(f"{output_dir}/{path}").replace(outputs[path]), outputs)
-    return reduce(DataFrame.unionByName, verdicts)
+    return union_all(verdicts)
 
 
 def _count_verdicts(rows: DataFrame, table_name: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Land both telemetry feeds in a typed archive, each reading exactly once."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from wellqueue.concurrency import map_concurrently
 from wellqueue.facts.telemetry import BATTERY, COMMS, both_feeds
 from wellqueue.functions.measures import to_measure
 from wellqueue.functions.times import day_of
+from wellqueue.operators.joins import union_all
 from wellqueue.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from wellqueue.sources.stored import StoredTable
 from wellqueue.streaming.job import StreamJob
@@ -66,7 +65,7 @@ class TelemetryArchive(StreamJob):
             for feed in FEED_NAMES
             for rows in (self.archive(feed).read().withColumn("outcome", F.lit(ARCHIVED)), self.quarantine(feed).read())
         ]
-        stored = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        stored = union_all(parts)
         return stored.groupBy("feed", "reading_date", "outcome").agg(
             F.count("*").alias("readings"),
             F.count_distinct("corp_id").alias("well_count"),
