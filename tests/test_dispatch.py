@@ -95,3 +95,10 @@ def test_a_short_staffed_territory_leaves_its_least_urgent_well(spark):
         (2, "far", 5, 0),
         (3, "urgent", 2, 17),
     ]
+
+
+def test_no_crew_drives_to_a_well_where_another_is_at_work(spark):
+    jobs = [("busy", 1), ("busy", 2), ("quiet", 5), ("quiet", 5)]
+    detail = frame(spark, DETAIL, [{"Corp_ID": well, "Priority_Level": level} for well, level in jobs])
+    plan = crew_day_plan(detail, SHIFT_START, Staffing(shift_minutes=180))
+    assert len(set(rows_of(plan, "LocationID", "Crew"))) == 2

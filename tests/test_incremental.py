@@ -1,8 +1,9 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 from wellqueue.incremental.production import ProductionStore, monthly_batches
 from wellqueue.incremental.progress import catch_up
 from wellqueue.incremental.status_periods import StatusHistoryStore
@@ -45,6 +46,16 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, tmp_path, monk
     assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
 
 
+def test_what_a_killed_append_left_behind_is_not_stored_twice(spark, tmp_path):
+    schema = schema_of(key=INT)
+    table = StoredTable(spark, f"{tmp_path}/keys", schema, "key % 2")
+    finished_task = tmp_path / "keys/_temporary/0/task_0_0000_m_000000/part=0"
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(schema, [(2,)]), finished_task / "left-behind.parquet")
+    table.append_new(frame(spark, schema, [(1,), (2,)]), "key")
+    assert rows_of(table.read()) == [(1,), (2,)]
+
+
 def test_catching_up_resumes_with_the_batch_that_failed(spark, tmp_path):
     merged, progress = [], f"{tmp_path}/progress.json"
 

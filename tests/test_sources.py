@@ -69,6 +69,12 @@ def test_a_missing_column_or_a_wrong_type_is_refused(spark):
         conform(rows, schema_of(measure=DOUBLE))
 
 
+def test_a_zoned_timestamp_is_read_in_utc_whatever_the_sessions_zone(spark):
+    rows = spark.sql("SELECT at AS taken_on, at AS taken_at FROM VALUES (TIMESTAMP '2024-01-31 00:30:00.5Z') AS t (at)")
+    times = conform(rows, schema_of(taken_on=DATE, taken_at=TIMESTAMP))
+    assert rows_of(times) == [(date(2024, 1, 31), datetime(2024, 1, 31, 0, 30, 0, 500_000))]
+
+
 def test_an_absent_table_is_a_source_error(spark, tmp_path, database):
     # Made-up bytes that only pretend to be Parquet.
     (tmp_path / "broken.parquet").write_bytes(b"not parquet")

@@ -2,7 +2,8 @@
 
 Each team's alerts in an area are cut, along its routes, into territories of bounded size, and all
 territories are planned in parallel. In each, the crew that is free first takes the next job: another at
-the well where it stands, or else the nearest of the most urgent level, provided it ends within the shift.
+the well where it stands, or else the nearest of the most urgent level at a well where no crew is, provided
+it ends within the shift.
 """
 
 import math
@@ -108,7 +109,8 @@ class _Crew:
 def _assign(jobs: pa.Table, staffing: Staffing) -> np.ndarray:
     """One row of `SLOT` values for each job, all zero if it is left over."""
     places = np.column_stack([jobs["Latitude"].to_numpy(), jobs["Longitude"].to_numpy()])
-    wells, urgencies, minutes = (jobs[name].to_numpy() for name in ("LocationID", "urgency", "minutes"))
+    _, wells = np.unique(jobs["LocationID"].to_numpy(), return_inverse=True)
+    urgencies, minutes = jobs["urgency"].to_numpy(), jobs["minutes"].to_numpy()
     slots = np.zeros((len(jobs), len(SLOT)), dtype=np.int32)
 
     # The crews that are plainly needed set out together, so that urgent jobs are spread over them and start early.
@@ -118,7 +120,9 @@ def _assign(jobs: pa.Table, staffing: Staffing) -> np.ndarray:
     while working and (waiting := slots[:, 0] == 0).any():
         crew = min(working, key=lambda candidate: candidate.free_at)
         drives = _drive_minutes(crew.last_job, places, wells, staffing)
-        fitting = np.flatnonzero(waiting & (crew.free_at + drives + minutes <= staffing.shift_minutes))
+        taken = [wells[other.last_job] for other in working if other is not crew and other.jobs_done]
+        in_time = crew.free_at + drives + minutes <= staffing.shift_minutes
+        fitting = np.flatnonzero(waiting & in_time & ~np.isin(wells, taken))
         if not fitting.size:
             working.remove(crew)
             if not working and crew.jobs_done and called < most:

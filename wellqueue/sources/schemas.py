@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellqueue.functions.measures import to_measure
-from wellqueue.functions.times import production_date
+from wellqueue.functions.times import EPOCH, instant, production_date
 
 TEXT = T.StringType()
 INT = T.IntegerType()
@@ -166,6 +166,9 @@ def _plain(name: str) -> str:
 
 def _convert(field: T.StructField, wanted: T.DataType, parse_text: bool) -> Column:
     column, given = F.col(f"`{field.name}`"), field.dataType
+    if given == T.TimestampType():
+        # A cast would give the time of day in the session's zone.
+        column = F.timestamp_add("MICROSECOND", F.unix_micros(column), instant(EPOCH))
     if given == wanted:
         return column
     if given == TEXT and parse_text:

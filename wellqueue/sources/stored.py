@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that jobs keep up to date by overwriting only the partitions a batch touches."""
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -135,6 +136,8 @@ class StoredTable:
         placed = rows.to(self.schema).withColumn(self._column, F.expr(self.partition_by))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = placed.hint("rebalance", self._column).write.option("partitionOverwriteMode", "dynamic")
+        # Under the usual attempt number, Hadoop would also commit the finished tasks of an append that was killed.
+        writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         writer.parquet(self.path, mode, partitionBy=self._column)
 
 
