@@ -73,6 +73,11 @@ def test_the_archive_stores_each_reading_once(rig):
     assert rows_of(archive.job.quarantine("battery").read(), "raw_value") == [("12",), ("12,4",)]
 
 
+def test_a_clock_reset_to_the_year_one_does_not_stop_the_archive(rig):
+    reset = (1, "W1", None, datetime.min, "12", at(0))
+    assert rig(TelemetryArchive).deliver([reset], []) == [("battery", date.min, "archived", 1, 1, 12.0)]
+
+
 def test_rtu_alerts_are_raised_regraded_and_cleared(rig):
     alerts = rig(RtuAlerts)
     assert alerts.deliver([reading(1, 5, "11")], []) == [("W1", None, 3, 11.0, None)]

@@ -55,7 +55,8 @@ class StoredTable:
         derived = [] if self._column in self.schema.names else [StructField(self._column, INT)]
         rows = self.spark.read.schema(StructType([*self.schema, *derived])).parquet(self.path)
         if partitions is not None:
-            rows = rows.where(F.col(self._column).isin(*partitions))
+            # As text, because PySpark cannot pass on a date from a clock that was reset to the year 1.
+            rows = rows.where(F.col(self._column).isin(*map(str, partitions)))
         return rows.to(self.schema)
 
     def overwrite(self, rows: DataFrame, also_clear: Collection[Partition] = ()) -> None:
