@@ -1,9 +1,11 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, physical_plan, run_sql
-from wellqueue.catalog import QUERIES
+from wellqueue.catalog import QUERIES, STREAM_JOBS
 from wellqueue.definitions import definition, has_definition
 from wellqueue.operators import hot_keys
 from wellqueue.operators.hot_keys import HotKeys
@@ -42,3 +44,8 @@ def test_the_path_for_hot_keys_gives_the_same_rows(spark, awkward, monkeypatch,
     monkeypatch.setattr(HotKeys, "of", lambda rows, keys: HotKeys(keys, [0], total_rows=0))
     monkeypatch.setattr(hot_keys, "COUNTERS", 2)
     assert_same_rows(QUERIES[name](spark, awkward), run_sql(awkward, definition(name)))
+
+
+def test_every_query_and_job_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert not [name for name in (*QUERIES, *STREAM_JOBS) if f"| `{name}` |" not in guide]

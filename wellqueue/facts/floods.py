@@ -7,29 +7,29 @@ from wellqueue.alerts.rules import DOWN_FOR_WEATHER
 from wellqueue.functions.text import api10
 from wellqueue.functions.times import epoch_seconds
 from wellqueue.operators.hot_keys import HotKeys
+from wellqueue.operators.joins import union_all
 from wellqueue.operators.timelines import with_neighbours
 
 
-def unique_forecasts(forecasts: DataFrame, *columns: str) -> DataFrame:
-    """Each forecast that names a well once, with ``api`` cut to the well key and the given further columns."""
-    keyed = forecasts.where("api IS NOT NULL")
-    return keyed.select("forecast_id", api10("api").alias("api"), "issued_at", *columns).distinct()
-
-
 def with_shut_ins_around(forecasts: DataFrame, codings: DataFrame, seconds: Column) -> DataFrame:
-    """Add each forecast's ``seconds`` and, on that scale of `epoch_seconds`, its well's nearest weather shut-ins.
+    """Each forecast that names a well, once, with the well's weather shut-ins nearest to a chosen time.
 
-    ``previous_shut_in`` is at or before that time, and ``following_shut_in`` after it.
+    ``seconds`` gives that time on the scale of `epoch_seconds`, and is added under that name; a forecast
+    without one is left out. ``previous_shut_in`` is at or before it, and ``following_shut_in`` after it.
     """
-    shut_ins = (
-        codings.where((F.col("choke_status_type") == DOWN_FOR_WEATHER) & F.col("choke_status_date").isNotNull())
-        .where("apinumber IS NOT NULL")
-        .select(F.col("apinumber").alias("api"), epoch_seconds("choke_status_date").alias("seconds"))
-        .distinct()
-        .withColumn("shut_in", F.col("seconds"))
+    timed = forecasts.drop("well_name").withColumns({"api": api10("api"), "seconds": seconds})
+    coded_at = epoch_seconds("choke_status_date")
+    shut_ins = codings.where(F.col("choke_status_type") == DOWN_FOR_WEATHER).select(
+        F.col("apinumber").alias("api"), coded_at.alias("seconds"), coded_at.alias("shut_in")
     )
-    events = forecasts.withColumn("seconds", seconds).unionByName(shut_ins, allowMissingColumns=True)
+    events = union_all([timed, shut_ins]).where("api IS NOT NULL AND seconds IS NOT NULL")
     # A shut-in has no forecast_id, and so sorts ahead of the forecasts at the same time.
-    order, wanted = ["seconds", "forecast_id"], ["shut_in"]
-    around = with_neighbours(events, HotKeys.of(events, ["api"]), order, previous=wanted, following=wanted)
+    around = with_neighbours(
+        events,
+        HotKeys.of(events, ["api"]),
+        ["seconds", "forecast_id"],
+        previous=["shut_in"],
+        following=["shut_in"],
+        drop_repeats=True,
+    )
     return around.where("forecast_id IS NOT NULL").drop("shut_in")

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellqueue.facts.floods import unique_forecasts, with_shut_ins_around
+from wellqueue.facts.floods import with_shut_ins_around
 from wellqueue.facts.production import WELL_DAY
 from wellqueue.functions.measures import clamped
 from wellqueue.functions.times import day_of, epoch_seconds
@@ -77,9 +77,8 @@ def flood_shut_in_model(forecasts: DataFrame, codings: DataFrame, first_predicte
         ]
     )
     outcome = F.expr(f"(following_shut_in - seconds <= {week}) IS TRUE")
-    issued = unique_forecasts(forecasts, "hours_until_flood", "affected_flood_height")
     cases = materialize(
-        with_shut_ins_around(issued, codings, epoch_seconds("issued_at"))
+        with_shut_ins_around(forecasts, codings, epoch_seconds("issued_at"))
         .withColumn("day", day_of("issued_at"))
         .select("forecast_id", "day", F.when(F.col("day") < today - SHUT_IN_WITHIN, outcome).alias("shut_in"), features)
     )

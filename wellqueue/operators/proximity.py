@@ -59,7 +59,11 @@ def with_cluster(points: DataFrame, radius_m: int) -> DataFrame:
 
 
 def _targets_in_reach(probes: DataFrame, targets: DataFrame, radius_m: int, find_nearest: bool) -> DataFrame:
-    """Rows that each account for ``weight`` targets in reach of ``probe``, of which ``target`` is one."""
+    """Rows that each account for ``weight`` targets in reach of ``probe``, of which ``target`` is one.
+
+    At each depth, ``members`` are the targets still in crowds, and ``visits`` the cubes that each probe has yet
+    to look into. A visit is ``counted`` if its cube was taken whole and is opened only to find the nearest.
+    """
     visits = probes.selectExpr("id AS probe", "position AS probe_at", "false AS counted")
     visits = visits.withColumn("parent", F.explode(_surrounding_cubes("probe_at", radius_m)))
     members = targets.selectExpr("id AS target", "position AS target_at", "1L AS weight")
@@ -69,22 +73,26 @@ def _targets_in_reach(probes: DataFrame, targets: DataFrame, radius_m: int, find
         members = members.withColumns({"parent": F.col("cube"), "cube": _cube("target_at", radius_m, depth)})
         crowds = _crowds(members)
         if depth == MAX_DEPTH or crowds.isEmpty():
-            found.append(_measured(visits.join(members, "parent")))
+            found.append(visits.join(members, "parent"))
             break
         crowds = materialize(crowds)
-        found.append(_measured(visits.join(members.join(crowds, "cube", "anti"), "parent")))
+        found.append(visits.join(members.join(crowds, "cube", "anti"), "parent"))
 
         judged = _with_bounds(visits.join(crowds, "parent")).where(F.col("near_m") <= radius_m)
         judged = materialize(judged.withColumn("whole", (F.col("far_m") <= radius_m) & F.lit(depth >= PATCH_DEPTH)))
-        found.append(_measured(judged.withColumn("weight", F.expr("if(whole, weight, 0)"))))
-        unsettled = ~F.col("whole") | _may_hold_nearest() if find_nearest else ~F.col("whole")
-        visits = judged.withColumn("unsettled", unsettled).where("unsettled")
-        visits = visits.selectExpr("probe", "probe_at", "whole AS counted", "cube AS parent")
+        found.append(judged.withColumn("weight", F.expr("if(whole, weight, 0)")))
+        visits = _next_visits(judged, find_nearest)
         if visits.isEmpty():
             break
         members = members.join(crowds, "cube", "semi")
         members = materialize(_two_per_position(members) if depth == 0 else members)
-    return union_all(found).where(F.col("distance_m") <= radius_m)
+    return union_all(map(_measured, found)).where(F.col("distance_m") <= radius_m)
+
+
+def _next_visits(judged: DataFrame, find_nearest: bool) -> DataFrame:
+    searched = judged.withColumn("promising", _may_hold_nearest() if find_nearest else F.lit(False))
+    unsettled = searched.where("promising OR NOT whole")
+    return unsettled.selectExpr("probe", "probe_at", "whole AS counted", "cube AS parent")
 
 
 def _measured(pairs: DataFrame) -> DataFrame:
@@ -132,6 +140,7 @@ def _two_per_position(members: DataFrame) -> DataFrame:
 
 
 def _grid(position: str, radius_m: int) -> list[Column]:
+    """A position's coordinates in widths of an unsplit cube. The extra metre covers the rounding of distances."""
     point = cartesian(F.col(position))
     return [point[axis] / (2 * (radius_m + 1)) for axis in AXES]
 
@@ -148,5 +157,6 @@ def _surrounding_cubes(position: str, radius_m: int) -> Column:
 
 
 def _patch(position: str, radius_m: int) -> Column:
+    """A position's cube at `PATCH_DEPTH` as one number. Clusters are built from patches, not from points."""
     x, y, z = (F.floor(coordinate * 2**PATCH_DEPTH) for coordinate in _grid(position, radius_m))
     return (x * 2**PATCH_BITS + y) * 2**PATCH_BITS + z

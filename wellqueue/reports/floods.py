@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellqueue.alerts.families import flood_level
 from wellqueue.alerts.rules import DEFAULT_RULES, FloodRule
-from wellqueue.facts.floods import unique_forecasts, with_shut_ins_around
+from wellqueue.facts.floods import with_shut_ins_around
 from wellqueue.functions.geo import position
 from wellqueue.functions.measures import total
 from wellqueue.functions.text import api10
@@ -37,12 +37,11 @@ def flood_gas_at_risk(flood_alerts: DataFrame, rule: FloodRule = DEFAULT_RULES.f
 
 def flood_forecast_verification(forecasts: DataFrame, codings: DataFrame, tolerance_hours: float = 48) -> DataFrame:
     """By issue date and level, how many forecasts had a weather shut-in near the predicted time, and how near."""
-    timed = unique_forecasts(forecasts, "hours_until_flood").where("hours_until_flood IS NOT NULL")
     predicted = epoch_seconds("issued_at") + F.col("hours_until_flood") * SECONDS_PER_HOUR
     nearest = F.expr("least(seconds - previous_shut_in, following_shut_in - seconds)") / SECONDS_PER_HOUR
     error = F.when(nearest <= tolerance_hours, nearest)
     return (
-        with_shut_ins_around(timed, codings, predicted)
+        with_shut_ins_around(forecasts, codings, predicted)
         .groupBy(day_of("issued_at").alias("issue_date"), flood_level().alias("priority_level"))
         .agg(F.count("*").alias("forecasts"), F.count(error).alias("confirmed"), F.avg(error).alias("mean_error_hours"))
     )

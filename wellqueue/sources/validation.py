@@ -45,18 +45,23 @@ def validate_sources(spark: SparkSession, locations: Mapping[str, Location], out
     Accepted telemetry is stored as numbers; quarantined rows are stored as they came. If any table fails
     its schema check, `SourceError` is raised before anything is written.
     """
-    checked = map_concurrently(lambda name: with_verdict(read_checked(spark, locations[name], TABLES[name])), locations)
-    outputs, verdicts = {}, []
-    for name, rows in zip(locations, checked, strict=True):
-        numbers = {column: to_measure(F.col(column)) for column in TEXT_MEASURES if column in rows.columns}
-        outputs[f"accepted/{name}"] = rows.where(F.col("verdict") == ACCEPTED).drop("verdict").withColumns(numbers)
-        outputs[f"quarantine/{name}"] = rows.where(F.col("verdict") != ACCEPTED)
-        verdicts.append(_count_verdicts(rows, name))
-    map_concurrently(lambda path: Files(f"{output_dir}/{path}").replace(outputs[path]), outputs)
-    return union_all(verdicts)
-
-
-def _count_verdicts(rows: DataFrame, table_name: str) -> DataFrame:
-    return rows.groupBy(F.lit(table_name).alias("table_name"), "verdict").agg(
-        F.count("*").alias("row_count"), F.count_distinct(rows.columns[0]).alias("distinct_ids")
+    checked = map_concurrently(lambda name: read_checked(spark, locations[name], TABLES[name]), locations)
+    tables = zip(locations, checked, strict=True)
+    return union_all(map_concurrently(lambda table: _split_and_count(*table, output_dir), tables))
+
+
+def _split_and_count(name: str, rows: DataFrame, output_dir: str) -> DataFrame:
+    judged, is_accepted = with_verdict(rows), F.col("verdict") == ACCEPTED
+    numbers = {text: to_measure(F.col(text)) for text in TEXT_MEASURES if text in rows.columns}
+    parts = {"accepted": judged.where(is_accepted).withColumns(numbers), "quarantine": judged.where(~is_accepted)}
+    first_column = rows.columns[0]
+
+    def store(part: str) -> DataFrame:
+        path = f"{output_dir}/{part}/{name}"
+        Files(path).replace(parts[part])
+        return rows.sparkSession.read.schema(parts[part].schema).parquet(path).select(first_column, "verdict")
+
+    stored = union_all(map_concurrently(store, parts))
+    return stored.groupBy(F.lit(name).alias("table_name"), "verdict").agg(
+        F.count("*").alias("row_count"), F.count_distinct(first_column).alias("distinct_ids")
     )
