@@ -49,8 +49,11 @@ class SingleRun:
         return rows.where(F.col(day) == self.moment.date() - ONE_DAY)
 
     def latest_known(self, log: DataFrame, keys: Sequence[str], order: Sequence[str], *known_at: str) -> DataFrame:
-        """Each key's latest row among those with no ``known_at`` column after the run time."""
-        return latest_per_key(_known_by(log, self.moment, known_at), keys, order)
+        """Each key's latest row among those with no ``known_at`` column after the run time.
+
+        Of the ``known_at`` columns, only those that are part of ``order`` are kept.
+        """
+        return latest_per_key(_known_by(log, self.moment, known_at, order), keys, order)
 
 
 @dataclass(frozen=True)
@@ -79,11 +82,11 @@ class RunRange:
         just_past_run = duration(self._time_of_day + timedelta(microseconds=1))
         seen_from = [F.date_add((F.col(at).cast("timestamp_ntz") - just_past_run).cast("date"), 1) for at in known_at]
         first_run = F.greatest(F.lit(self.first.date()), *seen_from)
-        known = _known_by(log, self.last, known_at).withColumn(RUN_DATE, first_run)
+        known = _known_by(log.withColumn(RUN_DATE, first_run), self.last, known_at, order)
         winners = latest_per_key(known, [*keys, RUN_DATE], order)
 
         by_run = Window.partitionBy(*keys).orderBy(RUN_DATE)
-        row = F.struct(*order, *(name for name in log.columns if name not in keys and name not in order))
+        row = F.struct(*order, *(name for name in known.columns if name not in (*keys, *order, RUN_DATE)))
         until = F.coalesce(F.date_sub(F.lead(RUN_DATE).over(by_run), 1), F.lit(self.last.date()))
         carried = winners.select(*keys, RUN_DATE, F.max(row).over(by_run).alias("row"), until.alias("until"))
         return carried.select(F.explode(F.sequence(RUN_DATE, "until")).alias(RUN_DATE), *keys, "row.*")
@@ -111,8 +114,8 @@ def laid_out(rows: DataFrame, layout: StructType) -> DataFrame:
     return rows.to(StructType([*(rows.schema[key] for key in run_keys(rows)), *layout]))
 
 
-def _known_by(log: DataFrame, moment: datetime, known_at: Sequence[str]) -> DataFrame:
+def _known_by(log: DataFrame, moment: datetime, known_at: Sequence[str], order: Sequence[str]) -> DataFrame:
     # One plain comparison per column, so that each reaches the file scan.
     for name in known_at:
         log = log.where(f"{name} IS NULL OR {name} <= TIMESTAMP_NTZ '{moment}'")
-    return log
+    return log.drop(*(name for name in known_at if name not in order))

@@ -13,7 +13,9 @@ from wellqueue.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+# Up to this many places are simply all measured at every step.
 SHORTLIST = 512
+SHORTLIST_SHARE = 1 / 8
 # Three distances, each rounded to a metre, enter the triangle inequality.
 ROUNDING_SLACK_M = 2
 
@@ -36,21 +38,21 @@ def beats_all_beyond(leg: float, here: np.ndarray, anchor: np.ndarray, horizon:
 def nearest_first(places: np.ndarray, here: np.ndarray) -> Iterator[tuple[int, float]]:
     """Visit all places, always the nearest next and the lowest index on a tie. Yields (index, metres driven).
 
-    Each step searches a shortlist around an earlier position, which is drawn up again whenever a place
-    outside it might be nearer.
+    A long list is walked by way of a shortlist of the closest places, itself walked the same way, which is
+    drawn up again whenever a place outside it might be nearer.
     """
     unvisited = np.ones(len(places), dtype=bool)
-    while (shortlist := np.flatnonzero(unvisited)).size:
-        anchor, horizon = here, math.inf
-        if shortlist.size > SHORTLIST:
-            reach = metres(anchor, places[shortlist])
-            closest = np.argpartition(reach * len(places) + shortlist, SHORTLIST)
-            shortlist, horizon = np.sort(shortlist[closest[:SHORTLIST]]), reach[closest[SHORTLIST]]
-        while shortlist.size:
-            legs = metres(here, places[shortlist])
-            index, leg = shortlist[legs.argmin()], legs.min()
+    while (left := np.flatnonzero(unvisited)).size:
+        anchor, reach = here, metres(here, places[left])
+        if left.size <= SHORTLIST:
+            steps, horizon = [(reach.argmin(), reach.min())], math.inf
+        else:
+            size = math.ceil(left.size * SHORTLIST_SHARE)
+            closest = np.argpartition(reach * len(places) + left, size)
+            left, horizon = np.sort(left[closest[:size]]), reach[closest[size]]
+            steps = nearest_first(places[left], here)
+        for choice, leg in steps:
             if not beats_all_beyond(leg, here, anchor, horizon):
                 break
-            yield index, leg
-            here, unvisited[index] = places[index], False
-            shortlist = shortlist[shortlist != index]
+            yield left[choice], leg
+            here, unvisited[left[choice]] = places[left[choice]], False
