@@ -1,3 +1,4 @@
+import re
 import uuid
 from datetime import date, datetime
 from math import isnan, nan
@@ -139,6 +140,15 @@ def test_validation_writes_nothing_if_one_table_has_the_wrong_columns(spark, emp
     assert not list(Path(tmp_path).iterdir())
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark, capsys):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = scratch.materialize(rows.join(rows, "id").join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+    assert all(scratch.shared_root(spark).removeprefix("file://") in path for path in rows.inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -60,7 +60,7 @@ def rank_quantile(rows: DataFrame, value: str, by: Sequence[str] = (), weight: s
 def with_range_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Cut the rows along a sort order into about equal ranges, whatever their distribution, and number those.
 
-    The result is checkpointed, because Spark estimates the borders and would draw others a second time.
+    The result is written out, because Spark estimates the borders and would draw others a second time.
     """
     return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 

@@ -1,8 +1,9 @@
-"""Working storage that outlives executors: the shared folder named by ``spark.checkpoint.dir``."""
+"""Working storage that outlives executors, in the shared folder named by ``spark.checkpoint.dir``."""
 
-import atexit
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,31 +13,37 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may do without the setting."""
+    """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_root(context.master))
-    return context.getCheckpointDir()
-
-
-def _local_root(master: str) -> str:
-    if not master.startswith("local"):
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    folder = tempfile.TemporaryDirectory(prefix="wellqueue-", ignore_cleanup_errors=True)
-    atexit.register(folder.cleanup)
-    return folder.name
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty shared folder that lasts until the application ends."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """The path of an unused shared folder, whose content lasts until the application ends."""
+    return f"{_own_folder(spark, shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, so that all later readers see the same rows.
+
+    They are written as a table, whose true size Spark then plans with. A ``checkpoint()`` would keep the
+    estimate of the plan before it, which a loop of joins multiplies until planning alone takes minutes.
+    """
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _own_folder(spark: SparkSession, root: str) -> str:
+    """Make a folder that is this session's alone, and have just that one removed when the application ends."""
+    path = f"{root}/wellqueue-{uuid.uuid4().hex}"
     system, folder = filesystem.resolve(spark, path)
     system.mkdirs(folder)
     system.deleteOnExit(folder)
     return path
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, so that all later readers see the same rows."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()

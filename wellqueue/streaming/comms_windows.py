@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wellqueue.facts.telemetry import COMMS, numeric_readings
 from wellqueue.facts.wells import with_area
 from wellqueue.functions.times import hour_number, hour_start
-from wellqueue.scratch import materialize
 from wellqueue.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of
 from wellqueue.sources.stored import StoredTable, week_number
 from wellqueue.streaming.job import StreamJob
@@ -50,8 +49,9 @@ class AreaCommsWindows(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = self.counted.append_new(batch.withColumn("batch", F.lit(batch_id)), "reading_id")
-        added = self._hourly_sums(self.counted.read(days).where(F.col("batch") == batch_id))
-        weeks = self.hours.upsert(materialize(added), ["area", "hour_start", "batch"])
+        added = self._hourly_sums(self.counted.read(days).where(F.col("batch") == batch_id)).persist()
+        weeks = self.hours.upsert(added, ["area", "hour_start", "batch"])
+        added.unpersist()
 
         # A window can begin in the week before an hour's and end in the week after its own.
         stale = {week - back for week in weeks for back in (0, 1)}
