@@ -20,13 +20,16 @@ from wellqueue.sources.schemas import TABLES
 
 Record = Mapping[str, Any]
 
+# Tests run many short jobs, which never repay the JVM's optimising compiler.
+QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def local_session(folder: Path) -> SparkSession:
     """A small session in a zone with daylight saving, to expose any dependence on the session's zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={folder}",
         "spark.buffer.pageSize": "2m",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,13 +21,25 @@ BROAD_QUERIES = (
 )
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward):
+    """The rows and plan of each selected query. On so few rows a query mostly waits, so several run at once."""
+
+    def run(name):
+        result = QUERIES[name](spark, awkward)
+        return result.toArrow(), physical_plan(result)
+
+    selected = [test for test in request.session.items if "awkward_results" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward, name):
-    result = QUERIES[name](spark, awkward)
+def test_query_matches_its_sql_on_awkward_rows(awkward, awkward_results, name):
+    rows, plan = awkward_results[name].result()
     expected = run_sql(awkward, definition(name))
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    plan = physical_plan(result)
+    assert_same_rows(rows, expected)
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
 
 

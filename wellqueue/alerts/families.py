@@ -84,8 +84,8 @@ def work_order_alerts(
     context: DataFrame, orders: DataFrame, rule: WorkOrderRule = DEFAULT_RULES.work_order
 ) -> DataFrame:
     """Alerts that remind requesters of their open work orders."""
-    graded = grade_work_orders(orders, rule)
-    return distinct_records(join_work_orders(graded, context), rule.label, F.col("work_order_requester"))
+    findings = _distinct_findings(grade_work_orders(orders, rule), "apinumber", "route", "work_order_requester")
+    return distinct_records(join_work_orders(findings, context), rule.label, F.col("work_order_requester"))
 
 
 def is_shut_in(rule: FloodRule = DEFAULT_RULES.flood) -> Column:
@@ -115,8 +115,8 @@ def flood_description(rule: FloodRule = DEFAULT_RULES.flood) -> Column:
 
 def flood_threats(context: DataFrame, floods: DataFrame, rule: FloodRule = DEFAULT_RULES.flood) -> DataFrame:
     """A record for every forecast of a well in ``context``, shut in or not."""
-    graded = _graded(floods, flood_level(rule), flood_description(rule))
-    return distinct_records(join_floods(graded, context), rule.label, rule.assignee)
+    findings = _distinct_findings(_graded(floods, flood_level(rule), flood_description(rule)), "api")
+    return distinct_records(join_floods(findings, context), rule.label, rule.assignee)
 
 
 def flood_alerts(context: DataFrame, floods: DataFrame, rule: FloodRule = DEFAULT_RULES.flood) -> DataFrame:
@@ -190,3 +190,8 @@ def rtu_alerts(
 
 def _graded(rows: DataFrame, level: Column, description: Column) -> DataFrame:
     return rows.withColumns({"priority_level": level, "description": description})
+
+
+def _distinct_findings(graded: DataFrame, *columns: str) -> DataFrame:
+    """Merge rows that read the same before they are multiplied by all the wells filed under their API number."""
+    return graded.selectExpr(*run_keys(graded), *columns, "priority_level", "description").distinct()

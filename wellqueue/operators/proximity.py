@@ -6,19 +6,20 @@ reach, taken whole if entirely in reach, and otherwise split in eight and judged
 as an ``id`` and a ``position``.
 """
 
-from functools import reduce
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellqueue.functions.geo import cartesian, chord_to_distance_m, distance_m
+from wellqueue.concurrency import map_concurrently
+from wellqueue.functions.geo import EARTH_RADIUS_M, cartesian, chord_to_distance_m
 from wellqueue.operators.components import with_component
 from wellqueue.operators.joins import union_all
 from wellqueue.scratch import materialize
 
-CROWDED_TARGETS = 256
+CROWDED_TARGETS = 128
 MAX_DEPTH = 24
-ROUNDING_SLACK_M = 0.001
 
 # From this depth on, any two points of one cube are within the radius of each other.
 PATCH_DEPTH = 2
@@ -33,11 +34,17 @@ def nearest_within(probes: DataFrame, targets: DataFrame, radius_m: int) -> Data
 
     Equally near targets go by the smallest id. A point that is both probe and target does not find itself.
     """
-    other = F.when(F.expr("target != probe"), F.struct("distance_m", "target"))
+    # A target up to a metre beyond the bound can still tie once rounded. The rest only count, and need no sorting.
+    contends = F.expr("target != probe AND (bound IS NULL OR chord <= bound + 1)")
+    contender = F.when(contends, F.struct(chord_to_distance_m(F.col("chord")).alias("distance_m"), "target"))
+
+    def tally(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("probe", contender.alias("contender")).agg(F.sum("weight").alias("weight"))
+
     summary = (
-        _targets_in_reach(probes, targets, radius_m, find_nearest=True)
+        _search(probes, targets, radius_m, tally, find_nearest=True)
         .groupBy(F.col("probe").alias("id"))
-        .agg(F.sum("weight").alias("in_reach"), F.min(other).alias("best"))
+        .agg(F.sum("weight").alias("in_reach"), F.min("contender").alias("best"))
     )
     is_target = targets.selectExpr("id", "1 AS itself")
     return (
@@ -52,84 +59,90 @@ def with_cluster(points: DataFrame, radius_m: int) -> DataFrame:
     """Add ``cluster``, a number shared by all points that chains of hops within the radius connect."""
     if radius_m < MIN_CLUSTER_RADIUS_M:
         raise ValueError(f"the radius must be at least {MIN_CLUSTER_RADIUS_M} m")
-    pairs = _targets_in_reach(points, points, radius_m, find_nearest=False)
-    links = pairs.select(_patch("probe_at", radius_m).alias("first"), _patch("target_at", radius_m).alias("second"))
-    patched = points.withColumn("_patch", _patch("position", radius_m))
+    ends = [_patch(F.col(end), radius_m).alias(end) for end in ("probe_at", "target_at")]
+    links = _search(points, points, radius_m, lambda pairs: pairs.select(*ends).distinct(), find_nearest=False)
+    patched = points.withColumn("_patch", _patch(cartesian(F.col("position")), radius_m))
     return with_component(patched, "_patch", links).withColumnRenamed("component", "cluster").drop("_patch")
 
 
-def _targets_in_reach(probes: DataFrame, targets: DataFrame, radius_m: int, find_nearest: bool) -> DataFrame:
-    """Rows that each account for ``weight`` targets in reach of ``probe``, of which ``target`` is one.
+def _search(
+    probes: DataFrame, targets: DataFrame, radius_m: int, condense: Callable[[DataFrame], DataFrame], find_nearest: bool
+) -> DataFrame:
+    """``condense`` of rows that each account for ``weight`` targets in reach of ``probe``, ``target`` among them.
 
     At each depth, ``members`` are the targets still in crowds, and ``visits`` the cubes that each probe has yet
-    to look into. A visit is ``counted`` if its cube was taken whole and is opened only to find the nearest.
+    to look into. A visit is ``counted`` if its cube was taken whole and is opened only to find the nearest, which
+    is at most ``bound`` away. All lengths are straight lines through the Earth.
     """
-    visits = probes.selectExpr("id AS probe", "position AS probe_at", "false AS counted")
-    visits = visits.withColumn("parent", F.explode(_surrounding_cubes("probe_at", radius_m)))
-    members = targets.selectExpr("id AS target", "position AS target_at", "1L AS weight")
-    members = members.withColumn("cube", _cube("target_at", radius_m, 0))
+    reach = 2 * EARTH_RADIUS_M * math.sin((radius_m + 0.5) / (2 * EARTH_RADIUS_M))
+    point = cartesian(F.col("position"))
+    visits = probes.select(F.col("id").alias("probe"), point.alias("probe_at"), F.lit(False).alias("counted"))
+    visits = visits.withColumn("bound", F.lit(None).cast("double"))
+    visits = visits.withColumn("parent", F.explode(_surrounding_cubes(F.col("probe_at"), radius_m)))
+    members = targets.select(F.col("id").alias("target"), point.alias("target_at"), F.expr("1L AS weight"))
+    members = members.withColumn("cube", _cube(radius_m, 0))
+    measures = {"weight": F.expr("if(counted, 0, weight)"), "chord": _chord()}
+
+    def in_reach(*pairs: DataFrame) -> DataFrame:
+        return condense(union_all(pairs).withColumns(measures).where(F.col("chord") < reach))
+
     found = []
     for depth in range(MAX_DEPTH + 1):
-        members = members.withColumns({"parent": F.col("cube"), "cube": _cube("target_at", radius_m, depth)})
+        members = members.withColumns({"parent": F.col("cube"), "cube": _cube(radius_m, depth)})
         crowds = _crowds(members)
         if depth == MAX_DEPTH or crowds.isEmpty():
-            found.append(visits.join(members, "parent"))
             break
         crowds = materialize(crowds)
-        found.append(visits.join(members.join(crowds, "cube", "anti"), "parent"))
-
-        judged = _with_bounds(visits.join(crowds, "parent")).where(F.col("near_m") <= radius_m)
-        judged = materialize(judged.withColumn("whole", (F.col("far_m") <= radius_m) & F.lit(depth >= PATCH_DEPTH)))
-        found.append(judged.withColumn("weight", F.expr("if(whole, weight, 0)")))
-        visits = _next_visits(judged, find_nearest)
-        if visits.isEmpty():
-            break
-        members = members.join(crowds, "cube", "semi")
-        members = materialize(_two_per_position(members) if depth == 0 else members)
-    return union_all(map(_measured, found)).where(F.col("distance_m") <= radius_m)
-
-
-def _next_visits(judged: DataFrame, find_nearest: bool) -> DataFrame:
-    searched = judged.withColumn("promising", _may_hold_nearest() if find_nearest else F.lit(False))
-    unsettled = searched.where("promising OR NOT whole")
-    return unsettled.selectExpr("probe", "probe_at", "whole AS counted", "cube AS parent")
-
-
-def _measured(pairs: DataFrame) -> DataFrame:
-    distance = distance_m(F.col("probe_at"), F.col("target_at")).alias("distance_m")
-    weight = F.expr("if(counted, 0, weight) AS weight")
-    return pairs.select("probe", "probe_at", "target", "target_at", weight, distance)
+        # A visit is few bytes but much work, so its size is no guide to how many tasks there should be.
+        visits = visits.repartition(probes.sparkSession.sparkContext.defaultParallelism, "probe")
+        loose = visits.join(members.join(crowds, "cube", "anti"), "parent")
+        judged = _with_extremes(visits.join(crowds, "parent")).where(F.col("near") < reach)
+        judged = judged.withColumn("whole", (F.col("far") < reach) & F.lit(depth >= PATCH_DEPTH))
+        crowded = members.join(crowds, "cube", "semi")
+        steps = (
+            in_reach(loose, judged.withColumn("weight", F.expr("if(whole, weight, 0)"))),
+            _next_visits(judged, find_nearest),
+            _two_per_position(crowded) if depth == 0 else crowded,
+        )
+        settled, visits, members = map_concurrently(materialize, steps)
+        found.append(settled)
+    return union_all([*found, in_reach(visits.join(members, "parent"))])
 
 
 def _crowds(members: DataFrame) -> DataFrame:
     """Each crowded cube's weight, bounding box and smallest target."""
-    point = cartesian(F.col("target_at"))
     cubes = members.groupBy("parent", "cube").agg(
         F.count("*").alias("size"),
         F.sum("weight").alias("weight"),
         F.min(F.struct("target", "target_at")).alias("first"),
-        F.struct(*(F.min(point[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(point[axis]).alias(axis) for axis in AXES)).alias("high"),
+        F.struct(*(F.min(f"target_at.{axis}").alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(f"target_at.{axis}").alias(axis) for axis in AXES)).alias("high"),
     )
     return cubes.where(F.col("size") > CROWDED_TARGETS).select("parent", "cube", "weight", "first.*", "low", "high")
 
 
-def _with_bounds(pairs: DataFrame) -> DataFrame:
-    """Add the least and greatest distance that any target of the crowd can have from the probe."""
-    point = cartesian(F.col("probe_at"))
-    sides = [(F.col("low")[axis] - point[axis], point[axis] - F.col("high")[axis]) for axis in AXES]
-    near = reduce(F.hypot, (F.greatest(before, beyond, F.lit(0.0)) for before, beyond in sides))
-    far = reduce(F.hypot, (F.least(before, beyond) for before, beyond in sides))
-    return pairs.withColumns(
-        {"near_m": chord_to_distance_m(near - ROUNDING_SLACK_M), "far_m": chord_to_distance_m(far + ROUNDING_SLACK_M)}
-    ).drop("low", "high")
+def _with_extremes(pairs: DataFrame) -> DataFrame:
+    """Add how ``near`` to the probe and how ``far`` from it any target of the crowd can be."""
+    sides = [(F.expr(f"low.{axis} - probe_at.{axis}"), F.expr(f"probe_at.{axis} - high.{axis}")) for axis in AXES]
+    near = _length([F.greatest(before, beyond, F.lit(0.0)) for before, beyond in sides])
+    far = _length([F.least(before, beyond) for before, beyond in sides])
+    return pairs.withColumns({"near": near, "far": far})
+
+
+def _next_visits(judged: DataFrame, find_nearest: bool) -> DataFrame:
+    """The crowds that the radius cuts through, and those that could beat the nearest target seen in any crowd."""
+    columns = ("probe", "probe_at", "whole AS counted", "bound", "cube AS parent")
+    is_close = F.expr("bound IS NULL OR near <= bound + 1") & F.lit(find_nearest)
+    cut = judged.where(~is_close & ~F.col("whole")).selectExpr(*columns)
 
+    def standing(length: Column) -> Column:
+        return F.struct(chord_to_distance_m(length).alias("metres"), "target")
 
-def _may_hold_nearest() -> Column:
-    """Whether a crowd could beat the best of the targets that stand for the probe's crowds."""
-    distance = distance_m(F.col("probe_at"), F.col("target_at")).alias("near_m")
-    best = F.min(F.when(F.expr("target != probe"), F.struct(distance, "target"))).over(Window.partitionBy("probe"))
-    return F.coalesce(F.struct("near_m", "target") < best, F.lit(True))
+    others, of_probe = F.expr("target != probe"), Window.partitionBy("probe")
+    best = F.min(F.when(others, standing(_chord()))).over(of_probe)
+    bound = F.least("bound", F.min(F.when(others, _chord())).over(of_probe))
+    close = judged.where(is_close).withColumns({"beaten": standing(F.col("near")) >= best, "bound": bound})
+    return cut.union(close.where("beaten IS NOT TRUE OR NOT whole").selectExpr(*columns))
 
 
 def _two_per_position(members: DataFrame) -> DataFrame:
@@ -139,24 +152,31 @@ def _two_per_position(members: DataFrame) -> DataFrame:
     return kept.withColumn("weight", F.expr("if(nth = 1, 1, count - 1)")).drop("nth", "count")
 
 
-def _grid(position: str, radius_m: int) -> list[Column]:
-    """A position's coordinates in widths of an unsplit cube. The extra metre covers the rounding of distances."""
-    point = cartesian(F.col(position))
+def _chord() -> Column:
+    return _length([F.expr(f"probe_at.{axis} - target_at.{axis}") for axis in AXES])
+
+
+def _length(sides: list[Column]) -> Column:
+    return F.sqrt(sum(side * side for side in sides))
+
+
+def _grid(point: Column, radius_m: int) -> list[Column]:
+    """A point's coordinates in widths of an unsplit cube. The extra metre covers the rounding of distances."""
     return [point[axis] / (2 * (radius_m + 1)) for axis in AXES]
 
 
-def _cube(position: str, radius_m: int, depth: int) -> Column:
-    return F.array(*(F.floor(coordinate * 2**depth) for coordinate in _grid(position, radius_m)))
+def _cube(radius_m: int, depth: int) -> Column:
+    return F.array(*(F.floor(coordinate * 2**depth) for coordinate in _grid(F.col("target_at"), radius_m)))
 
 
-def _surrounding_cubes(position: str, radius_m: int) -> Column:
-    corner = F.array(*(F.floor(coordinate - 0.5) for coordinate in _grid(position, radius_m)))
+def _surrounding_cubes(point: Column, radius_m: int) -> Column:
+    corner = F.array(*(F.floor(coordinate - 0.5) for coordinate in _grid(point, radius_m)))
     return F.transform(
         F.expr("sequence(0, 7)"), lambda octant: F.transform(corner, lambda start, axis: start + F.getbit(octant, axis))
     )
 
 
-def _patch(position: str, radius_m: int) -> Column:
-    """A position's cube at `PATCH_DEPTH` as one number. Clusters are built from patches, not from points."""
-    x, y, z = (F.floor(coordinate * 2**PATCH_DEPTH) for coordinate in _grid(position, radius_m))
+def _patch(point: Column, radius_m: int) -> Column:
+    """A point's cube at `PATCH_DEPTH` as one number. Clusters are built from patches, not from points."""
+    x, y, z = (F.floor(coordinate * 2**PATCH_DEPTH) for coordinate in _grid(point, radius_m))
     return (x * 2**PATCH_BITS + y) * 2**PATCH_BITS + z
