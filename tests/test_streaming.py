@@ -97,6 +97,16 @@ def test_a_late_reading_corrects_its_six_windows(rig):
     ]
 
 
+@pytest.mark.parametrize("arrivals", [(23, 24), (24, 23)])
+def test_windows_span_the_border_between_two_stored_weeks(rig, arrivals):
+    windows = rig(AreaCommsWindows)
+    for hour in arrivals:
+        windows.deliver([reading(hour, hour, "100")])
+    counts = rows_of(windows.job.result(), "window_start", "readings")
+    assert counts == [(at(18), 1), *((at(start), 2) for start in range(19, 24)), (at(24), 1)]
+    assert len({path.rsplit("/", 2)[1] for path in windows.job.result().inputFiles()}) == 2
+
+
 def test_double_faults_match_across_batches(rig):
     faults = rig(DoubleFaults)
     assert faults.deliver([], [reading(1, 3.9, "70"), reading(2, 4, "10")]) == []

@@ -150,7 +150,7 @@ def meter_silences(spark: SparkSession, data_dir: str, run_time: datetime = DEFA
 
 
 def comms_by_battery_voltage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How comms quality depends on battery voltage, to judge the voltage limit."""
+    """How comms quality depends on battery voltage, to see whether the voltage limit is right."""
     return telemetry.comms_by_battery_voltage(*read_tables(spark, data_dir, *FEEDS))
 
 

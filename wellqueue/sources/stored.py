@@ -66,17 +66,30 @@ class StoredTable:
         """
         self._swap_in(rows, self._left_empty(also_clear, rows))
 
+    def revise(
+        self, partitions: Collection[Partition], revision: Callable[[DataFrame], DataFrame], may_empty: bool = False
+    ) -> None:
+        """Replace the rows of ``partitions`` by a ``revision`` of them. Say so if that ``may_empty`` one."""
+        self._finish_pending()
+        if partitions:
+            revision(self.read(partitions)).to(self.schema).write.parquet(f"{self._pending}/rows", "overwrite")
+            emptied = self._left_empty(partitions, self._pending_rows()) if may_empty else []
+            filesystem.write_json(self.spark, f"{self._pending}/state.json", {"emptied": list(map(str, emptied))})
+            self._finish_pending()
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[Partition]:
         """Store ``combine`` of the batch together with the rows it may affect. Returns the partitions rewritten."""
-        return self._revise(batch, lambda stored: combine(stored.unionByName(batch)))
+        touched = self._partitions_of(batch)
+        self.revise(touched, lambda stored: combine(stored.unionByName(batch)))
+        return touched
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
-        """Insert ``rows`` in place of all stored rows that share their keys. Returns the partitions rewritten."""
-        return self._revise(rows, lambda stored: _without(stored, rows.select(*keys)).unionByName(rows))
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert ``rows`` in place of all stored rows that share their keys."""
+        self.revise(self._partitions_of(rows), lambda stored: _without(stored, rows.select(*keys)).unionByName(rows))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` and insert ``rows``, all of which must match one."""
-        self._revise(keys, lambda stored: _without(stored, keys).unionByName(rows), may_empty=True)
+        self.revise(self._partitions_of(keys), lambda stored: _without(stored, keys).unionByName(rows), may_empty=True)
 
     def append_new(self, rows: DataFrame, id_column: str) -> list[Partition]:
         """Append, once each, the rows whose id is not stored yet. Returns the partitions that ``rows`` belong in.
@@ -99,18 +112,6 @@ class StoredTable:
     def _pending(self) -> str:
         return f"{self.path}.pending"
 
-    def _revise(
-        self, affected: DataFrame, revision: Callable[[DataFrame], DataFrame], may_empty: bool = False
-    ) -> list[Partition]:
-        self._finish_pending()
-        touched = self._partitions_of(affected)
-        if touched:
-            revision(self.read(touched)).to(self.schema).write.parquet(f"{self._pending}/rows", "overwrite")
-            emptied = self._left_empty(touched, self._pending_rows()) if may_empty else []
-            filesystem.write_json(self.spark, f"{self._pending}/state.json", {"emptied": emptied})
-            self._finish_pending()
-        return touched
-
     def _finish_pending(self) -> None:
         state = filesystem.read_json(self.spark, f"{self._pending}/state.json")
         if state:

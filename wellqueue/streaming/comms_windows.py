@@ -31,7 +31,7 @@ class AreaCommsWindows(StreamJob):
     @property
     def counted(self) -> StoredTable:
         """Every reading that has been counted."""
-        return self._table("counted", COUNTED, "CAST(hour DIV 24 AS INT)")
+        return self._table("counted", COUNTED, "CAST(floor(hour / 24) AS INT)")
 
     @property
     def hours(self) -> StoredTable:
@@ -49,9 +49,9 @@ class AreaCommsWindows(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = self.counted.append_new(batch.withColumn("batch", F.lit(batch_id)), "reading_id")
-        added = self._hourly_sums(self.counted.read(days).where(F.col("batch") == batch_id)).persist()
-        weeks = self.hours.upsert(added, ["area", "hour_start", "batch"])
-        added.unpersist()
+        added = self._hourly_sums(self.counted.read(days).where(F.col("batch") == batch_id))
+        weeks = {day // 7 for day in days}
+        self.hours.revise(weeks, lambda stored: stored.where(F.col("batch") != batch_id).unionByName(added))
 
         # A window can begin in the week before an hour's and end in the week after its own.
         stale = {week - back for week in weeks for back in (0, 1)}
