@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellqueue.operators.joins import look_up
-from wellqueue.scratch import materialize
+from wellqueue.scratch import materialize, release
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(first, second).alias("child"), F.least(first, second).alias("parent"))
     edges = materialize(edges.where("child > parent").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges, spent = materialize(_small_star(_large_star(edges))), edges
+        release(spent)
     labelled = rows.join(edges.toDF(node, "component"), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
