@@ -38,6 +38,9 @@ STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to convert thousands of digits, and eight already tell that a number is no character.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -77,7 +80,7 @@ class LineParser(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = self._tags = 0
         self._after_break = False
-        self.feed(html)
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
         # What is left unparsed from an opening bracket on is a tag or comment that the page never finished.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
