@@ -1,12 +1,14 @@
 import re
 import uuid
 from datetime import date, datetime
+from decimal import Decimal
 from math import isnan, nan
 from pathlib import Path
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tests.awkward import SKIPPED_HOUR, TEXTS
@@ -42,6 +44,27 @@ def test_each_write_replaces_the_last_and_reads_back_unchanged(spark, location):
         assert rows_of(read_source(spark, location, SCHEMA)) == rows_of(table)
 
 
+def test_rows_that_fail_halfway_leave_the_old_table(spark, location):
+    location.replace(spark.range(3))
+    with pytest.raises(PySparkException, match="broken row"):
+        location.replace(spark.range(0, 9, 1, 3).selectExpr("if(id < 7, id, raise_error('broken row')) AS id"))
+    assert rows_of(read_source(spark, location, schema_of(id=INT))) == [(0,), (1,), (2,)]
+
+
+def test_a_write_that_fails_halfway_puts_the_old_table_back(spark, tmp_path):
+    class Full(Files):
+        def overwrite(self, rows):
+            super().overwrite(rows.limit(5))
+            if rows.count() > 5:
+                raise OSError("no space left")
+
+    table = Full(f"{tmp_path}/table")
+    table.replace(spark.range(3))
+    with pytest.raises(OSError, match="no space left"):
+        table.replace(spark.range(10, 20))
+    assert rows_of(table.read(spark)) == [(0,), (1,), (2,)]
+
+
 @given(st.lists(st.none() | st.text(',"\\\r\n\t #N\0\ufeffé') | st.text(), min_size=40))
 @example(["\r", "a\r", '""', "\\N", "#", "\0", ""])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
@@ -61,6 +84,19 @@ def test_a_foreign_export_is_matched_by_name_and_parsed(spark, tmp_path):
     assert rows_of(rows) == [("007", date(2024, 1, 30), 12.5), ("008", None, None)]
 
 
+def test_decimal_api_numbers_and_local_dates_load(spark, tmp_path):
+    rows = [(Decimal(42 * 10**12), "01/30/2024"), (Decimal(7), "02/30/2024"), (None, "2024-01-30")]
+    export = Files(f"{tmp_path}/export", date_format="MM/dd/yyyy")
+    export.replace(frame(spark, "api decimal(38, 0), day string", rows))
+    typed = read_source(spark, export, schema_of(api=TEXT, day=DATE))
+    assert rows_of(typed) == [(None, None), ("42000000000000", date(2024, 1, 30)), ("7", None)]
+
+
+def test_a_fraction_is_not_read_as_a_whole_number(spark):
+    rows = frame(spark, "text string, number double", [("2.9", 2.9), ("3.0", 3.0), ("1e99", nan)])
+    assert rows_of(conform(rows, schema_of(text=INT, number=INT), parse_text=True)) == [(None, None), (None, None), (3, 3)]
+
+
 def test_a_missing_column_or_a_wrong_type_is_refused(spark):
     rows = frame(spark, "id long, measure string", [])
     assert conform(rows, schema_of(id=DOUBLE)).dtypes == [("id", "double")]

@@ -14,6 +14,7 @@ from wellqueue.plans.backfill import backfill, priority_history
 from wellqueue.plans.daily import as_utc, run_daily
 from wellqueue.plans.settings import JobSettings, SettingsError, load_settings
 from wellqueue.session import STREAM_SETTINGS, build_session
+from wellqueue.sources.imports import import_exports
 from wellqueue.sources.locations import Files
 from wellqueue.sources.schemas import SourceError
 from wellqueue.sources.validation import validate_sources
@@ -64,6 +65,13 @@ def _validate(options: argparse.Namespace) -> None:
         print(json.dumps(row.asDict()))
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Store exports of the raw tables as an extract, setting aside the rows without a readable date."""
+    exports = _raw_tables(load_settings(options.settings)).locations
+    for name, table in import_exports(build_session(), exports, options.output).items():
+        print(json.dumps({"table": name, "accepted": table.accepted.count(), "quarantined": table.quarantined.count()}))
+
+
 def _merge(options: argparse.Namespace) -> None:
     """Merge the new rows of a log into its stored table of volumes, orders or status periods."""
     tables, spark = _raw_tables(load_settings(options.settings)), build_session()
@@ -123,11 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wellqueue", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_daily, _backfill, _validate, _merge, _stream, _query, _list):
+    for command in (_daily, _backfill, _validate, _import, _merge, _stream, _query, _list):
         summary = command.__doc__
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=summary, description=summary)
         commands[command].set_defaults(command=command)
-    for command in (_daily, _backfill, _validate, _merge, _stream):
+    for command in (_daily, _backfill, _validate, _import, _merge, _stream):
         commands[command].add_argument("settings", help="TOML file with sources, targets and rules")
 
     commands[_daily].add_argument("--run-time", type=timestamp, help="default: now; repeat to finish a stopped run")
@@ -138,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[_backfill].add_argument("history", help="folder of the history table")
 
     commands[_validate].add_argument("output", help="folder for the accepted and quarantined tables")
+    commands[_import].add_argument("output", help="folder of the extract")
 
     commands[_merge].add_argument("log", choices=STORES)
     commands[_merge].add_argument("output", help="folder for the stored tables and the saved progress")

@@ -54,9 +54,9 @@ def hour_start(number: Column) -> Column:
     return instant(EPOCH) + F.make_dt_interval(hours=number)
 
 
-def production_date(value: Column) -> Column:
-    """The day named by a date, a timestamp or the ISO text of either; null if it names none."""
-    return value.try_cast("date")
+def production_date(value: Column, notation: str | None = None) -> Column:
+    """The day named by a date, a timestamp, or text in ISO or the Spark pattern ``notation``; null if it names none."""
+    return value.try_cast("date") if notation is None else F.try_to_date(F.trim(value), notation)
 
 
 def run_stamp(run_time: Column) -> Column:

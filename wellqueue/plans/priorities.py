@@ -89,14 +89,14 @@ def available_priorities(state: FieldState, rules: Rules = DEFAULT_RULES) -> Pri
         causes = [state.unreadable[source] for source in family.sources if source in state.unreadable]
         if causes:
             return "; ".join(causes)
-        sources = (state.snapshots[source] for source in family.sources)
-        records = family.alerts(state.context, *sources, getattr(rules, name))
+        sources = [state.snapshots[source] for source in family.sources]
         try:
-            return materialize(records)
-        except (PySparkException, Py4JJavaError) as error:
-            if (cause := scan_failure(error)) is None:
+            return materialize(family.alerts(state.context, *sources, getattr(rules, name)))
+        except (PySparkException, Py4JJavaError):
+            # The job also read the context, so only a source that fails on its own can be blamed.
+            if not (causes := list(filter(None, map(scan_failure, sources)))):
                 raise
-            return cause
+            return "; ".join(causes)
 
     raised, skipped = _attempt_each(try_to_raise, [name for name in FAMILIES if name in rules.families])
     for name, cause in skipped.items():

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellqueue.concurrency import map_concurrently
 from wellqueue.sources.locations import Files, Location, read_source
-from wellqueue.sources.schemas import TABLES
+from wellqueue.sources.schemas import ALL_TABLES, TABLES
 
 
 def extract_locations(data_dir: str) -> dict[str, Location]:
-    """Where each raw table of an extract lies."""
-    return {name: Files(f"{data_dir}/{name}.parquet") for name in TABLES}
+    """Where each source of the daily job lies in an extract."""
+    return {name: table_location(data_dir, name) for name in TABLES}
+
+
+def table_location(data_dir: str, name: str) -> Files:
+    """Where one table of an extract lies."""
+    return Files(f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table of an extract, checked against its schema."""
-    return read_source(spark, extract_locations(data_dir)[name], TABLES[name])
+    return read_source(spark, table_location(data_dir, name), ALL_TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

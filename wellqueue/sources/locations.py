@@ -1,9 +1,11 @@
 """The places a table can live: files, the catalog or a relational database."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellqueue import filesystem
 from wellqueue.functions.measures import finite
+from wellqueue.scratch import materialize, release
 from wellqueue.sources.schemas import DOUBLE, SourceError, conform
 
 JDBC_WRITE_ATTEMPTS = 3
@@ -19,36 +23,68 @@ JDBC_WRITE_ATTEMPTS = 3
 SCAN_FAILURE_SIGNS = ("FAILED_READ_FILE", "datasources.jdbc")
 
 
-class Location(Protocol):
+@dataclass(frozen=True)
+class Location(ABC):
     """A table that can be read whole and replaced whole."""
 
-    parses_text: ClassVar[bool]
+    date_format: str | None = field(default=None, kw_only=True)
+    """The Spark pattern, such as ``dd.MM.yyyy``, of dates that arrive from here as text other than ISO."""
+
+    parses_text: ClassVar[bool] = False
     """Whether dates and numbers may arrive from here as text."""
 
+    @abstractmethod
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether anything is stored here."""
+
+    @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """The table with the columns it has."""
 
+    @abstractmethod
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's only content. The old content is gone before they are computed."""
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only content."""
+        """Like `overwrite`, but a failure leaves the old content.
+
+        The new rows are computed and the old ones copied before the table is touched. If the write itself then fails,
+        the copy is put back.
+        """
+        if not self.exists(rows.sparkSession):
+            self.overwrite(rows)
+            return
+        new, old = materialize(rows), None
+        with suppress(PySparkException, Py4JJavaError):
+            old = materialize(self.read(rows.sparkSession))
+        try:
+            self.overwrite(new)
+        except Exception:
+            if old is not None:
+                self.overwrite(old)
+            raise
+        release(*filter(None, (new, old)))
 
 
 @dataclass(frozen=True)
-class Files:
+class Files(Location):
     """A file or folder in a format that stores its types, such as Parquet or ORC."""
 
     path: str
     format: str = "parquet"
-    parses_text: ClassVar[bool] = False
+
+    def exists(self, spark: SparkSession) -> bool:
+        return filesystem.exists(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(self.path, self.format)
 
-    def replace(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         rows.write.save(self.path, self.format, mode="overwrite")
 
 
 @dataclass(frozen=True)
-class CsvFiles:
+class CsvFiles(Location):
     """Comma-separated files with headers. Quotes are doubled; a bare empty field is null and ``""`` is empty text.
 
     Fields may hold line breaks, so each file is read by one task: deliver a large table as many files.
@@ -58,12 +94,15 @@ class CsvFiles:
     line_separator: str = "\n"
     parses_text: ClassVar[bool] = True
 
+    def exists(self, spark: SparkSession) -> bool:
+        return filesystem.exists(spark, self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         # Spark takes "" for null too, unless null is spelled as something that no file contains.
         unheard_of = uuid.uuid4().hex
         return spark.read.csv(self.path, multiLine=True, nullValue=unheard_of, enforceSchema=False, **self._dialect)
 
-    def replace(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
             self.path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **self._dialect
         )
@@ -74,21 +113,23 @@ class CsvFiles:
 
 
 @dataclass(frozen=True)
-class CatalogTable:
+class CatalogTable(Location):
     """A table in Spark's catalog."""
 
     name: str
-    parses_text: ClassVar[bool] = False
+
+    def exists(self, spark: SparkSession) -> bool:
+        return spark.catalog.tableExists(self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.table(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.name, mode="overwrite")
 
 
 @dataclass(frozen=True)
-class JdbcTable:
+class JdbcTable(Location):
     """A table in a relational database.
 
     ``options`` go to Spark's JDBC source: ``url``, credentials and, to read a large table in parallel,
@@ -100,15 +141,21 @@ class JdbcTable:
     parses_text: ClassVar[bool] = True
 
     @classmethod
-    def from_query(cls, query: str, options: Mapping[str, str]) -> "JdbcTable":
+    def from_query(cls, query: str, options: Mapping[str, str], date_format: str | None = None) -> "JdbcTable":
         """A query's result, to be read. Unlike Spark's ``query`` option, this allows partitioned reads."""
-        return cls(f"({query.strip().removesuffix(';')}\n) source_query", options)
+        return cls(f"({query.strip().removesuffix(';')}\n) source_query", options, date_format=date_format)
+
+    def exists(self, spark: SparkSession) -> bool:
+        try:
+            return bool(self.read(spark).columns)
+        except (PySparkException, Py4JJavaError):
+            return False
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
         return spark.read.load(format="jdbc", dbtable=self.table, **options)
 
-    def replace(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         # A task whose executor is lost just after its commit runs again and inserts its rows twice.
         expected = rows.count()
         for _ in range(JDBC_WRITE_ATTEMPTS):
@@ -122,15 +169,20 @@ class JdbcTable:
 def read_checked(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
     """The declared columns of a table, values untouched. Raises `SourceError` if it cannot supply them."""
     try:
-        return conform(location.read(spark), schema, location.parses_text)
+        return conform(location.read(spark), schema, location.parses_text, location.date_format)
     except (SourceError, PySparkException, Py4JJavaError) as error:
         raise SourceError(f"{location}: {_first_line(error)}") from error
 
 
-def scan_failure(error: Exception) -> str | None:
-    """The cause, if a job failed on a damaged file or a database read; None if it failed for any other reason."""
-    report = str(error)
-    return _first_line(error) if any(sign in report for sign in SCAN_FAILURE_SIGNS) else None
+def scan_failure(rows: DataFrame) -> str | None:
+    """Read ``rows`` to the end; the cause if a damaged file or a database prevents that. Other failures are raised."""
+    try:
+        rows.write.save(format="noop", mode="overwrite")
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(sign in str(error) for sign in SCAN_FAILURE_SIGNS):
+            raise
+        return _first_line(error)
+    return None
 
 
 def _first_line(error: Exception) -> str:

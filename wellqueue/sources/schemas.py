@@ -94,6 +94,24 @@ TABLES = {
     ),
 }
 
+# The tables about crews, which only dispatch planning and the follow-up of alerts read.
+CREW_TABLES = {
+    "crews": schema_of(
+        crew_id=LONG,
+        area=TEXT,
+        team=TEXT,
+        depot_id=LONG,
+        depot_latitude=DOUBLE,
+        depot_longitude=DOUBLE,
+        shift_start_minute=INT,
+        shift_minutes=INT,
+    ),
+    "alert_visits": schema_of(
+        visit_id=LONG, corp_id=TEXT, crew_id=LONG, priority=TEXT, arrived_at=TIMESTAMP, left_at=TIMESTAMP
+    ),
+}
+ALL_TABLES = TABLES | CREW_TABLES
+
 # What the daily rules need of each source when it arrives already reduced to its state at run time.
 SNAPSHOTS = {
     "registry": TABLES["wells"],
@@ -139,43 +157,56 @@ ALIASES = {
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def conform(rows: DataFrame, schema: T.StructType, parse_text: bool = False) -> DataFrame:
+def conform(
+    rows: DataFrame, schema: T.StructType, parse_text: bool = False, date_format: str | None = None
+) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``, or raise `SourceError`.
 
     Names match regardless of case and underscores, so ``WellName`` serves as ``well_name``. Numbers
-    convert to numbers and times to times. With ``parse_text``, text converts too, and a value that
-    does not parse becomes null.
+    convert to numbers, times to times, and whole numbers to their digits. With ``parse_text``, text converts too;
+    with a ``date_format``, dates do. A value that does not parse or fit, such as 2.9 for an integer, becomes null.
     """
     found = rows.schema
     if found.simpleString() == schema.simpleString():
         return rows
+    return rows.select(
+        *(
+            _convert(source_field(found, declared.name), declared.dataType, parse_text, date_format).alias(declared.name)
+            for declared in schema
+        )
+    )
+
+
+def source_field(found: T.StructType, declared: str) -> T.StructField:
+    """The field that supplies a declared column, or `SourceError`."""
     by_name = {_plain(field.name): field for field in found} | {field.name: field for field in found}
-    columns = []
-    for declared in schema:
-        names = (declared.name, _plain(declared.name), _plain(ALIASES.get(declared.name, declared.name)))
-        field = next((by_name[name] for name in names if name in by_name), None)
-        if field is None:
-            raise SourceError(f"column {declared.name} is missing")
-        columns.append(_convert(field, declared.dataType, parse_text).alias(declared.name))
-    return rows.select(*columns)
+    for name in (declared, _plain(declared), _plain(ALIASES.get(declared, declared))):
+        if name in by_name:
+            return by_name[name]
+    raise SourceError(f"column {declared} is missing")
 
 
 def _plain(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _convert(field: T.StructField, wanted: T.DataType, parse_text: bool) -> Column:
+def _convert(field: T.StructField, wanted: T.DataType, parse_text: bool, date_format: str | None) -> Column:
     column, given = F.col(f"`{field.name}`"), field.dataType
     if given == T.TimestampType():
         # A cast would give the time of day in the session's zone.
         column = F.timestamp_add("MICROSECOND", F.unix_micros(column), instant(EPOCH))
     if given == wanted:
         return column
+    if given == TEXT and wanted == DATE and date_format:
+        return production_date(column, date_format)
     if given == TEXT and parse_text:
         return _parse(column, wanted)
+    if isinstance(given, T.FractionalType) and isinstance(wanted, T.IntegralType):
+        return _whole(column, wanted)
     if any(isinstance(given, kind) and isinstance(wanted, kind) for kind in (T.NumericType, _TIME_TYPES)):
         return column.try_cast(wanted)
-    if isinstance(given, T.IntegralType) and wanted == TEXT:
+    is_whole = isinstance(given, T.IntegralType) or (isinstance(given, T.DecimalType) and given.scale == 0)
+    if is_whole and wanted == TEXT:
         return column.cast(wanted)
     raise SourceError(f"column {field.name} is {given.simpleString()}, not {wanted.simpleString()}")
 
@@ -187,5 +218,9 @@ def _parse(text: Column, wanted: T.DataType) -> Column:
         return production_date(text)
     if wanted == INT:
         # Exports write a whole-number column that has blanks as 3.0.
-        return to_measure(text).try_cast(wanted)
+        return _whole(to_measure(text), wanted)
     return text.try_cast(wanted)
+
+
+def _whole(number: Column, wanted: T.DataType) -> Column:
+    return F.when(number % 1 == 0, number.try_cast(wanted))

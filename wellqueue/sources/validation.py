@@ -58,7 +58,7 @@ def _split_and_count(name: str, rows: DataFrame, output_dir: str) -> DataFrame:
 
     def store(part: str) -> DataFrame:
         path = f"{output_dir}/{part}/{name}"
-        Files(path).replace(parts[part])
+        Files(path).overwrite(parts[part])
         return rows.sparkSession.read.schema(parts[part].schema).parquet(path).select(first_column, "verdict")
 
     stored = union_all(map_concurrently(store, parts))
