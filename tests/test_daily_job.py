@@ -2,10 +2,12 @@ import json
 import shutil
 import uuid
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -14,6 +16,7 @@ from wellqueue.alerts.inputs import RawTables, ReadySnapshots
 from wellqueue.alerts.rules import ALL_FAMILIES, DEFAULT_ROUTING, Rules
 from wellqueue.alerts.runs import DEFAULT_RUN_TIME, RunRange
 from wellqueue.definitions import definition
+from wellqueue.incremental.production import ProductionStore
 from wellqueue.plans import daily, priorities
 from wellqueue.plans.backfill import backfill, priority_history
 from wellqueue.plans.daily import Targets, run_daily
@@ -68,6 +71,25 @@ def test_any_other_failure_of_a_family_stops_the_run(spark, awkward, tmp_path, m
     assert not list(tmp_path.iterdir())
 
 
+def test_a_damaged_context_stops_the_run_and_leaves_both_tables(spark, awkward, tmp_path, monkeypatch):
+    inputs, targets, intact = RawTables.in_folder(awkward), Targets.in_folder(str(tmp_path)), priorities.field_state
+    run_daily(spark, inputs, targets, YESTERDAY, rules=FLOODS_ONLY)
+    before = [rows_of(table.read(spark)) for table in (targets.detail, targets.feed)]
+
+    def damaged(*arguments):
+        state = intact(*arguments)
+        for url in state.context.inputFiles():
+            # Made-up bytes that stand for a working file which was damaged after it was written.
+            Path(urlparse(url).path).write_bytes(b"lost")
+        return state
+
+    monkeypatch.setattr(priorities, "field_state", damaged)
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        run_daily(spark, inputs, targets, DEFAULT_RUN_TIME, rules=FLOODS_ONLY)
+    assert before[0]
+    assert [rows_of(table.read(spark)) for table in (targets.detail, targets.feed)] == before
+
+
 def test_no_family_at_all_still_publishes_typed_empty_tables(spark, awkward, tmp_path):
     targets = Targets.in_folder(str(tmp_path))
     run_daily(spark, RawTables.in_folder(awkward), targets, DEFAULT_RUN_TIME, rules=Rules(families=()))
@@ -146,6 +168,16 @@ def test_a_rerun_replaces_its_own_day_even_with_nothing(spark, awkward, empty, t
     assert rows_of(history.read()) == [row for row in before if row[0] != YESTERDAY.date()]
 
 
+def test_a_rerun_without_a_source_keeps_that_familys_stored_rows(spark, awkward, tmp_path):
+    history, rules = priority_history(spark, f"{tmp_path}/history"), Rules(families=("flood", "inspection"))
+    backfill(history, RawTables.in_folder(awkward), RunRange(YESTERDAY, YESTERDAY), rules)
+    before = rows_of(history.read())
+    crippled = RawTables(extract_locations(awkward) | {"flood_forecasts": Files(f"{tmp_path}/absent")})
+    assert set(backfill(history, crippled, RunRange(YESTERDAY, YESTERDAY), rules)) == {"flood"}
+    assert any("Flood Alert" in row for row in before)
+    assert rows_of(history.read()) == before
+
+
 def settings_file(folder, extract, more=""):
     path = folder / "job.toml"
     targets = f'[targets]\ndetail = {{ path = "{folder}/detail" }}\nfeed = {{ path = "{folder}/feed", format = "csv" }}'
@@ -170,10 +202,25 @@ def test_the_command_line_merges_only_what_is_new(spark, awkward, tmp_path, caps
     for expected in (2, 0):
         cli.main(["merge", settings_file(tmp_path, awkward), "daily_gas", f"{tmp_path}/store", "--batches", "2"])
         assert json.loads(capsys.readouterr().out) == {"batches_merged": expected}
-    stored = spark.read.parquet(f"{tmp_path}/store/volumes").select("corp_id", "production_date", "gas")
+    stored = ProductionStore(spark, f"{tmp_path}/store").volumes.read().select("corp_id", "production_date", "gas")
     assert_same_rows(stored, run_sql(awkward, definition("daily_volumes")))
 
 
+def test_the_command_line_imports_an_export_in_its_own_notation(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    lines = ["InspectionID,APINumber,InspectionDate,Inspector", "1,42,29.02.2024,x", "2,42,30.02.2024,x", "3,42,,x"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    source = f'{{ path = "{tmp_path}/export.csv", format = "csv", date_format = "dd.MM.yyyy" }}'
+    targets = '[targets]\ndetail = { table = "detail" }\nfeed = { table = "feed" }'
+    (tmp_path / "job.toml").write_text(f"[tables]\nsite_inspections = {source}\n{targets}")
+    cli.main(["import", f"{tmp_path}/job.toml", f"{tmp_path}/extract"])
+    assert json.loads(capsys.readouterr().out) == {"table": "site_inspections", "accepted": 1, "quarantined": 2}
+    accepted = RawTables.in_folder(f"{tmp_path}/extract").table(spark, "site_inspections")
+    assert rows_of(accepted) == [(1, "42", date(2024, 2, 29), "x")]
+    quarantined = spark.read.parquet(f"{tmp_path}/extract/quarantine/site_inspections.parquet")
+    assert rows_of(quarantined, "inspection_id", "raw_date") == [(2, "30.02.2024"), (3, None)]
+
+
 def test_the_command_line_explains_an_unreadable_source(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     with pytest.raises(SystemExit, match="wells.parquet"):

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -7,7 +8,10 @@ from tests.support import arrow_table, frame, rows_of
 from wellqueue.incremental.production import ProductionStore, monthly_batches
 from wellqueue.incremental.progress import catch_up
 from wellqueue.incremental.status_periods import StatusHistoryStore
+from wellqueue.incremental.work_orders import WorkOrderStore
 from wellqueue.operators import hot_keys
+from wellqueue.sources import appended
+from wellqueue.sources.appended import DerivedTable, having
 from wellqueue.sources.schemas import INT, TABLES, TEXT, schema_of
 from wellqueue.sources.stored import StoredTable
 
@@ -20,11 +24,11 @@ def test_a_stored_table_rewrites_only_what_a_batch_touches(spark, tmp_path):
     schema = schema_of(key=INT, note=TEXT)
     table = StoredTable(spark, f"{tmp_path}/notes", schema, "key % 3")
     assert rows_of(table.read()) == []
-    table.upsert(frame(spark, schema, [(0, "a"), (1, "b"), (2, "c"), (4, "d")]), ["key"])
+    table.overwrite(frame(spark, schema, [(0, "a"), (1, "b"), (2, "c"), (4, "d")]))
     untouched = set(tmp_path.glob("notes/part=2/*"))
 
-    table.upsert(frame(spark, schema, [(1, None)]), ["key"])
-    table.replace_keys(frame(spark, "key int", [(0,)]), frame(spark, schema, []))
+    table.revise([1], lambda stored: stored.where("key != 1").union(frame(spark, schema, [(1, None)])))
+    table.revise([0], lambda stored: stored.where("key != 0"), may_empty=True)
     assert rows_of(table.read()) == [(1, None), (2, "c"), (4, "d")]
     assert set(tmp_path.glob("notes/part=2/*")) == untouched
 
@@ -32,7 +36,7 @@ def test_a_stored_table_rewrites_only_what_a_batch_touches(spark, tmp_path):
 def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, tmp_path, monkeypatch):
     schema = schema_of(key=INT)
     table = StoredTable(spark, f"{tmp_path}/keys", schema, "key % 2")
-    table.upsert(frame(spark, schema, [(0,), (1,)]), ["key"])
+    table.append(frame(spark, schema, [(0,), (1,)]))
 
     def stop_after_clearing(self, rows, mode):
         rows.limit(0).write.parquet(f"{self.path}/part=0", "overwrite")
@@ -40,9 +44,9 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, tmp_path, monk
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(StoredTable, "_write", stop_after_clearing)
-        table.upsert(frame(spark, schema, [(2,)]), ["key"])
+        table.revise([0], frame(spark, schema, [(2,)]).union)
     assert rows_of(table.read()) == [(1,)]
-    table.upsert(frame(spark, schema, [(3,)]), ["key"])
+    table.append(frame(spark, schema, [(3,)]))
     assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
 
 
@@ -71,6 +75,61 @@ def test_catching_up_resumes_with_the_batch_that_failed(spark, tmp_path):
     assert merged == [[0, 1], [2, 3], [2, 3], [4, 5], [6]]
 
 
+def test_late_rows_with_lower_ids_are_merged_and_finished_files_stay_closed(spark, tmp_path):
+    schema, merged, landing = schema_of(id=INT), [], tmp_path / "landing zone"
+    landing.mkdir()
+
+    def deliver(name, *ids):
+        pq.write_table(arrow_table(schema, [(number,) for number in ids]), landing / f"{name}.parquet")
+        log = spark.read.schema(schema).parquet(str(landing)).select("id")
+        catch_up(log, "id", lambda batch: merged.append(rows_of(batch)), f"{tmp_path}/progress.json")
+
+    deliver("night 1", 5, 9)
+    first = landing / "night 1.parquet"
+    stamp = first.stat()
+    # Made-up bytes, which would fail any job that opened the file again.
+    first.write_bytes(b"x" * stamp.st_size)
+    os.utime(first, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    deliver("night 2", 2, 9, 10)
+    deliver("night 2", 1, 2, 9, 10)
+    assert merged == [[(5,), (9,)], [(2,), (10,)], [(1,)]]
+
+
+def test_a_batch_of_thirty_changes_writes_thirty_rows(spark, tmp_path):
+    def changes(orders, day):
+        records = [{"change_id": day, "work_order_id": order, "changed_at": january(day)} for order in orders]
+        return frame(spark, TABLES["work_order_changes"], records)
+
+    store = WorkOrderStore(spark, str(tmp_path))
+    store.merge(changes(range(3000), 1))
+    before = set(tmp_path.rglob("*.parquet"))
+    store.merge(changes(range(0, 3000, 100), 2))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) == 30
+    assert rows_of(store.orders.read().groupBy("change_id", "opened_at").count()) == [
+        (1, january(1), 2970),
+        (2, january(1), 30),
+    ]
+
+
+def test_a_derived_table_appends_only_differences_until_it_is_compacted(spark, tmp_path, monkeypatch):
+    schema = schema_of(key=INT, note=TEXT)
+    table = DerivedTable(StoredTable(spark, f"{tmp_path}/notes", schema, "0"))
+
+    def stored_after(*rows):
+        table.replace(having(frame(spark, "key int", [(1,), (None,)])), frame(spark, schema, rows))
+        assert rows_of(table.read()) == list(rows)
+        return table.log.read().count()
+
+    assert stored_after((None, "a"), (1, None)) == 2
+    assert stored_after((None, "a"), (1, None)) == 2
+    assert stored_after((1, None)) == 3
+    monkeypatch.setattr(appended, "FEW_WRITES", 2)
+    assert stored_after((None, "a")) == 1
+    assert stored_after() == 2
+
+
 def test_restatements_win_in_any_order_and_replays_change_nothing(spark, tmp_path):
     day = date(2023, 12, 30)
     loads = [

@@ -51,7 +51,10 @@ class Rig:
             landing.mkdir(exist_ok=True)
             pq.write_table(arrow_table(TABLES[name], rows), landing / f"{next(self._numbers)}.parquet")
             streams.append(read_stream(self.job.spark, name, str(landing)))
-        self.job.start(*streams, state_partitions=2).awaitTermination()
+        query = self.job.start(*streams, state_partitions=2)
+        query.awaitTermination()
+        # Whatever has been delivered, the state holds at most the one meter that these tests use.
+        assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= isinstance(self.job, RtuAlerts)
         return rows_of(self.job.result())
 
 
@@ -120,6 +123,15 @@ def test_a_late_low_reading_fuses_two_sessions(rig):
     assert sessions.deliver([reading(4, 24, "10.9"), reading(1, 0, "11")]) == [("W1", None, at(0), at(48), 3, 10.5)]
 
 
+def test_an_incident_keeps_its_early_weeks_when_only_its_end_is_touched(rig):
+    sessions = rig(LowBatterySessions)
+    sessions.deliver([reading(-1, -25, "9"), *(reading(day, 24 * day, "11") for day in range(20))])
+    assert sessions.deliver([reading(20, 480, "10")]) == [
+        ("W1", None, at(-25), at(-25), 1, 9.0),
+        ("W1", None, at(0), at(480), 21, 10.0),
+    ]
+
+
 def test_a_backdated_coding_never_replaces_a_newer_one(rig):
     def coding(number, when, status):
         return {"coding_id": number, "apinumber": API, "choke_status_date": when, "choke_status_type": status}

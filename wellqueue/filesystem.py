@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_and_time(spark: SparkSession, url: str) -> tuple[int, int]:
+    """The bytes and the modification time of one of a DataFrame's ``inputFiles``."""
+    system, location = resolve(spark, unquote(url))
+    status = system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """A control file's content. One that is missing or was only half written reads as empty."""
     system, location = resolve(spark, path)

@@ -8,8 +8,9 @@ from wellqueue.facts.production import LOAD_ORDER, WELL_DAY, gas_loads, names_we
 from wellqueue.functions.times import day_of
 from wellqueue.incremental.progress import catch_up
 from wellqueue.operators.latest import latest_per_key
+from wellqueue.sources.appended import MergedTable
 from wellqueue.sources.schemas import DATE, DOUBLE, LONG, TABLES, TEXT, TIMESTAMP, schema_of
-from wellqueue.sources.stored import Partition, StoredTable, week_number
+from wellqueue.sources.stored import StoredTable, week_number
 
 VOLUMES = schema_of(
     corp_id=TEXT, production_date=DATE, gas=DOUBLE, snapshot_id=LONG, loaded_at=TIMESTAMP, first_loaded_at=TIMESTAMP
@@ -19,32 +20,30 @@ VOLUMES = schema_of(
 class ProductionStore:
     """The ``volumes`` and the ``quarantine`` of loads that name no well or day, both partitioned by week.
 
-    Restatements reach back a few weeks, so a batch rewrites that much however long the history grows.
+    A batch writes one row per well-day that it names, however long the history grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.volumes = StoredTable(spark, f"{folder}/volumes", VOLUMES, week_number("production_date"))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", TABLES["daily_gas"], week_number("loaded_at"))
+        volumes = StoredTable(spark, f"{folder}/volumes", VOLUMES, week_number("production_date"), ("production_date",))
+        quarantine = StoredTable(spark, f"{folder}/quarantine", TABLES["daily_gas"], week_number("loaded_at"))
+        self.volumes = MergedTable(volumes, _latest_loads)
+        self.quarantine = MergedTable(quarantine, lambda rows: rows.distinct())
         self._progress = f"{folder}/progress.json"
 
-    def merge(self, loads: DataFrame) -> list[Partition]:
-        """Take in a batch of raw loads. Returns the partitions of ``volumes`` that were rewritten."""
-        rewritten, _ = map_concurrently(lambda step: step(loads), (self._merge_usable, self._set_aside_rest))
-        return rewritten
+    def merge(self, loads: DataFrame) -> None:
+        """Take in a batch of raw loads."""
+        usable = gas_loads(loads).withColumn("first_loaded_at", F.col("loaded_at"))
+        parts = ((self.volumes, usable), (self.quarantine, loads.where(~names_well_day())))
+        map_concurrently(lambda part: MergedTable.add(*part), parts)
 
     def catch_up(self, loads: DataFrame, batches: int = 1, stop_after: int | None = None) -> int:
         """Merge the part of the whole log of loads that has not been merged yet; see `progress.catch_up`."""
         return catch_up(loads, "snapshot_id", self.merge, self._progress, batches, stop_after)
 
-    def _merge_usable(self, loads: DataFrame) -> list[Partition]:
-        def combine(rows: DataFrame) -> DataFrame:
-            latest = latest_per_key(rows, WELL_DAY, LOAD_ORDER, F.min("first_loaded_at").alias("earliest"))
-            return latest.withColumn("first_loaded_at", F.col("earliest"))
 
-        return self.volumes.merge(gas_loads(loads).withColumn("first_loaded_at", F.col("loaded_at")), combine)
-
-    def _set_aside_rest(self, loads: DataFrame) -> list[Partition]:
-        return self.quarantine.merge(loads.where(~names_well_day()), DataFrame.distinct)
+def _latest_loads(rows: DataFrame) -> DataFrame:
+    latest = latest_per_key(rows, WELL_DAY, LOAD_ORDER, F.min("first_loaded_at").alias("earliest"))
+    return latest.withColumn("first_loaded_at", F.col("earliest"))
 
 
 def monthly_batches(daily_gas: DataFrame) -> list[DataFrame]:

@@ -1,11 +1,15 @@
-"""Work through a log in batches of ascending id, remembering how far the work has come."""
+"""Work through a log in batches, remembering which of its files and rows have been merged."""
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellqueue import filesystem
+from wellqueue.scratch import materialize, release
+from wellqueue.sources.schemas import LONG, schema_of
+from wellqueue.sources.stored import StoredTable
 
 
 def catch_up(
@@ -16,27 +20,46 @@ def catch_up(
     batches: int = 1,
     stop_after: int | None = None,
 ) -> int:
-    """Cut the rows not merged yet into about equal ``batches``, merge them, and return how many were merged.
+    """Cut the rows not merged yet into about equal ``batches`` of ascending id, merge them, and return how many.
 
-    Progress is saved after each batch. If an earlier call failed or hit ``stop_after``, its remaining
-    batches are taken up first. Rows that the log gains later must have higher ids.
+    Rows may arrive in any order of id. Files that were merged in full are not opened again, and the rows of all
+    others, or of a database, are checked against a table of the merged ids. Progress is saved after each batch: if an
+    earlier call failed or hit ``stop_after``, its remaining batches are taken up first.
     """
-    spark = log.sparkSession
+    spark, row_id = log.sparkSession, F.col(id_column)
     progress = filesystem.read_json(spark, progress_path)
-    done, planned = progress.get("merged_through"), progress.get("planned", [])
+    finished, planned = progress.get("files", {}), progress.get("planned", [])
+    delivered = {url: list(filesystem.size_and_time(spark, url)) for url in log.inputFiles()}
+    if delivered and finished:
+        log = _from_files(log, [url for url, stamp in delivered.items() if finished.get(url) != stamp])
 
-    def after(last_id: int | None) -> DataFrame:
-        return log if last_id is None else log.where(F.col(id_column) > last_id)
+    merged = StoredTable(spark, f"{progress_path}.ids", schema_of(**{id_column: LONG}), "0", (id_column,))
+    if filesystem.exists(spark, merged.path):
+        lowest, highest = log.agg(F.min(row_id), F.max(row_id)).first()
+        log = log.join(merged.read().where(row_id.between(lowest, highest)), id_column, "anti")
+    waiting = materialize(log)
 
-    planned += _borders(after(planned[-1] if planned else done), id_column, batches)
-    due = planned[:stop_after]
+    planned += _borders(waiting.where(row_id > planned[-1]) if planned else waiting, id_column, batches)
+    due, rest = planned[:stop_after], waiting
     for count, border in enumerate(due, start=1):
-        merge(after(done).where(F.col(id_column) <= border))
-        done = border
-        filesystem.write_json(spark, progress_path, {"merged_through": done, "planned": planned[count:]})
+        batch, rest = rest.where(row_id <= border), waiting.where(row_id > border)
+        merge(batch)
+        merged.append(batch)
+        filesystem.write_json(spark, progress_path, {"files": finished, "planned": planned[count:]})
+    if due == planned:
+        filesystem.write_json(spark, progress_path, {"files": delivered})
+    release(waiting)
     return len(due)
 
 
+def _from_files(log: DataFrame, urls: list[str]) -> DataFrame:
+    """At least the rows of those files; all rows where a view hides which file they come from."""
+    try:
+        return log.where(F.col("_metadata.file_name").isin([url.rpartition("/")[2] for url in urls]))
+    except AnalysisException:
+        return log
+
+
 def _borders(rows: DataFrame, id_column: str, batches: int) -> list[int]:
     shares = [number / batches for number in range(1, batches + 1)]
     quantiles, highest = rows.agg(F.percentile_approx(id_column, shares), F.max(id_column)).first()

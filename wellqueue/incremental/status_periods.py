@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from wellqueue.facts.codings import STATUS
 from wellqueue.incremental.progress import catch_up
 from wellqueue.operators.hot_keys import HotKeys
+from wellqueue.operators.joins import look_up, union_all
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.operators.timelines import with_neighbours
+from wellqueue.scratch import materialize, release
+from wellqueue.sources.appended import DerivedTable, MergedTable, Narrowing, having
 from wellqueue.sources.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from wellqueue.sources.stored import DEFAULT_BUCKETS, StoredTable, hash_bucket, month_number
 
@@ -44,17 +47,38 @@ class StatusHistoryStore:
     """The ``periods``, and the bare ``codings`` behind them, without which a period could not be split."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self.codings = StoredTable(spark, f"{folder}/codings", CODINGS, month_number("choke_status_date"))
-        self.periods = StoredTable(spark, f"{folder}/periods", PERIODS, hash_bucket("apinumber", buckets))
+        codings = StoredTable(spark, f"{folder}/codings", CODINGS, month_number("choke_status_date"))
+        self.codings = MergedTable(codings, lambda rows: latest_per_key(rows, CODINGS.names[:2], ["coding_id"]))
+        self.periods = DerivedTable(StoredTable(spark, f"{folder}/periods", PERIODS, hash_bucket("apinumber", buckets)))
         self._progress = f"{folder}/progress.json"
 
     def merge(self, codings: DataFrame) -> None:
-        """Take in a batch of codings, closing, splitting or fusing the periods of just the wells it names."""
+        """Take in a batch of codings, closing, splitting or fusing the periods of just the wells it names.
+
+        A well's history is worked out again from the start of the period that precedes its earliest new coding.
+        """
         usable = codings.where("apinumber IS NOT NULL AND choke_status_date IS NOT NULL").select(*CODINGS.names)
-        self.codings.merge(usable, lambda rows: latest_per_key(rows, ["apinumber", "choke_status_date"], ["coding_id"]))
-        wells = usable.select("apinumber").distinct()
-        self.periods.replace_keys(wells, status_periods(self.codings.read().join(wells, "apinumber", "semi")))
+        self.codings.add(usable)
+        restarts = materialize(self._restarts(usable))
+        oldest = restarts.agg(F.min("since").cast("string")).first()[0]
+
+        def from_restart(time: str) -> Narrowing:
+            # Spelling out the oldest restart lets the scan skip older files.
+            is_due = (F.col(time) >= F.lit(oldest).cast(TIMESTAMP)) & (F.col(time) >= F.col("since"))
+            return lambda rows: rows.join(restarts, "apinumber").where(is_due).drop("since")
+
+        recent = materialize(self.codings.read(only=from_restart("choke_status_date")))
+        self.periods.replace(from_restart("valid_from"), status_periods(recent))
+        release(restarts, recent)
 
     def catch_up(self, codings: DataFrame, batches: int = 1, stop_after: int | None = None) -> int:
         """Merge the part of the whole coding log that has not been merged yet; see `progress.catch_up`."""
         return catch_up(codings, "coding_id", self.merge, self._progress, batches, stop_after)
+
+    def _restarts(self, codings: DataFrame) -> DataFrame:
+        news = codings.groupBy("apinumber").agg(F.min("choke_status_date").alias("earliest"))
+        starts = self.periods.traces(having(codings.select("apinumber"))).select("apinumber", "valid_from", "present")
+        # If a stopped merge deleted the preceding period, the well's first trace is a safe start.
+        since = "nvl(max(valid_from) FILTER (WHERE present AND valid_from < earliest), least(min(valid_from), earliest))"
+        per_well = union_all([look_up(starts, news, ["apinumber"]), news]).groupBy("apinumber", "earliest")
+        return per_well.agg(F.expr(since).alias("since")).drop("earliest")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from wellqueue.facts.work_orders import CHANGE_ORDER
 from wellqueue.incremental.progress import catch_up
 from wellqueue.operators.latest import latest_per_key
+from wellqueue.sources.appended import MergedTable
 from wellqueue.sources.schemas import TABLES, TIMESTAMP
 from wellqueue.sources.stored import DEFAULT_BUCKETS, StoredTable, hash_bucket
 
@@ -24,18 +25,19 @@ class WorkOrderStore:
     """The ``orders`` table: each order's latest change and the time of its first, closed orders included."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self.orders = StoredTable(spark, f"{folder}/orders", ORDERS, hash_bucket("work_order_id", buckets))
+        orders = StoredTable(spark, f"{folder}/orders", ORDERS, hash_bucket("work_order_id", buckets))
+        self.orders = MergedTable(orders, _latest_changes)
         self._progress = f"{folder}/progress.json"
 
     def merge(self, changes: DataFrame) -> None:
         """Take in a batch of changes. An older change never overwrites a newer one, but may move ``opened_at``."""
-
-        def combine(rows: DataFrame) -> DataFrame:
-            latest = latest_per_key(rows, ["work_order_id"], CHANGE_ORDER, F.min("opened_at").alias("earliest"))
-            return latest.withColumn("opened_at", F.col("earliest"))
-
-        self.orders.merge(changes.withColumn("opened_at", F.col("changed_at")), combine)
+        self.orders.add(changes.withColumn("opened_at", F.col("changed_at")))
 
     def catch_up(self, changes: DataFrame, batches: int = 1, stop_after: int | None = None) -> int:
         """Merge the part of the whole change log that has not been merged yet; see `progress.catch_up`."""
         return catch_up(changes, "change_id", self.merge, self._progress, batches, stop_after)
+
+
+def _latest_changes(rows: DataFrame) -> DataFrame:
+    latest = latest_per_key(rows, ["work_order_id"], CHANGE_ORDER, F.min("opened_at").alias("earliest"))
+    return latest.withColumn("opened_at", F.col("earliest"))

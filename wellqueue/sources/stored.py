@@ -1,7 +1,7 @@
-"""Partitioned Parquet tables that jobs keep up to date by overwriting only the partitions a batch touches."""
+"""Partitioned Parquet tables that jobs append to, or overwrite a few partitions at a time."""
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wellqueue import filesystem
-from wellqueue.operators.joins import join_null_safe
 from wellqueue.sources.schemas import INT
 
 DEFAULT_BUCKETS = 8
 
-Partition = int | date
+# A partition's value, or that value as text.
+Partition = int | date | str
 
 
 def hash_bucket(key: str, buckets: int) -> str:
@@ -37,7 +37,8 @@ def month_number(day: str) -> str:
 class StoredTable:
     """A plain Parquet table with one writer.
 
-    ``partition_by`` names a date column of ``schema``, or is an integer SQL expression over its columns.
+    ``partition_by`` names a date column of ``schema``, or is an integer SQL expression over its columns. Files
+    are sorted by the ``order`` columns, so that a filter on those skips most of them.
 
     Spark deletes an old partition before it moves the new one in. So that a stop at that moment loses nothing,
     rows that derive from the table itself are first saved beside it, and the next change finishes the job.
@@ -47,6 +48,7 @@ class StoredTable:
     path: str
     schema: StructType
     partition_by: str
+    order: tuple[str, ...] = ()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or just those of some partitions. A table not yet written is empty."""
@@ -64,32 +66,24 @@ class StoredTable:
 
         This is for rows that can be computed again without the table.
         """
+        self.finish_pending()
         self._swap_in(rows, self._left_empty(also_clear, rows))
 
     def revise(
         self, partitions: Collection[Partition], revision: Callable[[DataFrame], DataFrame], may_empty: bool = False
     ) -> None:
         """Replace the rows of ``partitions`` by a ``revision`` of them. Say so if that ``may_empty`` one."""
-        self._finish_pending()
+        self.finish_pending()
         if partitions:
             revision(self.read(partitions)).to(self.schema).write.parquet(f"{self._pending}/rows", "overwrite")
             emptied = self._left_empty(partitions, self._pending_rows()) if may_empty else []
-            filesystem.write_json(self.spark, f"{self._pending}/state.json", {"emptied": list(map(str, emptied))})
-            self._finish_pending()
+            filesystem.write_json(self.spark, f"{self._pending}/state.json", {"emptied": emptied})
+            self.finish_pending()
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[Partition]:
-        """Store ``combine`` of the batch together with the rows it may affect. Returns the partitions rewritten."""
-        touched = self._partitions_of(batch)
-        self.revise(touched, lambda stored: combine(stored.unionByName(batch)))
-        return touched
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of all stored rows that share their keys."""
-        self.revise(self._partitions_of(rows), lambda stored: _without(stored, rows.select(*keys)).unionByName(rows))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that match ``keys`` and insert ``rows``, all of which must match one."""
-        self.revise(self._partitions_of(keys), lambda stored: _without(stored, keys).unionByName(rows), may_empty=True)
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files."""
+        self.finish_pending()
+        self._write(rows, "append")
 
     def append_new(self, rows: DataFrame, id_column: str) -> list[Partition]:
         """Append, once each, the rows whose id is not stored yet. Returns the partitions that ``rows`` belong in.
@@ -104,6 +98,17 @@ class StoredTable:
             self._write(rows.dropDuplicates([id_column]).join(stored, id_column, "anti"), "append")
         return touched
 
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` belong in."""
+        return [row[0] for row in rows.selectExpr(self.partition_by).distinct().collect()]
+
+    def finish_pending(self) -> None:
+        """Complete a revision that was stopped while its rows were being moved in, if there is one."""
+        state = filesystem.read_json(self.spark, f"{self._pending}/state.json")
+        if state:
+            self._swap_in(self._pending_rows(), state["emptied"])
+            filesystem.write_json(self.spark, f"{self._pending}/state.json", {})
+
     @property
     def _column(self) -> str:
         return self.partition_by if self.partition_by in self.schema.names else "part"
@@ -112,20 +117,11 @@ class StoredTable:
     def _pending(self) -> str:
         return f"{self.path}.pending"
 
-    def _finish_pending(self) -> None:
-        state = filesystem.read_json(self.spark, f"{self._pending}/state.json")
-        if state:
-            self._swap_in(self._pending_rows(), state["emptied"])
-            filesystem.write_json(self.spark, f"{self._pending}/state.json", {})
-
     def _pending_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self._pending}/rows")
 
-    def _partitions_of(self, rows: DataFrame) -> list[Partition]:
-        return [row[0] for row in rows.selectExpr(self.partition_by).distinct().collect()]
-
-    def _left_empty(self, partitions: Collection[Partition], rows: DataFrame) -> list[Partition]:
-        return sorted(set(partitions) - set(self._partitions_of(rows))) if partitions else []
+    def _left_empty(self, partitions: Collection[Partition], rows: DataFrame) -> list[str]:
+        return sorted(set(map(str, partitions)) - set(map(str, self.partitions_of(rows)))) if partitions else []
 
     def _swap_in(self, rows: DataFrame, emptied: Collection[Partition]) -> None:
         self._write(rows, "overwrite")
@@ -137,11 +133,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         placed = rows.to(self.schema).withColumn(self._column, F.expr(self.partition_by))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = placed.hint("rebalance", self._column).write.option("partitionOverwriteMode", "dynamic")
+        arranged = placed.hint("rebalance", self._column).sortWithinPartitions(self._column, *self.order)
+        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         # Under the usual attempt number, Hadoop would also commit the finished tasks of an append that was killed.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         writer.parquet(self.path, mode, partitionBy=self._column)
-
-
-def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_null_safe(stored, keys, keys.columns, "anti")

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as the logs arrive.
 
 Field data can be days late and clocks years wrong, so no job sets a watermark: a late row corrects what
-was stored instead of being dropped.
+was stored instead of being dropped. History is therefore kept in tables; the only streaming state is one row
+per meter.
 """

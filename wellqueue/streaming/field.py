@@ -9,7 +9,7 @@ from wellqueue.alerts.families import flood_level, grade_work_orders, is_shut_in
 from wellqueue.alerts.routing import is_abandoned
 from wellqueue.alerts.rules import IN_PROGRESS
 from wellqueue.facts.codings import CODING_ORDER
-from wellqueue.facts.production import judge_days
+from wellqueue.facts.production import gas_loads, judge_days
 from wellqueue.facts.wells import well_apis
 from wellqueue.facts.work_orders import CHANGE_ORDER
 from wellqueue.functions.measures import total
@@ -18,8 +18,9 @@ from wellqueue.functions.times import duration
 from wellqueue.incremental.production import ProductionStore
 from wellqueue.operators.joins import look_up
 from wellqueue.operators.latest import latest_per_key
+from wellqueue.sources.appended import DerivedTable, MergedTable, having
 from wellqueue.sources.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIMESTAMP, schema_of
-from wellqueue.sources.stored import StoredTable, month_number, week_number
+from wellqueue.sources.stored import month_number, week_number
 from wellqueue.streaming.job import StreamJob
 
 WELL_STATUS = schema_of(
@@ -31,6 +32,8 @@ WELL_STATUS = schema_of(
     down_for_weather=FLAG,
     abandoned=FLAG,
 )
+ENTRY = schema_of(apinumber=TEXT, route=TEXT, priority_level=INT, description=TEXT, assigned_to=TEXT)
+LAST_CHANGES = schema_of(work_order_id=LONG, changed_at=TIMESTAMP, change_id=LONG, entry=ENTRY)
 QUEUE = schema_of(
     work_order_id=LONG,
     corp_id=TEXT,
@@ -43,9 +46,9 @@ QUEUE = schema_of(
 TOTALS = schema_of(
     production_date=DATE, reporting_wells=LONG, produced_gas=DOUBLE, deferring_wells=LONG, lost_gas=DOUBLE
 )
-_LISTING = {"api": TEXT, "issued_at": TIMESTAMP, "hours_until_flood": DOUBLE, "priority_level": INT}
+_LISTING = {"api": TEXT, "issued_at": TIMESTAMP, "hours_until_flood": DOUBLE}
 LISTINGS = schema_of(**_LISTING)
-NOTICES = schema_of(**_LISTING, previous_level=INT)
+NOTICES = schema_of(**_LISTING, priority_level=INT, previous_level=INT)
 
 # A well that no forecast has listed for this long counts as newly threatened.
 THREAT_MEMORY = timedelta(hours=48)
@@ -57,9 +60,10 @@ class WellStatus(StreamJob):
     streams = ("well_codings",)
 
     @property
-    def statuses(self) -> StoredTable:
+    def statuses(self) -> MergedTable:
         """One row per API number."""
-        return self._bucketed_table("statuses", WELL_STATUS, "apinumber")
+        log = self._bucketed_table("statuses", WELL_STATUS, "apinumber")
+        return MergedTable(log, lambda rows: latest_per_key(rows, ["apinumber"], CODING_ORDER))
 
     def changes(self, codings: DataFrame) -> DataFrame:
         return (
@@ -70,35 +74,46 @@ class WellStatus(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.statuses.merge(batch, lambda rows: latest_per_key(rows, ["apinumber"], CODING_ORDER))
+        self.statuses.add(batch)
 
     def result(self) -> DataFrame:
         return self.statuses.read()
 
 
 class WorkQueue(StreamJob):
-    """The work orders in progress. The state remembers when each other order last changed, so none comes back."""
+    """The work orders in progress. A table remembers when each other order last changed, so none comes back."""
 
     streams = ("work_order_changes",)
 
     @property
-    def queue(self) -> StoredTable:
+    def last_changes(self) -> MergedTable:
+        """One row per order, with an ``entry`` while it is in progress."""
+        log = self._bucketed_table("last_changes", LAST_CHANGES, "work_order_id")
+        return MergedTable(log, lambda rows: latest_per_key(rows, ["work_order_id"], CHANGE_ORDER))
+
+    @property
+    def queue(self) -> DerivedTable:
         """One row per order in progress."""
-        return self._bucketed_table("queue", QUEUE, "work_order_id")
+        return DerivedTable(self._bucketed_table("queue", QUEUE, "work_order_id"))
 
     def changes(self, order_changes: DataFrame) -> DataFrame:
-        requester = F.col("work_order_requester").alias("assigned_to")
-        entry = F.struct("apinumber", "route", "priority_level", "description", requester)
-        slim = grade_work_orders(order_changes, self.rules.work_order).select(
-            "work_order_id", *CHANGE_ORDER, F.when(F.col("work_order_status") == IN_PROGRESS, entry).alias("entry")
-        )
-        return latest_per_key(slim, ["work_order_id"], CHANGE_ORDER)
+        graded = grade_work_orders(order_changes, self.rules.work_order)
+        entry = F.when(F.col("work_order_status") == IN_PROGRESS, F.struct(*ENTRY.names))
+        assigned = graded.withColumnRenamed("work_order_requester", "assigned_to")
+        return assigned.withColumn("entry", entry).select(*LAST_CHANGES.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.last_changes.add(batch)
+        lowest, highest = batch.agg(F.min("work_order_id"), F.max("work_order_id")).first()
+
+        def touched(rows: DataFrame) -> DataFrame:
+            # The range lets the scan skip orders that were closed long ago.
+            return having(batch.select("work_order_id"))(rows.where(F.col("work_order_id").between(lowest, highest)))
+
         owners = well_apis(self._lookup("wells")).groupBy("apinumber").agg(F.min("corp_id").alias("corp_id"))
-        entries = batch.where("entry IS NOT NULL").select("work_order_id", "changed_at", "entry.*")
-        owned = look_up(entries, owners, ["apinumber"]).drop("apinumber")
-        self.queue.replace_keys(batch.select("work_order_id"), owned)
+        in_progress = self.last_changes.read(only=touched).where("entry IS NOT NULL")
+        entries = in_progress.select("work_order_id", "changed_at", "entry.*")
+        self.queue.replace(touched, look_up(entries, owners, ["apinumber"]))
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -107,32 +122,37 @@ class WorkQueue(StreamJob):
 class DefermentTotals(StreamJob):
     """Each day's field-wide produced and lost gas.
 
-    Loads are merged into a `ProductionStore` and the weeks they touch are summed again. Nothing is ever
+    Loads are merged into a `ProductionStore` and the days they touch are summed again. Nothing is ever
     added to a stored total, so a restatement or a repeated batch cannot count twice.
     """
 
     streams = ("daily_gas",)
 
     @property
-    def totals(self) -> StoredTable:
+    def totals(self) -> DerivedTable:
         """One row per production day."""
-        return self._table("totals", TOTALS, week_number("production_date"))
+        return DerivedTable(self._table("totals", TOTALS, month_number("production_date")))
 
     def changes(self, daily_gas: DataFrame) -> DataFrame:
         return daily_gas
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         production = ProductionStore(self.spark, self.folder)
-        weeks = production.merge(batch)
-        days = judge_days(production.volumes.read(weeks), self._lookup("clean_averages"))
-        self.totals.overwrite(
-            days.groupBy("production_date").agg(
-                F.count("gas").alias("reporting_wells"),
-                total("gas").alias("produced_gas"),
-                F.count_if("defers").alias("deferring_wells"),
-                total("loss").alias("lost_gas"),
-            )
+        production.merge(batch)
+        day, week = F.col("production_date"), F.expr(production.volumes.log.partition_by)
+        days, weeks = gas_loads(batch).agg(F.collect_set(day.cast("string")), F.collect_set(week)).first()
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows.where(day.isin([F.lit(text).cast("date") for text in days]))
+
+        judged = judge_days(production.volumes.read(weeks, touched), self._lookup("clean_averages"))
+        totals = judged.groupBy("production_date").agg(
+            F.count("gas").alias("reporting_wells"),
+            total("gas").alias("produced_gas"),
+            F.count_if("defers").alias("deferring_wells"),
+            total("loss").alias("lost_gas"),
         )
+        self.totals.replace(touched, totals)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -144,36 +164,35 @@ class FloodEscalations(StreamJob):
     streams = ("flood_forecasts",)
 
     @property
-    def listings(self) -> StoredTable:
+    def listings(self) -> MergedTable:
         """Each well's most urgent forecast in each run of the flood model."""
-        return self._table("listings", LISTINGS, month_number("issued_at"))
+        soonest = F.min("hours_until_flood").alias("hours_until_flood")
+        log = self._table("listings", LISTINGS, week_number("issued_at"))
+        return MergedTable(log, lambda rows: rows.groupBy("api", "issued_at").agg(soonest))
 
     @property
-    def notices(self) -> StoredTable:
+    def notices(self) -> DerivedTable:
         """The listings that are news."""
-        return self._bucketed_table("notices", NOTICES, "api")
+        return DerivedTable(self._table("notices", NOTICES, week_number("issued_at")))
 
     def changes(self, forecasts: DataFrame) -> DataFrame:
-        return (
-            forecasts.where("api IS NOT NULL AND hours_until_flood IS NOT NULL")
-            .groupBy(api10("api").alias("api"), "issued_at")
-            .agg(F.min("hours_until_flood").alias("hours_until_flood"))
-            .withColumn("priority_level", flood_level(self.rules.flood))
-        )
+        usable = forecasts.where("api IS NOT NULL AND hours_until_flood IS NOT NULL")
+        return usable.withColumn("api", api10("api")).select(*LISTINGS.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A late row can make a later notice redundant, so a touched well's notices are all derived again.
-        self.listings.upsert(batch, ["api", "issued_at"])
-        wells = batch.select("api").distinct()
+        self.listings.add(batch)
+        # A late listing can overturn a notice early in the next week, and a notice looks back into the week before.
+        stale = {week + ahead for week in self.listings.log.partitions_of(batch) for ahead in (0, 1)}
+        wells = having(batch.select("api"))
         by_issue = Window.partitionBy("api").orderBy("issued_at")
         remembered = F.col("issued_at") - F.lag("issued_at").over(by_issue) <= duration(THREAT_MEMORY)
         notices = (
-            self.listings.read()
-            .join(wells, "api", "semi")
+            self.listings.read(stale | {week - 1 for week in stale}, wells)
+            .withColumn("priority_level", flood_level(self.rules.flood))
             .withColumn("previous_level", F.when(remembered, F.lag("priority_level").over(by_issue)))
             .where("previous_level IS NULL OR previous_level > priority_level")
         )
-        self.notices.replace_keys(wells, notices)
+        self.notices.replace(wells, notices.where(F.expr(week_number("issued_at")).isin(list(stale))), stale)
 
     def result(self) -> DataFrame:
         return self.notices.read()

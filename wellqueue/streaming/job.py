@@ -90,8 +90,8 @@ class StreamJob(ABC):
     def _lookup(self, table: str) -> DataFrame:
         return read_source(self.spark, self._lookups[table], TABLES[table])
 
-    def _table(self, name: str, schema: StructType, partition_by: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def _table(self, name: str, schema: StructType, partition_by: str, *order: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by, order)
 
     def _bucketed_table(self, name: str, schema: StructType, key: str) -> StoredTable:
-        return self._table(name, schema, hash_bucket(key, self._buckets))
+        return self._table(name, schema, hash_bucket(key, self._buckets), key)

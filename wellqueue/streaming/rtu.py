@@ -12,17 +12,18 @@ from wellqueue.functions.measures import to_measure
 from wellqueue.functions.times import day_of, duration, hour_number, hour_start
 from wellqueue.operators.joins import join_null_safe
 from wellqueue.operators.latest import aggregate_sorted
-from wellqueue.sources.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIMESTAMP, schema_of
-from wellqueue.sources.stored import StoredTable, week_number
+from wellqueue.scratch import materialize, release
+from wellqueue.sources.appended import DerivedTable, MergedTable, Narrowing, having
+from wellqueue.sources.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of
+from wellqueue.sources.stored import week_number
 from wellqueue.streaming.job import StreamJob
 
 _METER = {"corp_id": TEXT, "meter": TEXT}
-_LOW_SPELL = {"first_low_at": TIMESTAMP, "last_low_at": TIMESTAMP, "readings": LONG, "lowest_voltage": DOUBLE}
 
 ALERTS = schema_of(**_METER, priority_level=INT, battery_voltage=DOUBLE, percent_successful_comms=DOUBLE)
-FAULTS = schema_of(**_METER, hour_start=TIMESTAMP, lowest_voltage=DOUBLE, lowest_comms=DOUBLE, demoted=FLAG)
-LOW_DAYS = schema_of(**_METER, day=DATE, **_LOW_SPELL)
-SESSIONS = schema_of(**_METER, **_LOW_SPELL)
+FAULTS = schema_of(**_METER, hour_start=TIMESTAMP, lowest_voltage=DOUBLE, lowest_comms=DOUBLE)
+LOW_READINGS = schema_of(**_METER, reading_ts=TIMESTAMP, reading_id=LONG, value=DOUBLE)
+SESSIONS = schema_of(**_METER, first_low_at=TIMESTAMP, last_low_at=TIMESTAMP, readings=LONG, lowest_voltage=DOUBLE)
 
 SESSION_GAP = timedelta(days=1)
 
@@ -33,9 +34,9 @@ class RtuAlerts(StreamJob):
     streams = ("battery_readings", "comms_readings")
 
     @property
-    def alerts(self) -> StoredTable:
+    def alerts(self) -> DerivedTable:
         """The meters that have a level now."""
-        return self._bucketed_table("alerts", ALERTS, "corp_id")
+        return DerivedTable(self._bucketed_table("alerts", ALERTS, "corp_id"))
 
     def events(self) -> DataFrame:
         """Every alert ``raised``, ``changed`` or ``cleared``, with the ``batch`` in which that happened."""
@@ -58,7 +59,7 @@ class RtuAlerts(StreamJob):
             moved = join_null_safe(batch, before, METER, "left").where("NOT priority_level <=> previous_level")
             kind = F.when(F.isnull("previous_level"), "raised").when(F.isnull("priority_level"), "cleared")
             moved.withColumn("event", kind.otherwise("changed")).hint("rebalance").write.parquet(events, "overwrite")
-        self.alerts.replace_keys(batch.select(*METER), drop_unprioritised(batch))
+        self.alerts.replace(having(batch.select(*METER)), drop_unprioritised(batch))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -67,79 +68,100 @@ class RtuAlerts(StreamJob):
 class DoubleFaults(StreamJob):
     """The hours in which a meter had both a low battery and poor comms.
 
-    The feeds meet in one aggregate rather than a join, so the state is one row per troubled meter and
-    hour, and a chattering meter's readings are never paired with each other.
+    The feeds meet in one aggregate rather than a join, so a chattering meter's readings are never paired with
+    each other.
     """
 
     streams = ("battery_readings", "comms_readings")
 
     @property
-    def faults(self) -> StoredTable:
-        """One row per meter and hour; ``demoted`` where the comms lower the urgency of the battery alert."""
-        return self._table("faults", FAULTS, week_number("hour_start"))
+    def troubles(self) -> MergedTable:
+        """One row per meter and hour with a low battery or poor comms."""
+        return MergedTable(self._table("troubles", FAULTS, week_number("hour_start")), _hourly_lows)
+
+    @property
+    def faults(self) -> MergedTable:
+        """Those of the troubles that have both."""
+        return MergedTable(self._table("faults", FAULTS, week_number("hour_start")), _hourly_lows)
 
     def changes(self, battery: DataFrame, comms: DataFrame) -> DataFrame:
         value, rule = F.col("value"), self.rules.rtu
-        low = numeric_readings(battery, BATTERY).where(value <= rule.low_volts).withColumnRenamed("value", "volts")
-        poor = numeric_readings(comms, COMMS).where(value <= rule.poor_comms).withColumnRenamed("value", "comms")
-        return (
-            low.unionByName(poor, allowMissingColumns=True)
-            .groupBy(*METER, hour_start(hour_number("reading_ts")).alias("hour_start"))
-            .agg(F.min("volts").alias("lowest_voltage"), F.min("comms").alias("lowest_comms"))
-            .where("lowest_voltage IS NOT NULL AND lowest_comms IS NOT NULL")
-            .withColumn("demoted", F.col("lowest_comms") > rule.failed_comms)
-        )
+        low = numeric_readings(battery, BATTERY).where(value <= rule.low_volts).withColumn("lowest_voltage", value)
+        poor = numeric_readings(comms, COMMS).where(value <= rule.poor_comms).withColumn("lowest_comms", value)
+        both = low.unionByName(poor, allowMissingColumns=True)
+        return both.withColumn("hour_start", hour_start(hour_number("reading_ts"))).select(*FAULTS.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.faults.upsert(batch, [*METER, "hour_start"])
+        self.troubles.add(batch)
+        touched = self.troubles.read(self.troubles.log.partitions_of(batch), having(batch.select(*METER, "hour_start")))
+        self.faults.add(touched.where("lowest_voltage IS NOT NULL AND lowest_comms IS NOT NULL"))
 
     def result(self) -> DataFrame:
-        return self.faults.read()
+        """The faults, ``demoted`` where the comms lower the urgency of the battery alert."""
+        return self.faults.read().withColumn("demoted", F.col("lowest_comms") > self.rules.rtu.failed_comms)
 
 
 class LowBatterySessions(StreamJob):
     """Groups each meter's low readings into incidents, so that one failing battery makes one ticket.
 
-    The low readings of one day always belong together, so the stream sums them by day and incidents are
-    rebuilt from the days of the meters that a batch touches. A late reading can thus fuse two of them.
+    A batch rebuilds the incidents that lie within a day of its own readings. A late reading can thus fuse two.
     """
 
     streams = ("battery_readings",)
 
     @property
-    def low_days(self) -> StoredTable:
-        """Each meter's low readings, summed by day."""
-        return self._table("low_days", LOW_DAYS, week_number("day"))
+    def low_readings(self) -> MergedTable:
+        """Every low reading, once."""
+        log = self._table("low_readings", LOW_READINGS, week_number("reading_ts"))
+        return MergedTable(log, lambda rows: rows.distinct())
 
     @property
-    def sessions(self) -> StoredTable:
+    def sessions(self) -> DerivedTable:
         """One row per incident, open ones included."""
-        return self._bucketed_table("sessions", SESSIONS, "corp_id")
+        return DerivedTable(self._table("sessions", SESSIONS, week_number("last_low_at")))
 
     def changes(self, battery: DataFrame) -> DataFrame:
-        return (
-            numeric_readings(battery, BATTERY)
-            .where(F.col("value") <= self.rules.rtu.low_volts)
-            .dropDuplicates(["reading_id"])
-            .groupBy(*METER, day_of("reading_ts").alias("day"))
-            .agg(
-                F.min("reading_ts").alias("first_low_at"),
-                F.max("reading_ts").alias("last_low_at"),
-                F.count("*").alias("readings"),
-                F.min("value").alias("lowest_voltage"),
-            )
-        )
+        return numeric_readings(battery, BATTERY).where(F.col("value") <= self.rules.rtu.low_volts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.low_days.upsert(batch, [*METER, "day"])
-        meters = batch.select(*METER).distinct()
-        self.sessions.replace_keys(meters, _sessions(join_null_safe(self.low_days.read(), meters, METER, "semi")))
+        self.low_readings.add(batch)
+        days = materialize(self._days_to_rebuild(batch.select(*METER, day_of("reading_ts").alias("day")).distinct()))
+        weeks = self.low_readings.log.partitions_of(days.withColumnRenamed("day", "reading_ts"))
+
+        def on_those_days(time: str) -> Narrowing:
+            return lambda rows: having(days)(rows.withColumn("day", day_of(time))).drop("day")
+
+        readings = self.low_readings.read(weeks, on_those_days("reading_ts"))
+        self.sessions.replace(on_those_days("last_low_at"), _sessions(readings), weeks)
+        release(days)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _days_to_rebuild(self, touched: DataFrame) -> DataFrame:
+        """The touched days of each meter, and all days of the incidents that reach or border on one."""
 
-def _sessions(low_days: DataFrame) -> DataFrame:
+        def nearby(sessions: DataFrame) -> DataFrame:
+            reach = F.col("day").between(F.date_sub(day_of("first_low_at"), 1), F.date_add(day_of("last_low_at"), 1))
+            return join_null_safe(sessions, touched, METER).where(reach)
+
+        spanned = F.explode(F.sequence(day_of("first_low_at"), day_of("last_low_at")))
+        return touched.union(self.sessions.traces(nearby).select(*METER, spanned)).distinct()
+
+
+def _hourly_lows(rows: DataFrame) -> DataFrame:
+    lows = (F.min(name).alias(name) for name in ("lowest_voltage", "lowest_comms"))
+    return rows.groupBy(*METER, "hour_start").agg(*lows)
+
+
+def _sessions(low_readings: DataFrame) -> DataFrame:
+    # The low readings of one day always belong together, which leaves the window one row per day.
+    low_days = low_readings.groupBy(*METER, day_of("reading_ts").alias("day")).agg(
+        F.min("reading_ts").alias("first_low_at"),
+        F.max("reading_ts").alias("last_low_at"),
+        F.count("*").alias("readings"),
+        F.min("value").alias("lowest_voltage"),
+    )
     by_day = Window.partitionBy(*METER).orderBy("day")
     starts_anew = F.col("first_low_at") - F.lag("last_low_at").over(by_day) > duration(SESSION_GAP)
     return (
