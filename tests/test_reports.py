@@ -116,3 +116,14 @@ def test_a_dropped_minus_sign_is_told_from_a_far_position(spark):
         ("E", "far_from_route"),
         ("F", "no_position"),
     ]
+
+
+@pytest.mark.parametrize("routes", [(None,), ("Alone",), ("Pair", "Pair")], ids=["no route", "one well", "two wells"])
+def test_a_mirrored_well_is_found_however_small_its_route(spark, routes):
+    rest = [{"corp_id": well, "route": "R", "latitude": 28.0, "longitude": -119.0} for well in "XYZ"]
+    few = [
+        {"corp_id": well, "route": route, "latitude": north, "longitude": -110.0}
+        for well, route, north in zip(("mirrored", "good"), routes, (-30.0, 30.1), strict=False)
+    ]
+    found = records.misplaced_wells(frame(spark, TABLES["wells"], rest + few))
+    assert rows_of(found, "corp_id", "problem") == [("mirrored", "wrong_sign")]

@@ -78,6 +78,10 @@ class RunRange:
         return eves.withColumn(RUN_DATE, F.date_add(day, 1))
 
     def latest_known(self, log: DataFrame, keys: Sequence[str], order: Sequence[str], *known_at: str) -> DataFrame:
+        return each_run(self.in_force(log, keys, order, *known_at))
+
+    def in_force(self, log: DataFrame, keys: Sequence[str], order: Sequence[str], *known_at: str) -> DataFrame:
+        """`latest_known` without its repetition: one row stands for the runs from ``run_date`` to ``until``."""
         # A row competes only in the first run that sees it; the winners are then carried to the later runs.
         just_past_run = duration(self._time_of_day + timedelta(microseconds=1))
         seen_from = [F.date_add((F.col(at).cast("timestamp_ntz") - just_past_run).cast("date"), 1) for at in known_at]
@@ -89,7 +93,7 @@ class RunRange:
         row = F.struct(*order, *(name for name in known.columns if name not in (*keys, *order, RUN_DATE)))
         until = F.coalesce(F.date_sub(F.lead(RUN_DATE).over(by_run), 1), F.lit(self.last.date()))
         carried = winners.select(*keys, RUN_DATE, F.max(row).over(by_run).alias("row"), until.alias("until"))
-        return carried.select(F.explode(F.sequence(RUN_DATE, "until")).alias(RUN_DATE), *keys, "row.*")
+        return carried.select(RUN_DATE, "until", *keys, "row.*")
 
     @property
     def _time_of_day(self) -> timedelta:
@@ -104,6 +108,12 @@ def runs_of(as_of: AsOf) -> SingleRun | RunRange:
     return as_of if isinstance(as_of, RunRange) else SingleRun(as_of)
 
 
+def each_run(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``run_date`` from its own to ``until``, if there is any."""
+    days = F.explode(F.sequence(RUN_DATE, "until"))
+    return rows.where(F.col(RUN_DATE) <= F.col("until")).withColumn(RUN_DATE, days).drop("until")
+
+
 def run_keys(rows: DataFrame) -> list[str]:
     """The columns that tell the runs in ``rows`` apart: none for a single run."""
     return [RUN_DATE] if RUN_DATE in rows.columns else []

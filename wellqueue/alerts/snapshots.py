@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellqueue.alerts.rules import DEFAULT_RULES, IN_PROGRESS
-from wellqueue.alerts.runs import AsOf, RunRange, run_keys, runs_of
+from wellqueue.alerts.runs import RUN_DATE, AsOf, RunRange, each_run, run_keys, runs_of
 from wellqueue.facts.codings import CODING_ORDER
 from wellqueue.facts.production import LOAD_ORDER, WELL_DAY, daily_volumes, gas_loads, judge_days
 from wellqueue.facts.telemetry import BATTERY, COMMS, METER, READING_ORDER, Feed
@@ -72,13 +72,12 @@ def deferment_streaks(daily_gas: DataFrame, clean_averages: DataFrame, as_of: As
     """Each well's unbroken run of deferring days up to yesterday, and the gas lost in it."""
     runs = runs_of(as_of)
     if isinstance(as_of, RunRange):
-        volumes = runs.latest_known(gas_loads(daily_gas), WELL_DAY, LOAD_ORDER, "loaded_at")
+        days = streak_candidates(daily_gas, clean_averages, as_of)
     else:
-        volumes = daily_volumes(daily_gas.where(F.col("loaded_at") <= runs.time()))
-    well = [*run_keys(volumes), "corp_id"]
+        days = judge_days(daily_volumes(daily_gas.where(F.col("loaded_at") <= runs.time())), clean_averages)
+    well = [*run_keys(days), "corp_id"]
     return (
-        judge_days(volumes, clean_averages)
-        .withColumn("days_ago", F.datediff(runs.date(), "production_date"))
+        days.withColumn("days_ago", F.datediff(runs.date(), "production_date"))
         .where("defers AND days_ago > 0")
         .withColumn("recency", F.row_number().over(Window.partitionBy(*well).orderBy("days_ago")))
         .where("recency = days_ago")
@@ -87,6 +86,24 @@ def deferment_streaks(daily_gas: DataFrame, clean_averages: DataFrame, as_of: As
     )
 
 
+def streak_candidates(daily_gas: DataFrame, clean_averages: DataFrame, runs: RunRange) -> DataFrame:
+    """For each run, the deferring days as it saw them, but only those that could be part of its streak.
+
+    A streak cannot outlast the spell of days that deferred in any of their loads, so a day is repeated only for the
+    runs up to the end of its spell rather than for all.
+    """
+    loads = runs.in_force(gas_loads(daily_gas), WELL_DAY, LOAD_ORDER, "loaded_at")
+    spell = F.col("production_date") - F.dense_rank().over(Window.partitionBy("corp_id").orderBy("production_date"))
+    spell_end = F.max("production_date").over(Window.partitionBy("corp_id", "spell"))
+    return each_run(
+        judge_days(loads, clean_averages)
+        .where("defers")
+        .withColumn("spell", spell)
+        .withColumn("until", F.least("until", F.date_add(spell_end, 1)))
+        .withColumn(RUN_DATE, F.greatest(RUN_DATE, F.date_add("production_date", 1)))
+    )
+
+
 def inspection_age(inspections: DataFrame, as_of: AsOf) -> DataFrame:
     """The days since each API number's last inspection. Visits dated in the future are typing errors."""
     runs = runs_of(as_of)

@@ -1,6 +1,6 @@
 """Exact ranks, percentiles and running totals of groups too large for one task, the whole table included.
 
-A group is cut into *blocks* that follow the sort order. Each block is summed on its own, and only one
+A group is cut along the sort order into *blocks* of about equal size. Each block is summed on its own, and only one
 total per block passes through the window that spans the group.
 """
 
@@ -12,20 +12,14 @@ from pyspark.sql import functions as F
 from wellqueue.operators.joins import join_null_safe
 from wellqueue.scratch import materialize
 
-# Blocks of numbers are 0.4% wide: about 2,400 between 1 and 10,000, and at most 364,000 for all doubles.
-BLOCKS_PER_E_FOLD = 256
-
 
 def cumulative_counts(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Place each value of a frequency table within its group.
 
     ``counts`` has one row per group and numeric ``value``, with its frequency in ``ties``. The result
-    adds ``at_or_below`` and the group's ``population``. Null counts as the lowest value. Blocks follow
-    from the values' magnitudes, so the data needs no sampling pass.
+    adds ``at_or_below`` and the group's ``population``. Null counts as the lowest value.
     """
-    number = F.col(value)
-    block = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BLOCKS_PER_E_FOLD)
-    summed = _sum_by_blocks(counts, block, by, [number], {"ties": F.col("ties")})
+    summed = running_totals(counts, [value], {"ties": F.col("ties")}, by)
     return summed.withColumnsRenamed({"running_ties": "at_or_below", "total_ties": "population"})
 
 

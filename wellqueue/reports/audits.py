@@ -50,26 +50,23 @@ def context_dropouts(
 ) -> DataFrame:
     """The registered wells that can get no alert because a source lacks them, and whether a flood threatens them."""
 
-    def listed(source: DataFrame, key: str, flag: str) -> DataFrame:
-        return source.select(key).distinct().withColumn(flag, F.lit(True))
-
-    return (
-        registry.select("corp_id", api10("api").alias("api"))
-        .distinct()
-        .join(listed(coding.withColumnRenamed("apinumber", "api"), "api", "coded"), "api", "left")
-        .join(listed(floods, "api", "threatened"), "api", "left")
-        .join(listed(production, "corp_id", "metered"), "corp_id", "left")
-        .join(listed(baselines, "corp_id", "modelled"), "corp_id", "left")
-        .selectExpr(
-            "corp_id",
-            "api",
-            "coded IS NULL AS lacks_coding",
-            "metered IS NULL AS lacks_production",
-            "modelled IS NULL AS lacks_baseline",
-            "threatened IS NOT NULL AS flood_listed",
-        )
-        .where("lacks_coding OR lacks_production OR lacks_baseline")
-    )
+    wells = registry.select("corp_id", api10("api").alias("api")).distinct()
+    for source, key, flag in (
+        (coding.withColumnRenamed("apinumber", "api"), "api", "coded"),
+        (production, "corp_id", "metered"),
+        (floods, "api", "threatened"),
+        (baselines, "corp_id", "modelled"),
+    ):
+        # The keys alternate, so each join has a shuffle of its own in which a hot key can be split.
+        wells = look_up(wells, source.select(key).distinct().withColumn(flag, F.lit(True)), [key])
+    return wells.selectExpr(
+        "corp_id",
+        "api",
+        "coded IS NULL AS lacks_coding",
+        "metered IS NULL AS lacks_production",
+        "modelled IS NULL AS lacks_baseline",
+        "threatened IS NOT NULL AS flood_listed",
+    ).where("lacks_coding OR lacks_production OR lacks_baseline")
 
 
 def orphan_source_keys(wells: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -47,17 +47,21 @@ def flood_forecast_verification(forecasts: DataFrame, codings: DataFrame, tolera
     )
 
 
-def flood_zones(wells: DataFrame, floods: DataFrame, radius_m: int = 2000) -> DataFrame:
-    """The wells in the current forecast, grouped into zones in which each is a short hop from the next."""
-    soonest = floods.groupBy("api").agg(F.min("hours_until_flood").alias("hours"))
-    threatened = (
-        wells.select(F.col("corp_id").alias("id"), api10("api").alias("api"), position().alias("position"))
-        .where("id IS NOT NULL AND position IS NOT NULL")
-        .join(soonest, "api")
+def threatened_wells(wells: DataFrame, floods: DataFrame) -> DataFrame:
+    """The ``id`` and ``position`` of each well in the current forecast, and the fewest ``hours`` until it floods."""
+    soonest = floods.groupBy("api").agg(F.min("hours_until_flood").alias("hours"), F.count("*").alias("forecasts"))
+    located = wells.select(F.col("corp_id").alias("id"), api10("api").alias("api"), position().alias("position"))
+    return (
+        look_up(located.where("id IS NOT NULL AND position IS NOT NULL"), soonest, ["api"])
+        .where("forecasts IS NOT NULL")
         .groupBy("id")
         .agg(F.min("position").alias("position"), F.min("hours").alias("hours"))
     )
-    clustered = with_cluster(materialize(threatened), radius_m)
+
+
+def flood_zones(wells: DataFrame, floods: DataFrame, radius_m: int = 2000) -> DataFrame:
+    """The wells in the current forecast, grouped into zones in which each is a short hop from the next."""
+    clustered = with_cluster(materialize(threatened_wells(wells, floods)), radius_m)
     zones = clustered.groupBy("cluster").agg(
         F.min("id").alias("zone_id"), F.count("*").alias("zone_wells"), F.min("hours").alias("zone_hours")
     )

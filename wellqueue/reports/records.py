@@ -17,6 +17,9 @@ from wellqueue.operators.ranking import cumulative_counts, exact_percentile
 
 AXES = ["latitude", "longitude"]
 
+# An odd sign that moves a well by less than this may be right, in a field across the equator or the date line.
+MIRRORED_BEYOND_M = 1_000_000
+
 # How the types of a well that should not be flowing begin.
 NOT_FLOWING = "^(Down|Shut In)"
 
@@ -44,29 +47,27 @@ def status_conflicts(context: DataFrame) -> DataFrame:
 
 
 def misplaced_wells(wells: DataFrame, further_than_m: int = 100_000) -> DataFrame:
-    """The registry positions that are missing or far from the middle of their route, which derail driving orders.
+    """The registry positions that are missing, mirrored or far from their route, which derail driving orders.
 
-    The middle is the median of each coordinate, which a few wrong positions cannot move.
+    The expected signs are those that most of the field has. A route's middle is the median of each coordinate once
+    signs are put right; it takes three positions to tell which one is far from it.
     """
     listed = wells.where("corp_id IS NOT NULL").select("corp_id", "route", "latitude", "longitude").distinct()
-    coordinates = listed.where(position().isNotNull()).unpivot("route", AXES, "axis", "degrees")
+    signs = listed.where(position().isNotNull()).agg(*(F.signum(F.sum(F.signum(axis))) for axis in AXES)).first()
+    signed = [(F.abs(axis) * sign if sign else F.col(axis)).alias(axis) for axis, sign in zip(AXES, signs, strict=True)]
+    is_mirrored = distance_m(position(), F.struct(*signed)) > MIRRORED_BEYOND_M
+    righted = listed.withColumn("place", F.when(is_mirrored, F.struct(*signed)).otherwise(position()))
+    coordinates = righted.where("place IS NOT NULL").select("route", "place.*").unpivot("route", AXES, "axis", "degrees")
     counts = coordinates.groupBy("route", "axis", "degrees").agg(F.count("*").alias("ties"))
     middles = (
         cumulative_counts(counts, "degrees", ["route", "axis"])
-        .groupBy("route")
+        .groupBy("route", "population")
         .pivot("axis", AXES)
         .agg(exact_percentile("degrees", 50))
-        .select("route", position().alias("middle"))
-    )
-    mirrored = F.struct(*((F.abs(axis) * F.signum(f"middle.{axis}")).alias(axis) for axis in AXES))
-    is_far = F.col("distance_m") > further_than_m
-    problem = first_match(
-        [
-            (position().isNull(), "no_position"),
-            (is_far & (distance_m(mirrored, F.col("middle")) <= further_than_m), "wrong_sign"),
-            (is_far, "far_from_route"),
-        ]
+        .select("route", "population", position().alias("middle"))
     )
+    is_far = (F.col("distance_m") > further_than_m) & (F.col("population") > 2)
+    problem = first_match([(position().isNull(), "no_position"), (is_mirrored, "wrong_sign"), (is_far, "far_from_route")])
     measured = look_up(listed, middles, ["route"]).withColumn("distance_m", distance_m(position(), F.col("middle")))
     return measured.select(*listed.columns, problem.alias("problem"), "distance_m").where("problem IS NOT NULL")
 

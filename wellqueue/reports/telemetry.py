@@ -59,7 +59,7 @@ def telemetry_arrival_delay(battery: DataFrame, comms: DataFrame, late_seconds:
         .agg(F.count("*").alias("ties"), F.sum(F.col("count") - 1).alias("repeats"))
     )
     return (
-        cumulative_counts(materialize(delays), "delay", group)
+        cumulative_counts(delays, "delay", group)
         .groupBy(*group)
         .agg(
             F.sum("ties").alias("readings"),

@@ -36,7 +36,7 @@ def work_order_cycle_times(changes: DataFrame) -> DataFrame:
         F.count_if(F.expr("last_started > closed")).alias("reopened"),
     )
     return (
-        cumulative_counts(materialize(durations), "hours", group)
+        cumulative_counts(durations, "hours", group)
         .groupBy(*group)
         .agg(
             F.sum("orders").alias("order_count"),
