@@ -32,7 +32,7 @@ UNREADABLE = [None, "", "NaN", "Infinity", "1e999", "12d", "0x10", "12\n", "\t12
 
 
 def awkward_tables(seed: int) -> dict[str, list[Record]]:
-    """The records of all nine raw tables."""
+    """The records of all raw tables."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -149,7 +149,7 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
     ]
     volts = ["11", " 11.0 ", "+1.1e1", "11.01", "10.5", "12.49", "12.5", "13.", "-.3"]
     polls = ["50", "50.0", "50.1", "60", "75", "75.1", "100", "100", "0", "-1"]
-    return {
+    tables = {
         "wells": repeated(wells),
         "clean_averages": repeated(averages),
         "daily_gas": log("snapshot_id", loads),
@@ -160,3 +160,27 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "battery_readings": log("reading_id", readings("battery_voltage", volts, 1200, 180, 6)),
         "comms_readings": log("reading_id", readings("percent_successful_comms", polls, 2000, 40, 1)),
     }
+    crews = [
+        {
+            "area": pick([None, "", "North", "North"]),
+            "team": pick([None, "operations", "Engineering", *["Operations", "Site Manager"] * 3]),
+            "depot_id": pick([None, *range(9)]),
+            "depot_latitude": pick([None, nan, -28.0, 28.58, *[28.0, 28.1] * 5]),
+            "depot_longitude": pick([inf, *[179.9, -179.95] * 5]),
+            "shift_start_minute": pick([None, *[0, 420, 1200] * 4]),
+            "shift_minutes": pick([None, 0, *[30, 240, 720] * 4]),
+        }
+        for _ in range(40)
+    ]
+    arrivals = [moment(120, 6) for _ in range(500)]
+    stays = [timedelta(seconds=seconds) for seconds in (-60, 0, 0.5, 60, 1800, 1800.000001, 4500, 28_800, 28_800.5)]
+    visits = [
+        {
+            "corp_id": corp_id(),
+            "priority": pick([None, "deferment", "Site Inspection", *["Deferment", "Flood Alert"] * 2]),
+            "arrived_at": pick([None, *[arrived] * 9]),
+            "left_at": pick([None, *(arrived + stay for stay in stays)]),
+        }
+        for arrived in arrivals
+    ]
+    return tables | {"crews": log("crew_id", crews), "alert_visits": log("visit_id", visits)}

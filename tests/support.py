@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wellqueue.session import build_session
-from wellqueue.sources.schemas import TABLES
+from wellqueue.sources.schemas import ALL_TABLES
 
 Record = Mapping[str, Any]
 
@@ -60,7 +60,7 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Record |
 
 def write_extract(folder: Path, **tables: Iterable[Record]) -> str:
     """Write all raw tables under ``folder``, empty unless their records are given."""
-    for name, schema in TABLES.items():
+    for name, schema in ALL_TABLES.items():
         pq.write_table(arrow_table(schema, tables.pop(name, [])), folder / f"{name}.parquet")
     assert not tables, f"no such tables: {list(tables)}"
     return str(folder)
@@ -69,7 +69,7 @@ def write_extract(folder: Path, **tables: Iterable[Record]) -> str:
 def run_sql(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over the raw tables of an extract and any further named tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in ALL_TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         for name, table in results.items():
             connection.register(name, table)

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -7,13 +8,18 @@ import pytest
 
 from tests.support import assert_same_rows, frame, haversine_m, rows_of
 from wellqueue.alerts.layouts import DETAIL, dispatch_feed
+from wellqueue.alerts.runs import DEFAULT_RUN_TIME
 from wellqueue.dispatch import driving
 from wellqueue.dispatch.crews import Staffing, crew_day_plan
+from wellqueue.dispatch.jobs import dispatch_jobs, job_time_estimates
 from wellqueue.dispatch.tours import route_visit_order
 from wellqueue.functions.geo import position
 from wellqueue.plans.queries import daily_priorities
+from wellqueue.scratch import materialize
+from wellqueue.sources.extract import read_tables
+from wellqueue.sources.schemas import CREW_TABLES
 
-SHIFT_START = datetime(2024, 1, 31, 7)
+MIDNIGHT = datetime(2024, 1, 31)
 
 
 def places_with_ties(count, seed):
@@ -62,43 +68,74 @@ def test_a_route_too_large_for_a_task_gets_the_same_order(spark, stops_per_task)
     assert rows_of(result, "route", "job_rank", "corp_id", "leg_m", "total_m") == expected
 
 
+def drive_minutes(start, end):
+    return math.ceil(haversine_m(start, end) * 60 / 40_000)
+
+
 @pytest.mark.parametrize("extract", ["awkward", "sample"])
-def test_every_alert_gets_a_slot_in_a_shift_that_can_be_worked(spark, request, extract):
-    detail, staffing = daily_priorities(spark, request.getfixturevalue(extract)), Staffing(jobs_per_territory=40)
-    plan = crew_day_plan(detail, SHIFT_START, staffing).toArrow()
+def test_every_drive_is_booked_in_full_and_every_shift_can_be_worked(spark, request, extract):
+    data_dir = request.getfixturevalue(extract)
+    detail, (visits, crews) = daily_priorities(spark, data_dir), read_tables(spark, data_dir, "alert_visits", "crews")
+    jobs = materialize(dispatch_jobs(detail, job_time_estimates(detail, visits, DEFAULT_RUN_TIME), crews))
+    plan = crew_day_plan(detail, jobs, crews, MIDNIGHT.date(), Staffing(crews_per_territory=2)).toArrow()
     feed = dispatch_feed(detail).drop("JobTime", "Job_Rank")
     assert_same_rows(plan.select(feed.columns), feed)
 
-    days = defaultdict(list)
-    for job in plan.sort_by("Job_Rank").to_pylist():
-        days[job["Crew"]].append(job)
-    assert None not in days
-    for jobs in days.values():
-        assert [job["Job_Rank"] for job in jobs] == list(range(1, len(jobs) + 1))
-        assert len({(job["Area"], job["Grouper"]) for job in jobs}) == 1
-        clock = SHIFT_START
-        for job in jobs:
-            assert job["StartTime"] == clock + timedelta(minutes=job["DriveMinutes"])
-            clock = job["StartTime"] + timedelta(hours=job["JobTime"])
-        assert clock <= SHIFT_START + timedelta(minutes=staffing.shift_minutes)
-
-
-def test_a_short_staffed_territory_leaves_its_least_urgent_well(spark):
-    jobs = [("far", 1, 28.1), ("far", 5, 28.1), ("near", 4, 28.099), ("urgent", 2, 28.0)]
-    records = [
-        {"Corp_ID": well, "Priority_Level": level, "Latitude": north, "Longitude": 0.0} for well, level, north in jobs
-    ]
-    plan = crew_day_plan(frame(spark, DETAIL, records), SHIFT_START, Staffing(shift_minutes=240, max_crews=1))
-    assert rows_of(plan, "Job_Rank", "LocationID", "PriorityLevel", "DriveMinutes") == [
-        (None, "near", 4, None),
-        (1, "far", 1, 20),
-        (2, "far", 5, 0),
-        (3, "urgent", 2, 17),
+    sites = {(job.corp_id, job.grouper): job for job in jobs.collect()}
+    roster = {crew.crew_id: crew for crew in crews.collect()}
+    slots = plan.group_by(["LocationID", "Grouper", "JobTime", "Job_Rank", *plan.column_names[-5:]]).aggregate([])
+    assert slots.num_rows == len(sites)
+    tours = defaultdict(list)
+    for slot in slots.sort_by("Job_Rank").to_pylist():
+        assert (slot["Crew"] is None) != (slot["Unplanned"] is None)
+        tours[slot["Crew"]].append((slot, sites[slot["LocationID"], slot["Grouper"]]))
+    del tours[None]
+    assert tours
+    for crew, tour in ((roster[crew_id], tour) for crew_id, tour in tours.items()):
+        assert [slot["Job_Rank"] for slot, _ in tour] == list(range(1, len(tour) + 1))
+        assert {(job.area, job.grouper, job.depot_id) for _, job in tour} == {(crew.area, crew.team, crew.depot_id)}
+        places = [(job.latitude, job.longitude) for _, job in tour]
+        first, *later = (slot["DriveMinutes"] for slot, _ in tour)
+        assert later == list(map(drive_minutes, places, places[1:]))
+        depots = {job.depot_position for job in sites.values() if job.depot_id == crew.depot_id}
+        home = min(drive_minutes(places[-1], depot) for depot in depots if drive_minutes(depot, places[0]) == first)
+        clock = crew.shift_start_minute
+        for slot, job in tour:
+            assert slot["StartTime"] == MIDNIGHT + timedelta(minutes=clock + slot["DriveMinutes"])
+            clock += slot["DriveMinutes"] + job.job_minutes
+        assert clock + home <= crew.shift_start_minute + crew.shift_minutes
+
+
+def small_plan(spark, alerts, shifts, staffing):
+    """Plan (well, level, latitude) alerts of an hour each for crews at a depot on latitude 28."""
+    site = {"Area": "North", "Grouper": "Operations", "Priority": "Deferment", "Longitude": 0.0}
+    records = [site | {"Corp_ID": well, "Priority_Level": level, "Latitude": north} for well, level, north in alerts]
+    roster = [(number, "North", "Operations", 1, 28.0, 0.0, 420, minutes) for number, minutes in enumerate(shifts)]
+    detail, crews = frame(spark, DETAIL, records), frame(spark, CREW_TABLES["crews"], roster)
+    estimates = job_time_estimates(detail, frame(spark, CREW_TABLES["alert_visits"], []), DEFAULT_RUN_TIME)
+    return crew_day_plan(detail, dispatch_jobs(detail, estimates, crews), crews, MIDNIGHT.date(), staffing)
+
+
+@pytest.mark.parametrize("jobs_per_pass", [2, 100])
+def test_a_short_staffed_depot_does_the_most_urgent_work_that_fits(spark, jobs_per_pass):
+    alerts = [("north", 1, 28.4), ("north", 5, 28.4), ("south", 2, 27.6), ("on the way", 3, 28.1), ("last", 4, 28.2)]
+    alerts += [("mirrored", 1, -28.0), ("lost", 1, None)]
+    plan = small_plan(spark, alerts, [300], Staffing(jobs_per_pass=jobs_per_pass))
+    assert rows_of(plan, "LocationID", "Job_Rank", "DriveMinutes", "Unplanned") == [
+        ("last", None, None, "no_time"),
+        ("lost", None, None, "no_position"),
+        ("mirrored", None, None, "no_depot_in_reach"),
+        ("north", 1, 67, None),
+        ("north", 1, 67, None),
+        ("on the way", 2, 51, None),
+        ("south", None, None, "no_time"),
     ]
 
 
-def test_no_crew_drives_to_a_well_where_another_is_at_work(spark):
-    jobs = [("busy", 1), ("busy", 2), ("quiet", 5), ("quiet", 5)]
-    detail = frame(spark, DETAIL, [{"Corp_ID": well, "Priority_Level": level} for well, level in jobs])
-    plan = crew_day_plan(detail, SHIFT_START, Staffing(shift_minutes=180))
-    assert len(set(rows_of(plan, "LocationID", "Crew"))) == 2
+def test_no_well_is_shared_between_territories_or_crews(spark):
+    alerts = [("busy", 1, 28.01), ("busy", 2, 28.01), ("busy", 3, 28.01), ("quiet", 5, 28.02)]
+    plan = small_plan(spark, alerts, [600, 600], Staffing(crews_per_territory=1))
+    assert set(rows_of(plan, "LocationID", "Territory", "Crew")) == {
+        ("busy", "North / Operations / 1-1", 0),
+        ("quiet", "North / Operations / 1-2", 1),
+    }

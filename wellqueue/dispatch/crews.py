@@ -1,145 +1,163 @@
-"""Share the day's alerts among crews and fit them into shifts.
+"""Share the day's jobs among the crews on the roster and fit them into their shifts.
 
-Each team's alerts in an area are cut, along its routes, into territories of bounded size, and all
-territories are planned in parallel. In each, the crew that is free first takes the next job: another at
-the well where it stands, or else the nearest of the most urgent level at a well where no crew is, provided
-it ends within the shift.
+A team's crews and jobs at a depot are divided into territories of a few crews and neighbouring routes, all of which
+are planned in parallel. A job is all that the team has to do at one well, so no well lies in two territories. Most
+urgent first, each job is inserted where it adds the least driving, provided that crew is still back at the depot by
+the end of its shift.
 """
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime, time
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wellqueue.alerts.layouts import FEED, feed_columns
-from wellqueue.alerts.rules import DEFAULT_RULES
 from wellqueue.dispatch.driving import metres
+from wellqueue.dispatch.jobs import usable_crews
 from wellqueue.functions.ladders import first_match, urgency
 from wellqueue.functions.times import instant
-from wellqueue.operators.ranking import number_rows
+from wellqueue.operators.joins import join_null_safe, look_up
+from wellqueue.operators.ranking import number_rows, running_totals
+from wellqueue.scratch import materialize
 from wellqueue.shipping import ship_by_value
-from wellqueue.sources.schemas import INT, schema_of
+from wellqueue.sources.schemas import INT, LONG, schema_of
 
 ship_by_value(__name__)
 
-# Planning assumptions for the minutes spent on site; the sources record no job durations.
-JOB_MINUTES = {
-    DEFAULT_RULES.deferment.label: 60,
-    DEFAULT_RULES.work_order.label: 90,
-    DEFAULT_RULES.flood.label: 30,
-    DEFAULT_RULES.cumulative_deferment.label: 120,
-    DEFAULT_RULES.inspection.label: 45,
-    DEFAULT_RULES.rtu.label: 45,
-}
-
-SLOT = schema_of(crew=INT, Job_Rank=INT, DriveMinutes=INT, start_minute=INT)
+BASE = ["area", "grouper", "depot_id"]
+TERRITORY = [*BASE, "part"]
+SLOT = schema_of(crew_id=LONG, stop=INT, drive_minutes=INT, start_minute=LONG, spare_minutes=LONG)
 
 
 @dataclass(frozen=True)
 class Staffing:
-    """How crews work. Without ``max_crews`` a territory gets as many crews as its jobs need.
-
-    ``longest_drive_minutes`` is the time to cross a territory: a position further off than that is taken
-    to be mistyped. ``usual_drive_minutes`` applies to a crew's first job and wherever a position is missing.
-    """
+    """How fast crews drive, and how many plan together. ``jobs_per_pass`` bounds a task and changes no plan."""
 
-    shift_minutes: int = 600
-    job_minutes: Mapping[str, int] = field(default_factory=JOB_MINUTES.copy)
-    other_job_minutes: int = 60
     speed_kmh: float = 40
-    usual_drive_minutes: int = 20
-    longest_drive_minutes: int = 120
-    jobs_per_territory: int = 200
-    max_crews: int | None = None
+    crews_per_territory: int = 16
+    jobs_per_pass: int = 20_000
 
 
-def crew_day_plan(detail: DataFrame, shift_start: datetime, staffing: Staffing | None = None) -> DataFrame:
-    """The dispatch feed with ``Job_Rank`` and ``JobTime`` (hours on site) filled, and each job's crew and start.
+def crew_day_plan(
+    detail: DataFrame, jobs: DataFrame, crews: DataFrame, day: date, staffing: Staffing = Staffing()
+) -> DataFrame:
+    """The dispatch feed with each alert's crew, place in its tour (``Job_Rank``) and time of arrival.
 
-    Every alert keeps its row. One that no crew has time for has no crew, rank or start.
+    ``jobs`` is `jobs.dispatch_jobs`. The alerts of one job share its slot and its hours on site (``JobTime``). Every
+    alert keeps its row; one without a crew gives the reason in ``Unplanned``.
     """
-    staffing = staffing or Staffing()
-    minutes = first_match((F.col("Priority") == label, length) for label, length in staffing.job_minutes.items())
-    jobs = detail.withColumns(
-        {"minutes": F.coalesce(minutes, F.lit(staffing.other_job_minutes)), "urgency": urgency("Priority_Level")}
+    jobs = materialize(jobs)
+    roster = _divide_crews(crews, staffing)
+    queued = materialize(_divide_jobs(jobs, roster))
+    slots = _plan(queued, roster, staffing).select("corp_id", "grouper", *SLOT.names)
+    placed = queued.select("corp_id", "grouper", "part").join(slots, ["corp_id", "grouper"], "left")
+    reason = first_match(
+        [
+            (F.isnull("grouper"), "no_team"),
+            (F.isnull("latitude"), "no_position"),
+            (F.isnull("depot_id"), "no_depot_in_reach"),
+            (F.isnull("crew_id"), "no_time"),
+        ]
     )
-    along_routes = ["Route", "Corp_ID", "urgency", F.xxhash64(*detail.columns)]
-    jobs = feed_columns(number_rows(jobs, along_routes, "job", by=["Area", "Grouper"])).select(
-        *(name for name in FEED.names if name != "Job_Rank"),
-        "Area",
-        "minutes",
-        "urgency",
-        "job",
-        F.expr(f"(job - 1) DIV {staffing.jobs_per_territory} + 1 AS territory"),
+    start = instant(datetime.combine(day, time.min)) + F.make_dt_interval(secs=F.col("start_minute") * 60)
+    plan = jobs.join(placed, ["corp_id", "grouper"], "left").select(
+        F.col("corp_id").alias("LocationID"),
+        F.col("grouper").alias("Grouper"),
+        (F.col("job_minutes") / 60).alias("JobTime"),
+        F.col("stop").alias("Job_Rank"),
+        F.expr("concat(area, ' / ', grouper, ' / ', depot_id, '-', part + 1) AS Territory"),
+        F.col("crew_id").alias("Crew"),
+        F.col("drive_minutes").alias("DriveMinutes"),
+        start.alias("StartTime"),
+        reason.alias("Unplanned"),
     )
-
-    def plan_territory(territory: pa.Table) -> pa.Table:
-        territory = territory.sort_by("job")
-        slots = _assign(territory, staffing)
-        for name, values in zip(SLOT.names, slots.T, strict=True):
-            territory = territory.append_column(name, pa.array(values, mask=slots[:, 0] == 0))
-        return territory
-
-    territories = jobs.groupBy("Area", "Grouper", "territory")
-    planned = territories.applyInArrow(plan_territory, StructType([*jobs.schema, *SLOT]))
-    crew = "concat(coalesce(Area, 'No area'), ' / ', coalesce(Grouper, 'No team'), ' / ', territory, '-', crew)"
-    return planned.withColumn("JobTime", F.col("minutes") / 60).select(
-        *FEED.names,
-        "Area",
-        F.expr(crew).alias("Crew"),
-        "DriveMinutes",
-        (instant(shift_start) + F.make_dt_interval(mins=F.col("start_minute"))).alias("StartTime"),
-    )
-
-
-@dataclass
-class _Crew:
-    number: int
-    free_at: int = 0
-    jobs_done: int = 0
-    last_job: int | None = None
-
-
-def _assign(jobs: pa.Table, staffing: Staffing) -> np.ndarray:
-    """One row of `SLOT` values for each job, all zero if it is left over."""
-    places = np.column_stack([jobs["Latitude"].to_numpy(), jobs["Longitude"].to_numpy()])
-    _, wells = np.unique(jobs["LocationID"].to_numpy(), return_inverse=True)
-    urgencies, minutes = jobs["urgency"].to_numpy(), jobs["minutes"].to_numpy()
-    slots = np.zeros((len(jobs), len(SLOT)), dtype=np.int32)
-
-    # The crews that are plainly needed set out together, so that urgent jobs are spread over them and start early.
-    most = len(jobs) if staffing.max_crews is None else staffing.max_crews
-    called = min(math.ceil(minutes.sum() / staffing.shift_minutes), most)
-    working = [_Crew(number) for number in range(1, called + 1)]
-    while working and (waiting := slots[:, 0] == 0).any():
-        crew = min(working, key=lambda candidate: candidate.free_at)
-        drives = _drive_minutes(crew.last_job, places, wells, staffing)
-        taken = [wells[other.last_job] for other in working if other is not crew and other.jobs_done]
-        in_time = crew.free_at + drives + minutes <= staffing.shift_minutes
-        fitting = np.flatnonzero(waiting & in_time & ~np.isin(wells, taken))
-        if not fitting.size:
-            working.remove(crew)
-            if not working and crew.jobs_done and called < most:
-                called += 1
-                working.append(_Crew(called))
-            continue
-        job = fitting[np.lexsort((drives[fitting], urgencies[fitting], drives[fitting] > 0))[0]]
-        start = crew.free_at + drives[job]
-        crew.free_at, crew.jobs_done, crew.last_job = start + minutes[job], crew.jobs_done + 1, job
-        slots[job] = crew.number, crew.jobs_done, drives[job], start
-    return slots
-
-
-def _drive_minutes(last_job: int | None, places: np.ndarray, wells: np.ndarray, staffing: Staffing) -> np.ndarray:
-    """Whole minutes from a crew's last job to every job; zero only at the same well."""
-    if last_job is None:
-        return np.full(len(wells), staffing.usual_drive_minutes)
-    exact = metres(places[last_job], places) / 1000 / staffing.speed_kmh * 60
-    drives = np.nan_to_num(np.ceil(exact).clip(1, staffing.longest_drive_minutes), nan=staffing.usual_drive_minutes)
-    return np.where(wells == wells[last_job], 0, drives).astype(int)
+    feed = feed_columns(detail).drop("JobTime", "Job_Rank")
+    return join_null_safe(feed, plan, ["LocationID", "Grouper"], "left").select(*FEED.names, *plan.columns[4:])
+
+
+def _divide_crews(crews: DataFrame, staffing: Staffing) -> DataFrame:
+    """Deal each depot's crews to its ``parts`` territories in turn."""
+    counted = running_totals(usable_crews(crews).withColumnRenamed("team", "grouper"), ["crew_id"], {"n": F.lit(1)}, BASE)
+    dealt = counted.withColumn("parts", F.ceil(F.col("total_n") / staffing.crews_per_territory))
+    shifts = ["crew_id", "shift_start_minute", "shift_minutes"]
+    return materialize(dealt.selectExpr(*BASE, "(running_n - 1) % parts AS part", "parts", *shifts))
+
+
+def _divide_jobs(jobs: DataFrame, roster: DataFrame) -> DataFrame:
+    """Give each territory an equal share of its depot's work, route by route, and number its jobs by urgency."""
+    covered = look_up(jobs.where("depot_id IS NOT NULL"), roster.select(*BASE, "parts").distinct(), BASE)
+    summed = running_totals(covered, ["route", "latitude", "corp_id"], {"work": F.col("job_minutes")}, BASE)
+    parted = summed.withColumn("part", F.expr("(running_work - job_minutes) * parts DIV total_work"))
+    numbered = number_rows(parted, [urgency("top_level"), F.desc("alerts"), "depot_m", "corp_id"], "turn", TERRITORY)
+    return numbered.select(*TERRITORY, "corp_id", "turn", "job_minutes", "latitude", "longitude", "depot_position")
+
+
+def _plan(queued: DataFrame, roster: DataFrame, staffing: Staffing) -> DataFrame:
+    """The jobs that get a `SLOT`. Each pass hands a territory its tours so far and its next jobs in turn."""
+    schema = StructType([*queued.schema, *SLOT])
+    slot_types = to_arrow_schema(SLOT)
+
+    def extend(jobs: pa.Table, crews: pa.Table) -> pa.Table:
+        return _extend_tours(jobs.sort_by("turn"), crews.sort_by("crew_id"), staffing.speed_kmh, slot_types)
+
+    # Crews of one depot can disagree on where it is. The position that drew its first job is near the wells.
+    depots = queued.where("turn = 1").select(*TERRITORY, "depot_position.*")
+    based = materialize(roster.join(depots, TERRITORY))
+    planned, done, waiting = queued.limit(0).to(schema), 0, queued
+    while not waiting.isEmpty():
+        done += staffing.jobs_per_pass
+        offered = planned.unionByName(waiting.where(F.col("turn") <= done), allowMissingColumns=True)
+        planned = materialize(offered.groupBy(*TERRITORY).cogroup(based.groupBy(*TERRITORY)).applyInArrow(extend, schema))
+        shifts = based.join(planned.select("crew_id", "spare_minutes").distinct(), "crew_id", "left")
+        room = shifts.groupBy(*TERRITORY).agg(F.max(F.coalesce("spare_minutes", "shift_minutes")).alias("room"))
+        waiting = look_up(queued.where(F.col("turn") > done), room, TERRITORY).where("job_minutes <= room").drop("room")
+    return planned
+
+
+def _extend_tours(jobs: pa.Table, crews: pa.Table, speed_kmh: float, slot_types: pa.Schema) -> pa.Table:
+    """Insert the jobs without a crew into the tours that the others form, and return all that have a slot."""
+    # The depot is the last place, so that -1 stands for it in a tour.
+    places = np.column_stack([[*jobs[axis].to_numpy(), crews[axis][0].as_py()] for axis in ("latitude", "longitude")])
+    minutes, owners, stops = jobs["job_minutes"].to_numpy(), jobs["crew_id"].to_pylist(), jobs["stop"].to_pylist()
+    shifts = {crew["crew_id"]: crew for crew in crews.to_pylist()}
+
+    def drives(start: int, ends: list[int] | int) -> np.ndarray:
+        return np.ceil(metres(places[start], places[ends]) * 60 / (1000 * speed_kmh)).astype(int)
+
+    def measure(crew: int) -> tuple[np.ndarray, int]:
+        legs = np.array(list(map(drives, tours[crew], tours[crew][1:])))
+        return legs, shifts[crew]["shift_minutes"] - legs.sum() - minutes[tours[crew][1:-1]].sum()
+
+    tours = {crew: [-1, -1] for crew in shifts}
+    for _, job in sorted((stop, job) for job, stop in enumerate(stops) if stop):
+        tours[owners[job]].insert(-1, job)
+    measured = {crew: measure(crew) for crew in shifts}
+    for job in (job for job, stop in enumerate(stops) if not stop):
+        offers = []
+        for crew, (legs, spare) in measured.items():
+            if spare >= minutes[job]:
+                reach = drives(job, tours[crew])
+                detours = reach[:-1] + reach[1:] - legs
+                if detours.min() + minutes[job] <= spare:
+                    # Of equal detours the last is taken, which leaves more urgent jobs in front.
+                    offers.append((detours.min(), crew, len(detours) - detours[::-1].argmin()))
+        if offers:
+            _, crew, place = min(offers)
+            tours[crew].insert(place, job)
+            measured[crew] = measure(crew)
+
+    taken, slots = [], []
+    for crew, (legs, spare) in measured.items():
+        clock = shifts[crew]["shift_start_minute"]
+        for stop, (job, leg) in enumerate(zip(tours[crew][1:-1], legs, strict=False), start=1):
+            taken.append(job)
+            slots.append(dict(zip(slot_types.names, (crew, stop, leg, clock + leg, spare), strict=True)))
+            clock += leg + minutes[job]
+    kept = jobs.drop_columns(slot_types.names).take(pa.array(taken, pa.int64()))
+    filled = pa.Table.from_pylist(slots, slot_types)
+    return pa.table([*kept.columns, *filled.columns], [*kept.column_names, *filled.column_names])

@@ -1,14 +1,16 @@
-"""The dispatchers' views of one morning's alerts, run on an extract."""
+"""The dispatchers' views of the alerts, run on an extract."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellqueue.alerts.inputs import RawTables
 from wellqueue.alerts.runs import DEFAULT_RUN_TIME, RunRange
-from wellqueue.dispatch import crews, tours, visits, workload
+from wellqueue.dispatch import crews, follow_up, jobs, tours, visits, workload
+from wellqueue.facts.production import read_volumes
+from wellqueue.plans.backfill import whole_history
 from wellqueue.plans.queries import daily_priorities
-
-BRIEFING = timedelta(hours=1)
+from wellqueue.sources.extract import read_table
 
 
 def alert_changes(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -18,9 +20,19 @@ def alert_changes(spark: SparkSession, data_dir: str, run_time: datetime = DEFAU
 
 
 def alert_ages(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """On how many of the last five mornings in a row each of the day's alerts was raised, to find neglected ones."""
-    runs = RunRange(run_time - timedelta(days=4), run_time)
-    return workload.alert_ages(daily_priorities(spark, data_dir, runs), run_time.date())
+    """On how many mornings in a row each of the day's alerts was raised, to find neglected ones."""
+    return follow_up.alert_ages(_alert_days(spark, data_dir, run_time), run_time.date())
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Every alert of the whole history: whether a crew came that day, and how the well's gas changed afterwards."""
+    days, arrivals = _alert_days(spark, data_dir, run_time), read_table(spark, data_dir, "alert_visits")
+    return follow_up.alert_outcomes(days, arrivals, read_volumes(spark, data_dir))
+
+
+def alert_response_times(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """How long alerts wait for a visit, by family and level, to tell whether crews follow the priorities."""
+    return follow_up.alert_response_times(alert_outcomes(spark, data_dir, run_time), run_time.date())
 
 
 def team_workload(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -45,10 +57,31 @@ def route_visit_order(spark: SparkSession, data_dir: str, run_time: datetime = D
     return tours.route_visit_order(_visits(spark, data_dir, run_time))
 
 
+def job_time_estimates(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The minutes on site that each well's alerts of one family will take, going by recorded visits."""
+    detail = daily_priorities(spark, data_dir, run_time)
+    return jobs.job_time_estimates(detail, read_table(spark, data_dir, "alert_visits"), run_time)
+
+
+def dispatch_jobs(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The day's alerts as timed jobs, each with the nearest depot that staffs its team, if one is in reach."""
+    return _jobs(daily_priorities(spark, data_dir, run_time), data_dir, run_time).drop("route", "depot_position")
+
+
 def crew_day_plan(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """The dispatch feed shared among crews whose shifts start an hour after the run."""
-    return crews.crew_day_plan(daily_priorities(spark, data_dir, run_time), run_time + BRIEFING)
+    """The dispatch feed shared among the crews on the roster, within their shifts."""
+    detail, roster = daily_priorities(spark, data_dir, run_time), read_table(spark, data_dir, "crews")
+    return crews.crew_day_plan(detail, _jobs(detail, data_dir, run_time), roster, run_time.date())
 
 
 def _visits(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
     return visits.well_visits(daily_priorities(spark, data_dir, run_time))
+
+
+def _alert_days(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
+    return follow_up.alert_days(whole_history(spark, RawTables.in_folder(data_dir), run_time))
+
+
+def _jobs(detail: DataFrame, data_dir: str, run_time: datetime) -> DataFrame:
+    arrivals, roster = (read_table(detail.sparkSession, data_dir, name) for name in ("alert_visits", "crews"))
+    return jobs.dispatch_jobs(detail, jobs.job_time_estimates(detail, arrivals, run_time), roster)

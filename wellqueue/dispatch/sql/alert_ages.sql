@@ -1,5 +1,5 @@
 WITH RECURSIVE mornings AS MATERIALIZED (
-    SELECT corp_id, priority, run_date, min(priority_level) AS level FROM {{priority_history_backfill}} GROUP BY ALL
+    SELECT corp_id, priority, run_date, top_level AS level FROM {{alert_days}}
 ), unbroken AS (
     SELECT * FROM mornings WHERE run_date = {{run_time}}::DATE
     UNION ALL

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wellqueue.alerts.runs import RUN_DATE
 from wellqueue.functions.ladders import LEAST_URGENT, first_match, urgency
 from wellqueue.functions.measures import deferment, total
-from wellqueue.operators.calendar_windows import spell_id
 
 
 def team_workload(detail: DataFrame) -> DataFrame:
@@ -48,27 +47,3 @@ def alert_changes(history: DataFrame, previous: date, current: date) -> DataFram
         ]
     )
     return pairs.withColumn("change_kind", kind.otherwise("unchanged"))
-
-
-def alert_ages(history: DataFrame, today: date) -> DataFrame:
-    """For each well and family with an alert today, how many mornings in a row it has had one and at what levels.
-
-    An alert as old as ``history`` itself may be older still.
-    """
-    alert = ["corp_id", "priority"]
-    return (
-        history.where(F.col(RUN_DATE) <= today)
-        .groupBy(F.col("Corp_ID").alias("corp_id"), F.col("Priority").alias("priority"), RUN_DATE)
-        .agg(F.min("Priority_Level").alias("level"))
-        .withColumn("spell", spell_id(alert, RUN_DATE))
-        .groupBy(*alert, "spell")
-        .agg(
-            F.min(RUN_DATE).alias("first_raised"),
-            F.count("*").alias("mornings"),
-            F.min_by("level", RUN_DATE).alias("first_level"),
-            F.max_by("level", RUN_DATE).alias("current_level"),
-            (F.max(RUN_DATE) == today).alias("is_open"),
-        )
-        .where("is_open")
-        .drop("spell", "is_open")
-    )

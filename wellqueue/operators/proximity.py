@@ -7,7 +7,7 @@ as an ``id`` and a ``position``.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +29,11 @@ MIN_CLUSTER_RADIUS_M = 15
 AXES = ("x", "y", "z")
 
 
-def nearest_within(probes: DataFrame, targets: DataFrame, radius_m: int) -> DataFrame:
+def nearest_within(probes: DataFrame, targets: DataFrame, radius_m: int, by: Sequence[str] = ()) -> DataFrame:
     """For each probe: how many other targets are ``nearby``, the ``nearest`` of them and its ``distance_m``.
 
     Equally near targets go by the smallest id. A point that is both probe and target does not find itself.
+    Only points that agree in the columns ``by`` can find each other.
     """
     # A target up to a metre beyond the bound can still tie once rounded. The rest only count, and need no sorting.
     contends = F.expr("target != probe AND (bound IS NULL OR chord <= bound + 1)")
@@ -42,7 +43,7 @@ def nearest_within(probes: DataFrame, targets: DataFrame, radius_m: int) -> Data
         return pairs.groupBy("probe", contender.alias("contender")).agg(F.sum("weight").alias("weight"))
 
     summary = (
-        _search(probes, targets, radius_m, tally, find_nearest=True)
+        _search(probes, targets, radius_m, tally, find_nearest=True, by=by)
         .groupBy(F.col("probe").alias("id"))
         .agg(F.sum("weight").alias("in_reach"), F.min("contender").alias("best"))
     )
@@ -66,7 +67,12 @@ def with_cluster(points: DataFrame, radius_m: int) -> DataFrame:
 
 
 def _search(
-    probes: DataFrame, targets: DataFrame, radius_m: int, condense: Callable[[DataFrame], DataFrame], find_nearest: bool
+    probes: DataFrame,
+    targets: DataFrame,
+    radius_m: int,
+    condense: Callable[[DataFrame], DataFrame],
+    find_nearest: bool,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """``condense`` of rows that each account for ``weight`` targets in reach of ``probe``, ``target`` among them.
 
@@ -75,7 +81,8 @@ def _search(
     is at most ``bound`` away. All lengths are straight lines through the Earth.
     """
     reach = 2 * EARTH_RADIUS_M * math.sin((radius_m + 0.5) / (2 * EARTH_RADIUS_M))
-    point = cartesian(F.col("position"))
+    # Each group has a grid of its own, told apart by a fourth coordinate of its cubes.
+    point = cartesian(F.col("position")).withField("grid", F.xxhash64(*by) if by else F.expr("0L"))
     visits = probes.select(F.col("id").alias("probe"), point.alias("probe_at"), F.lit(False).alias("counted"))
     visits = visits.withColumn("bound", F.lit(None).cast("double"))
     visits = visits.withColumn("parent", F.explode(_surrounding_cubes(F.col("probe_at"), radius_m)))
@@ -166,11 +173,12 @@ def _grid(point: Column, radius_m: int) -> list[Column]:
 
 
 def _cube(radius_m: int, depth: int) -> Column:
-    return F.array(*(F.floor(coordinate * 2**depth) for coordinate in _grid(F.col("target_at"), radius_m)))
+    point = F.col("target_at")
+    return F.array(*(F.floor(coordinate * 2**depth) for coordinate in _grid(point, radius_m)), point["grid"])
 
 
 def _surrounding_cubes(point: Column, radius_m: int) -> Column:
-    corner = F.array(*(F.floor(coordinate - 0.5) for coordinate in _grid(point, radius_m)))
+    corner = F.array(*(F.floor(coordinate - 0.5) for coordinate in _grid(point, radius_m)), point["grid"])
     return F.transform(
         F.expr("sequence(0, 7)"), lambda octant: F.transform(corner, lambda start, axis: start + F.getbit(octant, axis))
     )
