@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir
-from wellqueue.alerts.runs import DEFAULT_RUN_TIME, RUN_DATE, RunRange
+from wellqueue.alerts.inputs import RawTables
+from wellqueue.alerts.runs import DEFAULT_RUN_TIME, RUN_DATE
 from wellqueue.definitions import expand
+from wellqueue.dispatch.follow_up import FOLLOW_UP_DAYS
 from wellqueue.facts.production import read_judged_history, read_volumes
 from wellqueue.models import alert_value, chances, forecast, queries, wording
 from wellqueue.models.behaviour import SHARES
-from wellqueue.plans.queries import daily_priorities
+from wellqueue.plans.backfill import whole_history
+from wellqueue.scratch import materialize
 from wellqueue.sources.extract import read_tables
 
 # For each model: the SQL of everything but its prediction, and the range of the prediction.
@@ -158,16 +161,18 @@ def test_four_clusters_explain_most_of_the_spread(spark, sample):
 
 
 def test_ranking_by_value_finds_more_gas_than_ranking_by_level(spark, field):
-    morning = DEFAULT_RUN_TIME - timedelta(days=alert_value.HORIZON_DAYS)
-    runs = RunRange(morning - queries.ALERT_HISTORY, morning)
-    losses = alert_value.weekly_losses(read_judged_history(spark, field))
-    ranked = alert_value.alert_value_ranking(daily_priorities(spark, field, runs), losses, morning.date())
-    outcomes = losses.where(F.col(RUN_DATE) == morning.date())
-    alerts = ranked.join(outcomes, "corp_id", "left").toArrow().to_pandas().sort_values("value_rank")
-
-    def found_in_first_visits(*order):
-        return alerts.sort_values(list(order)).drop_duplicates("corp_id").head(300).coming_loss.sum()
-
-    assert alerts.value_rank.tolist() == list(range(1, len(alerts) + 1))
-    assert alerts.recoverable_gas.is_monotonic_decreasing
-    assert found_in_first_visits("value_rank") > 1.2 * found_in_first_visits("priority_level", "corp_id")
+    history = whole_history(spark, RawTables.in_folder(field), DEFAULT_RUN_TIME)
+    cases = alert_value.visit_cases(history, *read_tables(spark, field, "alert_visits"), read_judged_history(spark, field))
+    first_held_out = DEFAULT_RUN_TIME.date() - timedelta(days=28)
+    scored = alert_value.with_recoverable_gas(materialize(cases), first_held_out)
+    alerts = scored.where(F.col(RUN_DATE) >= first_held_out).toArrow().to_pandas().dropna(subset="gas_gain")
+
+    def daily_gain_from_a_visit(order, ascending):
+        first = alerts.sort_values([order, "corp_id"], ascending=ascending).groupby(RUN_DATE).head(300)
+        return first[first.visited].gas_gain.mean() - first[~first.visited].gas_gain.mean(), first.recoverable_gas.mean()
+
+    by_value, promised = daily_gain_from_a_visit("recoverable_gas", ascending=False)
+    assert alerts[RUN_DATE].nunique() > 20
+    assert by_value > 1.2 * daily_gain_from_a_visit("top_level", ascending=True)[0]
+    assert by_value > daily_gain_from_a_visit("gas_at_stake", ascending=False)[0]
+    assert by_value * FOLLOW_UP_DAYS == pytest.approx(promised, rel=0.25)

@@ -1,21 +1,23 @@
 """Forecast each well's gas a week ahead.
 
 A well either carries on as it is now or returns to its usual rate. How far to trust the one or the other
-is learnt over the whole field, for each condition of a well and each day ahead, by forecasting the weeks
+is learnt over the whole field, for each condition of a well and each day ahead, by forecasting all weeks
 before the last known day and keeping the mixture with the least absolute error.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellqueue.functions.ladders import first_match
 from wellqueue.scratch import materialize
 
 HORIZON_DAYS = 7
-USUAL_DAYS = 28
-TRIAL_WEEKS = 3
+# A week's days, counted back from its last.
+WEEKDAYS = range(HORIZON_DAYS - 1, -1, -1)
+# A well's usual rate is this quantile of the days on which it flowed in the last weeks.
+USUAL_WEEKS, USUAL_QUANTILE = 4, 0.6
 MIXTURES = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
 
 # Shares of the usual rate beyond which a day counts as low or as a spike.
@@ -49,24 +51,42 @@ def gas_week_forecast(volumes: DataFrame, last_known_day: date) -> DataFrame:
 
 
 def _weekly_views(volumes: DataFrame, last_known_day: date) -> DataFrame:
-    """Each well as it looked on the last known day and at the end of each trial week, and the week that followed."""
-    days_ahead = F.datediff("production_date", F.lit(last_known_day)) + F.col("weeks_back") * HORIZON_DAYS
-    following = ", ".join(f"max(gas) FILTER (WHERE ahead = {day})" for day in range(1, HORIZON_DAYS + 1))
-    return (
-        volumes.where("gas IS NOT NULL")
-        .withColumn("weeks_back", F.explode(F.expr(f"sequence(0, {TRIAL_WEEKS})")))
-        .withColumn("ahead", days_ahead)
+    """Each well as it looked on the last known day and at the end of each earlier week, and the week that followed."""
+    days_back = F.datediff(F.lit(last_known_day), "production_date")
+    days = volumes.where(F.col("gas").isNotNull() & (days_back >= -HORIZON_DAYS))
+    own_week = F.floor(days_back / HORIZON_DAYS)
+    # A well's first day also opens the last known week, in which it may have reported nothing.
+    is_first = F.row_number().over(Window.partitionBy("corp_id").orderBy("production_date")) == 1
+    opened = days.withColumn("weeks", F.array_compact(F.array(own_week, F.when(is_first, 0))))
+    by_weekday = (F.max(F.when(days_back == F.col("weeks_back") * HORIZON_DAYS + back, F.col("gas"))) for back in WEEKDAYS)
+    weeks = (
+        opened.withColumn("weeks_back", F.explode("weeks"))
         .groupBy("corp_id", "weeks_back")
-        .agg(
-            F.expr("avg(gas) FILTER (WHERE ahead <= 0) AS baseline_gas"),
-            F.expr(f"percentile(gas, 0.6) FILTER (WHERE gas > 0 AND ahead BETWEEN {1 - USUAL_DAYS} AND 0) AS usual"),
-            F.expr("max_by(gas, ahead) FILTER (WHERE ahead <= 0) AS current"),
-            F.expr("max(gas) FILTER (WHERE ahead BETWEEN -1 AND 0) AS two_day_high"),
-            F.expr("max(gas) FILTER (WHERE ahead BETWEEN -6 AND 0) AS week_high"),
-            F.expr(f"array({following}) AS following"),
-        )
-        .where("baseline_gas IS NOT NULL")
+        .agg(F.array(*by_weekday).alias("week"))
+        .withColumn("known", F.array_compact("week"))
+    )
+    in_order = Window.partitionBy("corp_id").orderBy(-F.col("weeks_back"))
+    week_sum = F.aggregate("known", F.lit(0.0), lambda so_far, gas: so_far + gas)
+    recent = F.flatten(F.collect_list("known").over(in_order.rangeBetween(1 - USUAL_WEEKS, 0)))
+    views = weeks.select(
+        "corp_id",
+        "weeks_back",
+        F.try_divide(F.sum(week_sum).over(in_order), F.sum(F.size("known")).over(in_order)).alias("baseline_gas"),
+        F.sort_array(F.filter(recent, lambda gas: gas > 0)).alias("flowing"),
+        F.last(F.try_element_at("known", F.lit(-1)), ignorenulls=True).over(in_order).alias("current"),
+        F.array_max(F.slice("week", -2, 2)).alias("two_day_high"),
+        F.array_max("week").alias("week_high"),
+        F.first("week").over(in_order.rangeBetween(1, 1)).alias("following"),
     )
+    usable = views.where("weeks_back >= 0 AND baseline_gas IS NOT NULL")
+    return usable.withColumn("usual", _quantile(F.col("flowing"), USUAL_QUANTILE)).drop("flowing")
+
+
+def _quantile(ordered: Column, share: float) -> Column:
+    """Interpolated within a sorted array; null if that is empty."""
+    place = (F.size(ordered) - 1) * share
+    below, above = (F.get(ordered, index.cast("int")) for index in (F.floor(place), F.ceil(place)))
+    return below + (above - below) * (place - F.floor(place))
 
 
 def _cases(views: DataFrame) -> DataFrame:
@@ -76,6 +96,6 @@ def _cases(views: DataFrame) -> DataFrame:
     return (
         views.withColumn("usual", F.coalesce(usual, current))
         .withColumn("condition", F.concat_ws(" for ", state, since))
-        .select("*", F.posexplode("following").alias("index", "actual_gas"))
-        .withColumn("days_ahead", F.col("index") + 1)
+        .withColumn("days_ahead", F.explode(F.expr(f"sequence(1, {HORIZON_DAYS})")))
+        .withColumn("actual_gas", F.element_at("following", F.col("days_ahead")))
     )

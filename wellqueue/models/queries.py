@@ -5,17 +5,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellqueue.alerts.runs import DEFAULT_RUN_TIME, RunRange
+from wellqueue.alerts.inputs import RawTables
+from wellqueue.alerts.runs import DEFAULT_RUN_TIME
 from wellqueue.facts.production import judged_history, read_judged_history, read_volumes
 from wellqueue.functions.times import instant
 from wellqueue.models import alert_value, behaviour, chances, forecast, trends, wording
-from wellqueue.plans.queries import daily_priorities
+from wellqueue.plans.backfill import whole_history
 from wellqueue.sources.extract import read_table, read_tables
 
 HELD_OUT = timedelta(days=21)
 # Long enough to hold a storm whose outcome is known.
 HELD_OUT_FOR_FLOODS = timedelta(days=31)
-ALERT_HISTORY = timedelta(days=14)
 
 
 def decline_curve_fit(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -61,9 +61,8 @@ def well_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_value_ranking(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """The day's alerts in one ranking by recoverable gas, learnt from the runs of the past two weeks."""
-    runs = RunRange(run_time - ALERT_HISTORY, run_time)
-    daily_gas, clean_averages = read_tables(spark, data_dir, "daily_gas", "clean_averages")
+    """The day's alerts in one ranking by the gas a visit would recover, learnt from all past alerts and visits."""
+    daily_gas, clean_averages, visits = read_tables(spark, data_dir, "daily_gas", "clean_averages", "alert_visits")
     known_days = judged_history(daily_gas.where(F.col("loaded_at") <= instant(run_time)), clean_averages)
-    losses = alert_value.weekly_losses(known_days)
-    return alert_value.alert_value_ranking(daily_priorities(spark, data_dir, runs), losses, run_time.date())
+    history = whole_history(spark, RawTables.in_folder(data_dir), run_time)
+    return alert_value.alert_value_ranking(history, visits, known_days, run_time.date())
