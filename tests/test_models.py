@@ -162,14 +162,16 @@ def test_four_clusters_explain_most_of_the_spread(spark, sample):
 
 def test_ranking_by_value_finds_more_gas_than_ranking_by_level(spark, field):
     history = whole_history(spark, RawTables.in_folder(field), DEFAULT_RUN_TIME)
-    cases = alert_value.visit_cases(history, *read_tables(spark, field, "alert_visits"), read_judged_history(spark, field))
+    (visits,) = read_tables(spark, field, "alert_visits")
+    cases = alert_value.visit_cases(history, visits, read_judged_history(spark, field))
     first_held_out = DEFAULT_RUN_TIME.date() - timedelta(days=28)
     scored = alert_value.with_recoverable_gas(materialize(cases), first_held_out)
     alerts = scored.where(F.col(RUN_DATE) >= first_held_out).toArrow().to_pandas().dropna(subset="gas_gain")
 
     def daily_gain_from_a_visit(order, ascending):
         first = alerts.sort_values([order, "corp_id"], ascending=ascending).groupby(RUN_DATE).head(300)
-        return first[first.visited].gas_gain.mean() - first[~first.visited].gas_gain.mean(), first.recoverable_gas.mean()
+        gains = first.groupby("visited").gas_gain.mean()
+        return gains[True] - gains[False], first.recoverable_gas.mean()
 
     by_value, promised = daily_gain_from_a_visit("recoverable_gas", ascending=False)
     assert alerts[RUN_DATE].nunique() > 20

@@ -94,7 +94,8 @@ def test_decimal_api_numbers_and_local_dates_load(spark, tmp_path):
 
 def test_a_fraction_is_not_read_as_a_whole_number(spark):
     rows = frame(spark, "text string, number double", [("2.9", 2.9), ("3.0", 3.0), ("1e99", nan)])
-    assert rows_of(conform(rows, schema_of(text=INT, number=INT), parse_text=True)) == [(None, None), (None, None), (3, 3)]
+    whole = conform(rows, schema_of(text=INT, number=INT), parse_text=True)
+    assert rows_of(whole) == [(None, None), (None, None), (3, 3)]
 
 
 def test_a_missing_column_or_a_wrong_type_is_refused(spark):

@@ -59,7 +59,8 @@ def load(well, number, gas, hours_late=0):
 
 
 def coding(well, when, status="Producing", action="No Action"):
-    return {"apinumber": api(well), "choke_status_date": when, "choke_status_type": status, "choke_status_action": action}
+    recorded = {"choke_status_date": when, "choke_status_type": status, "choke_status_action": action}
+    return {"apinumber": api(well), **recorded}
 
 
 def change(order, when, status, well="A", **more):
@@ -71,7 +72,8 @@ def inspection(well, number):
 
 
 def visit(well, arrived, minutes=30, priority="Deferment"):
-    return {"corp_id": well, "priority": priority, "arrived_at": arrived, "left_at": arrived + timedelta(minutes=minutes)}
+    left = arrived + timedelta(minutes=minutes)
+    return {"corp_id": well, "priority": priority, "arrived_at": arrived, "left_at": left}
 
 
 def field(wells, **more):
@@ -87,7 +89,8 @@ def test_alerts_that_are_new_cleared_escalated_eased_and_unchanged(run):
         change(1, when, "In Progress", "E", created_date=day(29), work_order_priority_level=level)
         for when, level in ((at(30, 6), 1), (at(31, 6), 2))
     ]
-    assert run("alert_changes", **field("ABCDE"), daily_gas=gas, site_inspections=visits, work_order_changes=orders) == [
+    logs = {"daily_gas": gas, "site_inspections": visits, "work_order_changes": orders}
+    assert run("alert_changes", **field("ABCDE"), **logs) == [
         ("A", "Site Inspection", 0, 1, None, 5, "new"),
         ("B", "Site Inspection", 1, 1, 5, 4, "escalated"),
         ("C", "Deferment", 1, 0, 5, None, "cleared"),
@@ -134,10 +137,12 @@ def test_three_usable_visits_make_a_wells_own_estimate(run):
 
 
 def test_a_job_goes_to_the_nearest_depot_of_its_own_team_and_area(run):
-    shift = {"area": "North", "team": "Operations", "depot_longitude": 0.0, "shift_start_minute": 0, "shift_minutes": 60}
+    shift = {"area": "North", "team": "Operations", "depot_longitude": 0.0}
+    shift |= {"shift_start_minute": 0, "shift_minutes": 60}
     unfit = ({"team": "Engineering"}, {"area": "South"}, {"shift_minutes": 0}, {"shift_start_minute": None})
     crews = [shift | {"depot_id": 1, "depot_latitude": 28.0} | flaw for flaw in unfit]
-    crews += [shift | {"depot_id": depot, "depot_latitude": north} for depot, north in ((7, 28.2), (9, 28.1), (8, 28.1))]
+    depots = ((7, 28.2), (9, 28.1), (8, 28.1))
+    crews += [shift | {"depot_id": depot, "depot_latitude": north} for depot, north in depots]
     tables = field("AB", area="North", latitude=28.0, longitude=0.0)
     tables["wells"][1]["latitude"] = 27.65
     tables |= {"daily_gas": [load(well, 30, 10.0) for well in "AB"], "site_inspections": [inspection("A", -99)]}

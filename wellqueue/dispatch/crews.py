@@ -82,7 +82,8 @@ def crew_day_plan(
 
 def _divide_crews(crews: DataFrame, staffing: Staffing) -> DataFrame:
     """Deal each depot's crews to its ``parts`` territories in turn."""
-    counted = running_totals(usable_crews(crews).withColumnRenamed("team", "grouper"), ["crew_id"], {"n": F.lit(1)}, BASE)
+    on_duty = usable_crews(crews).withColumnRenamed("team", "grouper")
+    counted = running_totals(on_duty, ["crew_id"], {"n": F.lit(1)}, BASE)
     dealt = counted.withColumn("parts", F.ceil(F.col("total_n") / staffing.crews_per_territory))
     shifts = ["crew_id", "shift_start_minute", "shift_minutes"]
     return materialize(dealt.selectExpr(*BASE, "(running_n - 1) % parts AS part", "parts", *shifts))
@@ -112,7 +113,8 @@ def _plan(queued: DataFrame, roster: DataFrame, staffing: Staffing) -> DataFrame
     while not waiting.isEmpty():
         done += staffing.jobs_per_pass
         offered = planned.unionByName(waiting.where(F.col("turn") <= done), allowMissingColumns=True)
-        planned = materialize(offered.groupBy(*TERRITORY).cogroup(based.groupBy(*TERRITORY)).applyInArrow(extend, schema))
+        territories = offered.groupBy(*TERRITORY).cogroup(based.groupBy(*TERRITORY))
+        planned = materialize(territories.applyInArrow(extend, schema))
         shifts = based.join(planned.select("crew_id", "spare_minutes").distinct(), "crew_id", "left")
         room = shifts.groupBy(*TERRITORY).agg(F.max(F.coalesce("spare_minutes", "shift_minutes")).alias("room"))
         waiting = look_up(queued.where(F.col("turn") > done), room, TERRITORY).where("job_minutes <= room").drop("room")

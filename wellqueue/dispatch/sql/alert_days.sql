@@ -48,7 +48,8 @@ WITH eves AS MATERIALIZED (
            CASE WHEN q >= 0.75 THEN 5 WHEN q >= 0.5 THEN 4 WHEN q >= 0.25 THEN 3 WHEN q > 0 THEN 2 END AS level
     FROM deferring
     UNION ALL
-    SELECT run_date, corp_id, action, loss, 'Work Management', level FROM context JOIN orders USING (run_date, apinumber)
+    SELECT run_date, corp_id, action, loss, 'Work Management', level
+    FROM context JOIN orders USING (run_date, apinumber)
     UNION ALL
     SELECT run_date, corp_id, action, loss, 'Flood Alert',
            1 + (hours >= 24)::INT + (hours >= 48)::INT + (hours >= 72)::INT + (hours >= 96)::INT

@@ -79,6 +79,7 @@ class StatusHistoryStore:
         news = codings.groupBy("apinumber").agg(F.min("choke_status_date").alias("earliest"))
         starts = self.periods.traces(having(codings.select("apinumber"))).select("apinumber", "valid_from", "present")
         # If a stopped merge deleted the preceding period, the well's first trace is a safe start.
-        since = "nvl(max(valid_from) FILTER (WHERE present AND valid_from < earliest), least(min(valid_from), earliest))"
+        preceding = F.expr("max(valid_from) FILTER (WHERE present AND valid_from < earliest)")
+        since = F.coalesce(preceding, F.least(F.min("valid_from"), "earliest"))
         per_well = union_all([look_up(starts, news, ["apinumber"]), news]).groupBy("apinumber", "earliest")
-        return per_well.agg(F.expr(since).alias("since")).drop("earliest")
+        return per_well.agg(since.alias("since")).drop("earliest")

@@ -58,7 +58,8 @@ def _weekly_views(volumes: DataFrame, last_known_day: date) -> DataFrame:
     # A well's first day also opens the last known week, in which it may have reported nothing.
     is_first = F.row_number().over(Window.partitionBy("corp_id").orderBy("production_date")) == 1
     opened = days.withColumn("weeks", F.array_compact(F.array(own_week, F.when(is_first, 0))))
-    by_weekday = (F.max(F.when(days_back == F.col("weeks_back") * HORIZON_DAYS + back, F.col("gas"))) for back in WEEKDAYS)
+    weekday = days_back - F.col("weeks_back") * HORIZON_DAYS
+    by_weekday = (F.max(F.when(weekday == back, F.col("gas"))) for back in WEEKDAYS)
     weeks = (
         opened.withColumn("weeks_back", F.explode("weeks"))
         .groupBy("corp_id", "weeks_back")

@@ -57,7 +57,8 @@ def misplaced_wells(wells: DataFrame, further_than_m: int = 100_000) -> DataFram
     signed = [(F.abs(axis) * sign if sign else F.col(axis)).alias(axis) for axis, sign in zip(AXES, signs, strict=True)]
     is_mirrored = distance_m(position(), F.struct(*signed)) > MIRRORED_BEYOND_M
     righted = listed.withColumn("place", F.when(is_mirrored, F.struct(*signed)).otherwise(position()))
-    coordinates = righted.where("place IS NOT NULL").select("route", "place.*").unpivot("route", AXES, "axis", "degrees")
+    places = righted.where("place IS NOT NULL").select("route", "place.*")
+    coordinates = places.unpivot("route", AXES, "axis", "degrees")
     counts = coordinates.groupBy("route", "axis", "degrees").agg(F.count("*").alias("ties"))
     middles = (
         cumulative_counts(counts, "degrees", ["route", "axis"])
@@ -67,7 +68,9 @@ def misplaced_wells(wells: DataFrame, further_than_m: int = 100_000) -> DataFram
         .select("route", "population", position().alias("middle"))
     )
     is_far = (F.col("distance_m") > further_than_m) & (F.col("population") > 2)
-    problem = first_match([(position().isNull(), "no_position"), (is_mirrored, "wrong_sign"), (is_far, "far_from_route")])
+    problem = first_match(
+        [(position().isNull(), "no_position"), (is_mirrored, "wrong_sign"), (is_far, "far_from_route")]
+    )
     measured = look_up(listed, middles, ["route"]).withColumn("distance_m", distance_m(position(), F.col("middle")))
     return measured.select(*listed.columns, problem.alias("problem"), "distance_m").where("problem IS NOT NULL")
 

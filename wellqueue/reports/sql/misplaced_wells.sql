@@ -8,7 +8,8 @@ WITH listed AS (
 ), righted AS (
     SELECT a.*, a.place IS NOT NULL AND {{distance_m}} > 1000000 AS mirrored, if(mirrored, b.place, a.place) AS meant
     FROM listed a, field,
-         LATERAL (SELECT [coalesce(abs(latitude) * north, latitude), coalesce(abs(longitude) * east, longitude)]) b (place)
+         LATERAL (SELECT [coalesce(abs(latitude) * north, latitude),
+                          coalesce(abs(longitude) * east, longitude)]) b (place)
 ), middles AS (
     SELECT route, count(meant) AS positions, [quantile_disc(meant[1], 0.5), quantile_disc(meant[2], 0.5)] AS place
     FROM righted

@@ -74,7 +74,7 @@ class DerivedTable:
         return only(self.log.read()).groupBy(*self._columns).agg(F.expr("max(version) % 2 = 1 AS present"))
 
     def replace(self, scope: Narrowing, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """Make ``rows`` all that ``scope`` chooses from the table, or from its ``partitions``, writing the difference."""
+        """Put ``rows`` in place of what ``scope`` chooses from the table or its ``partitions``; write what differs."""
         self.log.finish_pending()
         both = union_all([scope(self.log.read(partitions)), rows.select(*self._columns)])
         compared = both.groupBy(*self._columns).agg(

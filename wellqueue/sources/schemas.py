@@ -169,12 +169,11 @@ def conform(
     found = rows.schema
     if found.simpleString() == schema.simpleString():
         return rows
-    return rows.select(
-        *(
-            _convert(source_field(found, declared.name), declared.dataType, parse_text, date_format).alias(declared.name)
-            for declared in schema
-        )
-    )
+    columns = []
+    for declared in schema:
+        field = source_field(found, declared.name)
+        columns.append(_convert(field, declared.dataType, parse_text, date_format).alias(declared.name))
+    return rows.select(*columns)
 
 
 def source_field(found: T.StructType, declared: str) -> T.StructField:
