@@ -57,7 +57,8 @@ def test_odd_rows_get_their_fingerprint_and_group(spark):
 
 def test_the_smallest_id_of_each_group_stays(spark):
     text = prose(3000, 0)
-    docs = documents(spark, [(7, text), (3, text + " end"), (9, text.upper()), (None, text), (5, prose(3000, 1))])
+    rows = [(7, text), (3, text + " end"), (9, text.upper()), (None, text), (5, prose(3000, 1))]
+    docs = documents(spark, rows + rows[:2])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (3,), (5,)]

@@ -68,10 +68,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the smallest of its group. Null ids stay."""
+    """The rows of ``docs``, with all their columns, whose id is the smallest of a group.
+
+    Of the rows that repeat such an id and text, one stays. Rows without an id all stay.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = materialize(groups.where("doc_id > component_id").select("doc_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    fates = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
+    affected = materialize(fates.where("NOT stays OR rows > 1"))
+    same_id = docs["doc_id"] == affected["doc_id"]
+    kept, repeated = docs.join(affected, same_id, "left_anti"), affected.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
