@@ -14,17 +14,23 @@ from wellqueue.llm.url_filter import MarkovModel, filter_urls, fit_url_model, sc
 
 FIRST, SECOND, THIRD = (prose(words, words) for words in (60, 90, 40))
 BODY = (
-    f"<h1>The title</h1>\n<p>{FIRST}</p><h2>Next</h2><p>Fish &amp;\n <b>ch</b>ips &#233; <a href=x>link</a> on<br>and on"
+    f"<h1>The title</h1>\n<p>{FIRST}</p><h2 id=related-work><a href=#related-work>Next</a></h2>"
+    "<p>Fish &amp;\n <b>ch</b>ips &#233; <a href=x>link</a> on<br>and on"
     f"<p>{SECOND}<ul><li>one<li>two</ul><script>write('<p>no</p>')</script><p>{THIRD}</p><p>End.</p>"
 )
-ARTICLE = "\n\n".join(["The title", FIRST, "Next", "Fish & chips é link on and on", SECOND, "one", "two", THIRD, "End."])
+BLOCKS = ["The title", FIRST, "Next", "Fish & chips é link on and on", SECOND, "one", "two", THIRD, "End."]
+ARTICLE = "\n\n".join(BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><div><span>user{seed}</span></div><p>{prose(30, seed)}</p></div>" for seed in range(9))
+MARKUP = (
+    "<p> </p> <div> </div> <div/> <li> <ul> <td> <tr> <h1> </h2> <article> </article> <nav> </nav> <main> <a\thref> "
+    "<br> <br/> <![ ]> <!-- --> <script> </script> & &#x110000; &#xD800; < word longer\ttext"
+).split(" ")
 
 LAYOUTS = {
     "semantic tags": (
         f"<head><title>Site</title><style>p {{}}</style></head><header><h1>Site</h1></header><nav>{LINKS}</nav><main>"
-        f"<article>{BODY}<footer>Filed under tests</footer></article><section>{REMARKS}</section></main>"
+        f"<article class=comments-open>{BODY}{LINKS}<footer>Filed</footer></article><section>{REMARKS}</section></main>"
         f"<aside><p>{prose(70, 1)}</p></aside><form><p>{prose(30, 2)}</p><button>Go</button></form><footer>©</footer>"
     ),
     "named boxes": (
@@ -32,8 +38,8 @@ LAYOUTS = {
         f'<div class="ad">{prose(20, 4)}</div><p hidden>secret</p></div><div id="comments">{REMARKS * 3}</div></div>'
     ),
     "no hints": (
-        f"<div>{LINKS}</div><div><span>Sale</span> <b>now</b></div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div>"
-        f"</div><div>{REMARKS}</div><div>All rights reserved <a href=/>Home</a></div>"
+        f"<div>{LINKS}</div><div><span>Sale</span> <b>now</b></div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}"
+        f"</div></div><div>{REMARKS}</div><div>All rights reserved <a href=/>Home</a></div>"
     ),
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Printed today</table>",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
@@ -64,14 +70,7 @@ def test_the_threshold_lies_halfway_to_the_upper_cluster():
 
 
 @settings(max_examples=500)
-@given(
-    st.lists(
-        st.sampled_from(
-            "<p> </p> <div> </div> <li> <ul> <td> <tr> <h1> </h2> <article> </article> <nav> </nav> <a\thref> <br> <br/> "
-            "<div/> <main> <![ ]> <!-- --> <script> </script> & &#x110000; &#xD800; < word longer\ttext".split(" ")
-        )
-    )
-)
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert all(block == " ".join(block.split()) for block in text.encode().decode().split("\n\n"))
@@ -123,7 +122,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one():
 def test_unseen_urls_are_judged_by_likeness_even_if_few_were_rejected(spark, max_grams):
     def examples(seeds):
         kinds = [(seed, *(("block", "nl") if seed % 10 == 0 else ("allow", "de"))) for seed in seeds]
-        rows = [(f"https://{prose(1, seed, lang)}.test/{prose(3, -seed, lang)}", verdict) for seed, verdict, lang in kinds]
+        rows = [(f"https://{prose(1, at, lang)}.test/{prose(3, -at, lang)}", verdict) for at, verdict, lang in kinds]
         return frame(spark, "url string, verdict string", rows)
 
     model = fit_url_model(examples(range(1500)), max_grams)

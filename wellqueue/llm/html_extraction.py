@@ -6,6 +6,8 @@ rest. Two uses are made of the markup: text in links and in declared page furnit
 and the content is widened or trimmed to the element that encloses it, so that short headings and list items stay.
 """
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,15 +49,16 @@ def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
         return ""
     smoothed = np.log1p(smooth(ratios, sigma))
     is_content = (smoothed >= cluster_threshold(smoothed[ratios > 0])) & (ratios > 0)
-    keep = _regions(page, is_content, plain, allowed) & allowed
-    return "\n\n".join(line.text for line, kept in zip(page.lines, keep, strict=True) if kept and not _is_link(line))
+    keep = _regions(page, is_content, plain, allowed) & allowed & ~_in_link_list(page.lines)
+    return "\n\n".join(line.text for line in compress(page.lines, keep))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """Convolve with a Gaussian kernel, repeating the values at either end."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return np.convolve(values.take(np.arange(-radius, len(values) + radius), mode="clip"), kernel / kernel.sum(), "valid")
+    padded = values.take(np.arange(-radius, len(values) + radius), mode="clip")
+    return np.convolve(padded, kernel / kernel.sum(), "valid")
 
 
 def cluster_threshold(values: np.ndarray) -> float:
@@ -73,7 +76,8 @@ def _in_furniture(page: LineParser, chars: np.ndarray) -> np.ndarray:
     landmarks_before = prefix_sums(_covered(landmarks, len(chars)))
 
     def wraps_page(element: Element) -> bool:
-        return _total(landmarks_before, element) > 0 and _total(chars_before, element) > PLAIN_SHARE * chars_before[-1]
+        is_large = element.tag == "article" or _total(chars_before, element) > PLAIN_SHARE * chars_before[-1]
+        return is_large and _total(landmarks_before, element) > 0
 
     marked = [each for each in page.elements if (each.is_furniture or each.is_header) and not wraps_page(each)]
     in_article = _covered([each for each in page.elements if each.tag in ("article", "main")], len(chars))
@@ -118,8 +122,12 @@ def _regions(page: LineParser, is_content: np.ndarray, plain: np.ndarray, allowe
     return keep
 
 
-def _is_link(line: Line) -> bool:
-    return line.link_chars > MAX_LINK_SHARE * len(line.text) and line.block.tag != "h1"
+def _in_link_list(lines: list[Line]) -> np.ndarray:
+    """Whether each line is mostly links, other than a headline or a lone linked heading or paragraph."""
+    is_link = np.array([False, *(line.link_chars > MAX_LINK_SHARE * len(line.text) for line in lines), False])
+    tags = np.array([line.block.tag for line in lines])
+    is_lone_prose = np.isin(tags, [*HEADINGS, "p"]) & ~is_link[:-2] & ~is_link[2:]
+    return is_link[1:-1] & ~is_lone_prose & (tags != "h1")
 
 
 def _covered(elements: list[Element], lines: int) -> np.ndarray:

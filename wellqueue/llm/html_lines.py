@@ -16,20 +16,22 @@ BLOCKS = (
     )
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open blocks that a start tag ends, besides a paragraph.
-ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+ENDED_BY = {tag: peers for peers in (("li",), ("dt", "dd"), ("td", "th"), ("tr",)) for tag in peers}
 SCOPES = frozenset("dl menu ol table ul".split())
 
 # Tags, and words of a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus "
-    "foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 HEADER_WORDS = frozenset(["header"])
 
@@ -129,7 +131,9 @@ class LineParser(HTMLParser):
         element.is_unread = outer.is_unread or tag in UNREAD
         element.in_link = outer.in_link or (tag == "a" and "href" in attributes)
         if attributes and tag not in ("html", "body", "main"):
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            # The id of a heading usually just spells out its text.
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            names = " ".join(attributes.get(name) or "" for name in naming)
             words = {word.lower() for word in NAME_WORD.findall(STATE_CLASS.sub("", names))}
             element.is_furniture |= not FURNITURE_WORDS.isdisjoint(words) and not self._open_tags["pre"]
             element.is_header |= not HEADER_WORDS.isdisjoint(words) and tag not in HEADINGS
