@@ -27,11 +27,11 @@ def base_measures(text: str | None) -> tuple[int, int, int, int, int]:
     """Words, their characters, symbols, duplicate lines and words in repeated three-word windows."""
     text = text or ""
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
-    repeated = len(words_in_repeated_windows(words, 3))
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated
+    symbols, repeated = len(re.findall(r"[#*$%&|<>]", text)), len(words_in_repeated_windows(words, 3))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated
 
 
-def without_repeats(docs: list[tuple[int | None, str | None]], length: int = 50) -> list[tuple[int | None, list, bytes]]:
+def without_repeats(docs: list[tuple[int | None, str | None]], length: int = 50) -> list[tuple]:
     """For each row: its id, the removed runs and the remaining bytes."""
     docs = [(doc_id, (text or "").encode()) for doc_id, text in docs]
     first_doc = {}

@@ -41,7 +41,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         "benchmark_decontamination": {106: f"{prose(40, 903)} {item}"},
         "byte_bpe": {},
     }
-    texts = clean | {107: opening + clean[3][:400]} | {key: text for case in planted.values() for key, text in case.items()}
+    texts = clean | {107: opening + clean[3][:400]}
+    texts |= {doc_id: text for cases in planted.values() for doc_id, text in cases.items()}
     rows = [(doc_id, text, None if doc_id == 5 else lang(doc_id), None, None) for doc_id, text in texts.items()]
     folder = write_corpus(tmp_path, [*rows, rows[9]], [(1, item)])
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import WORD, base_measures, words_in_repeated_windows
-from tests.llm.support import documents, odd_docs, prose
+from tests.llm.support import documents, odd_docs
 from tests.support import frame, rows_of, sample_dir, sort_key
 from wellqueue.llm import importance
 from wellqueue.llm.corpus import is_held_out, read_table
@@ -61,7 +61,8 @@ def test_resampling_tells_held_out_good_documents_from_bad(spark):
     docs, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
     ratios = importance.fit_log_ratios(docs, labels.where("quality = 1").where(~is_held_out()))
     drawn = importance.resample(docs, ratios, 8600)
-    shares = dict(rows_of(drawn.join(labels.where(is_held_out()), "doc_id").groupBy("quality").agg(F.expr("avg(int(selected))"))))
+    held_out = drawn.join(labels.where(is_held_out()), "doc_id")
+    shares = dict(rows_of(held_out.groupBy("quality").agg(F.expr("avg(int(selected))"))))
     assert drawn.where("selected").count() == 8600
     assert shares[1] > 0.97
     assert shares[0] < 0.1

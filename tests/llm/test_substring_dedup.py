@@ -73,7 +73,8 @@ def test_ranks_follow_the_order_of_the_prefixes_across_ranges():
     targets = ranges.shuffle(PAIR).route(pairs)
     ranked = np.concatenate([rerank(pairs[targets == target], ranges) for target in np.unique(targets)])
     assert np.bincount(targets).max() < 700
-    by_rank, by_prefix = (np.unique(key, return_inverse=True)[1] for key in (ranked["rank"], pairs["key"][ranked["offset"]]))
+    prefixes = pairs["key"][ranked["offset"]]
+    by_rank, by_prefix = (np.unique(key, return_inverse=True)[1] for key in (ranked["rank"], prefixes))
     assert by_rank.tolist() == by_prefix.tolist()
 
 
@@ -86,8 +87,8 @@ def test_records_reach_their_partition_in_two_hops(spark):
     def summary(records):
         return pa.table({"targets": [len(set(records["doc_id"] % 7))], "records": [len(records)]})
 
-    arrived = shuffle.receive(shuffle.send_all(spark.range(0, 700, 1, 2), source), summary, "targets long, records long")
-    assert rows_of(arrived) == [(1, 100)] * 7
+    blocks = shuffle.send_all(spark.range(0, 700, 1, 2), source)
+    assert rows_of(shuffle.receive(blocks, summary, "targets long, records long")) == [(1, 100)] * 7
 
 
 def test_texts_lose_cut_characters_and_blank_remains_go(spark):

@@ -90,7 +90,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     overlaps = find_overlaps(docs, benchmark, rule).groupBy(F.col("doc_id").alias("found"))
     found = overlaps.agg(F.count("*").alias("n_items"), F.min("item_id").alias("first_item"))
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left")
-    return joined.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "first_item")
+    return joined.fillna({"n_items": 0}).selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "first_item")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

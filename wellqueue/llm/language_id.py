@@ -203,7 +203,8 @@ def _views(texts: pa.Array) -> list[list[bytes]]:
 def _train_machine(examples: pa.Table) -> pa.Table:
     """Minimise the hinge loss by dual coordinate descent (Hsieh et al., 2008), with both sides weighing the same."""
     examples = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
-    vectors = [np.frombuffer(vector, _FEATURE) for view in ("whole", "snippet") for vector in examples[view].to_pylist()]
+    packed = examples["whole"].to_pylist() + examples["snippet"].to_pylist()
+    vectors = [np.frombuffer(vector, _FEATURE) for vector in packed]
     signs = examples["sign"].to_pylist() * 2
     limits = {sign: COST * len(signs) / (2 * signs.count(sign)) for sign in set(signs)}
     weights, duals = np.zeros(2**FEATURE_BITS, np.float32), [0.0] * len(signs)

@@ -134,7 +134,8 @@ class Shuffle:
         def run(rows: pa.Table) -> pa.Table:
             return process(self._joined(unpack(rows["block"], self.dtype)))
 
-        return blocks.repartitionById(self.partitions, F.col("partition")).groupBy("partition").applyInArrow(run, schema)
+        dealt = blocks.repartitionById(self.partitions, F.col("partition"))
+        return dealt.groupBy("partition").applyInArrow(run, schema)
 
     def _grouped(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
         order = np.argsort(targets.astype(np.min_scalar_type(self.partitions + self.fan_out)), kind="stable")

@@ -49,8 +49,8 @@ class Pairs(NamedTuple):
 def repeated_spans(passages: DataFrame, length: int) -> DataFrame:
     """The spans covered by strings of ``length`` bytes that a passage with a smaller ``doc_id`` has too.
 
-    ``passages`` is a stored table as in `shared_passages`. The result has ``doc_id``, ``variant``, ``start`` and ``end``;
-    its spans may overlap.
+    ``passages`` is a stored table as in `shared_passages`. The result has ``doc_id``, ``variant``, ``start`` and
+    ``end``; its spans may overlap.
     """
     size = passages.agg(F.sum(F.length("bytes") - FIRST_PAIR_BYTES + 1)).first()[0] or 0
     pairs, ranked_bytes = Pairs(passages, _first_pairs, size), FIRST_PAIR_BYTES
@@ -80,7 +80,8 @@ def _first_pairs(passages: pa.RecordBatch) -> Iterator[np.ndarray]:
         windows = np.ndarray(len(data) - FIRST_PAIR_BYTES + 1, PAIR["key"], data, strides=1)
         keys = windows[expand_ranges(offsets[:-1], counts)]
         texts = {name: np.repeat(passages[name][part].to_numpy(), counts) for name in ("doc_id", "variant")}
-        yield records_of(PAIR, keys, **texts, offset=expand_ranges(passages["start"][part].to_numpy(), counts), key=keys)
+        positions = expand_ranges(passages["start"][part].to_numpy(), counts)
+        yield records_of(PAIR, keys, **texts, offset=positions, key=keys)
 
 
 def _stored_pairs(blocks: pa.RecordBatch) -> Iterator[np.ndarray]:

@@ -7,7 +7,6 @@ its size, so the suffixes whose fate is known are set aside first, which changes
 - those in a later copy of an identical passage, which would only follow their twins through every pass.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +90,8 @@ def _spans_per_text(texts: DataFrame, size: int, min_bytes: int) -> DataFrame:
     undecided = materialize(shared_stretches(firsts, windows, min_bytes, FINE_CHOICES))
     ranked = repeated_spans(undecided, min_bytes)
     spans = ranked.unionByName(copies.where("bytes IS NULL").drop("bytes"))
-    per_text = materialize(spans.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    listed = F.collect_list(F.struct("start", "end")).alias("spans")
+    per_text = materialize(spans.groupBy("doc_id", "variant").agg(listed))
     release(copies, undecided, ranked)
     return per_text
 
