@@ -1,6 +1,8 @@
 """Turn a folder's raw documents into token ids for training.
 
 Each stage takes the documents that the one before it kept, and all but the last return them with the same columns.
+Every stage reads whole texts, lets extra columns through and leaves an empty table empty. Ties go to the smaller
+``doc_id``. Repeated rows are merged along with the near copies; a row without an id never counts as a copy.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
