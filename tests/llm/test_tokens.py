@@ -1,8 +1,11 @@
 import random
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
@@ -75,15 +78,28 @@ def test_odd_rows_are_counted(spark):
     assert rows_of(count_tokens(documents(spark, []), path)) == []
 
 
-def test_the_queue_yields_by_rank_then_position():
+def test_the_queue_yields_whole_buckets_by_rank():
     chance, queue = random.Random(0), byte_bpe.RankQueue(70_000)
-    entries = [(chance.choice([0, 255, 256, 69_999, chance.randrange(70_000)]), chance.randrange(50)) for _ in range(999)]
-    for entry in entries:
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries)
+    entries = [(chance.choice([0, 255, 256, 69_999, chance.randrange(70_000)]), place) for place in range(999)]
+    for part in np.array_split(entries, 3):
+        queue.push(*part.T)
+    buckets = [queue.pop() for _ in dict(entries)]
+    assert [(rank, place) for rank, places in buckets for place in sorted(places)] == sorted(entries)
     assert queue.summary == 0
 
 
+@settings(max_examples=25)
+@given(st.randoms(use_true_random=False))
+def test_ranks_in_any_order_merge_as_in_the_library(chance):
+    # A made-up vocabulary in which a merge often makes a pair of lower rank than its own.
+    tokens = [bytes(letters) for size in (2, 3, 4, 5) for letters in product(b"ab", repeat=size)]
+    chosen = [bytes([value]) for value in range(256)] + chance.sample(tokens, 45)
+    ranks, letters = {token: rank for rank, token in enumerate(chosen)}, random.Random(0)
+    texts = ["".join(letters.choices("ab ", (9, 6, 1), k=size)) for size in range(80)]
+    library = tiktoken.Encoding("mixed", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert byte_bpe.Codec(ranks).encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 @settings(max_examples=200)
 @given(TRICKY_TEXTS)
 def test_ids_equal_the_librarys_and_decode_to_the_text(codec, library, texts):
@@ -95,15 +111,15 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(codec, library, texts):
 @pytest.mark.parametrize("alphabet", ["a", "ab", " ", "etaoinshr", "東京都"])
 def test_a_very_long_pre_token_is_merged_in_rank_order(codec, library, alphabet):
     text = "".join(random.Random(0).choices(alphabet, k=20_001))
-    assert codec.merge(text.encode()) == library.encode_ordinary(text)
+    assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
-def test_a_full_memory_and_another_pattern_change_no_id(ranks_file, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 8)
+def test_single_texts_and_another_pattern(ranks_file):
     texts = [text or "" for _, text in odd_docs(300)] * 2
     for pattern in (byte_bpe.SPLIT_PATTERN, r"\p{L}+ \p{L}+|[\s\S]"):
         codec, library = byte_bpe.Codec(byte_bpe.read_ranks(ranks_file), pattern), library_encoding(ranks_file, pattern)
-        assert [codec.encode(pa.array([text]))[0].as_py() for text in texts] == list(map(library.encode_ordinary, texts))
+        for text in texts:
+            assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
 def test_odd_rows_make_the_round_trip(spark, ranks_file, library):

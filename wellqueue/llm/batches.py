@@ -25,7 +25,11 @@ def balanced_ranges(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[sli
 
 
 def with_results(
-    rows: DataFrame, inputs: Sequence[Column | str], compute: Callable[..., Sequence[Any]], results: str
+    rows: DataFrame,
+    inputs: Sequence[Column | str],
+    compute: Callable[..., Sequence[Any]],
+    results: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append the columns that ``results`` declares, in place of any that have the same names.
 
@@ -43,7 +47,7 @@ def with_results(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in balanced_ranges(batch.column(width)):
+            for part in balanced_ranges(batch.column(width), slice_bytes):
                 columns = batch[part].columns
                 computed = map(_as_array, compute(*columns[width:]), types)
                 yield pa.record_batch([*(columns[index] for index in kept), *computed], names)

@@ -3,11 +3,12 @@
 A pre-token is a linked list of parts. Each pair of neighbours that could merge waits in the bucket of its rank, and
 a two-level bitmap finds the lowest occupied bucket. A merge only looks at its two new pairs, so a pre-token of a
 million bytes costs about a million steps, where scanning for the best pair would cost their square.
+
+All distinct pre-tokens of a batch share one queue, which lets NumPy merge a whole bucket at a time.
 """
 
 import base64
-from array import array
-from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,53 +17,55 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from wellqueue.llm.arrays import prefix_sums
-from wellqueue.llm.batches import PerWorker, with_results
-from wellqueue.llm.texts import Texts
+from wellqueue.llm.arrays import prefix_sums, starts_run
+from wellqueue.llm.batches import PerWorker, balanced_ranges, with_results
+from wellqueue.llm.texts import Texts, Tokens
 
 # The published pre-token pattern of GPT-2 and of the vocabularies that follow it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers the ids of this many words of at most this many bytes.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_BYTES = 48
+# Bytes of text whose pre-tokens are merged together, and bytes that are held as Python strings at a time.
+POOL_BYTES = 2**24
+MATCH_BYTES = 2**18
 ID_BYTES = 4
 
 
 class RankQueue:
-    """Positions by merge rank: the lowest rank comes out first, and within a rank the leftmost position.
+    """Positions in buckets by merge rank, of which the lowest comes out first.
 
     Bit ``r % 256`` of ``words[r // 256]`` tells whether bucket ``r`` is occupied, and ``summary`` has a bit for
     each word that is not zero.
     """
 
     def __init__(self, ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.words = [0] * (ranks // 256 + 1)
         self.summary = 0
 
-    def push(self, rank: int, position: int) -> None:
-        """Let ``position`` wait at ``rank``."""
-        bucket = self.buckets[rank]
-        if not bucket:
-            self.words[rank >> 8] |= 1 << (rank & 255)
-            self.summary |= 1 << (rank >> 8)
-        heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        """Take the next rank and position; ``summary`` must not be zero."""
-        word_bit = self.summary & -self.summary
-        index = word_bit.bit_length() - 1
-        word = self.words[index]
-        rank_bit = word & -word
-        rank = (index << 8) + rank_bit.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[index] = word ^ rank_bit
-            if word == rank_bit:
-                self.summary ^= word_bit
-        return rank, position
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Let each position wait at its rank."""
+        order = ranks.argsort()
+        ranks, positions = ranks[order], positions[order]
+        firsts = starts_run(ranks).nonzero()[0]
+        for rank, (start, stop) in zip(ranks[firsts].tolist(), pairwise([*firsts.tolist(), None]), strict=True):
+            if rank not in self.buckets:
+                self.buckets[rank] = []
+                self.words[rank >> 8] |= 1 << (rank & 255)
+                self.summary |= 1 << (rank >> 8)
+            self.buckets[rank].append(positions[start:stop])
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Take the lowest rank and all its positions; ``summary`` must not be zero."""
+        index = _first_set(self.summary)
+        rank = (index << 8) + _first_set(self.words[index])
+        self.words[index] ^= 1 << (rank & 255)
+        if not self.words[index]:
+            self.summary ^= 1 << index
+        return rank, np.concatenate(self.buckets.pop(rank), dtype=np.intp)
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
 
 
 class Codec:
@@ -70,80 +73,112 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         tokens = {rank: token for token, rank in ranks.items()}
-        self._ranks = ranks
-        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
-        self._queue = RankQueue(len(self._tokens))
-        self._pre_tokens = regex.compile(pattern).findall
+        # One past the last rank stands for no token, and for a pair that cannot merge.
+        self._none = none = max(tokens) + 1
+        self._tokens = pa.array(map(tokens.get, range(none)), pa.large_binary())
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        merges = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._pair_ranks = np.array([*merges, (none << 32 | none, none)]).T.copy()
+        self._byte_pair_ranks = np.array([ranks.get(value.to_bytes(2), none) for value in range(2**16)], np.int32)
+        self._find_matches = regex.compile(pattern).findall
         # Only for the known pattern is it certain that no match runs on from a word into white space.
         self._separators = b" \n" if pattern == SPLIT_PATTERN else b""
-        self._remembered: dict[bytes, bytes] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token."""
-        rank_of, queue, size = self._ranks.get, self._queue, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        waiting = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-        for start, rank in enumerate(waiting):
-            if rank is not None:
-                queue.push(rank, start)
-        while queue.summary:
-            rank, start = queue.pop()
-            if waiting[start] != rank:
-                continue
-            absorbed = after[start]
-            end = after[start] = after[absorbed]
-            before[end] = start
-            waiting[absorbed] = None
-            rank = waiting[start] = rank_of(piece[start : after[end]]) if end < size else None
-            if rank is not None:
-                queue.push(rank, start)
-            if start:
-                left = before[start]
-                rank = waiting[left] = rank_of(piece[left:end])
-                if rank is not None:
-                    queue.push(rank, left)
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : after[start]]))
-            start = after[start]
-        return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         batch = Texts.of(texts)
         words = batch.cut(batch.word_ends(self._separators))
-        known = self._remembered.get
-        packed = [known(word) or self._packed_ids(word) for word in words.vocabulary.to_pylist()]
-        ids = Texts.of(pa.array(packed, pa.large_binary()).take(words.ids))
-        return pa.LargeListArray.from_arrays(ids.offsets[words.offsets] // ID_BYTES, ids.data.view(np.int32))
+        pre_tokens = self._pre_tokens(words.vocabulary)
+        ids = _joined(_joined(self._merge(pre_tokens.vocabulary), pre_tokens), words)
+        return pa.LargeListArray.from_arrays(ids.offsets // ID_BYTES, ids.data.view(np.int32))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
-        tokens = self._tokens.take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError("a token id is null or not in the vocabulary")
-        decoded = Texts.of(tokens)
-        firsts = prefix_sums(pc.list_value_length(ids).fill_null(0).to_numpy())
-        return Texts(decoded.data, decoded.offsets[firsts]).to_arrow()
-
-    def _packed_ids(self, word: bytes) -> bytes:
-        ids = array("i")
-        for piece in self._pre_tokens(word.decode()):
-            piece = piece.encode()
-            if len(piece) < len(word) and self._separators and (known := self._remembered.get(piece)):
-                ids.frombytes(known)
-            else:
-                ids.extend(self.merge(piece))
-        packed = ids.tobytes()
-        if len(word) <= REMEMBERED_BYTES:
-            if len(self._remembered) >= REMEMBERED_WORDS:
-                # Common words are met early, so it is the newest that make room.
-                for _ in range(REMEMBERED_WORDS // 4):
-                    self._remembered.popitem()
-            self._remembered[word] = packed
-        return packed
+        texts = [self._tokens[:0]]
+        for part in balanced_ranges(ids, MATCH_BYTES):
+            tokens = self._tokens.take(ids[part].flatten())
+            if tokens.null_count:
+                raise ValueError("a token id is null or not in the vocabulary")
+            decoded = Texts.of(tokens)
+            firsts = prefix_sums(pc.list_value_length(ids[part]).fill_null(0).to_numpy())
+            texts.append(Texts(decoded.data, decoded.offsets[firsts]).to_arrow())
+        return pa.concat_arrays(texts)
+
+    def _pre_tokens(self, words: pa.Array) -> Tokens:
+        words, kind = words.cast(pa.large_string()), pa.large_list(pa.large_string())
+        parts = (list(map(self._find_matches, words[part].to_pylist())) for part in balanced_ranges(words, MATCH_BYTES))
+        matches = pa.chunked_array([pa.array(part, kind) for part in parts], kind).combine_chunks()
+        return Tokens.of(matches.flatten().cast(pa.large_binary()), prefix_sums(matches.value_lengths().to_numpy()))
+
+    def _merge(self, pre_tokens: pa.Array) -> Texts:
+        """The ids of each pre-token, as their bytes."""
+        none, (data, offsets) = self._none, Texts.of(pre_tokens)
+        # A part without a token lies before and after each pre-token, so that nothing merges across a border.
+        borders = offsets + np.arange(len(offsets))
+        ids = np.insert(self._byte_ids[data], offsets, none)
+        waiting = np.insert(self._byte_pair_ranks[data.astype(np.uint16) << 8 | np.roll(data, -1)], offsets, none)
+        waiting[borders - 1] = none
+        # A pre-token that is in the vocabulary is taken whole, whether or not merging would arrive at it.
+        whole = pc.index_in(pre_tokens, self._tokens).fill_null(none).to_numpy()
+        settled = np.repeat(np.append(whole < none, False), np.diff(borders, append=len(ids)))
+        ids[settled] = waiting[settled] = none
+        ids[borders[:-1][whole < none] + 1] = whole[whole < none]
+
+        before, after = (np.arange(step, len(ids) + step, dtype=np.int32) for step in (-1, 1))
+        queue = RankQueue(none)
+        queue.push(waiting[waiting < none], np.flatnonzero(waiting < none).astype(np.int32))
+        while queue.summary:
+            rank, entries = queue.pop()
+            entries = entries[waiting[entries] == rank]
+            if not len(entries):
+                continue
+            entries.sort()
+            starts = _without_overlaps(entries, after)
+            absorbed = after[starts]
+            rights, left_ids = after[absorbed], ids[before[starts]].astype(np.int64)
+            left_ids[1:][rights[:-1] == starts[1:]] = rank
+            pairs = np.concatenate((rank << 32 | ids[rights].astype(np.int64), left_ids << 32 | rank))
+            found = self._pairs.searchsorted(pairs)
+            new_ranks = np.where(self._pairs[found] == pairs, self._pair_ranks[found], none).reshape(2, -1)
+            if new_ranks.min() < rank:
+                # A new pair outranks this bucket, so the rest of its pre-token has to wait.
+                go = _up_to_first(new_ranks.min(axis=0) < rank, borders.searchsorted(starts))
+                starts, absorbed, rights, new_ranks = starts[go], absorbed[go], rights[go], new_ranks[:, go]
+                queue.push(waiting[entries], entries)
+            ids[absorbed] = waiting[absorbed] = none
+            ids[starts], after[starts], before[rights] = rank, rights, starts
+            changed = np.array((starts, before[starts]), np.int32)
+            waiting[starts], waiting[changed[1]] = new_ranks
+            mergeable = new_ranks < none
+            queue.push(new_ranks[mergeable], changed[mergeable])
+        kept = np.flatnonzero(ids < none)
+        return Texts(ids[kept].view(np.uint8), kept.searchsorted(borders) * ID_BYTES)
+
+
+def _without_overlaps(starts: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Where equal pairs overlap, as in ``aaaa``, every other one from the left."""
+    overlaps = after[starts[:-1]] == starts[1:]
+    if not overlaps.any():
+        return starts
+    index = np.arange(len(starts))
+    return starts[(index - np.maximum.accumulate(index * np.append(True, ~overlaps))) % 2 == 0]
+
+
+def _up_to_first(flags: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Whether no earlier item of the same run of ``groups`` is flagged."""
+    flagged_before = np.cumsum(flags) - flags
+    return flagged_before == np.maximum.accumulate(flagged_before * starts_run(groups))
+
+
+def _joined(values: Texts, tokens: Tokens) -> Texts:
+    """For each text, the concatenation of the ``values`` that the entries of the vocabulary have."""
+    taken = Texts.of(values.to_arrow().take(tokens.ids))
+    return Texts(taken.data, taken.offsets[tokens.offsets])
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -163,7 +198,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", pattern: str =
     capturing groups; ``ranks_file`` is read where the job is submitted.
     """
     codec = PerWorker(docs.sparkSession, Codec, read_ranks(ranks_file), pattern)
-    return with_results(docs, [text], lambda texts: [codec.get().encode(texts)], "token_ids array<int>")
+    return with_results(docs, [text], lambda texts: [codec.get().encode(texts)], "token_ids array<int>", POOL_BYTES)
 
 
 def decode(rows: DataFrame, ranks_file: str, ids: str = "token_ids") -> DataFrame:
@@ -183,4 +218,4 @@ def round_trip(docs: DataFrame, ranks_file: str, text: str = "text", pattern: st
         ids = codec.get().encode(texts)
         return [ids, codec.get().decode(ids)]
 
-    return with_results(docs, [text], both, "token_ids array<int>, decoded binary")
+    return with_results(docs, [text], both, "token_ids array<int>, decoded binary", POOL_BYTES)

@@ -68,7 +68,9 @@ class Texts(NamedTuple):
 
     def word_ends(self, separators: bytes) -> np.ndarray:
         """Where one of ``separators`` lies inside a text, right after a character that is certainly no white space."""
-        is_separator = np.append(byte_table(separators).take(self.data), False)
+        is_separator = np.zeros(len(self.data) + 1, bool)
+        for separator in separators:
+            is_separator[:-1] |= self.data == separator
         is_separator[self.offsets] = is_separator[self.offsets - 1] = False
         places = np.flatnonzero(is_separator)
         last, second, third = (self.data.take(places - back, mode="clip") for back in (1, 2, 3))
