@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from math import isnan, nan
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from tests.awkward import SKIPPED_HOUR, TEXTS
 from tests.support import frame, rows_of, write_extract
 from wellqueue import scratch
+from wellqueue.concurrency import map_concurrently
 from wellqueue.sources.extract import extract_locations
 from wellqueue.sources.locations import CatalogTable, CsvFiles, Files, JdbcTable, read_source
 from wellqueue.sources.schemas import DATE, DOUBLE, INT, SNAPSHOTS, TEXT, TIMESTAMP, SourceError, conform, schema_of
@@ -186,6 +188,19 @@ def test_size_estimates_do_not_compound_over_the_passes_of_a_loop(spark, capsys)
     assert all(scratch.shared_root(spark).removeprefix("file://") in path for path in rows.inputFiles())
 
 
+def test_working_tables_are_freed_but_never_a_table_from_elsewhere(spark, tmp_path):
+    def is_stored(urls):
+        return all(Path(urlparse(url).path).exists() for url in urls)
+
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, earlier = spark.read.parquet(f"{tmp_path}/given"), scratch.materialize(spark.range(3))
+    with scratch.working_tables():
+        (inside,) = map_concurrently(lambda rows: scratch.materialize(rows).inputFiles(), [given])
+        scratch.release(given)
+        assert is_stored(inside)
+    assert list(map(is_stored, (inside, given.inputFiles(), earlier.inputFiles()))) == [False, True, True]
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

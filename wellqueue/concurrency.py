@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,8 @@ MAX_CONCURRENT_JOBS = 10
 
 
 def map_concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``job`` to each item, under the caller's job group, and return the results in order."""
+    """Apply ``job`` to each item, under the caller's job group and context, and return the results in order."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

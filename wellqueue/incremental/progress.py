@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellqueue import filesystem
-from wellqueue.scratch import materialize, release
+from wellqueue.scratch import materialize, working_tables
 from wellqueue.sources.schemas import LONG, schema_of
 from wellqueue.sources.stored import StoredTable
 
 
+@working_tables()
 def catch_up(
     log: DataFrame,
     id_column: str,
@@ -48,7 +49,6 @@ def catch_up(
         filesystem.write_json(spark, progress_path, {"files": finished, "planned": planned[count:]})
     if due == planned:
         filesystem.write_json(spark, progress_path, {"files": delivered})
-    release(waiting)
     return len(due)
 
 

@@ -9,7 +9,7 @@ from wellqueue.operators.hot_keys import HotKeys
 from wellqueue.operators.joins import look_up, union_all
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.operators.timelines import with_neighbours
-from wellqueue.scratch import materialize, release
+from wellqueue.scratch import materialize, working_tables
 from wellqueue.sources.appended import DerivedTable, MergedTable, Narrowing, having
 from wellqueue.sources.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from wellqueue.sources.stored import DEFAULT_BUCKETS, StoredTable, hash_bucket, month_number
@@ -52,6 +52,7 @@ class StatusHistoryStore:
         self.periods = DerivedTable(StoredTable(spark, f"{folder}/periods", PERIODS, hash_bucket("apinumber", buckets)))
         self._progress = f"{folder}/progress.json"
 
+    @working_tables()
     def merge(self, codings: DataFrame) -> None:
         """Take in a batch of codings, closing, splitting or fusing the periods of just the wells it names.
 
@@ -69,7 +70,6 @@ class StatusHistoryStore:
 
         recent = materialize(self.codings.read(only=from_restart("choke_status_date")))
         self.periods.replace(from_restart("valid_from"), status_periods(recent))
-        release(restarts, recent)
 
     def catch_up(self, codings: DataFrame, batches: int = 1, stop_after: int | None = None) -> int:
         """Merge the part of the whole coding log that has not been merged yet; see `progress.catch_up`."""

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -16,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,6 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written[table] = path
+    _scope.get([]).append(table)
     return table
 
 
@@ -55,6 +58,17 @@ def release(*tables: DataFrame) -> None:
             system.delete(folder, True)
 
 
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """On success, `release` all that was materialised inside, so that a repeated job does not fill the disk."""
+    token = _scope.set(tables := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+    release(*tables)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each job's shuffle files when it ends, so that a chain of jobs needs the disk of only one."""

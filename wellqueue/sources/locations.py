@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wellqueue import filesystem
 from wellqueue.functions.measures import finite
-from wellqueue.scratch import materialize, release
+from wellqueue.scratch import materialize, working_tables
 from wellqueue.sources.schemas import DOUBLE, SourceError, conform
 
 JDBC_WRITE_ATTEMPTS = 3
@@ -45,6 +45,7 @@ class Location(ABC):
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content. The old content is gone before they are computed."""
 
+    @working_tables()
     def replace(self, rows: DataFrame) -> None:
         """Like `overwrite`, but a failure leaves the old content.
 
@@ -63,7 +64,6 @@ class Location(ABC):
             if old is not None:
                 self.overwrite(old)
             raise
-        release(*filter(None, (new, old)))
 
 
 @dataclass(frozen=True)

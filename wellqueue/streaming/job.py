@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wellqueue.alerts.rules import DEFAULT_RULES, Rules
+from wellqueue.scratch import working_tables
 from wellqueue.sources.locations import Location, read_source, with_finite_measures
 from wellqueue.sources.schemas import TABLES
 from wellqueue.sources.stored import DEFAULT_BUCKETS, StoredTable, hash_bucket
@@ -76,6 +77,7 @@ class StreamJob(ABC):
         finally:
             self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
+    @working_tables()
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stream's own session has adaptive execution off, and with it the handling of skewed joins and writes.
         view = f"batch_{uuid.uuid4().hex}"
