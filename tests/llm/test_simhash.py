@@ -8,6 +8,7 @@ from tests.llm.brute_force import hamming_components, simhash
 from tests.llm.support import documents, odd_docs, prose
 from tests.support import frame, rows_of, sort_key
 from wellqueue.llm import golay
+from wellqueue.llm import simhash as grouping
 from wellqueue.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 
 
@@ -33,7 +34,7 @@ def test_every_fingerprint_within_four_bits_shares_a_key(seed):
         assert len(np.unique(rows[np.isin(keys, own_keys)])) == len(part)
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 8), (2, 1024)])
+@pytest.mark.parametrize(("distance", "block_size"), [(4, 8), (3, 2), (2, 1024)])
 def test_groups_equal_those_of_all_pairs(spark, distance, block_size):
     chance = random.Random(distance)
     values = [chance.getrandbits(64) for _ in range(20)]
@@ -46,6 +47,14 @@ def test_groups_equal_those_of_all_pairs(spark, distance, block_size):
     assert dict(found) == hamming_components(prints, distance)
 
 
+def test_a_dense_crowd_is_not_compared_block_by_block(spark, monkeypatch):
+    links, tiled_rows = grouping._links, []
+    monkeypatch.setattr(grouping, "_links", lambda rows, limit: tiled_rows.append(rows.count()) or links(rows, limit))
+    crowd = spark.range(2048).selectExpr("id AS doc_id", "id AS fingerprint")
+    assert set(rows_of(group_fingerprints(crowd, block_size=64), "component_id")) == {(0,)}
+    assert sum(tiled_rows) <= 33 * 2048
+
+
 def test_odd_rows_get_their_fingerprint_and_group(spark):
     docs = [*odd_docs(long_words=70_000), (90, "two\x0bwords"), (91, "ONE")]
     groups = hamming_components({doc_id: simhash(text) for doc_id, text in docs if doc_id is not None})

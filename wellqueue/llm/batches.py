@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,15 +26,15 @@ def balanced_ranges(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[sli
 
 def with_results(
     rows: DataFrame,
-    inputs: Sequence[Column | str],
+    inputs: Sequence[str],
     compute: Callable[..., Sequence[Any]],
     results: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append the columns that ``results`` declares, in place of any that have the same names.
 
-    ``compute`` gets one Arrow array per input, sliced by the bytes of the first, and returns one sequence per result.
-    Results leave the worker slice by slice, so its memory does not follow the size of Spark's batches.
+    ``compute`` gets one Arrow array per input column, sliced by the bytes of the first, and returns one sequence per
+    result. Results leave the worker slice by slice, so its memory does not follow the size of Spark's batches.
     """
     added = StructType.fromDDL(results)
     replaced = {name.lower() for name in added.names}
@@ -43,18 +43,19 @@ def with_results(
     numbered = StructType()
     for index, field in enumerate(fields):
         numbered.add(f"_{index}", field.dataType)
-    width, types, names = len(rows.columns), to_arrow_schema(added).types, numbered.names
+    types, names = to_arrow_schema(added).types, numbered.names
+    sources = [[name.lower() for name in rows.columns].index(name.lower()) for name in rows.select(*inputs).columns]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in balanced_ranges(batch.column(width), slice_bytes):
+            for part in balanced_ranges(batch.column(sources[0]), slice_bytes):
                 columns = batch[part].columns
-                computed = map(_as_array, compute(*columns[width:]), types)
+                computed = map(_as_array, compute(*(columns[index] for index in sources)), types)
                 yield pa.record_batch([*(columns[index] for index in kept), *computed], names)
 
     # Columns travel under their positions, so that no name can clash or need quoting.
-    widened = rows.select("*", *inputs).toDF(*(f"_{index}" for index in range(width + len(inputs))))
-    return widened.mapInArrow(extend, numbered).toDF(*(field.name for field in fields))
+    by_position = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
+    return by_position.mapInArrow(extend, numbered).toDF(*(field.name for field in fields))
 
 
 def unused_name(rows: DataFrame) -> str:

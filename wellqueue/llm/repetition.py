@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wellqueue.llm.arrays import merge_spans, prefix_sums, starts_run
 from wellqueue.llm.batches import with_results
-from wellqueue.llm.texts import WHITE_SPACE, Texts, Tokens, byte_table
+from wellqueue.llm.texts import WHITE_SPACE, Texts, Tokens, as_bytes, byte_table
 
 IN_WORD = ~byte_table(WHITE_SPACE)
 IS_SYMBOL = byte_table(b"#*$%&|<>")
@@ -88,7 +88,7 @@ def measure(texts: pa.Array, min_repeat_words: int) -> list[np.ndarray]:
         np.diff(words.offsets),
         np.diff(chars_before[words.offsets]),
         np.diff(np.searchsorted(np.flatnonzero(IS_SYMBOL.take(batch.data)), batch.offsets)),
-        np.fromiter(map(_duplicate_lines, batch.to_arrow().to_pylist()), np.int64),
+        np.fromiter(map(_duplicate_lines, as_bytes(texts)), np.int64),
         covered(WINDOW_WORDS, np.arange(len(chars_before))),
         covered(min_repeat_words, chars_before),
         longest,

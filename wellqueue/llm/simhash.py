@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wellqueue.llm.batches import balanced_ranges, with_results
 from wellqueue.llm.golay import MAX_DISTANCE, fuzzy_keys
+from wellqueue.llm.texts import as_bytes
 from wellqueue.operators.components import with_component
 from wellqueue.operators.joins import look_up
 from wellqueue.scratch import materialize
@@ -22,8 +23,9 @@ from wellqueue.scratch import materialize
 SHINGLE_WORDS = 4
 SEED = 42
 
-# A key with more fingerprints than this is cut into blocks, and each pair of blocks is verified on its own.
+# A key with more fingerprints than this is cut into blocks, which are verified first singly and then in pairs.
 BLOCK_SIZE = 1024
+VERIFIED_PER_STEP = 2**14
 HASHES_PER_STEP = 2**16
 
 
@@ -47,9 +49,9 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text:
     """Add the `fingerprint` of each whole text; null counts as empty."""
 
     def compute(texts: pa.Array) -> list[list[int]]:
-        return [[fingerprint(content or b"", shingle_words) for content in texts.to_pylist()]]
+        return [[fingerprint(content, shingle_words) for content in as_bytes(texts)]]
 
-    return with_results(docs, [F.col(text).cast("binary")], compute, "fingerprint long")
+    return with_results(docs, [text], compute, "fingerprint long")
 
 
 def near_duplicate_groups(
@@ -87,22 +89,27 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the fuzzy keys find every link only for distances from 0 to {MAX_DISTANCE}")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    keyed = _with_keys(distinct)
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = materialize(sizes.where("blocks > 1"))
+    block = F.expr("pmod(xxhash64(key, fingerprint), nvl(blocks, 1))")
+    links = _links(keyed.join(crowded, "key", "left").withColumn("tile", block), max_distance)
+    labelled = materialize(with_component(distinct, "fingerprint", links))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in balanced_ranges(batch["members"], 16 * block_size):
-                yield pa.record_batch(list(_spanning_forest(batch["members"][part], max_distance)), ["node", "root"])
+    if not crowded.isEmpty():
+        labels = labelled.select("fingerprint", F.col("component").alias("part"))
+        members = materialize(keyed.join(crowded, "key", "semi").join(labels, "fingerprint"))
+        links = _links(_pairs_of_blocks(members, block_size), max_distance)
+        for end in links.columns:
+            links = links.join(labels.toDF(end, f"{end}_part"), end).drop(end)
+        labelled = materialize(with_component(labelled.withColumnRenamed("component", "part"), "part", links))
 
-    links = _candidate_lists(distinct, block_size).mapInArrow(verify, "node long, root long")
-    labelled = materialize(with_component(distinct, "fingerprint", links))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = look_up(labelled, smallest, ["component"]).select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def _candidate_lists(distinct: DataFrame, block_size: int) -> DataFrame:
-    """Lists of bounded length, such that any two fingerprints with a common key are together in one."""
-
+def _with_keys(distinct: DataFrame) -> DataFrame:
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, keys = fuzzy_keys(batch["fingerprint"].to_numpy())
@@ -110,17 +117,40 @@ def _candidate_lists(distinct: DataFrame, block_size: int) -> DataFrame:
 
     tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, len(distinct.inputFiles()))
     spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
-    keyed = spread.mapInArrow(add_keys, "key int, fingerprint long")
-    blocks = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = keyed.join(materialize(blocks.where("blocks > 1")), "key", "left").fillna({"blocks": 1})
-    paired = sized.withColumn("own", F.expr("pmod(xxhash64(fingerprint), blocks)")).select(
-        "*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
+    return spread.mapInArrow(add_keys, "key int, fingerprint long")
+
+
+def _pairs_of_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles of two blocks, in which any two fingerprints of a key meet unless both are in its largest known ``part``.
+
+    A crowd of near copies is mostly connected by then, so its tiles grow with its stragglers, not with its square.
+    """
+    parts = members.groupBy("key", "part").agg(F.count("*").alias("size"))
+    per_key = parts.groupBy("key").agg(F.max(F.struct("size", "part")).alias("largest"), F.sum("size").alias("size"))
+    layouts = per_key.where("size > largest.size").selectExpr(
+        "key",
+        "largest.part AS core",
+        f"ceil((size - largest.size) / {block_size}) AS rim",
+        f"rim + ceil(largest.size / {block_size}) AS blocks",
     )
-    tiled = paired.where("own != other OR blocks = 1").selectExpr(
-        "key", "least(own, other) * blocks + greatest(own, other) AS tile", "fingerprint"
+    own = "if(part = core, rim + pmod(xxhash64(fingerprint), blocks - rim), pmod(xxhash64(fingerprint), rim))"
+    paired = members.join(materialize(layouts), "key").selectExpr(
+        "*", f"{own} AS own", "explode(sequence(0, if(part = core, rim, blocks) - 1)) AS other"
     )
-    tiles = tiled.repartition("key", "tile").groupBy("key", "tile").agg(F.collect_list("fingerprint").alias("members"))
-    return tiles.where(F.size("members") > 1).select("members")
+    return paired.where("own != other").withColumn("tile", F.expr("least(own, other) * blocks + greatest(own, other)"))
+
+
+def _links(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """Enough pairs to connect all fingerprints that match within a ``key`` and ``tile``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in balanced_ranges(batch["members"], VERIFIED_PER_STEP):
+                yield pa.record_batch(list(_spanning_forest(batch["members"][part], max_distance)), ["node", "root"])
+
+    tiles = tiled.select("key", "tile", "fingerprint").repartition("key", "tile").groupBy("key", "tile")
+    lists = tiles.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    return lists.select("members").mapInArrow(verify, "node long, root long")
 
 
 def _spanning_forest(lists: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from wellqueue.llm.arrays import merge_spans
 from wellqueue.llm.batches import unused_name, with_results
 from wellqueue.llm.prefix_doubling import FIRST_PAIR_BYTES, STRETCH_BYTES, repeated_spans
 from wellqueue.llm.shared_passages import as_passages, shared_stretches
+from wellqueue.llm.texts import as_bytes
 from wellqueue.operators.joins import look_up
 from wellqueue.scratch import materialize, release, short_lived_shuffles
 
@@ -37,7 +38,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     results = "removed array<struct<start: int, end: int>>, kept_bytes binary"
     located, spans = _with_spans(docs, min_bytes)
-    return with_results(located, [F.col("text").cast("binary"), spans], _cut_out, results).drop(spans)
+    return with_results(located, ["text", spans], _cut_out, results).drop(spans)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -52,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         return [[text if text.strip() or not runs else None for text, runs in zip(left, removed, strict=True)]]
 
     located, spans = _with_spans(docs, min_bytes)
-    shortened = with_results(located, [F.col("text").cast("binary"), spans], shorten, f"{spans} string")
+    shortened = with_results(located, ["text", spans], shorten, f"{spans} string")
     remaining = shortened.where(F.col(spans).isNotNull())
     return remaining.withColumn("text", F.when(F.col("text").isNotNull(), F.col(spans))).drop(spans)
 
@@ -101,7 +102,7 @@ def _cut_out(texts: pa.Array, spans: pa.ListArray) -> tuple[list[list[tuple[int,
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
     counts = spans.value_lengths().fill_null(0).to_pylist()
     removed, kept, first = [], [], 0
-    for text, count in zip(texts.fill_null(b"").to_pylist(), counts, strict=True):
+    for text, count in zip(as_bytes(texts), counts, strict=True):
         own = slice(first, first + count)
         cuts, resumes = (side.tolist() for side in merge_spans(starts[own], ends[own])) if count else ([], [])
         removed.append(list(zip(cuts, resumes, strict=True)))

@@ -14,6 +14,11 @@ def byte_table(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """The UTF-8 of each text; null counts as empty."""
+    return Texts.of(texts).to_arrow().to_pylist()
+
+
 class Tokens(NamedTuple):
     """The tokens of a batch: ``vocabulary[ids[offsets[i]:offsets[i + 1]]]`` are those of text ``i``."""
 
