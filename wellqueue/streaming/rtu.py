@@ -139,10 +139,13 @@ class LowBatterySessions(StreamJob):
 
     def _days_to_rebuild(self, touched: DataFrame) -> DataFrame:
         """The touched days of each meter, and all days of the incidents that reach or border on one."""
+        eve = touched.agg(F.date_sub(F.min("day"), 1).cast("string")).first()[0]
 
         def nearby(sessions: DataFrame) -> DataFrame:
             reach = F.col("day").between(F.date_sub(day_of("first_low_at"), 1), F.date_add(day_of("last_low_at"), 1))
-            return join_null_safe(sessions, touched, METER).where(reach)
+            # Spelling out the earliest day lets the scan skip the incidents that ended before it.
+            recent = sessions.where(F.col("last_low_at") >= F.lit(eve).cast(TIMESTAMP))
+            return join_null_safe(recent, touched, METER).where(reach)
 
         spanned = F.explode(F.sequence(day_of("first_low_at"), day_of("last_low_at")))
         return touched.union(self.sessions.traces(nearby).select(*METER, spanned)).distinct()
