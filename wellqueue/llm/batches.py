@@ -52,6 +52,8 @@ def with_results(
                 columns = batch[part].columns
                 computed = map(_as_array, compute(*(columns[index] for index in sources)), types)
                 yield pa.record_batch([*(columns[index] for index in kept), *computed], names)
+        # Workers outlive their tasks, and Arrow would keep the most that it ever held.
+        pa.default_memory_pool().release_unused()
 
     # Columns travel under their positions, so that no name can clash or need quoting.
     by_position = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))

@@ -25,7 +25,7 @@ from wellqueue.llm.texts import Texts, Tokens
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes of text whose pre-tokens are merged together, and bytes that are held as Python strings at a time.
-POOL_BYTES = 2**24
+POOL_BYTES = 2**23
 MATCH_BYTES = 2**18
 ID_BYTES = 4
 

@@ -65,7 +65,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """
     test = materialize(_seeds(benchmark.selectExpr("item_id AS id", "text"), rule).drop("place").distinct())
     training = _seeds(docs.selectExpr("doc_id AS id", "text"), rule, _bitmap(test))
-    hits = training.toDF("doc_id", "seed", "place", "ours").join(test.toDF("item_id", "seed", "theirs"), "seed")
+    # A broadcast would put the scan and the verification in one task, which then needs two Python workers.
+    items = test.toDF("item_id", "seed", "theirs").hint("merge")
+    hits = training.toDF("doc_id", "seed", "place", "ours").join(items, "seed")
 
     def verify(ours: pa.Array, theirs: pa.Array) -> list[np.ndarray]:
         left, right = (Texts.of(side).data.view(np.uint32).reshape(len(side), -1) for side in (ours, theirs))
