@@ -3,12 +3,14 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.brute_force import without_repeats
 from tests.llm.support import documents, odd_docs, prose
 from tests.support import frame, rows_of, sort_key
 from wellqueue.llm import packed
-from wellqueue.llm.arrays import merge_spans
+from wellqueue.llm.arrays import merge_spans, sort_order
 from wellqueue.llm.prefix_doubling import PAIR, POSITION, repeated_spans, rerank
 from wellqueue.llm.substring_dedup import find_repeats, remove_repeats
 
@@ -78,6 +80,13 @@ def test_ranks_follow_the_order_of_the_prefixes_across_ranges():
     assert by_rank.tolist() == by_prefix.tolist()
 
 
+@settings(max_examples=100)
+@given(st.lists(st.tuples(st.integers(-2, 2), st.integers(-(2**63), 2**63 - 1), st.sampled_from([0, 1, 2**64 - 1]))))
+def test_rows_of_any_width_are_sorted_stably(rows):
+    columns = [np.array([row[at] for row in rows * 2], kind) for at, kind in enumerate(("i4", "i8", "u8"))]
+    assert sort_order(*columns).tolist() == sorted(range(2 * len(rows)), key=(rows * 2).__getitem__)
+
+
 def test_records_reach_their_partition_in_two_hops(spark):
     shuffle = packed.Shuffle(POSITION, 7, lambda records: records["doc_id"] % 7, fan_out=3)
 

@@ -26,11 +26,31 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of whole numbers.
+
+    NumPy sorts values many times faster than it finds their order, so each row's number rides along in the low bits
+    of its value. Columns that are too wide for that take several passes, from their lowest bits up.
+    """
+    size, order = len(columns[0]), None
+    numbers, number_bits = np.arange(size, dtype=np.uint64), size.bit_length()
+    for column in reversed(columns if size else ()):
+        values = np.subtract(column, column.min(), dtype=np.uint64, casting="unsafe")
+        for lowest_bit in range(0, int(values.max()).bit_length(), 64 - number_bits):
+            tagged = (values if order is None else values.take(order)) >> lowest_bit
+            tagged <<= number_bits
+            tagged |= numbers
+            tagged.sort()
+            tagged &= (1 << number_bits) - 1
+            order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
+    return numbers.view(np.int64) if order is None else order
+
+
 def dense_ranks(*columns: np.ndarray) -> np.ndarray:
     """Each row's place among the distinct rows in sorted order, from 0."""
-    ranks = np.unique(columns[0], return_inverse=True)[1]
-    for column in columns[1:]:
-        ranks = dense_ranks(ranks * len(column) + dense_ranks(column))
+    order = sort_order(*columns)
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(starts_run(*(column.take(order) for column in columns))) - 1
     return ranks
 
 

@@ -7,7 +7,7 @@ and has an ``offset``; those to be sorted have a ``key``, last.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellqueue.llm.arrays import dense_ranks, hash_columns, starts_run
+from wellqueue.llm.arrays import dense_ranks, hash_columns, prefix_sums, sort_order, starts_run
 
 RECORDS_PER_TASK = 2**20
 MIN_RECORDS_PER_TASK = 2**16
@@ -25,6 +25,9 @@ RECORDS_PER_BLOCK = 2**18
 MAX_PARTITIONS = 2**18
 SAMPLES_PER_PARTITION = 24
 
+# The keys are drawn from this share of the rows, or from enough rows to hold that many records.
+SAMPLED_SHARE, SAMPLED_RECORDS = 0.05, 2**23
+
 # To reach more partitions than this, records travel in two hops; blocks would otherwise be too small to pay.
 FAN_OUT = 1024
 
@@ -49,23 +52,32 @@ def partitions_for(spark: SparkSession, records: int) -> int:
 
 
 def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress each byte of the record type on its own; those of the position as differences between neighbours."""
+    """The first record, which of its bytes vary in the others, and one compressed plane for each that does.
+
+    Planes of the position hold the differences between neighbours.
+    """
     planes = records.view(np.uint8).reshape(len(records), -1).T.copy()
-    position = planes[: _position_bytes(records.dtype)]
-    position[:, 1:] = np.diff(position)
+    varies = planes.min(axis=1) != planes.max(axis=1)
+    planes = planes[varies]
+    position = planes[: varies[: _position_bytes(records.dtype)].sum()]
+    position[:, 1:] = position[:, 1:] - position[:, :-1]
     stream = compressor.compressobj(planes.size)
     parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*parts, stream.flush()])
+    return b"".join([records[:1].tobytes(), varies.tobytes(), *parts, stream.flush()])
 
 
-def unpack(blocks: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> Iterator[np.ndarray]:
-    """The records of each block."""
-    decompressor = zstandard.ZstdDecompressor()
-    for block in blocks:
-        planes = np.frombuffer(bytearray(decompressor.decompress(block.as_py())), np.uint8).reshape(dtype.itemsize, -1)
-        position = planes[: _position_bytes(dtype)]
-        np.cumsum(position, axis=1, dtype=np.uint8, out=position)
-        yield planes.T.copy().view(dtype).ravel()
+def unpack(blocks: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """All records of some rows of ``BLOCKS``."""
+    width, position_bytes, decompressor = dtype.itemsize, _position_bytes(dtype), zstandard.ZstdDecompressor()
+    borders = prefix_sums(blocks["size"].to_numpy())
+    records = np.empty((borders[-1], width), np.uint8)
+    for block, (start, stop) in zip(blocks["block"].to_pylist(), pairwise(borders), strict=True):
+        part = records[start:stop]
+        part[:] = np.frombuffer(block[:width] * len(part), np.uint8).reshape(part.shape)
+        planes = np.frombuffer(decompressor.decompress(block[2 * width :]), np.uint8).reshape(-1, len(part))
+        for byte, plane in zip(compress(range(width), block[width : 2 * width]), planes, strict=True):
+            part[:, byte] = plane.cumsum(dtype=np.uint8) if byte < position_bytes else plane
+    return records.view(dtype).ravel()
 
 
 def to_blocks(groups: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
@@ -132,13 +144,13 @@ class Shuffle:
 
     def _hop(self, blocks: DataFrame, process: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         def run(rows: pa.Table) -> pa.Table:
-            return process(self._joined(unpack(rows["block"], self.dtype)))
+            return process(unpack(rows, self.dtype))
 
         dealt = blocks.repartitionById(self.partitions, F.col("partition"))
         return dealt.groupBy("partition").applyInArrow(run, schema)
 
     def _grouped(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
-        order = np.argsort(targets.astype(np.min_scalar_type(self.partitions + self.fan_out)), kind="stable")
+        order = sort_order(targets)
         records, targets = records.take(order), targets[order]
         borders = [*np.flatnonzero(starts_run(targets)), len(targets)]
         return to_blocks((targets[start], records[start:stop]) for start, stop in pairwise(borders))
@@ -158,8 +170,9 @@ class KeyRanges:
     pivots: np.ndarray
 
     @classmethod
-    def sample(cls, rows: DataFrame, source: Source, records: int, share: float = 1.0) -> "KeyRanges":
-        """Divide the ``records`` or so that ``source`` makes of ``rows``, looking at a ``share`` of the rows."""
+    def sample(cls, rows: DataFrame, source: Source, records: int) -> "KeyRanges":
+        """Divide the ``records`` or so that ``source`` makes of ``rows``."""
+        share = min(max(SAMPLED_SHARE, SAMPLED_RECORDS / (records + 1)), 1.0)
         partitions = partitions_for(rows.sparkSession, records)
         chance = min(partitions * SAMPLES_PER_PARTITION / (share * records + 1), 1.0)
 
@@ -182,10 +195,12 @@ class KeyRanges:
     def classify(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sort a range: each key's class of equals, and per class its first range and whether it is a pivot."""
         classes = dense_ranks(*_words(keys))
-        distinct = np.empty(classes.max() + 1, keys.dtype)
-        distinct[classes] = keys
-        first, last = self.span(distinct)
-        return classes, first, last > first
+        # Only the lowest and the highest key can be pivots, and all between lie in the same range.
+        count = classes.max() + 1
+        first, last = self.span(keys[[classes.argmin(), (classes == 1).argmax(), classes.argmax()]])
+        like = np.ones(count, np.intp)
+        like[0], like[-1] = 0, 2
+        return classes, first[like], (last > first)[like]
 
     def _route(self, records: np.ndarray) -> np.ndarray:
         first, last = self.span(records["key"])
@@ -197,7 +212,7 @@ class KeyRanges:
         """The first and last range for each key. The leading eight bytes decide for nearly all."""
         if not len(self.pivots):
             return np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-        leads, pivot_leads = _words(keys)[0], _words(self.pivots)[0]
+        leads, pivot_leads = next(_words(keys)), next(_words(self.pivots))
         first = np.searchsorted(pivot_leads, leads)
         unsure = np.flatnonzero(pivot_leads.take(first, mode="clip") == leads)
         last = first.copy()
@@ -205,6 +220,6 @@ class KeyRanges:
         return first, last
 
 
-def _words(keys: np.ndarray) -> np.ndarray:
-    """Byte strings as rows of 64-bit words that sort the same way, the leading words first."""
-    return np.ascontiguousarray(keys).view(">u8").reshape(-1, keys.itemsize // 8).T.astype(np.uint64, order="C")
+def _words(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Byte strings as columns of 64-bit words that sort the same way, the leading words first."""
+    return (column.astype(np.uint64) for column in keys[:, None].view(">u8").T)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellqueue.llm.arrays import expand_ranges, hash_columns, merge_spans, number_groups, starts_run
+from wellqueue.llm.arrays import expand_ranges, hash_columns, number_groups, sort_order, starts_run
 from wellqueue.llm.batches import balanced_ranges
 from wellqueue.llm.packed import BLOCKS, KeyRanges, Shuffle, Source, partitions_for, records_of, to_blocks, unpack
 from wellqueue.llm.texts import Texts
@@ -85,7 +85,7 @@ def _first_pairs(passages: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _stored_pairs(blocks: pa.RecordBatch) -> Iterator[np.ndarray]:
-    return unpack(blocks["block"], PAIR)
+    return (unpack(blocks[row : row + 1], PAIR) for row in range(len(blocks)))
 
 
 def _double(pairs: Pairs, offset: int) -> Pairs:
@@ -103,8 +103,8 @@ def _double(pairs: Pairs, offset: int) -> Pairs:
         return hash_columns(ranked["doc_id"], ranked["offset"] // STRETCH_BYTES - (ranked["rank"] < 0)) % partitions
 
     def pair_up(ranked: np.ndarray) -> pa.Table:
-        places = _places(ranked) << 1 | (ranked["rank"] < 0)
-        order = np.argsort(places)
+        places = _places(ranked, offset) << 1 | (ranked["rank"] < 0)
+        order = sort_order(places)
         order = order[starts_run(places[order] >> 1)]
         places, ranks = places[order] >> 1, ranked["rank"][order]
         partners = np.minimum(np.searchsorted(places, places + offset), len(places) - 1)
@@ -135,12 +135,12 @@ def _later_occurrences(pairs: Pairs, length: int) -> DataFrame:
         return hash_columns(later["doc_id"], later["offset"] // STRETCH_BYTES) % partitions
 
     def cover(later: np.ndarray) -> pa.Table:
-        places = _places(later)
-        texts = np.empty((places.max() >> 32) + 1, np.int64)
-        texts[places >> 32] = np.arange(len(places))
-        starts, ends = merge_spans(places, places + length)
-        owners = {name: later[name][texts[starts >> 32]] for name in ("doc_id", "variant")}
-        return pa.table({**owners, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
+        places = _places(later, length)
+        order = sort_order(places)
+        gaps = np.flatnonzero(np.diff(places[order]) > length)
+        first, last = later.take(order[np.append(0, gaps + 1)]), later.take(order[np.append(gaps, -1)])
+        owners = {name: first[name] for name in ("doc_id", "variant")}
+        return pa.table({**owners, "start": first["offset"], "end": last["offset"] + length})
 
     by_key, by_position = ranges.shuffle(PAIR), Shuffle(POSITION, partitions, stretch_of)
     later = by_key.receive(by_key.send_all(pairs.table, pairs.source), send_later, BLOCKS)
@@ -164,6 +164,7 @@ def _first_docs_of_pivots(pairs: Pairs, ranges: KeyRanges) -> np.ndarray:
     return first_docs
 
 
-def _places(records: np.ndarray) -> np.ndarray:
-    """Positions as single numbers that sort by text, then offset; valid within one task."""
-    return number_groups(records["doc_id"], records["variant"]) << 32 | records["offset"]
+def _places(records: np.ndarray, gap: int) -> np.ndarray:
+    """Positions on one line along which a task's texts follow each other, more than ``gap`` apart."""
+    stride = int(records["offset"].max()) + gap + 1
+    return number_groups(records["doc_id"], records["variant"]) * stride + records["offset"]

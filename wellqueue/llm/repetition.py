@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellqueue.llm.arrays import merge_spans, prefix_sums, starts_run
+from wellqueue.llm.arrays import merge_spans, prefix_sums, sort_order, starts_run
 from wellqueue.llm.batches import with_results
 from wellqueue.llm.texts import WHITE_SPACE, Texts, Tokens, as_bytes, byte_table
 
@@ -115,12 +115,12 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rank = np.empty(len(symbols), np.int32)
     tied, keys, levels = suffixes.copy(), symbols, []
     while len(tied):
-        order = np.argsort(keys)
+        order = sort_order(keys)
         suffixes[tied] = suffixes[tied][order]
         first = starts_run(keys[order])
         rank[suffixes[tied]] = np.maximum.accumulate(np.where(first, tied, 0))
         tied = tied[~(first & np.append(first[1:], True))]
-        keys = rank[suffixes[tied]].astype(np.int64) << 32 | rank[suffixes[tied] + 2 ** len(levels)]
+        keys = rank[suffixes[tied]].astype(np.int64) * len(rank) + rank[suffixes[tied] + 2 ** len(levels)]
         levels.append(rank.copy())
 
     # Level k tells whether two suffixes agree in 2**k symbols, so an LCP is found bit by bit.

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellqueue.llm.arrays import hash_columns, mix, number_groups, starts_run
+from wellqueue.llm.arrays import hash_columns, mix, number_groups, sort_order, starts_run
 from wellqueue.llm.batches import balanced_ranges
 from wellqueue.llm.packed import BLOCKS, KeyRanges, Shuffle, partitions_for, records_of
 from wellqueue.llm.texts import Texts
@@ -29,7 +29,6 @@ SHARED = np.dtype([*_PLACE, ("cut", "?")])
 
 # Anchors keep just enough bits that one in 2**10 is taken for shared by accident.
 SPARE_BITS = 10
-SAMPLED_SHARE = 0.05
 
 
 def as_passages(docs: DataFrame, length: int) -> DataFrame:
@@ -55,7 +54,7 @@ def shared_stretches(passages: DataFrame, total_bytes: int, length: int, choices
         for part in balanced_ranges(batch["bytes"], PASSAGE_BYTES // 4):
             yield _anchors(batch[part], length, choices, key_bits)
 
-    ranges = KeyRanges.sample(passages, anchors, expected, SAMPLED_SHARE)
+    ranges = KeyRanges.sample(passages, anchors, expected)
     partitions = partitions_for(passages.sparkSession, expected)
     by_key = ranges.shuffle(ANCHOR)
     by_passage = Shuffle(SHARED, partitions, lambda found: hash_columns(found["doc_id"], found["start"]) % partitions)
@@ -110,7 +109,7 @@ def _anchors(passages: pa.RecordBatch, length: int, choices: int, key_bits: int)
 def _stretches(shared: np.ndarray) -> pa.Table:
     """Per passage, the first window and the number of windows of each stretch."""
     passage = number_groups(*(shared[name] for name in PASSAGE_KEY))
-    order = np.argsort(passage << 32 | shared["offset"])
+    order = sort_order(passage * PASSAGE_BYTES + shared["offset"])
     shared, new_passage = shared.take(order), starts_run(passage[order])
     new_stretch = new_passage | shared["cut"]
     new_stretch[1:] |= shared["offset"][1:] != (shared["offset"] + shared["windows"])[:-1]
