@@ -107,3 +107,10 @@ def test_texts_lose_cut_characters_and_blank_remains_go(spark):
     left = remove_repeats(table)
     assert left.columns == table.columns
     assert rows_of(left, "doc_id", "text") == [docs[0], (2, "kept  end"), *docs[3:]]
+
+
+def test_halves_of_characters_on_either_side_of_a_cut_make_no_new_one(spark):
+    # The characters before the passage share their last byte, and those after it their first.
+    passage = prose(20, 0)
+    docs = [(1, f"©{passage}ü"), (2, f"left é{passage}ñ right")]
+    assert rows_of(remove_repeats(documents(spark, docs)), "doc_id", "text") == [docs[0], (2, "left  right")]

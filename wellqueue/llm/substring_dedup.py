@@ -36,9 +36,14 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     affect each other, so repeated rows get equal results. An empty table stays empty, and existing columns with the
     results' names are replaced.
     """
+
+    def cut(texts: pa.Array, spans: pa.Array) -> list[list]:
+        removed, kept = _cut_out(texts, spans)
+        return [removed, list(map(b"".join, kept))]
+
     results = "removed array<struct<start: int, end: int>>, kept_bytes binary"
     located, spans = _with_spans(docs, min_bytes)
-    return with_results(located, ["text", spans], _cut_out, results).drop(spans)
+    return with_results(located, ["text", spans], cut, results).drop(spans)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -49,7 +54,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     def shorten(texts: pa.Array, spans: pa.Array) -> list[list]:
         removed, kept = _cut_out(texts, spans)
-        left = [content.decode(errors="ignore") for content in kept]
+        # Decoded together, the halves of the characters on either side of a cut could make a third one.
+        left = ["".join(piece.decode(errors="ignore") for piece in pieces) for pieces in kept]
         return [[text if text.strip() or not runs else None for text, runs in zip(left, removed, strict=True)]]
 
     located, spans = _with_spans(docs, min_bytes)
@@ -97,8 +103,8 @@ def _spans_per_text(texts: DataFrame, size: int, min_bytes: int) -> DataFrame:
     return per_text
 
 
-def _cut_out(texts: pa.Array, spans: pa.ListArray) -> tuple[list[list[tuple[int, int]]], list[bytes]]:
-    """The maximal runs of each text's spans, and the bytes outside them."""
+def _cut_out(texts: pa.Array, spans: pa.ListArray) -> tuple[list[list[tuple[int, int]]], list[list[bytes]]]:
+    """The maximal runs of each text's spans, and the pieces outside them."""
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
     counts = spans.value_lengths().fill_null(0).to_pylist()
     removed, kept, first = [], [], 0
@@ -106,6 +112,6 @@ def _cut_out(texts: pa.Array, spans: pa.ListArray) -> tuple[list[list[tuple[int,
         own = slice(first, first + count)
         cuts, resumes = (side.tolist() for side in merge_spans(starts[own], ends[own])) if count else ([], [])
         removed.append(list(zip(cuts, resumes, strict=True)))
-        kept.append(b"".join(text[start:stop] for start, stop in zip([0, *resumes], [*cuts, len(text)], strict=True)))
+        kept.append([text[start:stop] for start, stop in zip([0, *resumes], [*cuts, len(text)], strict=True)])
         first += count
     return removed, kept
