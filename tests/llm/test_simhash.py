@@ -23,19 +23,34 @@ def test_the_nearby_codewords_are_the_homes_of_a_word_and_its_neighbours():
     assert not golay.syndromes(words ^ golay.CORRECTIONS[golay.syndromes(words), 0]).any()
 
 
+@pytest.mark.parametrize("keys_of", [golay.fuzzy_keys, golay.long_fuzzy_keys])
 @pytest.mark.parametrize("seed", range(3))
-def test_every_fingerprint_within_four_bits_shares_a_key(seed):
+def test_every_fingerprint_within_four_bits_shares_a_key(seed, keys_of):
     bits = [1 << place for place in range(64)]
     flips = np.array([sum(chosen) for count in range(5) for chosen in combinations(bits, count)], np.uint64)
     near = (flips ^ np.uint64(random.Random(seed).getrandbits(64))).view(np.int64)
-    own_keys = golay.fuzzy_keys(near[:1])[1]
+    own_keys = keys_of(near[:1])[1]
     for part in np.array_split(near, 20):
-        rows, keys = golay.fuzzy_keys(part)
+        rows, keys = keys_of(part)
         assert len(np.unique(rows[np.isin(keys, own_keys)])) == len(part)
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 8), (3, 2), (2, 1024)])
-def test_groups_equal_those_of_all_pairs(spark, distance, block_size):
+def test_unrelated_fingerprints_meet_far_more_rarely_under_long_keys():
+    unrelated = np.random.default_rng(0).integers(-(2**63), 2**63, 50_000)
+
+    def comparisons(keys_of):
+        sizes = np.unique(keys_of(unrelated)[1], return_counts=True)[1]
+        return (sizes * (sizes - 1) // 2).sum()
+
+    assert 100 * comparisons(golay.long_fuzzy_keys) < comparisons(golay.fuzzy_keys)
+
+
+@pytest.mark.parametrize(
+    ("distance", "block_size", "long_keys"), [(4, 8, False), (3, 2, False), (2, 1024, False), (4, 8, True)]
+)
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, distance, block_size, long_keys):
+    if long_keys:
+        monkeypatch.setattr(grouping, "LONG_KEYS_FROM", 0)
     chance = random.Random(distance)
     values = [chance.getrandbits(64) for _ in range(20)]
     for _ in range(600):

@@ -10,9 +10,15 @@ of segments is keyed by the home of one and any nearby codeword of the other, wh
 - both bits in one segment: the word between the two is a neighbour of each, and the other segment is equal.
 
 So fingerprints within four bits always share a key, of which each has 3 to 33.
+
+These keys have 24 bits, so among billions of fingerprints unrelated ones crowd every key. *Long* keys, up to 127 of
+33 bits or more, give the same guarantee:
+
+- if some segment is equal, another holds at most two bits: the key is the first and a nearby codeword of the other;
+- otherwise two segments hold one bit each: all three are keyed by nearby codewords, at least one by its home.
 """
 
-from itertools import combinations
+from itertools import combinations, permutations, product
 
 import numpy as np
 
@@ -56,11 +62,31 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of each signed 64-bit fingerprint, as the fingerprint's index and the key."""
-    nearby = [nearby_codewords(fingerprints >> low & (1 << width) - 1) for low, width in SEGMENTS]
+    nearby = map(nearby_codewords, _segments(fingerprints))
     columns = []
     for table, (first, second) in enumerate(combinations(nearby, 2)):
         for left, right in ((first[:, :1], second), (first[:, 1:], second[:, :1])):
             columns.append((table << INDEX_BITS | left) << INDEX_BITS | right)
+    return _distinct_per_row(columns)
+
+
+def long_fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `fuzzy_keys`, but more keys, which unrelated fingerprints share far more rarely."""
+    words = _segments(fingerprints)
+    nearby = list(map(nearby_codewords, words))
+    choices = np.array([choice for choice in product(range(NEARBY), repeat=len(SEGMENTS)) if 0 in choice])
+    first, second, third = (codewords[:, chosen] for codewords, chosen in zip(nearby, choices.T, strict=True))
+    columns = [(first << INDEX_BITS | second) << INDEX_BITS | third]
+    for table, (equal, close) in enumerate(permutations(range(len(SEGMENTS)), 2), start=1):
+        columns.append((table << 2 * INDEX_BITS | words[equal][:, None]) << INDEX_BITS | nearby[close])
+    return _distinct_per_row(columns)
+
+
+def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
+    return [fingerprints >> low & (1 << width) - 1 for low, width in SEGMENTS]
+
+
+def _distinct_per_row(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(np.hstack(columns), axis=1)
     rows, places = np.nonzero(np.diff(keys, axis=1, prepend=-1))
-    return rows, keys[rows, places].astype(np.int32)
+    return rows, keys[rows, places]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellqueue.llm.batches import balanced_ranges, with_results
-from wellqueue.llm.golay import MAX_DISTANCE, fuzzy_keys
+from wellqueue.llm.golay import MAX_DISTANCE, fuzzy_keys, long_fuzzy_keys
 from wellqueue.llm.texts import as_bytes
 from wellqueue.operators.components import with_component
 from wellqueue.operators.joins import look_up
@@ -28,6 +28,9 @@ BLOCK_SIZE = 1024
 VERIFIED_PER_STEP = 2**14
 HASHES_PER_STEP = 2**16
 
+# From this many distinct fingerprints, long keys save more comparisons than they cost. Both kinds find every link.
+LONG_KEYS_FROM = 2**27
+
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits set in over half of the XXH64 hashes of a text's shingles, as a signed number.
@@ -110,14 +113,16 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
 
 
 def _with_keys(distinct: DataFrame) -> DataFrame:
+    keys_of = long_fuzzy_keys if distinct.count() >= LONG_KEYS_FROM else fuzzy_keys
+
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys = fuzzy_keys(batch["fingerprint"].to_numpy())
+            rows, keys = keys_of(batch["fingerprint"].to_numpy())
             yield pa.record_batch({"key": keys, "fingerprint": batch["fingerprint"].take(rows)})
 
     tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, len(distinct.inputFiles()))
     spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
-    return spread.mapInArrow(add_keys, "key int, fingerprint long")
+    return spread.mapInArrow(add_keys, "key long, fingerprint long")
 
 
 def _pairs_of_blocks(members: DataFrame, block_size: int) -> DataFrame:
