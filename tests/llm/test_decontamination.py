@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.support import documents, odd_docs, prose
 from tests.support import frame, rows_of
+from wellqueue.llm import decontamination
 from wellqueue.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 
 ITEMS = "item_id long, text string"
@@ -31,20 +32,58 @@ def test_overlaps_equal_those_of_every_alignment(spark):
     assert rows_of(found, "doc_id", "item_id", "agreeing") == expected
 
 
-def test_odd_rows_case_and_punctuation(spark):
+@pytest.mark.parametrize("crowd", [0, 8, 1000])
+def test_items_from_one_template_flag_what_every_alignment_does(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
+    chance = random.Random(1)
+    # Made-up items: one of two instructions, of which only the longer is an overlap by itself, then a question.
+    instructions = [prose(7, 2000), prose(16, 2001)]
+    items = [(number, f"{instructions[number % 2]} {prose(chance.randint(2, 8), number)}") for number in range(40)]
+    docs = []
+    for doc_id in range(300):
+        leak = chance.choice(items)[1].split()[chance.choice([0, 0, 9]) :][: chance.randint(7, 20)]
+        edited = ["other" if chance.random() < doc_id % 3 / 10 else word for word in leak]
+        before, after = prose(doc_id % 2 * 9, 3000 + doc_id), prose(doc_id % 5, 4000 + doc_id)
+        docs.append((doc_id, " ".join([before, *edited, after])))
+    firsts = [next((number for number, item in items if best_agreement(text, item) >= 10), None) for _, text in docs]
+    assert None in firsts and len(set(firsts)) > 20
+    flags = flag_contaminated(documents(spark, docs), frame(spark, ITEMS, items))
+    assert rows_of(flags) == [(doc_id, first is not None, first) for doc_id, first in enumerate(firsts)]
+
+
+def test_a_shared_template_is_not_verified_once_per_item(spark, monkeypatch):
+    joined, verify = [], decontamination._verified
+
+    def counting(training, test, rule):
+        joined.append(training.join(test, "seed").count())
+        return verify(training, test, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    template = prose(20, 2000)
+    docs = documents(spark, [(doc_id, f"{template} {prose(20, 3000 + doc_id)}") for doc_id in range(50)])
+    for size in (20, 500):
+        benchmark = frame(spark, ITEMS, [(number, f"{template} q{number} a{number}") for number in range(size)])
+        assert drop_contaminated(docs, benchmark).isEmpty()
+    assert joined[0] == joined[1]
+
+
+@pytest.mark.parametrize("crowd", [0, 8])
+def test_odd_rows_case_and_punctuation(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
     item, unspaced = prose(15, 7, "es"), "これは試験のために作った文です"
     benchmark = frame(spark, ITEMS, [(1, item), (1, item), (2, item), (3, None), (4, ""), (None, unspaced)])
     leaks = [(100, f"{prose(50_000, 8)} “{item.upper().replace(' ', '—', 5).replace(' ', ', ')}”"), (101, unspaced)]
     docs = documents(spark, odd_docs(100) + leaks * 2)
     flags = rows_of(flag_contaminated(docs, benchmark))
     assert len(flags) == len(odd_docs(100)) + 4
-    assert [row for row in flags if row[1]] == [(100, True, 2, 1)] * 2 + [(101, True, 1, None)] * 2
+    assert [row for row in flags if row[1]] == [(100, True, 1)] * 2 + [(101, True, None)] * 2
+    assert rows_of(find_overlaps(docs, benchmark), "doc_id", "item_id") == [(100, 1), (100, 2), (101, None)]
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(documents(spark, odd_docs(100)))
 
 
 def test_empty_tables_flag_nothing(spark):
     rows = [(1, prose(20, 0))]
-    assert rows_of(flag_contaminated(documents(spark, rows), frame(spark, ITEMS, []))) == [(1, False, 0, None)]
+    assert rows_of(flag_contaminated(documents(spark, rows), frame(spark, ITEMS, []))) == [(1, False, None)]
     assert rows_of(flag_contaminated(documents(spark, []), frame(spark, ITEMS, rows))) == []
 
 

@@ -4,6 +4,10 @@ A *spaced seed* hashes the tokens under the ones of a mask and ignores those und
 "PatternHunter", 2002). Seeds of the benchmark and of the documents are joined, and each hit is verified on the
 tokens round it. A bitmap of the benchmark's seeds lets the scan discard almost every seed of a document, so no text
 is shuffled.
+
+Items written from a template share seeds, and so do the documents that quote it. Such a *crowded* seed is verified
+against its first item only. Hits that this leaves open are *extended* by every choice of further tokens that would
+make an overlap, and joined again, so the work never grows with documents times items.
 """
 
 import string
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from wellqueue.llm.arrays import GOLDEN_RATIO
 from wellqueue.llm.batches import balanced_ranges, with_results
 from wellqueue.llm.texts import Texts, Tokens, byte_table
-from wellqueue.scratch import materialize
+from wellqueue.scratch import materialize, release
 
 # However 3 of 13 tokens are replaced, one of these masks fits on the other ten.
 MASKS = ("111111", "11110011", "101010111", "1101001011", "110010001011")
@@ -34,6 +38,10 @@ UNSPACED_SCRIPT = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 BITS_PER_SEED = 2**10
 MAX_BITMAP_POWER = 30
 SEEDS_PER_BATCH = 2**15
+EXTENDED_CONTEXT_BYTES = 2**18
+
+# A seed is crowded if the benchmark has it in more contexts than this. No result depends on the number.
+CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -56,48 +64,43 @@ class OverlapRule:
         """The places, counted from a seed's first, that a window round the seed can hold."""
         return np.arange(min(map(len, self.masks)) - self.window, self.window)
 
+    def extensions(self, mask: str) -> np.ndarray:
+        """One row for each set of indices into a context whose agreement makes a hit of ``mask`` an overlap."""
+        ones = {place for place, bit in enumerate(mask) if bit == "1"}
+        missing = max(self.window - self.substitutions - len(ones), 0)
+        windows = (set(range(start, start + self.window)) for start in range(len(mask) - self.window, 1))
+        choices = sorted({places for window in windows for places in combinations(sorted(window - ones), missing)})
+        return np.array(choices, np.intp).reshape(len(choices), missing) - self.context[0]
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` whose texts overlap.
+    """One row per ``doc_id`` and ``item_id`` whose texts overlap, to review what `flag_contaminated` flagged.
 
     ``agreeing`` is the number of equal tokens in their best window; ``first_token`` tells where in the document the
     first verified seed lies. Tokens are lower-cased runs of letters and digits, so punctuation does not matter.
     """
-    test = materialize(_seeds(benchmark.selectExpr("item_id AS id", "text"), rule).drop("place").distinct())
-    training = _seeds(docs.selectExpr("doc_id AS id", "text"), rule, _bitmap(test))
-    # A broadcast would put the scan and the verification in one task, which then needs two Python workers.
-    items = test.toDF("item_id", "seed", "theirs").hint("merge")
-    hits = training.toDF("doc_id", "seed", "place", "ours").join(items, "seed")
-
-    def verify(ours: pa.Array, theirs: pa.Array) -> list[np.ndarray]:
-        left, right = (Texts.of(side).data.view(np.uint32).reshape(len(side), -1) for side in (ours, theirs))
-        equal_before = np.pad(np.cumsum((left == right) & (left != 0), axis=1), ((0, 0), (1, 0)))
-        return [(equal_before[:, rule.window :] - equal_before[:, : -rule.window]).max(axis=1)]
-
-    verified = with_results(hits, ["ours", "theirs"], verify, "agreeing int")
-    return (
-        verified.where(F.col("agreeing") >= rule.window - rule.substitutions)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("agreeing").alias("agreeing"), F.min("place").alias("first_token"))
+    test = materialize(_seeds(benchmark, "item_id", rule).drop("place").distinct())
+    hits = _verified(_seeds(docs, "doc_id", rule, _bitmap(test)), test, rule)
+    return hits.groupBy("doc_id", "item_id").agg(
+        F.max("agreeing").alias("agreeing"), F.min("place").alias("first_token")
     )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``contaminated``, the ``n_items`` it overlaps and the ``first_item``.
+    """For every row of ``docs``: ``doc_id``, ``contaminated`` and ``first_item``, the smallest item that it overlaps.
 
     Whole texts are searched. A null or empty text overlaps nothing, and neither does a document or item with fewer
     tokens than must agree. Rows that share an id, null included, count as one document. Other columns are ignored;
     an empty benchmark flags nothing and an empty corpus gives no rows.
     """
-    overlaps = find_overlaps(docs, benchmark, rule).groupBy(F.col("doc_id").alias("found"))
-    found = overlaps.agg(F.count("*").alias("n_items"), F.min("item_id").alias("first_item"))
+    found = _first_items(docs, benchmark, rule).selectExpr("doc_id AS found", "true AS contaminated", "first_item")
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left")
-    return joined.fillna({"n_items": 0}).selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "first_item")
+    return joined.drop("found").fillna({"contaminated": False})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that `flag_contaminated` does not flag."""
-    found = materialize(find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
+    found = _first_items(docs, benchmark, rule)
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
@@ -107,16 +110,93 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Texts.of(pc.replace_substring_regex(spaced, UNSPACED_SCRIPT, r" \0 ")).runs(IN_TOKEN)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, bitmap: Broadcast | None = None) -> DataFrame:
-    """Each ``seed`` of the texts that ``bitmap`` lets pass, with its ``place`` and the tokens of its ``context``."""
+def _first_items(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A stored table of each ``doc_id`` that overlaps the benchmark, and its ``first_item``."""
+    contexts = _seeds(benchmark, "item_id", rule).groupBy("seed", "mask", "context")
+    test = materialize(contexts.agg(F.min("item_id").alias("item_id")))
+    first = F.min(F.struct(F.isnull("item_id").alias("unnamed"), "item_id", "seed", "mask", "context"))
+    per_seed = test.groupBy("seed").agg(F.count("*").alias("contexts"), first.alias("first"))
+    crowds = materialize(per_seed.where(F.col("contexts") > CROWD).select("first.*").drop("unnamed"))
+    hits = _seeds(docs, "doc_id", rule, _bitmap(test))
+    if crowds.isEmpty():
+        found = _smallest_items(_verified(hits, test, rule))
+    else:
+        hits = materialize(hits)
+        found = _first_items_among_crowds(hits, test, crowds, rule)
+    release(test, crowds, hits)
+    return found
+
+
+def _first_items_among_crowds(hits: DataFrame, test: DataFrame, crowds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """`_first_items` where ``crowds`` holds the first row of ``test`` for each crowded seed."""
+    known = _smallest_items(_verified(hits, test.join(crowds, "seed", "anti").unionByName(crowds), rule))
+    crowded = hits.join(crowds.select("seed", "item_id"), "seed")
+    judged = crowded.join(known.toDF("found", "first_item"), F.col("doc_id").eqNullSafe(F.col("found")), "left")
+    undecided = judged.where("first_item IS NULL OR first_item > item_id")
+
+    theirs = _extended(test.join(crowds, "seed", "semi"), "item_id", rule)
+    theirs = materialize(theirs.groupBy("seed").agg(F.min("item_id").alias("item_id")))
+    further = _extended(undecided, "doc_id", rule, _bitmap(theirs)).join(theirs, "seed")
+    found = _smallest_items(further.select("doc_id", "item_id").union(known))
+    release(known, theirs)
+    return found
+
+
+def _smallest_items(overlaps: DataFrame) -> DataFrame:
+    return materialize(overlaps.groupBy("doc_id").agg(F.min("item_id").alias("first_item")))
+
+
+def _verified(training: DataFrame, test: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The pairs of equal seeds round which enough tokens are ``agreeing``."""
+
+    def verify(ours: pa.Array, theirs: pa.Array) -> list[np.ndarray]:
+        left, right = _context_tokens(ours, rule), _context_tokens(theirs, rule)
+        equal_before = np.pad(np.cumsum((left == right) & (left != 0), axis=1), ((0, 0), (1, 0)))
+        return [(equal_before[:, rule.window :] - equal_before[:, : -rule.window]).max(axis=1)]
+
+    # A broadcast would put the scan and the verification in one task, which then needs two Python workers.
+    items = test.selectExpr("item_id", "seed", "context AS theirs").hint("merge")
+    verified = with_results(training.drop("mask").join(items, "seed"), ["context", "theirs"], verify, "agreeing int")
+    return verified.where(F.col("agreeing") >= rule.window - rule.substitutions)
+
+
+def _extended(seeds: DataFrame, owner: str, rule: OverlapRule, bitmap: Broadcast | None = None) -> DataFrame:
+    """``owner`` and the longer seeds that ``bitmap`` lets pass, each hashing as many tokens as an overlap needs."""
+    extensions = list(map(rule.extensions, rule.masks))
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mask, choices in enumerate(extensions):
+                rows = batch.filter(pc.equal(batch["mask"], mask))
+                for part in balanced_ranges(rows["context"], EXTENDED_CONTEXT_BYTES):
+                    added = _context_tokens(rows["context"][part], rule)[:, choices]
+                    longer = (rows["seed"][part].to_numpy()[:, None] + np.arange(len(choices))).view(np.uint64)
+                    for tokens in np.moveaxis(added, 2, 0):
+                        longer = (longer * GOLDEN_RATIO + tokens) * GOLDEN_RATIO
+                    passed = added.all(axis=2) & (True if bitmap is None else _is_set(bitmap.value, longer) > 0)
+                    owners = rows[owner][part].take(np.nonzero(passed)[0])
+                    yield pa.record_batch({owner: owners, "seed": longer[passed].view(np.int64)})
+
+    inputs = seeds.select(owner, "seed", "mask", "context")
+    return inputs.mapInArrow(extend, inputs.select(owner, "seed").schema)
+
+
+def _context_tokens(contexts: pa.Array, rule: OverlapRule) -> np.ndarray:
+    return Texts.of(contexts).data.view(np.uint32).reshape(-1, len(rule.context))
+
+
+def _seeds(rows: DataFrame, owner: str, rule: OverlapRule, bitmap: Broadcast | None = None) -> DataFrame:
+    """Each ``seed`` of the texts that ``bitmap`` lets pass, with its ``owner``, ``mask``, ``place`` and ``context``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in balanced_ranges(batch["text"]):
                 yield from _seeds_of(batch[part], rule, bitmap.value if bitmap else None)
 
+    texts = rows.select(F.col(owner).alias("id"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(scan, f"id {id_type}, seed long, place long, context binary")
+    seeds = texts.mapInArrow(scan, f"id {id_type}, seed long, mask short, place long, context binary")
+    return seeds.withColumnRenamed("id", owner)
 
 
 def _seeds_of(batch: pa.RecordBatch, rule: OverlapRule, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -124,7 +204,7 @@ def _seeds_of(batch: pa.RecordBatch, rule: OverlapRule, bitmap: np.ndarray | Non
     hashes = tokens.hashes()
     # Contexts hold short hashes, with zero for a place outside the text.
     short = np.maximum(hashes.astype(np.uint32), 1)
-    for mask in rule.masks:
+    for number, mask in enumerate(rule.masks):
         seeds = np.full(max(len(hashes) - len(mask) + 1, 0), int(mask, 2), np.uint64)
         for place in (place for place, bit in enumerate(mask) if bit == "1"):
             seeds += hashes[place : place + len(seeds)]
@@ -141,6 +221,7 @@ def _seeds_of(batch: pa.RecordBatch, rule: OverlapRule, bitmap: np.ndarray | Non
             columns = {
                 "id": batch["id"].take(owners),
                 "seed": seeds[starts].view(np.int64),
+                "mask": np.full(len(starts), number, np.int16),
                 "place": starts - tokens.offsets[owners],
                 "context": Texts(context.ravel(), np.arange(len(starts) + 1) * context.shape[1]).to_arrow(),
             }

@@ -46,7 +46,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, and of how many items."""
+    """Whether each document holds a passage of the benchmark, and the first item that it overlaps."""
     return flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
