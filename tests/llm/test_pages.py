@@ -22,6 +22,8 @@ BLOCKS = ["The title", FIRST, "Next", "Fish & chips é link on and on", SECOND,
 ARTICLE = "\n\n".join(BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><div><span>user{seed}</span></div><p>{prose(30, seed)}</p></div>" for seed in range(9))
+SIGNED = "".join(f"<div><div><a href=/u>user</a> today</div><p>{prose(90, seed)}</p></div>" for seed in range(12))
+DATED = "".join(f"<li class='row r{seed}'><p>{prose(40, seed)}</p><time>Monday</time></li>" for seed in range(3))
 MARKUP = (
     "<p> </p> <div> </div> <div/> <li> <ul> <td> <tr> <h1> </h2> <article> </article> <nav> </nav> <main> <a\thref> "
     "<br> <br/> <![ ]> <!-- --> <script> </script> & &#x110000; &#xD800; < word longer\ttext"
@@ -44,6 +46,14 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Printed today</table>",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
     "bare and cut short": f"{BODY}<div class=",
+    "bare with a last word": f"{LINKS}{BODY}<div>{prose(12, 5)}</div>",
+    "outweighed by signed comments": f"{LINKS}<div>{BODY}</div><div class=below>{SIGNED}</div>",
+    "dated comments within": f"<article>{BODY}<ol>{DATED}</ol></article>",
+    "comments under a heading": f"<div>{BODY}<h3>9 Comments</h3>{REMARKS}</div>",
+    "comments as articles": f"<article>{BODY}<article><p>{prose(50, 6)}</p></article></article>",
+    "labelled boxes": f"<div>{BODY}<p itemprop=comment>{FIRST}<p aria-label=Advertisement>{SECOND}</div>",
+    "named after its sidebar": f"<div class=sidebar-left><article>{BODY}</article></div><aside>{SIGNED}</aside>",
+    "outweighed outside main": f"<div>{prose(2000, 7)}</div><main>{BODY}</main><div>{prose(20, 8)}</div>",
 }
 
 
@@ -52,6 +62,16 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("page", ["<form>{}<div>{}</div></form>", "<h1><a href=/>Site</a></h1>{}<div>{}</div>"])
+def test_an_article_needs_no_top_level_headline(page):
+    assert main_text(page.format(LINKS, BODY.replace("h1>", "h2>"))) == ARTICLE
+
+
+def test_what_only_resembles_comments_stays():
+    assert main_text(f"<div>{BODY}<h2>Comments</h2><p>{FIRST}</div>") == f"{ARTICLE}\n\nComments\n\n{FIRST}"
+    assert all(prose(90, seed) in main_text(f"<h1>Forum</h1>{SIGNED}") for seed in range(12))
+
+
 def test_ratios_alone_select_the_content_of_a_flat_page():
     scraps = "".join(f"<div><span><i>Offer {number}</i></span></div>" for number in range(9))
     assert main_text(f"{scraps}{LINKS}<div>{FIRST}</div><div>So.</div><div>{SECOND}</div>{LINKS}{scraps}") == (

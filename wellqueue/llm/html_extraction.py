@@ -2,7 +2,7 @@
 
 The method is from Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's ratio of text
 to tags is smoothed with a Gaussian kernel, and clustering the results finds the threshold between content and the
-rest. Two uses are made of the markup: text in links and in declared page furniture does not count towards a ratio,
+rest. Two uses are made of the markup: text in links and in page furniture does not count towards a ratio,
 and the content is widened or trimmed to the element that encloses it, so that short headings and list items stay.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from wellqueue.llm.arrays import prefix_sums
 from wellqueue.llm.batches import with_results
+from wellqueue.llm.html_furniture import in_furniture
 from wellqueue.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, LineParser
 
 SIGMA_LINES = 1.0
@@ -23,6 +24,9 @@ MAX_LINK_SHARE = 0.7
 # holds the page's headline, and otherwise.
 DECLARED_SHARE, HEADLINE_SHARE, PLAIN_SHARE = 0.2, 0.3, 0.7
 
+# If this share of an article's content is marked up as prose, loose text before and after it is something else.
+PROSE_SHARE = 0.9
+
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = SIGMA_LINES) -> DataFrame:
     """Replace the ``html`` column by ``text``, the `main_text` of the whole page.
@@ -43,7 +47,7 @@ def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     page = LineParser(html)
     chars = np.array([len(line.text) for line in page.lines], np.int64)
     plain = chars - [line.link_chars for line in page.lines]
-    allowed = ~_in_furniture(page, chars)
+    allowed = ~in_furniture(page)
     ratios = plain * allowed / [max(line.tags, 1) for line in page.lines]
     if not ratios.any():
         return ""
@@ -69,23 +73,6 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _in_furniture(page: LineParser, chars: np.ndarray) -> np.ndarray:
-    """Whether each line lies in a menu, sidebar, comment or the like, or in a header other than as its headline."""
-    chars_before = prefix_sums(chars)
-    landmarks = [element for element in page.elements if element.tag in ("h1", "main")]
-    landmarks_before = prefix_sums(_covered(landmarks, len(chars)))
-
-    def wraps_page(element: Element) -> bool:
-        is_large = element.tag == "article" or _total(chars_before, element) > PLAIN_SHARE * chars_before[-1]
-        return is_large and _total(landmarks_before, element) > 0
-
-    marked = [each for each in page.elements if (each.is_furniture or each.is_header) and not wraps_page(each)]
-    in_article = _covered([each for each in page.elements if each.tag in ("article", "main")], len(chars))
-    is_headline = in_article & np.array([line.block.tag in HEADINGS for line in page.lines], bool)
-    in_header = _covered([each for each in marked if each.is_header], len(chars))
-    return _covered([each for each in marked if each.is_furniture], len(chars)) | (in_header & ~is_headline)
-
-
 def _regions(page: LineParser, is_content: np.ndarray, plain: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Whether each line lies in the part of the page that the content lines select."""
     lines, mass_before = page.lines, prefix_sums(plain * is_content)
@@ -93,32 +80,37 @@ def _regions(page: LineParser, is_content: np.ndarray, plain: np.ndarray, allowe
     headlines_before = prefix_sums(is_headline)
 
     def share(element: Element) -> float:
-        return _total(mass_before, element) / mass_before[-1]
+        return element.total(mass_before) / mass_before[-1]
 
     def is_declared(element: Element) -> bool:
-        least = 0 if _total(headlines_before, element) else DECLARED_SHARE
+        least = 0 if element.total(headlines_before) else DECLARED_SHARE
         return element.tag == "article" and share(element) > least
 
     def encloses(element: Element) -> bool:
-        least = HEADLINE_SHARE if _total(headlines_before, element) else PLAIN_SHARE
+        least = HEADLINE_SHARE if element.total(headlines_before) else PLAIN_SHARE
         return element.tag in CONTAINERS and element.end - element.first > 1 and share(element) >= least
 
     if chosen := list(filter(is_declared, page.elements)):
-        chosen = [each for each in chosen if _total(headlines_before, each)] or chosen
-        keep = _covered(chosen, len(lines))
+        chosen = [each for each in chosen if each.total(headlines_before)] or chosen
+        keep = page.covered(chosen)
     else:
         inner = min(filter(encloses, page.elements), key=lambda each: each.end - each.first, default=page.elements[0])
         kind = (inner.parent, inner.tag, inner.classes)
-        is_part = (inner.classes or inner.tag == "section" or not _total(headlines_before, inner)) and inner.parent
+        is_part = (inner.classes or inner.tag == "section" or not inner.total(headlines_before)) and inner.parent
         parts = [each for each in page.elements if is_part and (each.parent, each.tag, each.classes) == kind]
-        keep = _covered([inner, *filter(share, parts)], len(lines))
+        keep = page.covered([inner, *filter(share, parts)])
         # Outside the content, only what is marked up as prose belongs to an element that is not declared an article.
         content = np.flatnonzero(keep & is_content)
         is_prose = np.array([line.block.tag not in CONTAINERS or line.block is inner for line in lines])
+        if plain[content[is_prose[content]]].sum() >= PROSE_SHARE * plain[content].sum():
+            content = content[is_prose[content]]
         is_prose[content[0] : content[-1] + 1] = True
         keep &= is_prose
     if not (keep & is_headline).any():
-        keep[np.flatnonzero(is_headline[: keep.argmax()])[-1:]] = True
+        # Above an article that has a title, a headline that is all link is the name of the site.
+        first = keep.argmax()
+        is_title = is_headline & ((plain > 0) | (lines[first].block.tag not in HEADINGS))
+        keep[np.flatnonzero(is_title[:first])[-1:]] = True
     return keep
 
 
@@ -128,15 +120,3 @@ def _in_link_list(lines: list[Line]) -> np.ndarray:
     tags = np.array([line.block.tag for line in lines])
     is_lone_prose = np.isin(tags, [*HEADINGS, "p"]) & ~is_link[:-2] & ~is_link[2:]
     return is_link[1:-1] & ~is_lone_prose & (tags != "h1")
-
-
-def _covered(elements: list[Element], lines: int) -> np.ndarray:
-    depth = np.zeros(lines + 1, np.int64)
-    for element in elements:
-        depth[element.first] += 1
-        depth[element.end] -= 1
-    return np.cumsum(depth[:-1]) > 0
-
-
-def _total(sums_before: np.ndarray, element: Element) -> int:
-    return sums_before[element.end] - sums_before[element.first]

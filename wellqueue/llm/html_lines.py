@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+import numpy as np
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article body center div form html main section td".split())
 BLOCKS = (
@@ -24,14 +26,14 @@ UNREAD = frozenset(
 ENDED_BY = {tag: peers for peers in (("li",), ("dt", "dd"), ("td", "th"), ("tr",)) for tag in peers}
 SCOPES = frozenset("dl menu ol table ul".split())
 
-# Tags, and words of a class, id or role, that mark what surrounds an article.
+# Tags, and words of a class, id, role or label, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad adbox ads adsbygoogle adslot adunit advert advertisement advertising adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs byline comment commentbox commentlist comments complementary consent contentinfo cookie "
+    "cookiebar cookies copyright dialog disclaimer discussion disqus foot footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond responses "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 HEADER_WORDS = frozenset(["header"])
 
@@ -58,6 +60,10 @@ class Element:
     is_unread: bool = False
     in_link: bool = False
 
+    def total(self, sums_before: np.ndarray) -> int:
+        """The sum over this element's lines of an amount whose prefix sums are given."""
+        return sums_before[self.end] - sums_before[self.first]
+
 
 @dataclass(slots=True)
 class Line:
@@ -67,6 +73,7 @@ class Line:
     link_chars: int
     tags: int
     block: Element
+    has_time: bool
 
 
 class LineParser(HTMLParser):
@@ -81,7 +88,7 @@ class LineParser(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._tags = 0
-        self._after_break = False
+        self._after_break = self._has_time = False
         self.feed(LONG_REFERENCE.sub(r"&#\1", html))
         # What is left unparsed from an opening bracket on is a tag or comment that the page never finished.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
@@ -90,6 +97,20 @@ class LineParser(HTMLParser):
         while self._open:
             self._pop()
 
+    def covered(self, elements: list[Element]) -> np.ndarray:
+        """Whether each line lies in any of ``elements``."""
+        if not elements:
+            return np.zeros(len(self.lines), bool)
+        depth = np.zeros(len(self.lines) + 1, np.int64)
+        for element in elements:
+            depth[element.first] += 1
+            depth[element.end] -= 1
+        return depth[:-1].cumsum() > 0
+
+    def within(self, tag: str) -> np.ndarray:
+        """Whether each line lies in a block element with this tag."""
+        return self.covered([element for element in self.elements if element.tag == tag])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._close_implied(tag)
@@ -119,6 +140,7 @@ class LineParser(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if inner.in_link else 0
             self._after_break &= data.isspace()
+            self._has_time |= inner.tag == "time"
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` like a comment, as browsers do; the inherited method raises on unknown keywords."""
@@ -132,9 +154,11 @@ class LineParser(HTMLParser):
         element.in_link = outer.in_link or (tag == "a" and "href" in attributes)
         if attributes and tag not in ("html", "body", "main"):
             # The id of a heading usually just spells out its text.
-            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
             names = " ".join(attributes.get(name) or "" for name in naming)
             words = {word.lower() for word in NAME_WORD.findall(STATE_CLASS.sub("", names))}
+            # A label is free text, so it counts only as a whole.
+            words.add((attributes.get("aria-label") or "").lower())
             element.is_furniture |= not FURNITURE_WORDS.isdisjoint(words) and not self._open_tags["pre"]
             element.is_header |= not HEADER_WORDS.isdisjoint(words) and tag not in HEADINGS
             is_hidden = "hidden" in attributes or bool(HIDDEN_STYLE.search(attributes.get("style") or ""))
@@ -167,6 +191,7 @@ class LineParser(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._blocks[-1]))
+            link_chars = min(self._link_chars, len(text))
+            self.lines.append(Line(text, link_chars, self._tags, self._blocks[-1], self._has_time))
             self._tags = 0
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._parts, self._link_chars, self._after_break, self._has_time = [], 0, False, False
