@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wellqueue.llm.arrays import expand_ranges
 from wellqueue.llm.batches import balanced_ranges, with_results
 from wellqueue.llm.texts import Texts
-from wellqueue.scratch import materialize, release
+from wellqueue.scratch import materialize, working_tables
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -89,6 +89,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
     return pages.withColumns(parts).withColumns({"rule": name, "verdict": verdict})
 
 
+@working_tables()
 def fit_url_model(examples: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
     """Learn from every distinct ``url`` with a ``verdict``: four in five are counted, and the fifth calibrates.
 
@@ -105,7 +106,6 @@ def fit_url_model(examples: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
     scored = score_urls(labelled.where(held_out), model)
     bins = scored.groupBy(F.round(F.col("score") * SCORE_BINS_PER_UNIT) / SCORE_BINS_PER_UNIT, "rejected").count()
     slope, intercept = _calibrate(*(column.to_numpy() for column in bins.toArrow().columns))
-    release(labelled)
     return model._replace(slope=slope, intercept=intercept)
 
 
@@ -174,7 +174,6 @@ def _frequent_grams(labelled: DataFrame, max_grams: int) -> list[np.ndarray]:
             lowest = magnitude + 1
             break
     kept = counts.where(F.col("magnitude") >= lowest).drop("magnitude").toArrow().sort_by("gram")
-    release(counts)
     return [column.to_numpy() for column in kept.columns]
 
 
