@@ -16,6 +16,7 @@ from tests.awkward import SKIPPED_HOUR, TEXTS
 from tests.support import frame, rows_of, write_extract
 from wellqueue import scratch
 from wellqueue.concurrency import map_concurrently
+from wellqueue.sources import locations as location_types
 from wellqueue.sources.extract import extract_locations
 from wellqueue.sources.locations import CatalogTable, CsvFiles, Files, JdbcTable, read_source
 from wellqueue.sources.schemas import DATE, DOUBLE, INT, SNAPSHOTS, TEXT, TIMESTAMP, SourceError, conform, schema_of
@@ -67,6 +68,26 @@ def test_a_write_that_fails_halfway_puts_the_old_table_back(spark, tmp_path):
     assert rows_of(table.read(spark)) == [(0,), (1,), (2,)]
 
 
+def test_a_sound_table_is_not_touched_unless_it_could_be_copied(spark, tmp_path, monkeypatch):
+    def fails_on_stored_rows(rows):
+        failing = rows.selectExpr("if(id < 0, id, raise_error('no space left')) AS id")
+        return scratch.materialize(failing if rows.inputFiles() else rows)
+
+    table = Files(f"{tmp_path}/table")
+    table.replace(spark.range(3))
+    monkeypatch.setattr(location_types, "materialize", fails_on_stored_rows)
+    with pytest.raises(PySparkException, match="no space left"):
+        table.replace(spark.range(10, 20))
+    assert rows_of(table.read(spark)) == [(0,), (1,), (2,)]
+
+
+def test_a_damaged_table_can_be_replaced(spark, tmp_path):
+    # Made-up damage.
+    (tmp_path / "part-0.parquet").write_bytes(b"not a table")
+    Files(str(tmp_path)).replace(spark.range(2))
+    assert rows_of(Files(str(tmp_path)).read(spark)) == [(0,), (1,)]
+
+
 @given(st.lists(st.none() | st.text(',"\\\r\n\t #N\0\ufeffé') | st.text(), min_size=40))
 @example(["\r", "a\r", '""', "\\N", "#", "\0", ""])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
@@ -172,6 +193,18 @@ def test_validation_types_what_it_accepts_and_leaves_the_rest_as_it_came(spark,
     assert isnan(spark.read.parquet(f"{tmp_path}/out/quarantine/clean_averages").first()["clean_avg_gas"])
 
 
+def test_validation_puts_each_row_of_a_changing_source_in_one_part(spark, tmp_path):
+    class Changing(CsvFiles):
+        def read(self, spark):
+            # Half of the keys are missing, and other ones on every scan.
+            key = "if(java_method('java.util.UUID', 'randomUUID') < '8', string(id), NULL) AS corp_id"
+            return spark.range(500).selectExpr(key, "double(id) AS clean_avg_gas", "1D AS clean_avg_lower_bound_gas")
+
+    validate_sources(spark, {"clean_averages": Changing("unused")}, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/*/clean_averages")
+    assert rows_of(stored, "clean_avg_gas") == [(number,) for number in range(500)]
+
+
 def test_validation_writes_nothing_if_one_table_has_the_wrong_columns(spark, empty, tmp_path):
     locations = extract_locations(empty)
     with pytest.raises(SourceError):

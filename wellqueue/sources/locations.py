@@ -3,7 +3,6 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -50,14 +49,12 @@ class Location(ABC):
         """Like `overwrite`, but a failure leaves the old content.
 
         The new rows are computed and the old ones copied before the table is touched. If the write itself then fails,
-        the copy is put back.
+        the copy is put back. Only a table that cannot be read is replaced without a copy.
         """
         if not self.exists(rows.sparkSession):
             self.overwrite(rows)
             return
-        new, old = materialize(rows), None
-        with suppress(PySparkException, Py4JJavaError):
-            old = materialize(self.read(rows.sparkSession))
+        new, old = materialize(rows), self._copy(rows.sparkSession)
         try:
             self.overwrite(new)
         except Exception:
@@ -65,6 +62,18 @@ class Location(ABC):
                 self.overwrite(old)
             raise
 
+    def _copy(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            stored = self.read(spark)
+        except (PySparkException, Py4JJavaError):
+            return None
+        try:
+            return materialize(stored)
+        except (PySparkException, Py4JJavaError):
+            if scan_failure(stored) is None:
+                raise
+            return None
+
 
 @dataclass(frozen=True)
 class Files(Location):

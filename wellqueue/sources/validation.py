@@ -11,6 +11,7 @@ from wellqueue.concurrency import map_concurrently
 from wellqueue.functions.ladders import first_match
 from wellqueue.functions.measures import finite, to_measure
 from wellqueue.operators.joins import union_all
+from wellqueue.scratch import materialize, working_tables
 from wellqueue.sources.locations import Files, Location, read_checked
 from wellqueue.sources.schemas import TABLES
 
@@ -39,14 +40,22 @@ def with_verdict(rows: DataFrame) -> DataFrame:
     return rows.withColumn("verdict", first_match(faults).otherwise(ACCEPTED))
 
 
+@working_tables()
 def validate_sources(spark: SparkSession, locations: Mapping[str, Location], output_dir: str) -> DataFrame:
     """Split each table into ``accepted/<table>`` and ``quarantine/<table>``, and count the rows by verdict.
 
     Accepted telemetry is stored as numbers; quarantined rows are stored as they came. If any table fails
-    its schema check, `SourceError` is raised before anything is written.
+    its schema check, `SourceError` is raised before any output is written.
+
+    CSV files and databases are read only once: parsing is costly, and a database may change between two reads, which
+    would put a row in both parts or in neither.
     """
-    checked = map_concurrently(lambda name: read_checked(spark, locations[name], TABLES[name]), locations)
-    tables = zip(locations, checked, strict=True)
+
+    def read(name: str) -> DataFrame:
+        rows = read_checked(spark, locations[name], TABLES[name])
+        return materialize(rows) if locations[name].parses_text else rows
+
+    tables = zip(locations, map_concurrently(read, locations), strict=True)
     return union_all(map_concurrently(lambda table: _split_and_count(*table, output_dir), tables))
 
 
