@@ -10,7 +10,7 @@ from tests.llm.support import documents, prose
 from tests.support import frame, rows_of
 from wellqueue.llm.html_extraction import cluster_threshold, extract_main_text, main_text
 from wellqueue.llm.queries import URL_RULES
-from wellqueue.llm.url_filter import MarkovModel, filter_urls, fit_url_model, score_urls, url_grams
+from wellqueue.llm.url_filter import MarkovModel, apply_rules, filter_urls, fit_url_model, score_urls, url_grams
 
 FIRST, SECOND, THIRD = (prose(words, words) for words in (60, 90, 40))
 BODY = (
@@ -151,3 +151,33 @@ def test_unseen_urls_are_judged_by_likeness_even_if_few_were_rejected(spark, max
     blocked = (scored.block_probability > 0.5).groupby(scored.verdict).mean()
     assert blocked["block"] > 0.9
     assert blocked["allow"] < 0.1
+
+
+@pytest.mark.parametrize("head_grams", [0, 300, 1_000_000])
+def test_scores_use_every_ngram_however_few_fit_in_memory(spark, head_grams):
+    rows = [(f"https://big.test/{prose(2, at)}", "block" if at % 7 == 0 else "allow") for at in range(1000)]
+    rows += [(f"https://{prose(1, at, 'es')}.test/{at}", "block") for at in range(200)]
+    examples = frame(spark, "url string, verdict string", rows)
+    counted = rows_of(examples.where("pmod(xxhash64(url), 5) != 0").distinct())
+    urls = [url for url, _ in rows] + ["ftp://unseen.example/É", "", None]
+    grams, owners = url_grams(pa.array(urls))
+
+    def log_likelihoods(verdict):
+        seen = url_grams(pa.array([url for url, given in counted if given == verdict]))[0]
+        return np.bincount(owners, np.log(MarkovModel.of(*np.unique(seen, return_counts=True)).probabilities(grams)))
+
+    expected = (log_likelihoods("block") - log_likelihoods("allow")) / np.bincount(owners)
+    pages = frame(spark, "id long, link string", list(enumerate(urls)))
+    scored = score_urls(pages, fit_url_model(examples, head_grams), "link")
+    assert [score for _, score in rows_of(scored, "id", "score")] == pytest.approx(expected, abs=1e-9)
+
+
+def test_odd_urls_get_the_same_rows_whether_ngrams_are_joined_or_broadcast(spark):
+    urls = [f"http://h{at}.{'net/fr' if at % 3 else 'com/de'}/{at}" for at in range(60)]
+    urls += [None, "", "http://É.org/\x00", "://net/fr/" + "x\n" * 50_000]
+    pages = documents(spark, list(enumerate(urls)) * 2).withColumnRenamed("text", "url")
+    joined, broadcast = (fit_url_model(apply_rules(pages, URL_RULES), size) for size in (20, 1_000_000))
+    found, expected = (filter_urls(pages, URL_RULES, model) for model in (joined, broadcast))
+    assert found.dtypes == expected.dtypes
+    assert rows_of(found) == rows_of(expected)
+    assert rows_of(filter_urls(pages.limit(0), URL_RULES, joined)) == []

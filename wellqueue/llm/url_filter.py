@@ -1,8 +1,11 @@
 """Allow or block URLs: by the longest rule that fits, and otherwise by which kind of URL they resemble.
 
-Accepted and rejected URLs each have a Markov model of their bytes. Rare contexts are pruned, so the order varies
-from place to place, and orders are blended by Witten-Bell smoothing. A URL's score is the difference of its two
-log-likelihoods per byte, and a logistic curve fitted on held-out URLs turns that into a probability.
+Accepted and rejected URLs each have a Markov model of their bytes. An unseen context falls back on a shorter one, so
+the order varies from place to place, and orders are blended by Witten-Bell smoothing. A URL's score is the difference
+of its two log-likelihoods per byte, and a logistic curve fitted on held-out URLs turns that into a probability.
+
+No n-gram is pruned. The most frequent ones, the *head*, are broadcast. All others, the *tail*, stay in a table, from
+which each batch of URLs fetches those that it holds.
 """
 
 import string
@@ -18,16 +21,23 @@ from pyspark.sql import functions as F
 from wellqueue.llm.arrays import expand_ranges
 from wellqueue.llm.batches import balanced_ranges, with_results
 from wellqueue.llm.texts import Texts
-from wellqueue.scratch import materialize, working_tables
+from wellqueue.scratch import materialize, release, working_tables
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 MAX_ORDER = 6
-MAX_GRAMS = 1_000_000
 HELD_OUT_ONE_IN = 5
 SCORE_BINS_PER_UNIT = 200
 
+# The most n-grams in the head, and the bytes of URLs that fetch from the tail together. No result depends on either.
+HEAD_GRAMS = 2**16
+BATCH_BYTES = 2**14
+
+# For each kind of URL: how often an n-gram occurs, how often a byte follows it, and how many different bytes do.
+KINDS = ("accepted", "rejected")
+MEASURES = ("count", "continued", "followers")
+
 # Bytes that UTF-8 never uses mark a URL's beginning and end.
 BEGIN, END = b"\xfe", b"\xff"
 
@@ -56,6 +66,13 @@ class MarkovModel(NamedTuple):
         totals = np.bincount(context_of, counts) + followers
         return cls(grams, counts / totals[context_of], contexts, followers / totals)
 
+    @classmethod
+    def part(cls, grams: np.ndarray, counts: np.ndarray, continued: np.ndarray, followers: np.ndarray) -> "MarkovModel":
+        """What `of` gives for some sorted n-grams of a larger model. Their contexts must be among them."""
+        totals, seen, is_context = continued + followers, counts > 0, followers > 0
+        shares = counts[seen] / totals[np.searchsorted(grams, grams[seen] >> 8)]
+        return cls(grams[seen], shares, grams[is_context], followers[is_context] / totals[is_context])
+
     def probabilities(self, grams_by_order: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of each byte after those before it. An unknown context leaves it to the shorter one."""
         blended = 1 / 256
@@ -66,12 +83,17 @@ class MarkovModel(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The log odds that a URL should be blocked are ``slope * score + intercept``."""
+    """The log odds that a URL should be blocked are ``slope * score + intercept``.
+
+    ``accepted`` and ``rejected`` are the smoothed ``head``. The ``tail``, if any, is stored until the application ends.
+    """
 
     accepted: MarkovModel
     rejected: MarkovModel
     slope: float = 1.0
     intercept: float = 0.0
+    head: pa.Table | None = None
+    tail: DataFrame | None = None
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
@@ -89,37 +111,39 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
     return pages.withColumns(parts).withColumns({"rule": name, "verdict": verdict})
 
 
-@working_tables()
-def fit_url_model(examples: DataFrame, max_grams: int = MAX_GRAMS) -> UrlModel:
+def fit_url_model(examples: DataFrame, head_grams: int = HEAD_GRAMS) -> UrlModel:
     """Learn from every distinct ``url`` with a ``verdict``: four in five are counted, and the fifth calibrates.
 
-    The most frequent n-grams are kept, at most ``max_grams``. Both verdicts weigh the same however rare one is, but
-    unless there are examples of both, the model blocks nothing.
+    Every n-gram is kept, at most ``head_grams`` of them in memory. Both verdicts weigh the same however rare one is,
+    but unless there are examples of both, the model blocks nothing.
     """
     labelled = examples.select("url", (F.col("verdict") == BLOCK).alias("rejected")).dropna()
     labelled = materialize(labelled.distinct())
     held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_ONE_IN)) == 0
-    grams, accepted, rejected = _frequent_grams(labelled.where(~held_out), max_grams)
-    model = UrlModel(MarkovModel.of(grams, accepted), MarkovModel.of(grams, rejected))
-    if not (accepted.any() and rejected.any()):
-        return model._replace(slope=0.0)
-    scored = score_urls(labelled.where(held_out), model)
-    bins = scored.groupBy(F.round(F.col("score") * SCORE_BINS_PER_UNIT) / SCORE_BINS_PER_UNIT, "rejected").count()
-    slope, intercept = _calibrate(*(column.to_numpy() for column in bins.toArrow().columns))
-    return model._replace(slope=slope, intercept=intercept)
+    grams = materialize(_measure_grams(labelled.where(~held_out)))
+    head, tail = _head_and_tail(grams, head_grams)
+    model = UrlModel(*_markov_models(head), slope=0.0, head=head, tail=tail)
+    if all(grams.agg(*(F.max(f"{kind}_count") for kind in KINDS)).first()):
+        with working_tables():
+            scored = score_urls(labelled.where(held_out), model)
+            rounded = F.round(F.col("score") * SCORE_BINS_PER_UNIT) / SCORE_BINS_PER_UNIT
+            bins = scored.groupBy(rounded, "rejected").count().toArrow()
+        slope, intercept = _calibrate(*(column.to_numpy() for column in bins.columns))
+        model = model._replace(slope=slope, intercept=intercept)
+    release(labelled)
+    if tail is None:
+        release(grams)
+    return model
 
 
 def score_urls(pages: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:
     """Add ``score``, positive where a whole URL is likelier among the rejected, and ``block_probability``."""
-    shipped = pages.sparkSession.sparkContext.broadcast((tuple(model.accepted), tuple(model.rejected)))
-
-    def score(urls: pa.Array) -> list[np.ndarray]:
-        grams, owners = url_grams(urls)
-        accepted, rejected = (MarkovModel(*arrays).probabilities(grams) for arrays in shipped.value)
-        return [np.bincount(owners, np.log(rejected / accepted)) / np.bincount(owners)]
-
+    if model.tail is None:
+        scored = _score_in_place(pages, url, model.accepted, model.rejected)
+    else:
+        scored = _score_with_tail(pages, url, model.head, model.tail)
     log_odds = model.slope * F.col("score") + model.intercept
-    return with_results(pages, [url], score, "score double").withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
+    return scored.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def filter_urls(
@@ -152,8 +176,8 @@ def url_grams(urls: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return grams, np.repeat(np.arange(len(urls)), lengths)
 
 
-def _frequent_grams(labelled: DataFrame, max_grams: int) -> list[np.ndarray]:
-    """The n-grams that stay in the model, in order, with their counts among accepted and among rejected URLs."""
+def _measure_grams(labelled: DataFrame) -> DataFrame:
+    """Every ``gram`` that occurs or is a context, with its ``MEASURES`` among accepted and among rejected URLs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,15 +190,85 @@ def _frequent_grams(labelled: DataFrame, max_grams: int) -> list[np.ndarray]:
                     yield pa.record_batch({"gram": grams, "accepted": seen - rejected, "rejected": rejected})
 
     partial = labelled.mapInArrow(count, "gram long, accepted long, rejected long")
-    totals = partial.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("accepted", "rejected")))
-    counts = materialize(totals.withColumn("magnitude", F.expr("floor(log2(accepted + rejected))")))
-    lowest, room = 0, max_grams
-    for magnitude, grams in sorted(counts.groupBy("magnitude").count().collect(), reverse=True):
-        if (room := room - grams) < 0:
-            lowest = magnitude + 1
-            break
-    kept = counts.where(F.col("magnitude") >= lowest).drop("magnitude").toArrow().sort_by("gram")
-    return [column.to_numpy() for column in kept.columns]
+    counts = partial.groupBy("gram").agg(*(F.sum(kind).alias(kind) for kind in KINDS))
+    roles = counts.select(*KINDS, F.expr("stack(2, gram, false, shiftright(gram, 8), true) AS (gram, is_context)"))
+    sums = ("sum(if(is_context, 0, {0}))", "sum(if(is_context, {0}, 0))", "count_if(is_context AND {0} > 0)")
+    measures = [
+        F.expr(total.format(kind)).alias(f"{kind}_{measure}")
+        for kind in KINDS
+        for measure, total in zip(MEASURES, sums, strict=True)
+    ]
+    return roles.groupBy("gram").agg(*measures)
+
+
+def _head_and_tail(grams: DataFrame, head_grams: int) -> tuple[pa.Table, DataFrame | None]:
+    """Divide n-grams by frequency. None is more frequent than its context, so the head has all its contexts."""
+    frequency = F.expr("greatest(accepted_count + rejected_count, accepted_continued + rejected_continued)")
+    magnitude, room = F.floor(F.log2(frequency)), head_grams
+    for highest, size in sorted(grams.groupBy(magnitude).count().collect(), reverse=True):
+        if (room := room - size) < 0:
+            return grams.where(magnitude > highest).toArrow(), grams.where(magnitude <= highest)
+    return grams.toArrow(), None
+
+
+def _markov_models(grams: pa.Table) -> list[MarkovModel]:
+    grams = grams.sort_by("gram")
+    columns = (["gram", *(f"{kind}_{measure}" for measure in MEASURES)] for kind in KINDS)
+    return [MarkovModel.part(*(grams[name].to_numpy() for name in names)) for names in columns]
+
+
+def _score_in_place(pages: DataFrame, url: str, accepted: MarkovModel, rejected: MarkovModel) -> DataFrame:
+    """Add ``score`` by models that have no tail, which takes no shuffle."""
+    shipped = pages.sparkSession.sparkContext.broadcast((tuple(accepted), tuple(rejected)))
+
+    def score(urls: pa.Array) -> list[np.ndarray]:
+        return [_scores(urls, *(MarkovModel(*arrays) for arrays in shipped.value))]
+
+    return with_results(pages, [url], score, "score double")
+
+
+def _score_with_tail(pages: DataFrame, url: str, head: pa.Table, tail: DataFrame) -> DataFrame:
+    """Add ``score``. A batch asks for each n-gram once, so no URL or host, however common, crowds a task."""
+    shipped = pages.sparkSession.sparkContext.broadcast(head.sort_by("gram").combine_chunks())
+    kept = {f"_{index}": name for index, name in enumerate(pages.columns) if name.lower() != "score"}
+
+    def first_row(urls: pa.Array, numbers: pa.Array) -> list[pa.Array]:
+        return [pa.repeat(numbers[0], len(urls))]
+
+    def needed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams and contexts of a batch, and the row of each in the head, or -1."""
+        grams = np.unique(url_grams(rows["url"].combine_chunks())[0])
+        grams, known = np.union1d(grams, grams >> 8), shipped.value["gram"].to_numpy()
+        return grams, _look_up(known, np.arange(len(known)), grams, -1)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        grams, places = needed(rows)
+        missing = grams[places < 0]
+        return pa.table({"batch": pa.repeat(rows["batch"][0], len(missing)), "gram": missing})
+
+    def score(rows: pa.Table, fetched: pa.Table) -> pa.Table:
+        _, places = needed(rows)
+        known = shipped.value.take(places[places >= 0])
+        grams = pa.concat_tables([known, fetched.select(known.column_names).cast(known.schema)])
+        scores = _scores(rows["url"].combine_chunks(), *_markov_models(grams))
+        return rows.append_column("score", pa.array(scores)).select([*kept, "score"])
+
+    # Columns travel under their positions, so that no name can clash. Storing the rows fixes the batch of each.
+    numbered = pages.select("*", url, F.monotonically_increasing_id())
+    numbered = numbered.toDF(*(f"_{index}" for index in range(len(pages.columns))), "url", "batch")
+    rows = materialize(with_results(numbered, ["url", "batch"], first_row, "batch long", BATCH_BYTES))
+    asked = rows.select("batch", "url").groupBy("batch").applyInArrow(ask, "batch long, gram long")
+    # Counts compress so well that Spark would take a tail of millions of rows for small enough to broadcast.
+    answers = asked.join(tail.hint("merge"), "gram")
+    schema = rows.select(*kept, F.lit(None).cast("double").alias("score")).schema
+    scored = rows.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
+    return scored.toDF(*kept.values(), "score")
+
+
+def _scores(urls: pa.Array, accepted: MarkovModel, rejected: MarkovModel) -> np.ndarray:
+    grams, owners = url_grams(urls)
+    ratios = rejected.probabilities(grams) / accepted.probabilities(grams)
+    return np.bincount(owners, np.log(ratios)) / np.bincount(owners)
 
 
 def _calibrate(scores: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
