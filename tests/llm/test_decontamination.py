@@ -16,6 +16,11 @@ def best_agreement(text, item, window=13):
     return max((sum((a + step, b + step) in matches for step in range(window)) for a, b in matches), default=0)
 
 
+def must_agree(item):
+    length = min(len(item.split()), 13)
+    return length - 3 * length // 13
+
+
 def test_overlaps_equal_those_of_every_alignment(spark):
     chance = random.Random(0)
     items = [(number, prose(size, 1000 + number)) for number, size in enumerate((9, 10, 12, 13, 14, 20, 40))]
@@ -26,12 +31,40 @@ def test_overlaps_equal_those_of_every_alignment(spark):
         edited = ["other" if chance.random() < doc_id % 4 / 10 else word for word in leak]
         docs.append((doc_id, " ".join([prose(chance.choice([0, 30]), doc_id), *edited, prose(doc_id % 3, -doc_id)])))
     agreements = [(doc_id, item_id, best_agreement(text, item)) for doc_id, text in docs for item_id, item in items]
-    expected = [row for row in agreements if row[2] >= 10]
-    assert {row[2] for row in expected} == {10, 11, 12, 13}
+    expected = [row for row in agreements if row[2] >= must_agree(items[row[1]][1])]
+    assert {row[2] for row in expected} == {7, 8, 9, 10, 11, 12, 13}
     found = find_overlaps(documents(spark, docs), frame(spark, ITEMS, items))
     assert rows_of(found, "doc_id", "item_id", "agreeing") == expected
 
 
+def test_short_items_are_matched_against_their_own_length(spark):
+    chance = random.Random(2)
+    # Made-up items of every short length, and leaks of them with some words replaced or cut off.
+    items = [(20 - size, " ".join(f"w{size}x{place}" for place in range(size))) for size in range(1, 15)]
+    docs = []
+    for doc_id in range(600):
+        leak = chance.choice(items)[1].split()[chance.choice([0, 0, 1, 2]) : chance.choice([None, None, -1, -2])]
+        edited = ["other" if chance.random() < doc_id % 3 / 10 else word for word in leak]
+        docs.append((doc_id, " ".join([prose(chance.choice([0, 5]), doc_id), *edited, prose(doc_id % 2, -doc_id)])))
+    agreements = [(doc_id, item_id, best_agreement(text, item)) for doc_id, text in docs for item_id, item in items]
+    expected = sorted(row for row in agreements if row[2] >= must_agree(dict(items)[row[1]]))
+    assert {row[1] for row in expected} == set(dict(items))
+    corpus, benchmark = documents(spark, docs), frame(spark, ITEMS, items)
+    assert rows_of(find_overlaps(corpus, benchmark), "doc_id", "item_id", "agreeing") == expected
+    firsts = {doc_id: item_id for doc_id, item_id, _ in reversed(expected)}
+    assert rows_of(flag_contaminated(corpus, benchmark)) == [(at, at in firsts, firsts.get(at)) for at, _ in docs]
+
+
+def test_a_short_item_is_found_in_its_place_and_never_across_documents(spark):
+    # A made-up question, once quoted whole and once divided between neighbouring documents.
+    benchmark = frame(spark, ITEMS, [(1, "Which well floods first in spring?"), (2, None), (3, "?!")])
+    clean = [*odd_docs(100), (100, "which well floods"), (101, "first in spring")]
+    leaks = [(102, "Ask: WHICH well floods first, in spring"), (103, "well floods first in spring")]
+    docs = frame(spark, "doc_id long, text string", clean + leaks).coalesce(1)
+    assert rows_of(find_overlaps(docs, benchmark)) == [(102, 1, 6, 1), (103, 1, 5, 0)]
+    assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(documents(spark, clean, clash=False))
+
+
 @pytest.mark.parametrize("crowd", [0, 8, 1000])
 def test_items_from_one_template_flag_what_every_alignment_does(spark, monkeypatch, crowd):
     monkeypatch.setattr(decontamination, "CROWD", crowd)
@@ -45,7 +78,10 @@ def test_items_from_one_template_flag_what_every_alignment_does(spark, monkeypat
         edited = ["other" if chance.random() < doc_id % 3 / 10 else word for word in leak]
         before, after = prose(doc_id % 2 * 9, 3000 + doc_id), prose(doc_id % 5, 4000 + doc_id)
         docs.append((doc_id, " ".join([before, *edited, after])))
-    firsts = [next((number for number, item in items if best_agreement(text, item) >= 10), None) for _, text in docs]
+    firsts = [
+        next((number for number, item in items if best_agreement(text, item) >= must_agree(item)), None)
+        for _, text in docs
+    ]
     assert None in firsts and len(set(firsts)) > 20
     flags = flag_contaminated(documents(spark, docs), frame(spark, ITEMS, items))
     assert rows_of(flags) == [(doc_id, first is not None, first) for doc_id, first in enumerate(firsts)]

@@ -8,10 +8,14 @@ is shuffled.
 Items written from a template share seeds, and so do the documents that quote it. Such a *crowded* seed is verified
 against its first item only. Hits that this leaves open are *extended* by every choice of further tokens that would
 make an overlap, and joined again, so the work never grows with documents times items.
+
+An item shorter than the window is its own window, with proportionally fewer substitutions. It is hashed whole, once
+for each choice of replaced tokens. A second scan, made only if there are such items, hashes a document's windows in
+the same ways wherever they hold a piece of one.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -40,13 +44,19 @@ MAX_BITMAP_POWER = 30
 SEEDS_PER_BATCH = 2**15
 EXTENDED_CONTEXT_BYTES = 2**18
 
+# The hash of a place outside the text, which agrees with no token.
+OUTSIDE = 1
+
 # A seed is crowded if the benchmark has it in more contexts than this. No result depends on the number.
 CROWD = 8
 
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """Two texts overlap if, laid side by side, they agree in all but ``substitutions`` of ``window`` places."""
+    """Two texts overlap if, laid side by side, they agree in all but ``substitutions`` of ``window`` places.
+
+    A shorter item may differ in the same share of its own length, rounded down.
+    """
 
     window: int = 13
     substitutions: int = 3
@@ -72,6 +82,13 @@ class OverlapRule:
         choices = sorted({places for window in windows for places in combinations(sorted(window - ones), missing)})
         return np.array(choices, np.intp).reshape(len(choices), missing) - self.context[0]
 
+    def short_masks(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For a short item: pieces of which every overlap leaves one intact, and each set of places that is enough."""
+        allowed, places = self.substitutions * length // self.window, np.arange(length)
+        pieces = places * (allowed + 1) // length == np.arange(allowed + 1)[:, None]
+        choices = (replaced for count in range(allowed + 1) for replaced in combinations(places, count))
+        return pieces, np.array([~np.isin(places, replaced) for replaced in choices])
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` whose texts overlap, to review what `flag_contaminated` flagged.
@@ -81,6 +98,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """
     test = materialize(_seeds(benchmark, "item_id", rule).drop("place").distinct())
     hits = _verified(_seeds(docs, "doc_id", rule, _bitmap(test)), test, rule)
+    short = materialize(_short_item_seeds(benchmark, rule))
+    if not short.isEmpty():
+        whole = _short_window_seeds(docs, short, rule).join(short, "seed")
+        whole = whole.selectExpr("doc_id", "item_id", "agreeing", "start + place AS place")
+        hits = hits.select(*whole.columns).union(whole)
     return hits.groupBy("doc_id", "item_id").agg(
         F.max("agreeing").alias("agreeing"), F.min("place").alias("first_token")
     )
@@ -89,9 +111,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``contaminated`` and ``first_item``, the smallest item that it overlaps.
 
-    Whole texts are searched. A null or empty text overlaps nothing, and neither does a document or item with fewer
-    tokens than must agree. Rows that share an id, null included, count as one document. Other columns are ignored;
-    an empty benchmark flags nothing and an empty corpus gives no rows.
+    Whole texts are searched for items of any length. A null or empty text overlaps nothing, and neither does a document
+    with fewer tokens than must agree. Rows that share an id, null included, count as one document. Other columns are
+    ignored; an empty benchmark flags nothing and an empty corpus gives no rows.
     """
     found = _first_items(docs, benchmark, rule).selectExpr("doc_id AS found", "true AS contaminated", "first_item")
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left")
@@ -124,6 +146,18 @@ def _first_items(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Da
         hits = materialize(hits)
         found = _first_items_among_crowds(hits, test, crowds, rule)
     release(test, crowds, hits)
+    return _with_short_items(found, docs, benchmark, rule)
+
+
+def _with_short_items(found: DataFrame, docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The stored table that replaces ``found`` once the items shorter than the window are searched for as well."""
+    short = materialize(_short_item_seeds(benchmark, rule))
+    if not short.isEmpty():
+        firsts = short.groupBy("seed").agg(F.min("item_id").alias("item_id"))
+        hits = _short_window_seeds(docs, short, rule).join(firsts, "seed")
+        found, spent = _smallest_items(hits.select("doc_id", "item_id").union(found)), found
+        release(spent)
+    release(short)
     return found
 
 
@@ -188,15 +222,23 @@ def _context_tokens(contexts: pa.Array, rule: OverlapRule) -> np.ndarray:
 def _seeds(rows: DataFrame, owner: str, rule: OverlapRule, bitmap: Broadcast | None = None) -> DataFrame:
     """Each ``seed`` of the texts that ``bitmap`` lets pass, with its ``owner``, ``mask``, ``place`` and ``context``."""
 
+    def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return _seeds_of(batch, rule, bitmap.value if bitmap else None)
+
+    return _scan(rows, owner, seeds_of, "seed long, mask short, place long, context binary")
+
+
+def _scan(rows: DataFrame, owner: str, find: Callable[..., Iterator[pa.RecordBatch]], results: str) -> DataFrame:
+    """``owner`` and the ``results`` that ``find`` makes of bounded batches of ``id`` and ``text``."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in balanced_ranges(batch["text"]):
-                yield from _seeds_of(batch[part], rule, bitmap.value if bitmap else None)
+                yield from find(batch[part])
 
     texts = rows.select(F.col(owner).alias("id"), "text")
     id_type = texts.schema["id"].dataType.simpleString()
-    seeds = texts.mapInArrow(scan, f"id {id_type}, seed long, mask short, place long, context binary")
-    return seeds.withColumnRenamed("id", owner)
+    return texts.mapInArrow(scan, f"id {id_type}, {results}").withColumnRenamed("id", owner)
 
 
 def _seeds_of(batch: pa.RecordBatch, rule: OverlapRule, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -228,6 +270,66 @@ def _seeds_of(batch: pa.RecordBatch, rule: OverlapRule, bitmap: np.ndarray | Non
             yield pa.record_batch(columns)
 
 
+def _short_item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``seed`` of the short items, with the number and the first ``place`` of the tokens ``agreeing`` in it."""
+
+    def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens = tokenize(batch["text"])
+        hashes, lengths = tokens.hashes(), np.diff(tokens.offsets)
+        for length in np.unique(lengths[(lengths > 0) & (lengths < rule.window)]):
+            masks = rule.short_masks(length)
+            weights, masks = np.hstack(_weights(*masks)), np.vstack(masks)
+            for owners in _in_batches(np.flatnonzero(lengths == length), len(masks)):
+                seeds = hashes[tokens.offsets[owners, None] + np.arange(length)] @ weights
+                columns = {
+                    "id": batch["id"].take(owners.repeat(len(masks))),
+                    "seed": seeds.ravel().view(np.int64),
+                    "length": np.full(seeds.size, length, np.int32),
+                    "agreeing": np.tile(masks.sum(axis=1, dtype=np.int32), len(owners)),
+                    "place": np.tile(masks.argmax(axis=1), len(owners)),
+                }
+                yield pa.record_batch(columns)
+
+    return _scan(benchmark, "item_id", seeds_of, "seed long, length int, agreeing int, place long")
+
+
+def _short_window_seeds(docs: DataFrame, short: DataFrame, rule: OverlapRule) -> DataFrame:
+    """``doc_id``, ``seed`` and ``start`` of the windows that may overlap a whole item of ``short``."""
+    lengths, bitmap = [length for (length,) in short.select("length").distinct().collect()], _bitmap(short)
+    weights = [_weights(*rule.short_masks(length)) for length in lengths]
+    # A window may overhang its text, but this gap is too wide for an overlap to span two texts.
+    gap = rule.substitutions + 1
+
+    def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens = tokenize(batch["text"])
+        hashes = np.insert(tokens.hashes(), tokens.offsets[:-1].repeat(gap), OUTSIDE)
+        hashes = np.pad(hashes, (0, rule.window), constant_values=OUTSIDE)
+        offsets = tokens.offsets[:-1] + gap * np.arange(1, len(batch) + 1)
+        for pieces, wholes in weights:
+            windows = np.lib.stride_tricks.sliding_window_view(hashes, len(pieces))
+            likely = np.flatnonzero(_is_set(bitmap.value, windows @ pieces).any(axis=1))
+            for starts in _in_batches(likely, wholes.shape[1]):
+                seeds = windows[starts] @ wholes
+                passed = np.nonzero(_is_set(bitmap.value, seeds))
+                starts = starts[passed[0]]
+                owners = np.searchsorted(offsets - gap, starts, "right") - 1
+                found = {"seed": seeds[passed].view(np.int64), "start": starts - offsets[owners]}
+                yield pa.record_batch({"id": batch["id"].take(owners), **found})
+
+    return _scan(docs, "doc_id", seeds_of, "seed long, start long")
+
+
+def _weights(pieces: np.ndarray, wholes: np.ndarray) -> list[np.ndarray]:
+    """Matrices that turn a window's hashes into one seed per mask. They are the same in every task."""
+    random = np.random.default_rng(pieces.shape[1])
+    return [((random.integers(2**64, size=masks.shape, dtype=np.uint64) | 1) * masks).T for masks in (pieces, wholes)]
+
+
+def _in_batches(windows: np.ndarray, seeds_each: int) -> Iterator[np.ndarray]:
+    size = SEEDS_PER_BATCH // seeds_each + 1
+    return (windows[first : first + size] for first in range(0, len(windows), size))
+
+
 def _bitmap(test: DataFrame) -> Broadcast:
     """One bit for each value of a seed's leading bits, set if the benchmark has such a seed."""
     power = min(((test.count() + 1) * BITS_PER_SEED).bit_length(), MAX_BITMAP_POWER)
