@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import without_repeats
 from tests.llm.support import documents, odd_docs, prose
-from tests.support import frame, rows_of, sort_key
-from wellqueue.llm import packed
+from tests.support import frame, physical_plan, rows_of, sort_key
+from wellqueue.llm import packed, shared_passages
 from wellqueue.llm.arrays import merge_spans, sort_order
 from wellqueue.llm.prefix_doubling import PAIR, POSITION, repeated_spans, rerank
 from wellqueue.llm.substring_dedup import find_repeats, remove_repeats
@@ -114,3 +114,30 @@ def test_halves_of_characters_on_either_side_of_a_cut_make_no_new_one(spark):
     passage = prose(20, 0)
     docs = [(1, f"©{passage}ü"), (2, f"left é{passage}ñ right")]
     assert rows_of(remove_repeats(documents(spark, docs)), "doc_id", "text") == [docs[0], (2, "left  right")]
+
+
+@pytest.mark.parametrize("fan_out", [2, 3])
+def test_only_a_share_of_the_records_is_in_transit_at_once(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(packed, "PARTITIONS_PER_TURN", 1)
+    in_transit, receive = [], packed.Shuffle.receive
+
+    def counting(shuffle, blocks, *arguments):
+        in_transit.append(blocks.groupBy().sum("size").first()[0])
+        return receive(shuffle, blocks, *arguments)
+
+    def source(batch):
+        yield packed.records_of(POSITION, batch["id"], doc_id=batch["id"], variant=0, offset=0)
+
+    def summary(records):
+        return pa.table({"targets": [len(set(records["doc_id"] % 11))], "records": [len(records)]})
+
+    monkeypatch.setattr(packed.Shuffle, "receive", counting)
+    shuffle = packed.Shuffle(POSITION, 11, lambda records: records["doc_id"] % 11, fan_out)
+    received = shuffle.exchange(spark.range(0, 1100, 1, 2), source, summary, "targets long, records long")
+    assert rows_of(received) == [(1, 100)] * 11
+    assert in_transit == [300, 300, 300, 200]
+
+
+def test_repeats_are_the_same_when_partitions_take_turns(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(packed, "PARTITIONS_PER_TURN", 3)
+    assert_as_brute_force(spark, patchwork(300, 1))

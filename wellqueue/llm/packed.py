@@ -6,7 +6,7 @@ and has an ``offset``; those to be sorted have a ``key``, last.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import compress, pairwise
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellqueue.llm.arrays import dense_ranks, hash_columns, prefix_sums, sort_order, starts_run
+from wellqueue.scratch import materialize, release
 
 RECORDS_PER_TASK = 2**20
 MIN_RECORDS_PER_TASK = 2**16
@@ -31,6 +32,10 @@ SAMPLED_SHARE, SAMPLED_RECORDS = 0.05, 2**23
 # To reach more partitions than this, records travel in two hops; blocks would otherwise be too small to pay.
 FAN_OUT = 1024
 
+# Many partitions are served in turns, so that only a share of the records is in transit. Each turn reads all input.
+PARTITIONS_PER_TURN = 128
+MAX_TURNS = 4
+
 BLOCKS = "partition int, size long, block binary"
 _BLOCKS = pa.schema({"partition": pa.int32(), "size": pa.int64(), "block": pa.binary()})
 
@@ -101,19 +106,38 @@ class Shuffle:
     """Brings each record to the partition that ``route`` gives it.
 
     A route must depend on the record alone, so that a task that is run again sends everything to the same place.
+    A partition's turn is its number modulo ``turns``. Under `short_lived_shuffles`, each turn frees its disk.
     """
 
     dtype: np.dtype
     partitions: int
     route: Callable[[np.ndarray], np.ndarray]
     fan_out: int = FAN_OUT
+    turns: int = field(init=False)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "turns", min(-(-self.partitions // PARTITIONS_PER_TURN), MAX_TURNS))
+
+    def exchange(
+        self, rows: DataFrame, source: Source, process: Callable[[np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """`send_all` and `receive`, turn by turn, into a stored table."""
+        sent = (self.send_all(rows, self._in_turn(source, turn)) for turn in range(self.turns))
+        return materialize(*(self.receive(blocks, process, schema) for blocks in sent))
+
+    def deliver(self, blocks: DataFrame, process: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """`receive` stored ``blocks``, turn by turn, into the stored table that replaces them."""
+        shares = (blocks.where(F.col("partition") % self.turns == turn) for turn in range(self.turns))
+        table = materialize(*(self.receive(share, process, schema) for share in shares))
+        release(blocks)
+        return table
 
     def send(self, records: np.ndarray) -> pa.Table:
         """Within a task: the rows of ``BLOCKS`` that carry ``records``."""
         targets = self.route(records)
-        if self.partitions > self.fan_out:
+        if self._tasks > self.fan_out:
             relays = hash_columns(records["doc_id"], records["offset"] // RECORDS_PER_BLOCK) % self.fan_out
-            targets = targets - targets % self.fan_out + relays
+            targets = targets + (relays - targets // self.turns % self.fan_out) * self.turns
         return self._grouped(records, targets)
 
     def send_all(self, rows: DataFrame, source: Source) -> DataFrame:
@@ -138,16 +162,26 @@ class Shuffle:
         def relay(records: np.ndarray) -> pa.Table:
             return self._grouped(records, self.route(records))
 
-        if self.partitions > self.fan_out:
+        if self._tasks > self.fan_out:
             blocks = self._hop(blocks, relay, BLOCKS)
         return self._hop(blocks, process, schema)
 
+    @property
+    def _tasks(self) -> int:
+        return -(-self.partitions // self.turns)
+
+    def _in_turn(self, source: Source, turn: int) -> Source:
+        def share(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            return (records.compress(self.route(records) % self.turns == turn) for records in source(batch))
+
+        return share if self.turns > 1 else source
+
     def _hop(self, blocks: DataFrame, process: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         def run(rows: pa.Table) -> pa.Table:
             return process(unpack(rows, self.dtype))
 
-        dealt = blocks.repartitionById(self.partitions, F.col("partition"))
-        return dealt.groupBy("partition").applyInArrow(run, schema)
+        dealt = blocks.withColumn("partition", F.expr(f"int(partition DIV {self.turns})"))
+        return dealt.repartitionById(self._tasks, F.col("partition")).groupBy("partition").applyInArrow(run, schema)
 
     def _grouped(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
         order = sort_order(targets)

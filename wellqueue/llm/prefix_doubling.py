@@ -23,7 +23,7 @@ from wellqueue.llm.arrays import expand_ranges, hash_columns, number_groups, sor
 from wellqueue.llm.batches import balanced_ranges
 from wellqueue.llm.packed import BLOCKS, KeyRanges, Shuffle, Source, partitions_for, records_of, to_blocks, unpack
 from wellqueue.llm.texts import Texts
-from wellqueue.scratch import materialize, release
+from wellqueue.scratch import release
 
 FIRST_PAIR_BYTES = 16
 
@@ -59,7 +59,7 @@ def repeated_spans(passages: DataFrame, length: int) -> DataFrame:
         if spent is not passages:
             release(spent)
         ranked_bytes += offset
-    spans = materialize(_later_occurrences(pairs, length))
+    spans = _later_occurrences(pairs, length)
     if pairs.table is not passages:
         release(pairs.table)
     return spans
@@ -113,8 +113,8 @@ def _double(pairs: Pairs, offset: int) -> Pairs:
         return to_blocks([(0, records_of(PAIR, ranked.take(order[paired]), key=keys.view(PAIR["key"]).ravel()))])
 
     by_key, by_position = ranges.shuffle(PAIR), Shuffle(RANKED, partitions, stretch_of)
-    reranked = by_key.receive(by_key.send_all(pairs.table, pairs.source), send_ranks, BLOCKS)
-    table = materialize(by_position.receive(reranked, pair_up, BLOCKS))
+    reranked = by_key.exchange(pairs.table, pairs.source, send_ranks, BLOCKS)
+    table = by_position.deliver(reranked, pair_up, BLOCKS)
     return Pairs(table, _stored_pairs, table.agg(F.sum("size")).first()[0] or 0)
 
 
@@ -143,8 +143,8 @@ def _later_occurrences(pairs: Pairs, length: int) -> DataFrame:
         return pa.table({**owners, "start": first["offset"], "end": last["offset"] + length})
 
     by_key, by_position = ranges.shuffle(PAIR), Shuffle(POSITION, partitions, stretch_of)
-    later = by_key.receive(by_key.send_all(pairs.table, pairs.source), send_later, BLOCKS)
-    return by_position.receive(later, cover, "doc_id long, variant int, start int, end int")
+    later = by_key.exchange(pairs.table, pairs.source, send_later, BLOCKS)
+    return by_position.deliver(later, cover, "doc_id long, variant int, start int, end int")
 
 
 def _first_docs_of_pivots(pairs: Pairs, ranges: KeyRanges) -> np.ndarray:
