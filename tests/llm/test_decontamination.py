@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, odd_docs, prose
@@ -126,3 +128,22 @@ def test_empty_tables_flag_nothing(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("111111",))
+
+
+def test_a_benchmark_that_outgrows_the_bitmap_lets_few_other_seeds_pass(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BITMAP_POWER", 18)
+    known, others = np.split(np.random.default_rng(0).integers(2**64, size=102_000, dtype=np.uint64), [2000])
+    bitmap = decontamination._bitmap(spark.createDataFrame(pa.table({"seed": known.view(np.int64)}))).value
+    assert decontamination._is_set(bitmap, known).all()
+    assert decontamination._is_set(bitmap, others).mean() < 1 / decontamination.BITS_PER_SEED
+
+
+def test_tokens_hash_alike_only_if_they_are_equal_to_the_last_byte():
+    # Made-up words that differ in their length, in one byte or in the order of their parts.
+    words = ["a" * before + "b" + "a" * after for before in range(26) for after in range(26)]
+    words += ["a" * 8 + "c" * 8 + "d" * 8, "a" * 8 + "d" * 8 + "c" * 8, "é" * 5000, "é" * 4999 + "è"]
+    hashes, offsets = decontamination.hash_tokens(pa.array([None, ", ".join(words).upper(), "", *words]))
+    assert np.diff(offsets).tolist() == [0, len(words), 0] + [1] * len(words)
+    assert hashes[: len(words)].tolist() == hashes[len(words) :].tolist()
+    assert len(set(hashes)) == len(words)
+    assert [part.tolist() for part in decontamination.hash_tokens(pa.array([None, ""]))] == [[], [0, 0, 0]]

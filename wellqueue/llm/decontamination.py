@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wellqueue.llm.arrays import GOLDEN_RATIO
 from wellqueue.llm.batches import balanced_ranges, with_results
-from wellqueue.llm.texts import Texts, Tokens, byte_table
+from wellqueue.llm.texts import Texts, byte_table
 from wellqueue.scratch import materialize, release
 
 # However 3 of 13 tokens are replaced, one of these masks fits on the other ten.
@@ -41,6 +41,13 @@ UNSPACED_SCRIPT = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 # The bitmap has about this many bits per seed, up to a fixed 128 MB.
 BITS_PER_SEED = 2**10
 MAX_BITMAP_POWER = 30
+
+# A seed sets one bit for each of these parts of itself. With one alone, a large benchmark would fill the bitmap until
+# chance hits outweigh the text.
+PROBE_SHIFTS = (0, MAX_BITMAP_POWER)
+
+# Small enough for the arrays of a batch to stay in the processor's cache.
+SCANNED_BYTES = 2**18
 SEEDS_PER_BATCH = 2**15
 EXTENDED_CONTEXT_BYTES = 2**18
 
@@ -126,10 +133,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
-def tokenize(texts: pa.Array) -> Tokens:
-    """Lower-cased runs of letters and digits; in scripts written without spaces, single characters."""
+def hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and the offsets at which each text's begin.
+
+    Tokens are lower-cased runs of letters and digits; in scripts written without spaces, single characters.
+    """
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_SEPARATOR, " ")
-    return Texts.of(pc.replace_substring_regex(spaced, UNSPACED_SCRIPT, r" \0 ")).runs(IN_TOKEN)
+    return Texts.of(pc.replace_substring_regex(spaced, UNSPACED_SCRIPT, r" \0 ")).hashed_runs(IN_TOKEN)
 
 
 def _first_items(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -207,7 +217,7 @@ def _extended(seeds: DataFrame, owner: str, rule: OverlapRule, bitmap: Broadcast
                     longer = (rows["seed"][part].to_numpy()[:, None] + np.arange(len(choices))).view(np.uint64)
                     for tokens in np.moveaxis(added, 2, 0):
                         longer = (longer * GOLDEN_RATIO + tokens) * GOLDEN_RATIO
-                    passed = added.all(axis=2) & (True if bitmap is None else _is_set(bitmap.value, longer) > 0)
+                    passed = added.all(axis=2) & (True if bitmap is None else _is_set(bitmap.value, longer))
                     owners = rows[owner][part].take(np.nonzero(passed)[0])
                     yield pa.record_batch({owner: owners, "seed": longer[passed].view(np.int64)})
 
@@ -233,7 +243,7 @@ def _scan(rows: DataFrame, owner: str, find: Callable[..., Iterator[pa.RecordBat
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in balanced_ranges(batch["text"]):
+            for part in balanced_ranges(batch["text"], SCANNED_BYTES):
                 yield from find(batch[part])
 
     texts = rows.select(F.col(owner).alias("id"), "text")
@@ -242,8 +252,7 @@ def _scan(rows: DataFrame, owner: str, find: Callable[..., Iterator[pa.RecordBat
 
 
 def _seeds_of(batch: pa.RecordBatch, rule: OverlapRule, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    tokens = tokenize(batch["text"])
-    hashes = tokens.hashes()
+    hashes, offsets = hash_tokens(batch["text"])
     # Contexts hold short hashes, with zero for a place outside the text.
     short = np.maximum(hashes.astype(np.uint32), 1)
     for number, mask in enumerate(rule.masks):
@@ -254,17 +263,17 @@ def _seeds_of(batch: pa.RecordBatch, rule: OverlapRule, bitmap: np.ndarray | Non
         passed = np.arange(len(seeds)) if bitmap is None else np.flatnonzero(_is_set(bitmap, seeds))
         for first in range(0, len(passed), SEEDS_PER_BATCH):
             starts = passed[first : first + SEEDS_PER_BATCH]
-            owners = np.searchsorted(tokens.offsets, starts, "right") - 1
-            fits = starts + len(mask) <= tokens.offsets[owners + 1]
+            owners = np.searchsorted(offsets, starts, "right") - 1
+            fits = starts + len(mask) <= offsets[owners + 1]
             starts, owners = starts[fits], owners[fits]
             around = starts[:, None] + rule.context
-            inside = (around >= tokens.offsets[owners, None]) & (around < tokens.offsets[owners + 1, None])
+            inside = (around >= offsets[owners, None]) & (around < offsets[owners + 1, None])
             context = (short.take(around, mode="clip") * inside).view(np.uint8)
             columns = {
                 "id": batch["id"].take(owners),
                 "seed": seeds[starts].view(np.int64),
                 "mask": np.full(len(starts), number, np.int16),
-                "place": starts - tokens.offsets[owners],
+                "place": starts - offsets[owners],
                 "context": Texts(context.ravel(), np.arange(len(starts) + 1) * context.shape[1]).to_arrow(),
             }
             yield pa.record_batch(columns)
@@ -274,13 +283,13 @@ def _short_item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Each ``seed`` of the short items, with the number and the first ``place`` of the tokens ``agreeing`` in it."""
 
     def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens = tokenize(batch["text"])
-        hashes, lengths = tokens.hashes(), np.diff(tokens.offsets)
+        hashes, offsets = hash_tokens(batch["text"])
+        lengths = np.diff(offsets)
         for length in np.unique(lengths[(lengths > 0) & (lengths < rule.window)]):
             masks = rule.short_masks(length)
             weights, masks = np.hstack(_weights(*masks)), np.vstack(masks)
             for owners in _in_batches(np.flatnonzero(lengths == length), len(masks)):
-                seeds = hashes[tokens.offsets[owners, None] + np.arange(length)] @ weights
+                seeds = hashes[offsets[owners, None] + np.arange(length)] @ weights
                 columns = {
                     "id": batch["id"].take(owners.repeat(len(masks))),
                     "seed": seeds.ravel().view(np.int64),
@@ -301,10 +310,10 @@ def _short_window_seeds(docs: DataFrame, short: DataFrame, rule: OverlapRule) ->
     gap = rule.substitutions + 1
 
     def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens = tokenize(batch["text"])
-        hashes = np.insert(tokens.hashes(), tokens.offsets[:-1].repeat(gap), OUTSIDE)
+        hashes, borders = hash_tokens(batch["text"])
+        hashes = np.insert(hashes, borders[:-1].repeat(gap), OUTSIDE)
         hashes = np.pad(hashes, (0, rule.window), constant_values=OUTSIDE)
-        offsets = tokens.offsets[:-1] + gap * np.arange(1, len(batch) + 1)
+        offsets = borders[:-1] + gap * np.arange(1, len(batch) + 1)
         for pieces, wholes in weights:
             windows = np.lib.stride_tricks.sliding_window_view(hashes, len(pieces))
             likely = np.flatnonzero(_is_set(bitmap.value, windows @ pieces).any(axis=1))
@@ -331,15 +340,24 @@ def _in_batches(windows: np.ndarray, seeds_each: int) -> Iterator[np.ndarray]:
 
 
 def _bitmap(test: DataFrame) -> Broadcast:
-    """One bit for each value of a seed's leading bits, set if the benchmark has such a seed."""
+    """A Bloom filter of the benchmark's seeds, in which their own bits are the addresses."""
     power = min(((test.count() + 1) * BITS_PER_SEED).bit_length(), MAX_BITMAP_POWER)
-    bits = test.select(F.shiftrightunsigned("seed", 64 - power).alias("bit"))
-    words = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-    bitmap = np.zeros(2**power // 64, "<i8")
+    probes = (F.shiftrightunsigned(F.shiftleft("seed", shift), 64 - power) for shift in PROBE_SHIFTS)
+    bits = test.select(F.explode(F.array(*probes)).alias("bit"))
+    words = bits.groupBy(F.expr("int(bit DIV 32)")).agg(F.expr("bit_or(shiftleft(1, int(bit % 32)))")).toArrow()
+    bitmap = np.zeros(2**power // 32, "<i4")
     bitmap[words[0].to_numpy()] = words[1].to_numpy()
     return test.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
 
 def _is_set(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    bits = (seeds >> np.uint64(65 - (8 * len(bitmap)).bit_length())).view(np.int64)
-    return bitmap.take(bits >> 3) >> (bits & 7).astype(np.uint8) & 1
+    def probe(values: np.ndarray, shift: int) -> np.ndarray:
+        bits = (values << np.uint64(shift) >> np.uint64(65 - (8 * len(bitmap)).bit_length())).view(np.int64)
+        return (bitmap.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+
+    first, *others = PROBE_SHIFTS
+    passed = probe(seeds, first)
+    for shift in others:
+        left = np.nonzero(passed)
+        passed[left] = probe(seeds[left], shift)
+    return passed

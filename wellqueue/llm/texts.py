@@ -6,8 +6,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from wellqueue.llm.arrays import expand_ranges, mix, prefix_sums
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+# Masks that keep the first 0 to 8 bytes of a little-endian word.
+_LEADING_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def byte_table(members: bytes) -> np.ndarray:
     """For each byte value, whether it is among ``members``."""
@@ -62,14 +67,38 @@ class Texts(NamedTuple):
 
     def runs(self, kinds: np.ndarray) -> Tokens:
         """The maximal runs of bytes of one kind. ``kinds`` gives each byte value's; kind 0 only separates."""
-        kind = kinds.take(self.data)
+        borders, is_token = self._borders(kinds.take(self.data))
+        tokens = Texts(self.data, borders).to_arrow().filter(is_token)
+        return Tokens.of(tokens, np.searchsorted(borders[:-1][is_token], self.offsets))
+
+    def hashed_runs(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of each of the `runs` of a `byte_table`, the same in every batch, and their offsets by text.
+
+        Whole runs are hashed where they lie, eight bytes at a time, so a rich vocabulary costs no more than a poor one.
+        """
+        raw = self.data.tobytes()
+        borders, is_token = self._borders(np.frombuffer(raw.translate(members.tobytes()), np.uint8))
+        tokens = np.flatnonzero(is_token)
+        starts, ends = borders.take(tokens), borders.take(tokens + 1)
+        words = np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=1)
+
+        def scrambled(firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+            return mix(mix(words[firsts] & _LEADING_BYTES.take(stops - firsts, mode="clip")))
+
+        hashes, long = scrambled(starts, ends), np.flatnonzero(ends - starts > 8)
+        counts = (ends[long] - starts[long] - 1) // 8
+        skips = 8 * expand_ranges(np.ones_like(counts), counts)
+        further = scrambled(starts[long].repeat(counts) + skips, ends[long].repeat(counts)) + skips.view(np.uint64)
+        hashes[long] += np.add.reduceat(mix(mix(further)), prefix_sums(counts)[:-1])
+        return hashes, np.searchsorted(starts, self.offsets)
+
+    def _borders(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ``kind`` of byte or the text changes, and whether a token lies between each two such places."""
         border = np.ones(len(kind) + 1, bool)
         np.not_equal(kind[1:], kind[:-1], out=border[1:-1])
         border[self.offsets] = True
         borders = np.flatnonzero(border)
-        is_token = kind[borders[:-1]] != 0
-        tokens = Texts(self.data, borders).to_arrow().filter(is_token)
-        return Tokens.of(tokens, np.searchsorted(borders[:-1][is_token], self.offsets))
+        return borders, kind[borders[:-1]] != 0
 
     def word_ends(self, separators: bytes) -> np.ndarray:
         """Where one of ``separators`` lies inside a text, right after a character that is certainly no white space."""
