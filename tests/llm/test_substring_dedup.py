@@ -141,3 +141,12 @@ def test_only_a_share_of_the_records_is_in_transit_at_once(spark, monkeypatch, f
 def test_repeats_are_the_same_when_partitions_take_turns(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(packed, "PARTITIONS_PER_TURN", 3)
     assert_as_brute_force(spark, patchwork(300, 1))
+
+
+def test_anchors_and_text_are_not_shuffled_by_the_same_job(spark, monkeypatch):
+    plans, store = [], shared_passages.materialize
+    monkeypatch.setattr(shared_passages, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    rows = [(doc_id, 0, 0, prose(20, 0).encode()) for doc_id in (1, 2)]
+    passages = frame(spark, "doc_id long, variant int, start int, bytes binary", rows)
+    assert rows_of(shared_passages.shared_stretches(passages, 400, 50, 5)) == rows
+    assert [("Join" in plan, "InArrow" in plan) for plan in plans] == [(True, False)]

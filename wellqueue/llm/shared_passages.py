@@ -19,6 +19,7 @@ from wellqueue.llm.arrays import hash_columns, mix, number_groups, sort_order, s
 from wellqueue.llm.batches import balanced_ranges
 from wellqueue.llm.packed import BLOCKS, KeyRanges, Shuffle, partitions_for, records_of
 from wellqueue.llm.texts import Texts
+from wellqueue.scratch import materialize, release
 
 PASSAGE_KEY = ["doc_id", "variant", "start"]
 PASSAGE_BYTES = 2**18
@@ -46,6 +47,8 @@ def shared_stretches(passages: DataFrame, total_bytes: int, length: int, choices
     A window's anchor is one of ``choices`` substrings: more make fewer records but blunter edges. With ``cut_every``,
     stretches are also cut at about every that many anchors, at points that depend only on the text there, so that
     the copies of a long repeat fall into identical passages.
+
+    The result is a stored table. The anchors are done with before the text is shuffled, so the disk never holds both.
     """
     expected = 2 * total_bytes // (choices + 1)
     key_bits = min(expected.bit_length() + SPARE_BITS, 64)
@@ -68,15 +71,18 @@ def shared_stretches(passages: DataFrame, total_bytes: int, length: int, choices
         cut = found["key"].view(">u8") % cut_every == 0 if cut_every else False
         return by_passage.send(records_of(SHARED, found, cut=cut))
 
-    shared = by_key.receive(by_key.send_all(passages, anchors), keep_shared, BLOCKS)
+    shared = by_key.exchange(passages, anchors, keep_shared, BLOCKS)
     schema = "doc_id long, variant int, start int, offsets array<int>, windows array<int>"
-    located = passages.join(by_passage.receive(shared, _stretches, schema).hint("shuffle_hash"), PASSAGE_KEY)
+    places = by_passage.deliver(shared, _stretches, schema)
+    located = passages.join(places.hint("shuffle_hash"), PASSAGE_KEY)
     stretches = F.zip_with(
         "offsets",
         "windows",
         lambda offset, count: F.struct(F.col("start") + offset, F.col("bytes").substr(offset + 1, count + length - 1)),
     )
-    return located.select("doc_id", "variant", F.inline(stretches).alias("start", "bytes"))
+    table = materialize(located.select("doc_id", "variant", F.inline(stretches).alias("start", "bytes")))
+    release(places)
+    return table
 
 
 def _anchors(passages: pa.RecordBatch, length: int, choices: int, key_bits: int) -> np.ndarray:

@@ -84,7 +84,7 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, str]:
 
 def _spans_per_text(texts: DataFrame, size: int, min_bytes: int) -> DataFrame:
     coarse = min(COARSE_CHOICES, min_bytes // 2)
-    shared = materialize(shared_stretches(as_passages(texts, min_bytes), size, min_bytes, coarse, ANCHORS_PER_PASSAGE))
+    shared = shared_stretches(as_passages(texts, min_bytes), size, min_bytes, coarse, ANCHORS_PER_PASSAGE)
     first_docs = shared.groupBy("bytes").agg(F.min("doc_id").alias("first_doc"))
     copies = look_up(shared, first_docs, ["bytes"]).selectExpr(
         "doc_id", "variant", "start", "start + length(bytes) AS end", "if(doc_id = first_doc, bytes, NULL) AS bytes"
@@ -94,7 +94,7 @@ def _spans_per_text(texts: DataFrame, size: int, min_bytes: int) -> DataFrame:
 
     firsts = copies.where("bytes IS NOT NULL").drop("end")
     windows = firsts.agg(F.sum(F.length("bytes") - min_bytes + 1)).first()[0] or 0
-    undecided = materialize(shared_stretches(firsts, windows, min_bytes, FINE_CHOICES))
+    undecided = shared_stretches(firsts, windows, min_bytes, FINE_CHOICES)
     ranked = repeated_spans(undecided, min_bytes)
     spans = ranked.unionByName(copies.where("bytes IS NULL").drop("bytes"))
     listed = F.collect_list(F.struct("start", "end")).alias("spans")
