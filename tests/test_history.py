@@ -50,3 +50,9 @@ def test_overlapping_jobs_leave_the_shuffle_setting_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "true"
     assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_spells_run_on_across_the_border_between_periods(spark, awkward, two_periods, contexts):
+    assert_as_defined(spark, awkward, "alert_response_times")
+    earlier, later = (runs for runs, _, _ in contexts)
+    assert later.first - earlier.last == timedelta(days=1)

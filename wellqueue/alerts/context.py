@@ -54,11 +54,12 @@ def counted_context(registry: DataFrame, coding: DataFrame, production: DataFram
 
 
 def _join_sources(registry: DataFrame, coding: DataFrame, production: DataFrame, baselines: DataFrame) -> DataFrame:
+    # What is the same in every run is joined first, while there is still one row per well.
     return (
         registry.withColumn("api", api10("api"))
+        .join(baselines, "corp_id")
         .join(coding.withColumnRenamed("apinumber", "api"), "api")
         .join(production, [*run_keys(coding), "corp_id"])
-        .join(baselines, "corp_id")
     )
 
 
