@@ -56,3 +56,10 @@ def test_spells_run_on_across_the_border_between_periods(spark, awkward, two_per
     assert_as_defined(spark, awkward, "alert_response_times")
     earlier, later = (runs for runs, _, _ in contexts)
     assert later.first - earlier.last == timedelta(days=1)
+
+
+def test_only_the_ranked_morning_carries_names_and_comments(spark, awkward, contexts):
+    ranked = QUERIES["alert_value_ranking"](spark, awkward)
+    assert [has_texts for _, _, has_texts in contexts] == [False, True]
+    expected = run_sql(awkward, f"SELECT {', '.join(SHOWN)} FROM ({definition('daily_priority_run')})")
+    assert rows_of(ranked, *SHOWN) == rows_of(expected)
