@@ -52,6 +52,11 @@ def test_overlapping_jobs_leave_the_shuffle_setting_as_it_was(spark):
     assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
 
 
+def test_outcomes_do_not_repeat_names_and_comments_for_every_morning(spark, awkward, contexts):
+    assert_as_defined(spark, awkward, "alert_outcomes")
+    assert [has_texts for _, _, has_texts in contexts] == [False]
+
+
 def test_spells_run_on_across_the_border_between_periods(spark, awkward, two_periods, contexts):
     assert_as_defined(spark, awkward, "alert_response_times")
     earlier, later = (runs for runs, _, _ in contexts)

@@ -79,7 +79,7 @@ def _visits(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame
 
 
 def _alert_days(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
-    return follow_up.alert_days(whole_history(spark, RawTables.in_folder(data_dir), run_time))
+    return follow_up.alert_days(whole_history(spark, RawTables.in_folder(data_dir), run_time, annotated=False))
 
 
 def _jobs(detail: DataFrame, data_dir: str, run_time: datetime) -> DataFrame:
