@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from wellqueue.facts.production import WELL_DAY
 from wellqueue.facts.wells import well_apis
 from wellqueue.functions.times import day_of
+from wellqueue.operators.calendar_windows import in_bounded_tasks
 from wellqueue.operators.latest import latest_per_key
 
 CODING_ORDER = ["choke_status_date", "coding_id"]
 STATUS = ["choke_status_type", "choke_status_action"]
 
 
-def with_status_in_force(days: DataFrame, wells: DataFrame, codings: DataFrame) -> DataFrame:
+def with_status_in_force(
+    days: DataFrame, wells: DataFrame, codings: DataFrame, well_days: int | None = None
+) -> DataFrame:
     """Add to each well-day the type and action last coded by the end of it, under any of the well's API numbers.
 
     Codings are first reduced to the last of each day, so a well that is coded incessantly still brings
-    at most one row per day into its window.
+    at most one row per day into its window. ``well_days`` is about the number of ``days``, which sizes
+    the tasks; without it they are counted.
     """
     dated = codings.where("apinumber IS NOT NULL AND choke_status_date IS NOT NULL").select(
         "apinumber", day_of("choke_status_date").alias("production_date"), *CODING_ORDER, *STATUS
@@ -27,8 +31,9 @@ def with_status_in_force(days: DataFrame, wells: DataFrame, codings: DataFrame)
 
     codings_first = Window.partitionBy("corp_id").orderBy("production_date", F.col("coded").isNull())
     so_far = codings_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = (days.count() if well_days is None else well_days) + codings.count()
     return (
-        days.unionByName(changes, allowMissingColumns=True)
+        in_bounded_tasks(days.unionByName(changes, allowMissingColumns=True), ["corp_id"], count)
         .withColumn("in_force", F.last("coded", ignorenulls=True).over(so_far))
         .where("coded IS NULL")
         .select(*days.columns, "in_force.*")

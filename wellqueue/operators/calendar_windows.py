@@ -5,6 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 2**18
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Partition ``count`` rows or so by ``keys``, so that the windows that follow sort a bounded number per task.
+
+    Spark would merge partitions by their compressed size, a small part of what their sorts hold in memory, and would
+    never make more than the session's usual number.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(count // ROWS_PER_TASK + 1, usual), *keys)
+
 
 def spell_id(keys: Sequence[str], step: str) -> Column:
     """A value that a key's rows share for as long as ``step``, a date or an integer, goes up by one per row."""

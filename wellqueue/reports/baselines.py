@@ -12,11 +12,19 @@ from wellqueue.operators.calendar_windows import trailing_moments
 
 
 def rolling_clean_average(
-    volumes: DataFrame, wells: DataFrame, codings: DataFrame, days: int = 365, deviations: float = 2
+    volumes: DataFrame,
+    wells: DataFrame,
+    codings: DataFrame,
+    days: int = 365,
+    deviations: float = 2,
+    well_days: int | None = None,
 ) -> DataFrame:
-    """For each well-day, the mean and lower bound of the earlier days on which the well flowed and was coded so."""
+    """For each well-day, the mean and lower bound of the earlier days on which the well flowed and was coded so.
+
+    ``well_days`` is as in `with_status_in_force`.
+    """
     clean_gas = F.when((F.col("gas") > 0) & (F.col("choke_status_type") == PRODUCING), F.col("gas"))
-    history = with_status_in_force(volumes, wells, codings).select(*WELL_DAY, clean_gas.alias("clean_gas"))
+    history = with_status_in_force(volumes, wells, codings, well_days).select(*WELL_DAY, clean_gas.alias("clean_gas"))
     return trailing_moments(history, ["corp_id"], "production_date", F.col("clean_gas"), days).select(
         *WELL_DAY,
         F.col("count").alias("clean_days"),

@@ -57,9 +57,11 @@ def deferment_episodes(days: DataFrame) -> DataFrame:
     )
 
 
-def deferment_by_cause(days: DataFrame, wells: DataFrame, codings: DataFrame) -> DataFrame:
+def deferment_by_cause(
+    days: DataFrame, wells: DataFrame, codings: DataFrame, well_days: int | None = None
+) -> DataFrame:
     """Each month's lost gas, booked to the status and action in force on the day it was lost."""
-    coded = with_status_in_force(days.where("defers").select(*WELL_DAY, "loss"), wells, codings)
+    coded = with_status_in_force(days.where("defers").select(*WELL_DAY, "loss"), wells, codings, well_days)
     return coded.groupBy(F.trunc("production_date", "month").alias("month_start"), *STATUS).agg(
         F.count("*").alias("well_days"),
         F.count_distinct("corp_id").alias("well_count"),

@@ -40,7 +40,8 @@ def deferment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deferment_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's lost gas by the status and action in force."""
     wells, codings = read_tables(spark, data_dir, "wells", "well_codings")
-    return deferment.deferment_by_cause(read_judged_history(spark, data_dir), wells, codings)
+    loads = read_table(spark, data_dir, "daily_gas").count()
+    return deferment.deferment_by_cause(read_judged_history(spark, data_dir), wells, codings, well_days=loads)
 
 
 def deferment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_clean_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well's expected gas and lower bound for every day, from its clean days of the past year."""
     wells, codings = read_tables(spark, data_dir, "wells", "well_codings")
-    return baselines.rolling_clean_average(read_volumes(spark, data_dir), wells, codings)
+    loads = read_table(spark, data_dir, "daily_gas").count()
+    return baselines.rolling_clean_average(read_volumes(spark, data_dir), wells, codings, well_days=loads)
 
 
 def clipped_clean_average(spark: SparkSession, data_dir: str) -> DataFrame:
