@@ -53,3 +53,10 @@ def test_rolling_averages_are_taken_in_bounded_tasks(spark, loads):
         "'No Action' AS choke_status_action",
     )
     assert_bounded(rolling_clean_average(daily_volumes(loads), per_well(spark, "string(id) AS api"), codings))
+
+
+def test_persistence_features_are_built_in_bounded_tasks(loads, monkeypatch):
+    stored, store = [], chances.materialize
+    monkeypatch.setattr(chances, "materialize", lambda rows: stored.append(rows) or store(rows))
+    assert chances.deferment_persistence_model(judged(loads), date(2024, 1, 11)).count() == WELLS * 5
+    assert_bounded(stored[0])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellqueue.functions.measures import deferment
+from wellqueue.operators.calendar_windows import in_bounded_tasks
 from wellqueue.operators.hot_keys import HotKeys
 from wellqueue.operators.latest import latest_per_key
 from wellqueue.sources.extract import read_table, read_tables
@@ -36,12 +37,15 @@ def daily_volumes(daily_gas: DataFrame) -> DataFrame:
     """The final ``gas`` of each well and day: that of its last load, even if null.
 
     The result is partitioned by well and sorted by day, so the joins, windows and aggregates by well that
-    follow need no shuffle of their own. A well with a flood of loads is reduced before it is gathered.
+    follow need no shuffle of their own. A well with a flood of loads is reduced before it is gathered,
+    and more loads make more partitions, not larger ones.
     """
     loads = gas_loads(daily_gas)
-    thinned = HotKeys.of(loads, ["corp_id"]).thinned(loads, lambda hot: latest_per_key(hot, WELL_DAY, LOAD_ORDER))
+    wells = HotKeys.of(loads, ["corp_id"])
+    thinned = wells.thinned(loads, lambda hot: latest_per_key(hot, WELL_DAY, LOAD_ORDER))
+    by_well = in_bounded_tasks(thinned, wells.keys, wells.total_rows)
     next_day = F.lead("production_date").over(Window.partitionBy("corp_id").orderBy("production_date", *LOAD_ORDER))
-    return thinned.withColumn("next_day", next_day).where("NOT next_day <=> production_date").select(*WELL_DAY, "gas")
+    return by_well.withColumn("next_day", next_day).where("NOT next_day <=> production_date").select(*WELL_DAY, "gas")
 
 
 def expectations(clean_averages: DataFrame) -> DataFrame:
