@@ -60,3 +60,9 @@ def test_persistence_features_are_built_in_bounded_tasks(loads, monkeypatch):
     monkeypatch.setattr(chances, "materialize", lambda rows: stored.append(rows) or store(rows))
     assert chances.deferment_persistence_model(judged(loads), date(2024, 1, 11)).count() == WELLS * 5
     assert_bounded(stored[0])
+
+
+def test_episodes_are_found_in_bounded_tasks(loads):
+    episodes = deferment_episodes(judged(loads))
+    assert episodes.count() == WELLS * DAYS // 2
+    assert_bounded(episodes)
