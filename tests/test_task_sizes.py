@@ -1,17 +1,22 @@
 """More well-days make more tasks, not larger ones."""
 
+from contextlib import contextmanager
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from wellqueue.alerts.inputs import RawTables
 from wellqueue.facts.production import daily_volumes, judged_history
 from wellqueue.models import chances
 from wellqueue.operators import calendar_windows
 from wellqueue.reports.baselines import rolling_clean_average
 from wellqueue.reports.deferment import deferment_episodes
+from wellqueue.sources.extract import read_table
 
 WELLS, DAYS, ROWS_PER_TASK = 1000, 20, 1000
+DELIVERIES = 50
 
 
 @pytest.fixture
@@ -27,6 +32,32 @@ def loads(spark, monkeypatch):
     )
 
 
+@pytest.fixture
+def large_extract(spark, loads, tmp_path):
+    """A million loads in one file of over 30 MB, which Spark does not split just to keep idle cores busy."""
+    delivery = loads.toArrow()
+    with pq.ParquetWriter(
+        tmp_path / "daily_gas.parquet", delivery.schema, compression="none", use_dictionary=False
+    ) as writer:
+        for _ in range(DELIVERIES):
+            writer.write_table(delivery)
+    with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        yield str(tmp_path)
+
+
+@contextmanager
+def setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def rows_per_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+
+
 def per_well(spark, *columns):
     return spark.range(WELLS).selectExpr("string(id) AS corp_id", *columns)
 
@@ -66,3 +97,28 @@ def test_episodes_are_found_in_bounded_tasks(loads):
     episodes = deferment_episodes(judged(loads))
     assert episodes.count() == WELLS * DAYS // 2
     assert_bounded(episodes)
+
+
+def test_loads_are_scanned_in_bounded_tasks(spark, large_extract):
+    for_reports = read_table(spark, large_extract, "daily_gas")
+    for_alerts = RawTables.in_folder(large_extract).table(spark, "daily_gas")
+    for sizes in map(rows_per_task, (for_reports, for_alerts)):
+        assert sum(sizes) == WELLS * DAYS * DELIVERIES
+        assert max(sizes) < 300_000
+
+
+def test_loads_follow_a_session_that_asks_for_smaller_splits(spark, large_extract):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        assert max(rows_per_task(read_table(spark, large_extract, "daily_gas"))) < 50_000
+
+
+def test_loads_belong_to_the_callers_session_and_leave_its_settings(spark, large_extract):
+    settings = spark.conf.getAll
+    read_table(spark, large_extract, "daily_gas").createTempView("scanned_loads")
+    assert spark.catalog.dropTempView("scanned_loads")
+    assert spark.conf.getAll == settings
+
+
+def test_loads_tell_which_file_they_come_from(spark, large_extract):
+    names = read_table(spark, large_extract, "daily_gas").select("_metadata.file_name").distinct()
+    assert names.collect() == [("daily_gas.parquet",)]

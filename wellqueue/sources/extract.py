@@ -6,6 +6,10 @@ from wellqueue.concurrency import map_concurrently
 from wellqueue.sources.locations import Files, Location, read_source
 from wellqueue.sources.schemas import ALL_TABLES, TABLES
 
+# Gas loads are shuffled unreduced, and a task that feeds over 200 partitions holds all its rows in memory, where
+# they take some twenty times their stored size.
+SPLIT_BYTES = {"daily_gas": 8 * 2**20}
+
 
 def extract_locations(data_dir: str) -> dict[str, Location]:
     """Where each source of the daily job lies in an extract."""
@@ -14,7 +18,7 @@ def extract_locations(data_dir: str) -> dict[str, Location]:
 
 def table_location(data_dir: str, name: str) -> Files:
     """Where one table of an extract lies."""
-    return Files(f"{data_dir}/{name}.parquet")
+    return Files(f"{data_dir}/{name}.parquet", split_bytes=SPLIT_BYTES.get(name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

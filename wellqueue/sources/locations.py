@@ -18,6 +18,7 @@ from wellqueue.scratch import materialize, working_tables
 from wellqueue.sources.schemas import DOUBLE, SourceError, conform
 
 JDBC_WRITE_ATTEMPTS = 3
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # What Spark's report of a failed job mentions when a file or a database could not be read.
 SCAN_FAILURE_SIGNS = ("FAILED_READ_FILE", "datasources.jdbc")
 
@@ -82,11 +83,21 @@ class Files(Location):
     path: str
     format: str = "parquet"
 
+    split_bytes: int | None = field(default=None, kw_only=True)
+    """How much of the files one task reads, unless the session asks for less. A row group is never divided."""
+
     def exists(self, spark: SparkSession) -> bool:
         return filesystem.exists(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.format)
+        rows = spark.read.load(self.path, self.format)
+        if self.split_bytes is None or self.split_bytes >= spark._jconf.filesMaxPartitionBytes():
+            return rows
+        # Splits follow the session that opened the files, so a copy opens them and other tables keep their splits.
+        opener = spark._jsparkSession.cloneSession()
+        opener.conf().set(SPLIT_SETTING, str(self.split_bytes))
+        scan = opener.read().format(self.format).schema(rows._jdf.schema()).load(self.path).logicalPlan()
+        return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, scan), spark)
 
     def overwrite(self, rows: DataFrame) -> None:
         rows.write.save(self.path, self.format, mode="overwrite")
