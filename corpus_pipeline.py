@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept, and all but the last
 Every stage reads whole texts, lets extra columns through and leaves an empty table empty. Ties go to the smaller
 ``doc_id``. Repeated rows are merged along with the near copies; a row without an id never counts as a copy.
 
+All stages share the executors, which keep much of the memory that large batches took. So each stage limits the
+session's Arrow batches. Its result is lazy, and the limit therefore stays in force; `run` restores it at the end.
+
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
@@ -12,7 +15,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellqueue.llm.byte_bpe import encode
+from wellqueue.llm.batches import BATCH_BYTES_SETTING, SLICE_BYTES, small_batches
+from wellqueue.llm.byte_bpe import POOL_BYTES, encode
 from wellqueue.llm.corpus import ENCODING_RANKS, is_held_out, read_table, tokenizer_file
 from wellqueue.llm.decontamination import drop_contaminated
 from wellqueue.llm.language_id import drop_unidentified, fit_languages
@@ -24,26 +28,31 @@ from wellqueue.session import build_session
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the languages that the corpus is labelled with."""
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     return drop_unidentified(docs, fit_languages(docs.where(~is_held_out())))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats 50 bytes of an earlier document, drop those left blank, and update ``n_chars``."""
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark; null and empty texts hold none."""
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``; null and empty texts have none."""
+    spark.conf.set(BATCH_BYTES_SETTING, POOL_BYTES)
     encoded = encode(docs, tokenizer_file(ENCODING_RANKS))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
@@ -60,9 +69,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet that the one before it wrote."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, spent = materialize(stage(spark, docs, sf_dir)), docs
-        release(spent)
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs, spent = materialize(stage(spark, docs, sf_dir)), docs
+            release(spent)
     return docs
 
 

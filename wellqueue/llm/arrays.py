@@ -33,24 +33,28 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     of its value. Columns that are too wide for that take several passes, from their lowest bits up.
     """
     size, order = len(columns[0]), None
-    numbers, number_bits = np.arange(size, dtype=np.uint64), size.bit_length()
+    numbers, number_bits = np.arange(size, dtype=np.min_scalar_type(size)), size.bit_length()
     for column in reversed(columns if size else ()):
-        values = np.subtract(column, column.min(), dtype=np.uint64, casting="unsafe")
-        for lowest_bit in range(0, int(values.max()).bit_length(), 64 - number_bits):
-            tagged = (values if order is None else values.take(order)) >> lowest_bit
+        least = column.min()
+        for lowest_bit in range(0, (int(column.max()) - int(least)).bit_length(), 64 - number_bits):
+            tagged = column if order is None else column.take(order)
+            tagged = np.subtract(tagged, least, dtype=np.uint64, casting="unsafe")
+            tagged >>= lowest_bit
             tagged <<= number_bits
             tagged |= numbers
             tagged.sort()
             tagged &= (1 << number_bits) - 1
             order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
-    return numbers.view(np.int64) if order is None else order
+    return numbers.astype(np.int64) if order is None else order
 
 
 def dense_ranks(*columns: np.ndarray) -> np.ndarray:
     """Each row's place among the distinct rows in sorted order, from 0."""
     order = sort_order(*columns)
+    differs = np.logical_or.reduce([starts_run(column.take(order)) for column in columns])
+    differs[:1] = False
     ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(starts_run(*(column.take(order) for column in columns))) - 1
+    ranks[order] = np.cumsum(differs, dtype=np.min_scalar_type(len(order)))
     return ranks
 
 

@@ -56,6 +56,7 @@ MIN_SCORE = 0.5
 _NO_LETTERS = (string.punctuation + string.digits).encode()
 _BLANK_OUT = bytes.maketrans(_NO_LETTERS, b" " * len(_NO_LETTERS))
 _FEATURE = np.dtype([("index", "<u2"), ("value", "<f4")])
+_SEAT = pa.schema({"lang": pa.string(), "machine": pa.int32(), "sign": pa.int32(), "quota": pa.int32()})
 
 
 class Panel(NamedTuple):
@@ -98,12 +99,13 @@ def fit_languages(
         raise ValueError(f"these languages need over {MAX_MACHINES} machines; divide them into more families")
 
     seats = [
-        (lang, machine, sign, max(sample_per_language // len(side), 1))
+        {"lang": lang, "machine": machine, "sign": sign, "quota": max(sample_per_language // len(side), 1)}
         for machine, (_, pair) in enumerate(duels)
         for sign, side in zip((1, -1), pair, strict=True)
         for lang in side
     ]
-    seating = examples.sparkSession.createDataFrame(seats, "lang string, machine int, sign int, quota int")
+    # Read from a list, the rows would start a second set of Python workers, which stay on every executor.
+    seating = examples.sparkSession.createDataFrame(pa.Table.from_pylist(seats, _SEAT))
     sample = with_results(_sample(hashed, sizes, sample_per_language), ["text"], _views, "whole binary, snippet binary")
     seated = sample.drop("text").join(F.broadcast(seating), "lang").where("place <= quota")
     trained = seated.groupBy("machine").applyInArrow(_train_machine, "machine int, weights binary")

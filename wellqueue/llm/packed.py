@@ -22,6 +22,9 @@ RECORDS_PER_TASK = 2**20
 MIN_RECORDS_PER_TASK = 2**16
 RECORDS_PER_BLOCK = 2**18
 
+# Work that takes each record on its own is done on this many at a time, which keeps its temporary arrays small.
+RECORDS_PER_STEP = 2**15
+
 # Bounds the sample of keys, and the pivots that every task gets.
 MAX_PARTITIONS = 2**18
 SAMPLES_PER_PARTITION = 24
@@ -50,6 +53,18 @@ def records_of(dtype: np.dtype, template: np.ndarray, **fields: np.ndarray) -> n
     return records
 
 
+def records_where(dtype: np.dtype, template: np.ndarray, wanted: np.ndarray, **fields: np.ndarray) -> np.ndarray:
+    """The ``wanted`` of `records_of`, made a few at a time so that ``template`` is never copied whole."""
+    records, filled = np.empty(np.count_nonzero(wanted), dtype), 0
+    for step in _steps(len(template)):
+        rows = np.flatnonzero(wanted[step])
+        given = {name: values[step].take(rows) for name, values in fields.items()}
+        part = records_of(dtype, template[step].take(rows), **given)
+        records[filled : filled + len(rows)].view(np.uint8)[:] = part.view(np.uint8)
+        filled += len(rows)
+    return records
+
+
 def partitions_for(spark: SparkSession, records: int) -> int:
     """Enough partitions to bound each task, and the session's usual number unless that leaves them next to empty."""
     usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), records // MIN_RECORDS_PER_TASK)
@@ -76,8 +91,8 @@ def unpack(blocks: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     width, position_bytes, decompressor = dtype.itemsize, _position_bytes(dtype), zstandard.ZstdDecompressor()
     borders = prefix_sums(blocks["size"].to_numpy())
     records = np.empty((borders[-1], width), np.uint8)
-    for block, (start, stop) in zip(blocks["block"].to_pylist(), pairwise(borders), strict=True):
-        part = records[start:stop]
+    for value, (start, stop) in zip(blocks["block"], pairwise(borders), strict=True):
+        block, part = value.as_py(), records[start:stop]
         part[:] = np.frombuffer(block[:width] * len(part), np.uint8).reshape(part.shape)
         planes = np.frombuffer(decompressor.decompress(block[2 * width :]), np.uint8).reshape(-1, len(part))
         for byte, plane in zip(compress(range(width), block[width : 2 * width]), planes, strict=True):
@@ -96,6 +111,10 @@ def to_blocks(groups: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
     return pa.Table.from_pylist(rows, _BLOCKS)
 
 
+def _steps(size: int) -> Iterator[slice]:
+    return (slice(first, first + RECORDS_PER_STEP) for first in range(0, size, RECORDS_PER_STEP))
+
+
 def _position_bytes(dtype: np.dtype) -> int:
     kind, first_byte = dtype.fields["offset"]
     return first_byte + kind.itemsize
@@ -134,11 +153,7 @@ class Shuffle:
 
     def send(self, records: np.ndarray) -> pa.Table:
         """Within a task: the rows of ``BLOCKS`` that carry ``records``."""
-        targets = self.route(records)
-        if self._tasks > self.fan_out:
-            relays = hash_columns(records["doc_id"], records["offset"] // RECORDS_PER_BLOCK) % self.fan_out
-            targets = targets + (relays - targets // self.turns % self.fan_out) * self.turns
-        return self._grouped(records, targets)
+        return self._grouped(records, self._first_hop)
 
     def send_all(self, rows: DataFrame, source: Source) -> DataFrame:
         """The rows of ``BLOCKS`` that carry the records which ``source`` makes of ``rows``."""
@@ -160,7 +175,7 @@ class Shuffle:
         """Shuffle ``blocks`` and apply ``process`` to the records of each partition that gets any."""
 
         def relay(records: np.ndarray) -> pa.Table:
-            return self._grouped(records, self.route(records))
+            return self._grouped(records, self.route)
 
         if self._tasks > self.fan_out:
             blocks = self._hop(blocks, relay, BLOCKS)
@@ -170,6 +185,13 @@ class Shuffle:
     def _tasks(self) -> int:
         return -(-self.partitions // self.turns)
 
+    def _first_hop(self, records: np.ndarray) -> np.ndarray:
+        targets = self.route(records)
+        if self._tasks > self.fan_out:
+            relays = hash_columns(records["doc_id"], records["offset"] // RECORDS_PER_BLOCK) % self.fan_out
+            targets = targets + (relays - targets // self.turns % self.fan_out) * self.turns
+        return targets
+
     def _in_turn(self, source: Source, turn: int) -> Source:
         def share(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             return (records.compress(self.route(records) % self.turns == turn) for records in source(batch))
@@ -183,11 +205,14 @@ class Shuffle:
         dealt = blocks.withColumn("partition", F.expr(f"int(partition DIV {self.turns})"))
         return dealt.repartitionById(self._tasks, F.col("partition")).groupBy("partition").applyInArrow(run, schema)
 
-    def _grouped(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
+    def _grouped(self, records: np.ndarray, route: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+        targets = np.empty(len(records), np.int32)
+        for step in _steps(len(records)):
+            targets[step] = route(records[step])
         order = sort_order(targets)
-        records, targets = records.take(order), targets[order]
+        targets = targets[order]
         borders = [*np.flatnonzero(starts_run(targets)), len(targets)]
-        return to_blocks((targets[start], records[start:stop]) for start, stop in pairwise(borders))
+        return to_blocks((targets[start], records.take(order[start:stop])) for start, stop in pairwise(borders))
 
     def _joined(self, parts: Iterable[np.ndarray]) -> np.ndarray:
         return np.concatenate([part.view(np.uint8) for part in parts]).view(self.dtype)
@@ -232,7 +257,7 @@ class KeyRanges:
         # Only the lowest and the highest key can be pivots, and all between lie in the same range.
         count = classes.max() + 1
         first, last = self.span(keys[[classes.argmin(), (classes == 1).argmax(), classes.argmax()]])
-        like = np.ones(count, np.intp)
+        like = np.ones(count, np.int8)
         like[0], like[-1] = 0, 2
         return classes, first[like], (last > first)[like]
 

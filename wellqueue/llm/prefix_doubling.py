@@ -21,7 +21,18 @@ from pyspark.sql import functions as F
 
 from wellqueue.llm.arrays import expand_ranges, hash_columns, number_groups, sort_order, starts_run
 from wellqueue.llm.batches import balanced_ranges
-from wellqueue.llm.packed import BLOCKS, KeyRanges, Shuffle, Source, partitions_for, records_of, to_blocks, unpack
+from wellqueue.llm.packed import (
+    BLOCKS,
+    RECORDS_PER_BLOCK,
+    KeyRanges,
+    Shuffle,
+    Source,
+    partitions_for,
+    records_of,
+    records_where,
+    to_blocks,
+    unpack,
+)
 from wellqueue.llm.texts import Texts
 from wellqueue.scratch import release
 
@@ -70,7 +81,7 @@ def rerank(pairs: np.ndarray, ranges: KeyRanges) -> np.ndarray:
     classes, first_range, is_pivot = ranges.classify(pairs["key"])
     ranks = first_range << 32 | np.where(is_pivot, PIVOT_PLACE, np.arange(len(is_pivot)))
     tied = (is_pivot | (np.bincount(classes) > 1))[classes]
-    return records_of(RANKED, pairs.compress(tied), rank=ranks[classes[tied]])
+    return records_where(RANKED, pairs, tied, rank=ranks[classes])
 
 
 def _first_pairs(passages: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -95,9 +106,11 @@ def _double(pairs: Pairs, offset: int) -> Pairs:
 
     # The first positions of a stretch also go, marked by a negative rank, to the stretch before.
     def send_ranks(found: np.ndarray) -> pa.Table:
-        ranked = rerank(found, ranges)
-        lent = ranked.compress((ranked["offset"] % STRETCH_BYTES < offset) & (ranked["offset"] >= STRETCH_BYTES))
-        return by_position.send(np.concatenate([ranked, records_of(RANKED, lent, rank=~lent["rank"])]))
+        found = rerank(found, ranges)
+        lent = found.compress((found["offset"] % STRETCH_BYTES < offset) & (found["offset"] >= STRETCH_BYTES))
+        if len(lent):
+            found = np.concatenate([found, records_of(RANKED, lent, rank=~lent["rank"])])
+        return by_position.send(found)
 
     def stretch_of(ranked: np.ndarray) -> np.ndarray:
         return hash_columns(ranked["doc_id"], ranked["offset"] // STRETCH_BYTES - (ranked["rank"] < 0)) % partitions
@@ -107,10 +120,17 @@ def _double(pairs: Pairs, offset: int) -> Pairs:
         order = sort_order(places)
         order = order[starts_run(places[order] >> 1)]
         places, ranks = places[order] >> 1, ranked["rank"][order]
-        partners = np.minimum(np.searchsorted(places, places + offset), len(places) - 1)
-        paired = np.flatnonzero((places[partners] == places + offset) & (ranks >= 0))
-        keys = np.stack([ranks[paired], np.maximum(ranks, ~ranks)[partners[paired]]], axis=1).astype(">u8")
-        return to_blocks([(0, records_of(PAIR, ranked.take(order[paired]), key=keys.view(PAIR["key"]).ravel()))])
+
+        def block(own: slice) -> np.ndarray:
+            wanted = places[own] + offset
+            partners = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
+            paired = np.flatnonzero((places[partners] == wanted) & (ranks[own] >= 0))
+            theirs = ranks[partners[paired]]
+            keys = np.stack([ranks[own][paired], np.maximum(theirs, ~theirs)], axis=1).astype(">u8")
+            return records_of(PAIR, ranked.take(order[own][paired]), key=keys.view(PAIR["key"]).ravel())
+
+        firsts = range(0, len(places), RECORDS_PER_BLOCK)
+        return to_blocks((0, block(slice(first, first + RECORDS_PER_BLOCK))) for first in firsts)
 
     by_key, by_position = ranges.shuffle(PAIR), Shuffle(RANKED, partitions, stretch_of)
     reranked = by_key.exchange(pairs.table, pairs.source, send_ranks, BLOCKS)
@@ -129,7 +149,8 @@ def _later_occurrences(pairs: Pairs, length: int) -> DataFrame:
         first_doc = np.full(len(is_pivot), np.iinfo(np.int64).max)
         np.minimum.at(first_doc, classes, np.ascontiguousarray(found["doc_id"]))
         first_doc[is_pivot] = pivot_docs[first_range[is_pivot]]
-        return by_position.send(records_of(POSITION, found.compress(found["doc_id"] > first_doc[classes])))
+        found = records_where(POSITION, found, found["doc_id"] > first_doc[classes])
+        return by_position.send(found)
 
     def stretch_of(later: np.ndarray) -> np.ndarray:
         return hash_columns(later["doc_id"], later["offset"] // STRETCH_BYTES) % partitions

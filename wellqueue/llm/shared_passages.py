@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wellqueue.llm.arrays import hash_columns, mix, number_groups, sort_order, starts_run
 from wellqueue.llm.batches import balanced_ranges
-from wellqueue.llm.packed import BLOCKS, KeyRanges, Shuffle, partitions_for, records_of
+from wellqueue.llm.packed import BLOCKS, KeyRanges, Shuffle, partitions_for, records_of, records_where
 from wellqueue.llm.texts import Texts
 from wellqueue.scratch import materialize, release
 
@@ -63,13 +63,9 @@ def shared_stretches(passages: DataFrame, total_bytes: int, length: int, choices
     by_passage = Shuffle(SHARED, partitions, lambda found: hash_columns(found["doc_id"], found["start"]) % partitions)
 
     def keep_shared(found: np.ndarray) -> pa.Table:
-        classes, _, is_shared = ranges.classify(found["key"])
-        some_doc = np.empty(len(is_shared), np.int64)
-        some_doc[classes] = found["doc_id"]
-        is_shared[classes[some_doc[classes] != found["doc_id"]]] = True
-        found = found.compress(is_shared[classes])
-        cut = found["key"].view(">u8") % cut_every == 0 if cut_every else False
-        return by_passage.send(records_of(SHARED, found, cut=cut))
+        cut = found["key"].view(">u8") % cut_every == 0 if cut_every else np.zeros(len(found), bool)
+        found = records_where(SHARED, found, _is_shared(found, ranges), cut=cut)
+        return by_passage.send(found)
 
     shared = by_key.exchange(passages, anchors, keep_shared, BLOCKS)
     schema = "doc_id long, variant int, start int, offsets array<int>, windows array<int>"
@@ -112,6 +108,15 @@ def _anchors(passages: pa.RecordBatch, length: int, choices: int, key_bits: int)
     return records_of(ANCHOR, firsts, **places, offset=firsts - offsets[owners], windows=windows, key=keys)
 
 
+def _is_shared(anchors: np.ndarray, ranges: KeyRanges) -> np.ndarray:
+    """Whether another document may have each anchor of a range too."""
+    classes, _, is_shared = ranges.classify(anchors["key"])
+    some_doc = np.empty(len(is_shared), np.int64)
+    some_doc[classes] = anchors["doc_id"]
+    is_shared[classes[some_doc[classes] != anchors["doc_id"]]] = True
+    return is_shared[classes]
+
+
 def _stretches(shared: np.ndarray) -> pa.Table:
     """Per passage, the first window and the number of windows of each stretch."""
     passage = number_groups(*(shared[name] for name in PASSAGE_KEY))

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellqueue.llm.batches import balanced_ranges, with_results
+from wellqueue.llm.batches import balanced_ranges, small_batches, with_results
 from wellqueue.llm.golay import MAX_DISTANCE, fuzzy_keys, long_fuzzy_keys
 from wellqueue.llm.texts import as_bytes
 from wellqueue.operators.components import with_component
@@ -66,7 +66,8 @@ def near_duplicate_groups(
     like any other. Repeated rows stay repeated, a null id is never the smallest unless its group has no other, other
     columns are ignored, and an empty table gives an empty result.
     """
-    prints = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
+    with small_batches(docs.sparkSession):
+        prints = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
     return group_fingerprints(prints, max_distance)
 
 

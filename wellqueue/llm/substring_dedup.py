@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellqueue.llm.arrays import merge_spans
-from wellqueue.llm.batches import unused_name, with_results
+from wellqueue.llm.batches import small_batches, unused_name, with_results
 from wellqueue.llm.prefix_doubling import FIRST_PAIR_BYTES, STRETCH_BYTES, repeated_spans
 from wellqueue.llm.shared_passages import as_passages, shared_stretches
 from wellqueue.llm.texts import as_bytes
@@ -72,7 +72,7 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, str]:
     rows, ids, size = known.agg(F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))).first()
     variant = F.lit(0) if rows == ids else F.hash("text")
     texts = (known if rows == ids else known.distinct()).withColumn("variant", variant)
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         spans = _spans_per_text(texts, size or 0, min_bytes)
 
     name = unused_name(docs)
